@@ -1,0 +1,29 @@
+"""Preparing a tally for MLlib's randomised learners."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_CELLS_PER_PARTITION = 100_000
+
+
+def in_fixed_order(counts: DataFrame, cells: int, min_partitions: int = 1) -> DataFrame:
+    """Lay out a tally of ``cells`` rows in a way that depends on its contents alone.
+
+    MLlib draws random numbers per partition and position, so a seed repeats a fit only on a fixed layout.
+    """
+    partitions = max(min_partitions, math.ceil(cells / _CELLS_PER_PARTITION))
+    return counts.repartition(partitions, *counts.columns).sortWithinPartitions(*counts.columns)
+
+
+def split_weights(counts: DataFrame, parts: Column) -> DataFrame:
+    """Divide each row's ``n`` over up to ``parts`` rows, so that a heavy row isn't drawn all or nothing.
+
+    The weights stay whole numbers, whose sums don't depend on the order of addition.
+    """
+    parts = F.least(parts, F.col("n"))
+    pieces = counts.withColumn("_piece", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return pieces.withColumn("n", F.call_function("div", F.col("n") + F.col("_piece"), parts)).drop("_piece")
