@@ -77,8 +77,9 @@ class Clustering:
         """For each k, the best of several starts, since one start can end in a poor local optimum."""
 
         def fit(k: int, seed: int) -> KMeansModel:
-            learner = KMeans(k=k, seed=seed, weightCol="n", predictionCol="cluster", maxIter=100, tol=tolerance)
-            return learner.fit(self._points)
+            # The row solver, unlike the block solver, copes with fewer distinct points than clusters.
+            learner = KMeans(k=k, seed=seed, solver="row", maxIter=100, tol=tolerance)
+            return learner.setWeightCol("n").setPredictionCol("cluster").fit(self._points)
 
         def cost(model: KMeansModel) -> float:
             # The last digits depend on the order in which tasks finish, and must not pick the winner.

@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.binning import EqualBins
@@ -44,11 +44,15 @@ def automatic_bin_count(spread: Spread) -> int:
 
 
 def histogram(counts: DataFrame, value: str, bins: EqualBins) -> DataFrame:
-    """The edges and size of every one of ``bins``, empty ones included."""
+    """The edges and size of every one of ``bins``, empty ones included. Without any value there are no bins."""
     number = bins.number(value).cast("int").alias("bin_no")
     sizes = counts.dropna(subset=value).groupBy(number).agg(total("n").alias("n"))
-    listed = list_all(sizes, {"bin_no": range(1, bins.count + 1)})
-    return listed.withColumns(bins.edges("bin_no")).select("bin_no", "lo", "hi", "n")
+    return (
+        list_all(sizes, {"bin_no": range(1, bins.count + 1)})
+        .withColumns({**bins.edges("bin_no"), "_all": F.sum("n").over(Window.partitionBy())})
+        .where(F.col("_all") > 0)
+        .select("bin_no", "lo", "hi", "n")
+    )
 
 
 def kernel_density(

@@ -15,11 +15,6 @@ from riskloom.plans.terms import DEFAULT
 from riskloom.sources.tables import Tables, read_table
 
 
-def quartile_default_odds(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Default rate and odds in each balance quartile, and how the odds change from one to the next."""
-    return BalanceAnalysis(read_table(spark, tables, "contacts")).quartile_odds()
-
-
 def band_summary(spark: SparkSession, tables: Tables) -> DataFrame:
     """Size, default rate and actual balance limits of the six bands that the quartiles and fences make."""
     return BalanceAnalysis(read_table(spark, tables, "contacts")).band_summary()
