@@ -24,8 +24,6 @@ def tally(df: DataFrame, *keys: Column | str) -> DataFrame:
 
 def roll_up(counts: DataFrame, *keys: str) -> DataFrame:
     """Reduce a tally to fewer keys."""
-    if set(counts.columns) == {*keys, "n"}:
-        return counts
     return counts.groupBy(*keys).agg(F.sum("n").alias("n"))
 
 

@@ -65,8 +65,9 @@ def running_counts(
 def rank_from_top(df: DataFrame, value: str, name: str = "place") -> DataFrame:
     """Add 1 plus the number of rows with a larger ``value``, so that equal values share a place."""
     df = materialize(df)
-    reached = running_totals(count_rows(df, value), [F.desc(value)], {"reached": "n"})
-    places = reached.select(value, (F.col("reached") - F.col("n") + 1).alias(name))
+    ties = count_rows(df, F.col(value).alias("value"))
+    reached = running_totals(ties, [F.desc("value")], {"reached": "n"})
+    places = reached.select(F.col("value").alias(value), (F.col("reached") - F.col("n") + 1).alias(name))
     return lookup_join(df, places, [value])
 
 

@@ -38,8 +38,8 @@ class MergedContacts:
 
     def apply(self, feed: DataFrame) -> None:
         """Apply the deliveries that aren't applied yet, in date order, each whole or not at all."""
-        messages = encode_flags(feed.where(F.col("id").isNotNull()), FLAGS)
-        self._table.changes.append_each(messages.withColumn("known_at_start", F.lit(False)), "delivered_on")
+        messages = encode_flags(feed, FLAGS).withColumn("known_at_start", F.lit(False))
+        self._table.changes.append_each(messages, "delivered_on")
 
     def applied_deliveries(self) -> list[str]:
         return self._table.changes.names()
@@ -70,4 +70,5 @@ def merge_deliveries(spark: SparkSession, tables: Tables, output: str | None = N
 
 
 def _newest_versions(rows: DataFrame) -> DataFrame:
-    return newest_per_key(rows, ["id"], MESSAGE_VERSION, also={"known_at_start": F.bool_or("known_at_start")})
+    with_id = rows.where(F.col("id").isNotNull())
+    return newest_per_key(with_id, ["id"], MESSAGE_VERSION, also={"known_at_start": F.bool_or("known_at_start")})

@@ -13,6 +13,8 @@ from riskloom.sources.versioned import VersionedTable
 _FORMAT = {
     "header": True,
     "escape": '"',
+    # Left at its default, this makes the reader drop NUL characters from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": False,

@@ -1,15 +1,26 @@
-"""Running SQL over a folder of tables, and comparing results regardless of row order."""
+"""Helpers for building inputs, running SQL and comparing results regardless of row order."""
 
 from __future__ import annotations
 
+import hashlib
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from riskloom.catalogue import EntryPoint, equivalent_sql
 from riskloom.schemas import TABLE_SCHEMAS
+from riskloom.sources.versioned import VersionedTable
 
 RELATIVE_TOLERANCE = 1e-9
 # Columns that are differences of nearly equal numbers, whose error doesn't shrink with their value.
@@ -26,6 +37,79 @@ def run_sql(sql: str, tables: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def load_rows(tables: str, name: str) -> list[dict]:
+    """A whole table as plain Python rows, for the brute-force versions."""
+    return pq.read_table(Path(tables, f"{name}.parquet")).to_pylist()
+
+
+def valid_scores(tables: str) -> list[dict]:
+    """The scores whose probability is from 0 to 1."""
+    scores = load_rows(tables, "risk_scores")
+    return [row for row in scores if row["probability"] is not None and 0 <= row["probability"] <= 1]
+
+
+def is_held_out(key: int) -> bool:
+    return int(hashlib.md5(f"42:{key}".encode()).hexdigest()[:8], 16) < 0.3 * 2**32
+
+
+def close_to(expected, rel: float = RELATIVE_TOLERANCE):
+    """Make the floats in a row, list or dict approximate. No absolute tolerance blurs tiny probabilities."""
+    if isinstance(expected, dict):
+        return {key: close_to(value, rel) for key, value in expected.items()}
+    if isinstance(expected, (list, tuple)):
+        return type(expected)(close_to(value, rel) for value in expected)
+    return pytest.approx(expected, rel=rel, abs=0) if isinstance(expected, float) else expected
+
+
+def evaluate(spark: SparkSession, expression: Column, values: list, data_type: str) -> list:
+    """An expression of the column ``x`` at each of the values."""
+    inputs = table(spark, [(value,) for value in values], f"x {data_type}")
+    return [row[0] for row in inputs.select(expression).collect()]
+
+
+def table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A DataFrame of the given rows."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def stopped_before_publishing(name: str, after: int = 0) -> Iterator[None]:
+    """Crash the block between writing a version of the named table and publishing it, ``after`` some did pass."""
+    commit, attempts = VersionedTable.commit, count()
+
+    def commit_or_stop(versioned: VersionedTable, *arguments, **options) -> None:
+        if versioned.path.endswith(f"/{name}") and next(attempts) >= after:
+            raise RuntimeError("stopped by the test")
+        commit(versioned, *arguments, **options)
+
+    with patch.object(VersionedTable, "commit", commit_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def final_plan(df: DataFrame) -> str:
+    """Run ``df`` and return the physical plan that adaptive execution ended with."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows, sorted by their exact values first so that floating-point noise can't reorder them."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -45,6 +129,11 @@ def assert_same_rows(found: DataFrame | pa.Table, expected: DataFrame | pa.Table
         assert row == wanted or all(map(_close, row, wanted, slack)), f"{row} instead of {wanted}"
 
 
+def assert_agrees_with_sql(found: DataFrame | pa.Table, entry_point: EntryPoint, tables: str) -> None:
+    """A result is what the entry point's SQL gives on the tables."""
+    assert_same_rows(found, run_sql(equivalent_sql(entry_point), tables))
+
+
 def _close(value, wanted, slack: float) -> bool:
     if isinstance(value, float) and isinstance(wanted, float):
         both_nan = math.isnan(value) and math.isnan(wanted)
