@@ -9,3 +9,8 @@ from pyspark.sql import functions as F
 def as_column(value: Column | str) -> Column:
     """Accept a column by name or as an expression."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def quoted(identifier: str, mark: str = "`") -> str:
+    """A name in the quotes that make it safe inside SQL text."""
+    return mark + identifier.replace(mark, mark * 2) + mark

@@ -14,7 +14,7 @@ from riskloom.functions import as_column
 _EDGE_TOLERANCE = 1e-12
 
 
-def band_number(value: Column | str, cuts: Sequence[float | None], *, right_closed: bool = False) -> Column:
+def band_number(value: Column | str, cuts: Sequence[Column | float | None], *, right_closed: bool = False) -> Column:
     """The band, counted from 1, that rising ``cuts`` put a value in; null if the value or a cut is null.
 
     A value equal to a cut goes to the band above, or with ``right_closed`` to the band below.

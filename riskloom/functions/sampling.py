@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,5 +16,8 @@ def is_held_out(key: Column | str, share: float = 0.3, seed: int = 42) -> Column
     The answer comes from a hash of the seed and the key alone. Unlike a random split it is the same after
     repartitioning, after a task is retried and after other rows come or go.
     """
+    if not 0 <= share < 1:
+        raise ValueError(f"The held-out share must be from 0 up to 1, not {share}")
     digest = F.md5(F.concat(F.lit(f"{seed}:"), as_column(key).cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") < share * 2**32
+    # Hex digits sort as text just as they do as numbers, so the first eight need not be parsed.
+    return digest < f"{math.ceil(share * 2**32):08x}"

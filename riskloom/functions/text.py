@@ -18,13 +18,12 @@ def normalized(text: Column | str) -> Column:
 
 def is_padded(text: Column | str) -> Column:
     """Whether the text begins or ends with a space; false for null."""
-    text = as_column(text)
-    return text.isNotNull() & (text.startswith(" ") | text.endswith(" "))
+    return ~F.equal_null(text, F.trim(text))
 
 
 def yes_flag(text: Column | str) -> Column:
     """1 for "yes" in any case and 0 for everything else, null and padded answers included."""
-    return F.lower(text).eqNullSafe("yes").cast("tinyint")
+    return F.equal_null(F.lower(text), F.lit("yes")).cast("tinyint")
 
 
 def is_yes_or_no(text: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.models.training import in_fixed_order, split_weights
 from riskloom.operators.counting import roll_up
-from riskloom.operators.joins import lookup_join
+from riskloom.operators.joins import Lookup
 from riskloom.runtime import materialize
 
 # Up to this many equal rows are resampled one by one; larger sets are resampled in this many parts.
@@ -28,14 +28,12 @@ class Forest:
     features: tuple[str, ...]
     model: RandomForestRegressionModel | None
 
-    def score(self, df: DataFrame) -> DataFrame:
-        """Add ``probability``, null where a feature is. The trees are walked once per distinct input."""
+    def probabilities(self, df: DataFrame) -> Lookup:
+        """The ``probability`` at each distinct input in rows or a tally, so the trees are walked once for each."""
         inputs = df.select(*self.features).dropna().distinct()
         if self.model is None:
-            scores = inputs.withColumn("probability", F.lit(0.0))
-        else:
-            scores = self.model.transform(_vectorized(inputs, self.features)).drop("features")
-        return lookup_join(df, scores, self.features)
+            return Lookup(inputs.withColumn("probability", F.lit(0.0)), self.features)
+        return Lookup(self.model.transform(_vectorized(inputs, self.features)).drop("features"), self.features)
 
 
 def fit_forest(

@@ -9,12 +9,16 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions import quoted
 from riskloom.functions.text import is_padded, is_yes_or_no
 from riskloom.operators.counting import count_rows
+from riskloom.operators.frames import list_all
 from riskloom.schemas import text_columns
 
 # 2^15 registers give a standard error of 0.6% in about 32 KB per column.
 _SKETCH_BITS = 15
+# Sketches are merged in two steps, so that no task has to read one from every task of a large scan.
+_SKETCHES_PER_MERGE = 1000
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -40,34 +44,27 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
 def estimate_distinct(df: DataFrame) -> DataFrame:
     """The exact filled count and a HyperLogLog estimate of the distinct values of every column."""
-    columns = []
-    for name in df.columns:
-        # The sketch skips empty text and takes few types, so it is fed a hash of each value.
-        sketch = F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), _SKETCH_BITS)
-        columns.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count(name).alias("n_filled"),
-                F.hll_sketch_estimate(sketch).alias("n_distinct"),
-            )
-        )
-    return df.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    # The sketch skips empty text and takes few types, so it is fed a hash of each value.
+    sketches = [
+        f"struct(count({name}) AS n, hll_sketch_agg(nvl2({name}, xxhash64({name}), NULL), {_SKETCH_BITS}) AS sketch)"
+        f" AS {name}"
+        for name in map(quoted, df.columns)
+    ]
+    merged = df.groupBy(F.expr(f"spark_partition_id() DIV {_SKETCHES_PER_MERGE}")).agg(*map(F.expr, sketches))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("part.sketch"))
+    parts = merged.unpivot([], df.columns, "column_name", "part")
+    columns = parts.groupBy("column_name").agg(F.sum("part.n").alias("n_filled"), estimate.alias("n_distinct"))
+    return list_all(columns, {"column_name": df.columns}, {"n_filled": 0, "n_distinct": 0})
 
 
 def missing_values(df: DataFrame, key: str) -> DataFrame:
     """One row per null (``absent``) or empty (``blank``) cell, with its row's key and its column."""
     text = text_columns(df.schema)
-    missing = {
-        name: F.col(name).isNull() | (F.col(name) == "") if name in text else F.col(name).isNull()
-        for name in df.columns
-    }
-    problems = [
-        F.when(F.col(name).isNull(), "absent").when(is_missing, "blank").alias(name)
-        for name, is_missing in missing.items()
-    ]
+    problems = {name: F.when(F.isnull(name), "absent") for name in df.columns}
+    problems |= {name: problems[name].when(F.col(name) == "", "blank") for name in text}
     return (
-        df.where(reduce(or_, missing.values()))
-        .select(F.col(key).alias("_key"), *problems)
+        df.withColumns({"_key": F.col(key), **problems})
+        .dropna(how="all", subset=df.columns)
         .unpivot("_key", df.columns, "column_name", "problem")
         .dropna(subset="problem")
         .withColumnRenamed("_key", key)

@@ -9,106 +9,107 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import pairwise
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from riskloom.functions.binning import band_number
 from riskloom.functions.statistics import EXACT_INTEGER, split_gain
 from riskloom.operators.ordering import running_totals
-from riskloom.runtime import materialize
+from riskloom.runtime import store
 
 # Fractions are summed as whole multiples of 1e-12, so that no sum depends on how rows are partitioned.
 _FRACTION_UNITS = 10**12
+# The low bits of a value are summed apart from the others. Either sum of probabilities then fits in 64 bits
+# for trillions of rows, and the far slower decimals are needed only where a break is priced.
+_LOW_BITS = 20
 
 
 class Signal:
     """The non-null ``columns`` of a table, read in a unique ``order``.
 
-    A break may follow any multiple of ``jump`` rows of a segment that leaves ``min_size`` rows on each side.
+    A break may follow any multiple of ``jump`` rows that leaves ``min_size`` rows of its segment on each side.
     ``rows`` is the table with each row's ``place`` in the order, from 1.
     """
 
-    def __init__(
-        self, df: DataFrame, columns: Sequence[str], order: Sequence[str], jump: int = 5, min_size: int = 2
-    ):
-        self._shown, self._jump, self._min_size = df.columns, jump, min_size
+    def __init__(self, df: DataFrame, columns: Sequence[str], order: Sequence[str], jump: int = 5, min_size: int = 2):
+        self._df, self._order, self._min_size = df, F.struct(*order), min_size
         self._units = {
-            name: 1 if isinstance(df.schema[name].dataType, IntegralType) else _FRACTION_UNITS
-            for name in columns
+            name: 1 if isinstance(df.schema[name].dataType, IntegralType) else _FRACTION_UNITS for name in columns
         }
-        amounts = {"place": F.lit(1)} | {
-            f"_sum_{name}": (F.col(name) * units).cast(EXACT_INTEGER) for name, units in self._units.items()
-        }
-        before = [(F.col(name) - amount).alias(name) for name, amount in amounts.items()]
-        whole = [F.col(f"{name}_total").alias(name) for name in amounts]
+        amounts = {"place": F.lit(1)}
+        for name, units in self._units.items():
+            whole = (F.col(name) if units == 1 else F.rint(F.col(name) * units)).cast("bigint")
+            amounts[f"_high_{name}"] = F.shiftright(whole, _LOW_BITS)
+            amounts[f"_low_{name}"] = whole.bitwiseAND(2**_LOW_BITS - 1)
+        running = running_totals(df, order, amounts)
+        self.rows = running.select(*df.columns, "place")
+
         # A position in the signal is a struct of the number of rows before it and their sums.
-        self._origin = F.struct(*[F.lit(0).alias(name) for name in amounts])
-        self._positions = running_totals(df, order, amounts).select(
-            *df.columns, "place", F.struct(*before).alias("_here"), F.struct(*whole).alias("_end")
+        self._origin = self._position({name: F.lit(0).cast("bigint") for name in amounts})
+        here = self._position({name: F.col(name) - own for name, own in amounts.items()})
+        end = self._position({name: F.col(f"{name}_total") for name in amounts})
+        self._jumps = running.where((F.col("place") - 1) % jump == 0).select(
+            *df.columns, here.alias("_here"), end.alias("_end")
         )
-        self.rows = self._positions.drop("_here", "_end")
 
     def best_breaks(self, signals: Mapping[str, Sequence[str]]) -> DataFrame:
         """The best single break of each named set of columns, with the first row after it.
 
         Ties go to the later break. A signal that is too short to break has no row.
         """
-        candidates = self._candidates(self._positions.withColumn("_start", self._origin))
+        shown, rows_before = self._df.columns, F.col("_here.rows").alias("rows_before")
         best = [
-            F.max(
-                F.struct(
-                    self._gain(columns).alias("gain"),
-                    F.col("_here.place").alias("rows_before"),
-                    F.lit(name).alias("signal"),
-                    *self._shown,
-                )
-            )
+            F.max(F.struct(self._gain(columns).alias("gain"), rows_before, F.lit(name).alias("signal"), *shown))
             for name, columns in signals.items()
         ]
+        candidates = self._candidates(self._jumps.withColumn("_start", self._origin))
         found = candidates.agg(F.array_compact(F.array(*best)).alias("best")).select(F.inline("best"))
-        return found.select("signal", "rows_before", "gain", *self._shown)
+        return found.select("signal", "rows_before", "gain", *shown)
 
     def segmented(self, columns: Sequence[str], breaks: int) -> DataFrame:
-        """``rows`` with their ``segment_no`` after making the best break of any segment ``breaks`` times."""
-        positions = materialize(self._positions)
-        position_type = positions.schema["_here"].dataType
-        made = []
+        """The table with each row's ``segment_no``, after making the best break of any segment ``breaks`` times."""
+        jumps = store(self._jumps)
+        scored = F.struct(self._gain(columns), F.col("_here").alias("position"), self._order.alias("first_row"))
+        made: list[Row] = []
         for _ in range(breaks):
-            inner = [F.struct(*map(F.lit, position)) for position in sorted(made)]
-            limits = [limit.cast(position_type.simpleString()) for limit in (self._origin, *inner, F.col("_end"))]
-            segment = F.coalesce(
-                *[
-                    F.when(F.col("place") <= end["place"], F.array(start, end))
-                    for start, end in pairwise(limits)
-                ]
-            )
-            candidates = self._candidates(positions.withColumns({"_start": segment[0], "_end": segment[1]}))
-            best = candidates.agg(F.max(F.struct(self._gain(columns), "_here"))["_here"]).first()[0]
+            limits = F.array(self._origin, *[_literal(cut.position) for cut in made], "_end")
+            segment = band_number("_here.rows", [cut.position.rows for cut in made])
+            candidates = self._candidates(jumps.withColumns({"_start": limits[segment - 1], "_end": limits[segment]}))
+            best = candidates.agg(F.max(scored)).first()[0]
             if best is None:
                 break
-            made.append(best)
-        number = band_number("place", sorted(position.place for position in made), right_closed=True)
-        return positions.select(*self._shown, "place", number.alias("segment_no"))
+            made = sorted([*made, best], key=lambda cut: cut.position.rows)
+        return self._df.withColumn("segment_no", band_number(self._order, [_literal(cut.first_row) for cut in made]))
+
+    def _position(self, sums: Mapping[str, Column]) -> Column:
+        joined = [
+            (sums[f"_high_{name}"].cast(EXACT_INTEGER) * 2**_LOW_BITS + sums[f"_low_{name}"]).alias(f"sum_{name}")
+            for name in self._units
+        ]
+        return F.struct(sums["place"].alias("rows"), *joined)
 
-    def _candidates(self, positions: DataFrame) -> DataFrame:
+    def _candidates(self, jumps: DataFrame) -> DataFrame:
         """The rows before which their segment, from ``_start`` to ``_end``, may be broken."""
-        left, size = self._within_segment("place")
-        return positions.where((left % self._jump == 0) & left.between(self._min_size, size - self._min_size))
+        left, size = _within_segment("rows")
+        return jumps.where(left.between(self._min_size, size - self._min_size))
 
     def _gain(self, columns: Sequence[str]) -> Column:
-        left, size = self._within_segment("place")
+        left, size = _within_segment("rows")
         gains = []
         for name in columns:
-            left_sum, whole_sum = self._within_segment(f"_sum_{name}")
+            left_sum, whole_sum = _within_segment(f"sum_{name}")
             gains.append(split_gain(left, left_sum, size, whole_sum) / float(self._units[name] ** 2))
         return reduce(add, gains)
 
-    @staticmethod
-    def _within_segment(amount: str) -> tuple[Column, Column]:
-        """An amount from the start of the row's segment up to the row, and over the whole segment."""
-        start = F.col("_start")[amount]
-        return F.col("_here")[amount] - start, F.col("_end")[amount] - start
+
+def _within_segment(amount: str) -> tuple[Column, Column]:
+    """An amount from the start of the row's segment up to the row, and over the whole segment."""
+    start = F.col("_start")[amount]
+    return F.col("_here")[amount] - start, F.col("_end")[amount] - start
+
+
+def _literal(row: Row) -> Column:
+    return F.struct(*[F.lit(value).alias(name) for name, value in row.asDict().items()])

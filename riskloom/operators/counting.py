@@ -22,6 +22,11 @@ def tally(df: DataFrame, *keys: Column | str) -> DataFrame:
     return materialize(count_rows(df, *keys))
 
 
+def as_tally(df: DataFrame) -> DataFrame:
+    """Let plain rows stand in for a tally, each counting once. This suits an operator that reads it only once."""
+    return df.withColumn("n", F.lit(1))
+
+
 def roll_up(counts: DataFrame, *keys: str) -> DataFrame:
     """Reduce a tally to fewer keys."""
     return counts.groupBy(*keys).agg(F.sum("n").alias("n"))
@@ -40,11 +45,12 @@ def level_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return count_rows(stack_levels(df, columns), "column_name", "level")
 
 
-def level_shares(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def level_shares(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The count of each level, and its percent of the column's non-null values."""
-    counts = materialize(level_counts(df, columns).dropna(subset="level"))
-    one_row_per_column = counts.groupBy("column_name").agg(F.sum("n").alias("filled"))
-    return counts.join(F.broadcast(one_row_per_column), "column_name").select(
+    cells = stack_levels(counts, columns, keep=["n"]).dropna(subset="level")
+    levels = materialize(roll_up(cells, "column_name", "level"))
+    one_row_per_column = levels.groupBy("column_name").agg(F.sum("n").alias("filled"))
+    return levels.join(F.broadcast(one_row_per_column), "column_name").select(
         "column_name", "level", "n", percent("n", "filled").alias("share_pct")
     )
 

@@ -43,15 +43,16 @@ def automatic_bin_count(spread: Spread) -> int:
     return max(sturges, nearest if nearest**3 >= cubed else nearest + 1)
 
 
-def histogram(counts: DataFrame, value: str, bins: EqualBins) -> DataFrame:
-    """The edges and size of every one of ``bins``, empty ones included. Without any value there are no bins."""
+def histogram(counts: DataFrame, value: str, n_bins: int) -> DataFrame:
+    """The edges and size of ``n_bins`` equal bins, empty ones included. Without any value there are no bins."""
+    bins = histogram_bins(*counts.agg(F.min(value), F.max(value)).first(), n_bins)
     number = bins.number(value).cast("int").alias("bin_no")
     sizes = counts.dropna(subset=value).groupBy(number).agg(total("n").alias("n"))
     return (
         list_all(sizes, {"bin_no": range(1, bins.count + 1)})
         .withColumns({**bins.edges("bin_no"), "_all": F.sum("n").over(Window.partitionBy())})
         .where(F.col("_all") > 0)
-        .select("bin_no", "lo", "hi", "n")
+        .select(F.lit(n_bins).alias("n_bins"), "bin_no", "lo", "hi", "n")
     )
 
 

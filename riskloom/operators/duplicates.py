@@ -1,7 +1,8 @@
 """Finding and removing repeated rows and keys. Null equals null throughout.
 
-Copies are always combined by an aggregate first, so a row that is repeated a billion times reaches the
-shuffle once per task.
+Most rows have no copy, so an 8-byte fingerprint is shuffled first and whole rows are compared only where it
+repeats. The values themselves always decide. Copies are combined by an aggregate before any shuffle, so a row
+that is repeated a billion times reaches it once per task.
 """
 
 from __future__ import annotations
@@ -14,32 +15,48 @@ from pyspark.sql import functions as F
 from riskloom.operators.counting import count_rows
 from riskloom.operators.joins import Lookup, lookup_join
 from riskloom.operators.ordering import number_rows
-from riskloom.runtime import materialize
+from riskloom.runtime import computed_once, store
 
+_FINGERPRINT = "_fingerprint"
 
-def deduplicate(df: DataFrame, key: str) -> DataFrame:
-    """Keep one of the rows that differ only in ``key``, with the lowest key among them."""
-    return df.groupBy(*_besides(df, key)).agg(F.min(key).alias(key)).select(*df.columns)
 
+class Copies:
+    """The rows of a table that are equal in everything but ``key``."""
 
-def surplus_copies(df: DataFrame, key: str) -> DataFrame:
-    """The rows that ``deduplicate`` removes: their key, ``copy_no`` from 2, and the ``kept_<key>``."""
-    columns, kept = _besides(df, key), f"kept_{key}"
-    repeated = (
-        df.groupBy(*columns)
-        .agg(F.min(key).alias(kept), F.count("*").alias("_copies"))
-        .where(F.col("_copies") > 1)
-        .select(*columns, kept, F.monotonically_increasing_id().alias("_set"))
-    )
-    copies = materialize(lookup_join(df, repeated, columns, "inner").select("_set", key, kept))
-    numbered = number_rows(copies, [F.asc_nulls_last(key)], "copy_no", by=["_set"])
-    return numbered.where(F.col("copy_no") > 1).select(key, "copy_no", kept)
+    def __init__(self, df: DataFrame, key: str):
+        self._df, self._key = df, key
+        self._compared = _besides(df, key)
+        self._rows = _fingerprinted(df, self._compared)
+
+    def removed(self) -> DataFrame:
+        """The table with one row per set of copies, which has the lowest key among them."""
+
+        def keep_lowest(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(_FINGERPRINT, *self._compared).agg(F.min(self._key).alias(self._key))
+
+        return self._repeated.rework(self._rows, keep_lowest).select(*self._df.columns)
+
+    def surplus(self) -> DataFrame:
+        """The rows that ``removed`` lacks: their key, their ``copy_no`` from 2, and the ``kept_<key>``."""
+        key, kept = self._key, f"kept_{self._key}"
+        suspects = store(self._repeated.join(self._rows, "left_semi").drop(_FINGERPRINT))
+        sets = suspects.groupBy(*self._compared).agg(F.min(key).alias(kept))
+        # A number stands for each set, so that only narrow rows are sorted.
+        copies = lookup_join(suspects, sets.withColumn("_set", F.monotonically_increasing_id()), self._compared)
+        numbered = number_rows(copies.select("_set", key, kept), [F.asc_nulls_last(key)], "copy_no", by=["_set"])
+        return numbered.where("copy_no > 1").select(key, "copy_no", kept)
+
+    @computed_once
+    def _repeated(self) -> Lookup:
+        return _repeated_fingerprints(self._rows)
 
 
 def repeated_combinations(df: DataFrame, columns: Sequence[str], varying: str) -> DataFrame:
     """The combinations of ``columns`` in two or more rows, with the distinct values of ``varying`` in them."""
-    groups = df.groupBy(*columns).agg(F.count("*").alias("n"), F.count_distinct(varying).alias("n_variants"))
-    return groups.where(F.col("n") > 1)
+    rows = _fingerprinted(df.select(*columns, varying), columns)
+    suspects = _repeated_fingerprints(rows).join(rows, "left_semi")
+    groups = suspects.groupBy(*columns).agg(F.count("*").alias("n"), F.count_distinct(varying).alias("n_variants"))
+    return groups.where("n > 1")
 
 
 def broken_keys(df: DataFrame, key: str) -> DataFrame:
@@ -47,30 +64,38 @@ def broken_keys(df: DataFrame, key: str) -> DataFrame:
 
     The key column alone finds the offenders, so the other columns are compared only for their rows.
     """
-    offenders = count_rows(df, key).where((F.col("n") > 1) | F.col(key).isNull()).select(key)
+    offenders = count_rows(df, key).where((F.col("n") > 1) | F.isnull(key)).select(key)
     versions = count_rows(lookup_join(df, offenders, [key], "left_semi"), *df.columns)
-    problem = F.when(F.col(key).isNull(), "absent").otherwise("repeated")
-    return versions.groupBy(key).agg(
-        problem.alias("problem"), F.sum("n").alias("n"), F.count("*").alias("n_versions")
-    )
+    problem = F.when(F.isnull(key), "absent").otherwise("repeated")
+    return versions.groupBy(key).agg(problem.alias("problem"), F.sum("n").alias("n"), F.count("*").alias("n_versions"))
 
 
 def match_known(arrivals: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """The arrivals that equal rows of ``known`` in everything but ``key``, which is unique in ``known``.
 
-    Adds ``n_matches``, the lowest matching key as ``known_<key>``, and ``same_<key>``: whether one of the
-    matches has the arrival's own key. A hash narrows ``known`` down first; the values themselves decide.
+    The compared columns give way to ``n_matches``, the lowest matching key as ``known_<key>``, and
+    ``same_<key>``: whether one of the matches has the arrival's own key.
     """
-    columns = _besides(known, key)
-    fingerprint = F.xxhash64(*columns).alias("_fingerprint")
-    arrived = arrivals.select(fingerprint).distinct()
-    likely = lookup_join(known.select("*", fingerprint), arrived, ["_fingerprint"], "left_semi")
-    candidates = materialize(likely.drop("_fingerprint"))
+    columns, lowest, same = _besides(known, key), f"known_{key}", f"same_{key}"
+    arrived = _fingerprinted(arrivals, columns).select(_FINGERPRINT).distinct()
+    likely = lookup_join(_fingerprinted(known, columns), arrived, [_FINGERPRINT], "left_semi")
+    candidates = store(likely.drop(_FINGERPRINT))
+    sets = Lookup(candidates.groupBy(*columns).agg(F.count("*").alias("n_matches"), F.min(key).alias(lowest)), columns)
+    matched = store(sets.join(arrivals, "inner").drop(*columns))
 
-    sets = candidates.groupBy(*columns).agg(F.count("*").alias("n_matches"), F.min(key).alias(f"known_{key}"))
-    members = Lookup(candidates.withColumn(f"same_{key}", F.lit(True)), [key, *columns], stored=True)
-    return members.join(lookup_join(arrivals, sets, columns, "inner")).fillna({f"same_{key}": False})
+    # A set's lowest key also names it, so two columns tell whether a known row is in an arrival's set.
+    namesakes = lookup_join(candidates, matched.select(key).distinct(), [key], "left_semi")
+    members = sets.join(namesakes).select(key, lowest, F.lit(True).alias(same))
+    return lookup_join(matched, members, [key, lowest]).fillna({same: False})
 
 
 def _besides(df: DataFrame, key: str) -> list[str]:
     return [name for name in df.columns if name != key]
+
+
+def _fingerprinted(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.withColumn(_FINGERPRINT, F.xxhash64(*columns))
+
+
+def _repeated_fingerprints(rows: DataFrame) -> Lookup:
+    return Lookup(count_rows(rows, _FINGERPRINT).where("n > 1").select(_FINGERPRINT), [_FINGERPRINT])

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.ratios import total
 from riskloom.operators.frames import list_all
+from riskloom.operators.joins import join_by_unique_key
 from riskloom.operators.ordering import running_totals
-from riskloom.runtime import materialize
+from riskloom.runtime import materialize, store
 
 _SCORES = ("precision_score", "recall_score", "f1_score")
 # How many times more rows than wanted are first tried by ``top_known_scores``.
@@ -20,7 +24,7 @@ def predicted_class(probability: str, threshold: float = 0.5) -> Column:
     return (F.col(probability) > threshold).cast("tinyint")
 
 
-def classification_scores(df: DataFrame, label: str, prediction: Column) -> DataFrame:
+def classification_scores(counts: DataFrame, label: str, prediction: Column) -> DataFrame:
     """Precision, recall and F1 of both classes, their plain and weighted means, and the accuracy.
 
     A score with nothing to divide by is 0.
@@ -35,12 +39,12 @@ def classification_scores(df: DataFrame, label: str, prediction: Column) -> Data
 
     def of_class(value: int) -> Column:
         is_true, is_predicted = F.col(label) == value, prediction == value
-        true, predicted, right = map(F.count_if, (is_true, is_predicted, is_true & is_predicted))
+        true, predicted, right = (total("n", test) for test in (is_true, is_predicted, is_true & is_predicted))
         scores = [share(right, predicted), share(right, true), share(right * 2, predicted + true)]
         return entry(f"class_{value}", scores, true)
 
-    accuracy = share(F.count_if(F.col(label) == prediction), F.count("*"))
-    classes = df.agg(of_class(0).alias("zero"), of_class(1).alias("one"), accuracy.alias("accuracy"))
+    accuracy = share(total("n", F.col(label) == prediction), F.sum("n"))
+    classes = counts.agg(of_class(0).alias("zero"), of_class(1).alias("one"), accuracy.alias("accuracy"))
     zero, one = F.col("zero"), F.col("one")
     size = zero.support + one.support
     macro = [(zero[name] + one[name]) / 2 for name in _SCORES]
@@ -67,17 +71,20 @@ def gains_by_percentile(df: DataFrame, label: str, score: str, rank_error: float
     The score ``cutoff`` of each point comes from a sketch and is off by at most ``rank_error`` of the rows.
     The rows ``reviewed`` at or above the cutoff and the ones ``found`` among them are exact.
     """
-    scored = materialize(df.select(label, score))
+    scored = store(df.select(label, score))
     cutoffs = scored.approxQuantile(score, [(100 - pct) / 100 for pct in range(1, 101)], rank_error)
-    falling = F.lit(cutoffs).cast("array<double>")
-    first_reached = F.size(F.filter(falling, lambda cutoff: cutoff > F.col(score))) + 1
-    slices = scored.groupBy(first_reached.alias("pct")).agg(F.count("*").alias("n"), total(label).alias("ones"))
+    rising = sorted(set(cutoffs))
+    buckets = Bucketizer(splits=[-math.inf, *(rising or [0.0]), math.inf], inputCol="_score", outputCol="_bucket")
+    # Adding zero turns -0.0, which would fall below a cutoff of 0, into 0.0.
+    bucketed = buckets.transform(scored.withColumn("_score", F.col(score) + 0.0))
+    first_reached = F.get(F.lit([0, *[cutoffs.index(cutoff) + 1 for cutoff in rising]]), F.col("_bucket").cast("int"))
+    slices = bucketed.groupBy(first_reached.alias("pct")).agg(F.count("*").alias("n"), total(label).alias("ones"))
     points = Window.orderBy("pct")
     every = points.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     found = F.sum("ones").over(points)
     return list_all(slices, {"pct": range(1, len(cutoffs) + 1)}, {"ones": 0}).select(
         "pct",
-        F.element_at(falling, F.col("pct")).alias("cutoff"),
+        F.element_at(F.lit(cutoffs).cast("array<double>"), F.col("pct")).alias("cutoff"),
         F.sum("n").over(points).alias("reviewed"),
         found.alias("found"),
         F.try_divide(found, F.sum("ones").over(every)).alias("gain"),
@@ -94,5 +101,5 @@ def top_known_scores(scores: DataFrame, details: DataFrame, key: str, score: str
     shortlist = F.broadcast(scores.orderBy(*order).limit(count * _SHORTLIST_FACTOR))
     top = materialize(details.join(shortlist, key).orderBy(*order).limit(count))
     if top.count() < count:
-        top = details.join(scores, key).orderBy(*order).limit(count)
+        top = join_by_unique_key(details, scores, key).orderBy(*order).limit(count)
     return top.withColumn("place", F.row_number().over(Window.orderBy(*order)))

@@ -31,4 +31,5 @@ def list_all(
     """
     keys = list(levels)
     frame = literal_rows(report.sparkSession, product(*levels.values()), report.select(*keys).schema)
-    return frame.join(F.broadcast(report), keys, "left").fillna({"n": 0, **(empty or {})})
+    sizes = {"n": 0} if "n" in report.columns else {}
+    return frame.join(F.broadcast(report), keys, "left").fillna({**sizes, **(empty or {})})

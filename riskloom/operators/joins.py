@@ -1,46 +1,62 @@
-"""Joins that stay safe when one key holds much of a table."""
+"""Joins that stay safe when a table grows, and when one key holds much of it."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegralType, MapType, StringType, StructType
 
-from riskloom.functions.ratios import total
-from riskloom.runtime import materialize
+from riskloom.functions import quoted
+from riskloom.runtime import materialize, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.riskloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
+# The share of the rows in which hot keys are looked for. It decides only where rows are joined, never whether.
+_HOT_KEY_SAMPLE = 0.01
+# A stream can't be searched for hot keys in advance, so each of its keys is spread over this many tasks.
+_STREAM_SALTS = 16
 
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure whether the rows of ``df``, long texts included, stay within the broadcast limit."""
     limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    size = F.count("*") * (8 * (len(df.columns) + 2))
-    for field in df.schema:
-        if isinstance(field.dataType, _VARIABLE_WIDTH):
-            size += total(F.octet_length(F.col(field.name).cast("string")))
-    return df.agg(size).first()[0] <= limit
+    fixed_bytes = 8 * (len(df.columns) + 2)
+    texts = [f"string({quoted(field.name)})" for field in df.schema if isinstance(field.dataType, _VARIABLE_WIDTH)]
+    row_bytes = " + ".join([f"{fixed_bytes}L", *[f"coalesce(octet_length({text}), 0)" for text in texts]])
+    return df.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on columns of the same name, with null equal to null. The left side's keys are kept."""
-    renamed = {name: f"_right_{name}" for name in on}
-    matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+def null_safe_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left", can_match: Column | None = None
+) -> DataFrame:
+    """Join on columns of the same name, with null equal to null. The left side's keys are kept.
+
+    Left rows that fail ``can_match`` count as unmatched without being looked up.
+    """
+    # Unlike single values, structs are equal when their fields are null alike.
+    key = F.struct(*on)
+    sought = key if can_match is None else F.when(can_match, key)
+    return left.join(right.withColumn("_key", key).drop(*on), sought == F.col("_key"), how).drop("_key")
+
+
+def join_by_unique_key(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the data. Neither repeats a key, so no key is hot.
+
+    Left to itself, Spark judges a side by its compressed size and may broadcast many millions of rows.
+    """
+    return left.join(right.hint("merge"), key, how)
 
 
 class Lookup:
     """A table with at most one row per key, stored and measured once so that it can be joined many times.
 
     Within the broadcast limit it is broadcast, and the rows it is joined to are not shuffled at all. Beyond
-    the limit both sides are shuffled. As the lookup is stored, that is the plain join of two shuffles in
-    which adaptive execution splits a hot key over many tasks. A null key is a key like any other.
+    the limit both sides are shuffled, with hot keys salted. A null key is a key like any other.
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str], *, stored: bool = False):
@@ -49,15 +65,27 @@ class Lookup:
         self.is_small = fits_broadcast(self.table)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        return null_safe_join(rows, self.table.hint("broadcast" if self.is_small else "merge"), self.on, how)
+        """Join ``rows``, as the left side, to the lookup."""
+        if self.is_small:
+            return null_safe_join(rows, F.broadcast(self.table), self.on, how)
+        return _salted_join(rows, self.table, self.on, how)
 
     def join_some(self, rows: DataFrame, can_match: Column) -> DataFrame:
-        """A left join in which only the rows that meet ``can_match`` are ever shuffled."""
+        """A left join in which only the rows that meet ``can_match`` are looked up or shuffled."""
         if self.is_small:
-            return self.join(rows)
+            return null_safe_join(rows, F.broadcast(self.table), self.on, can_match=can_match)
         others = rows.where(~can_match.eqNullSafe(True))
         return self.join(rows.where(can_match)).unionByName(others, allowMissingColumns=True)
 
+    def rework(self, rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply a shuffling ``step`` that changes nothing about the rows whose key is not in the lookup.
+
+        If a broadcast can pick those rows out, they bypass the step.
+        """
+        if not self.is_small:
+            return step(rows)
+        return self.join(rows, "left_anti").unionByName(step(self.join(rows, "left_semi")))
+
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a table that has at most one row per key; see ``Lookup``."""
@@ -81,3 +109,42 @@ def merge_summaries(summaries: Mapping[str, DataFrame], on: Sequence[str], how:
         for suffix, summary in summaries.items()
     ]
     return reduce(lambda left, right: left.join(right, list(on), how), renamed)
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A shuffled join that spreads each hot key of ``rows`` over consecutive tasks, all given its row of ``table``.
+
+    A row's salt is a hash of the row and its partition, so a retried task sends it to the same place.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    left, right = _keyed(rows, on), _keyed(table, on).drop(*on)
+    if rows.isStreaming:
+        salts = F.lit(min(_STREAM_SALTS, tasks))
+    else:
+        hot = F.broadcast(_hot_keys(left, tasks))
+        left, right = left.join(hot, "_digest", "left"), right.join(hot, "_digest", "left")
+        salts = F.coalesce("_salts", F.lit(1))
+
+    def placed(side: DataFrame, salt: Column) -> DataFrame:
+        task = F.expr(f"int((pmod(_digest, {tasks}) + _salt) % {tasks})")
+        salted = side.withColumn("_salt", salt).withColumn("_task", task)
+        return salted.drop("_salt", "_salts").repartitionById(tasks, "_task")
+
+    left = placed(left, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
+    right = placed(right, F.explode(F.sequence(F.lit(0), salts - 1)))
+    keys = ["_digest", "_task", "_key"]
+    return left.join(right.hint("merge"), keys, how).drop(*keys)
+
+
+def _keyed(df: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Add the ``_key`` and its ``_digest``, which is the same whichever width an integer is stored in."""
+    integers = [field.name for field in df.schema if isinstance(field.dataType, IntegralType)]
+    widened = [F.col(name).cast("bigint") if name in integers else name for name in on]
+    return df.withColumns({"_key": F.struct(*on), "_digest": F.xxhash64(*widened)})
+
+
+def _hot_keys(rows: DataFrame, tasks: int) -> DataFrame:
+    """The ``_digest`` and ``_salts`` of each key with over a quarter of a task's rows: at most four per task."""
+    sizes = materialize(rows.select("_digest").sample(_HOT_KEY_SAMPLE, seed=0).groupBy("_digest").count())
+    quarters = F.ceil(F.col("count") * (4 * tasks) / sizes.select(F.sum("count")).scalar())
+    return sizes.where(quarters > 1).select("_digest", F.least(quarters, F.lit(tasks)).cast("int").alias("_salts"))

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, IntegerType, ShortType
 
+from riskloom.functions import quoted
 from riskloom.operators.counting import count_rows
-from riskloom.operators.joins import lookup_join, null_safe_join
-from riskloom.runtime import materialize
+from riskloom.operators.joins import lookup_join
+from riskloom.runtime import materialize, shuffle_partitions, store
 
 _RANGE = "_range"
 
@@ -26,14 +27,12 @@ def number_rows(
     """Number the rows of each group from 1 in ``name``, and give the group's size in ``<name>_total``."""
     keys = [*by, _RANGE]
     in_order = _spread_over_ranges(df, [*by, *order]).sortWithinPartitions(*by, *order)
-    ranges = materialize(
-        in_order.withColumns({_RANGE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
-    pieces = ranges.groupBy(*keys).agg(F.count("*").alias(name), F.min("_serial").alias("_first"))
-    offsets = _offsets(pieces, [name], by)
+    ranges = store(in_order.withColumns({_RANGE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
+    pieces = ranges.groupBy(*keys).agg(F.expr("count(*) AS _rows"), F.expr("min(_serial) AS _first"))
+    offsets = _offsets(pieces, ["_rows"], by)
     placed = lookup_join(ranges, offsets, keys) if by else ranges.join(F.broadcast(offsets), _RANGE)
-    number = F.col(f"_before_{name}") + F.col("_serial") - F.col("_first") + 1
-    return placed.select(*df.columns, number.alias(name), f"{name}_total")
+    numbers = {name: F.expr("_rows_before + _serial - _first + 1"), f"{name}_total": F.col("_rows_total")}
+    return placed.withColumns(numbers).select(*df.columns, *numbers)
 
 
 def running_totals(
@@ -43,8 +42,10 @@ def running_totals(
 
     The amounts must not be null.
     """
-    spread = _spread_over_ranges(df, [*by, *order])
-    return _accumulate(materialize(spread.withColumn(_RANGE, F.spark_partition_id())), order, amounts, by)
+    ranges = store(_spread_over_ranges(df, [*by, *order]).withColumn(_RANGE, F.spark_partition_id()))
+    # Hashing so few ranges would give some tasks several and others none.
+    one_per_task = ranges.repartitionById(shuffle_partitions(df.sparkSession), _RANGE)
+    return _accumulate(ranges, one_per_task, order, amounts, by)
 
 
 def running_counts(
@@ -57,9 +58,8 @@ def running_counts(
     """
     if not isinstance(counts.schema[value].dataType, (ByteType, ShortType, IntegerType)):
         return running_totals(counts, [value], amounts, by)
-    number = F.col(value).cast("double")
-    signed_root = (F.signum(number) * F.sqrt(F.abs(number))).cast("int")
-    return _accumulate(counts.withColumn(_RANGE, signed_root), [value], amounts, by)
+    ranges = counts.withColumn(_RANGE, F.expr(f"int(sign({quoted(value)}) * sqrt(abs(double({quoted(value)}))))"))
+    return _accumulate(ranges, ranges, [value], amounts, by)
 
 
 def rank_from_top(df: DataFrame, value: str, name: str = "place") -> DataFrame:
@@ -101,24 +101,31 @@ def _spread_over_ranges(df: DataFrame, order: Sequence[Column | str]) -> DataFra
 
 
 def _offsets(pieces: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Turn the sums of each group's ranges into the sum before each range and the sum of the group."""
+    """Turn the sums of each group's ranges into the sum ``_before`` each range and the group's ``_total``."""
     ranges = Window.partitionBy(*by).orderBy(_RANGE)
     earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
     whole = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = {f"_before_{name}": F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in names}
+    before = {f"{name}_before": F.zeroifnull(F.sum(name).over(earlier)) for name in names}
     totals = {f"{name}_total": F.sum(name).over(whole) for name in names}
     return pieces.withColumns(before | totals).drop(*names)
 
 
 def _accumulate(
-    ranges: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column | str], by: Sequence[str]
+    ranges: DataFrame,
+    laid_out: DataFrame,
+    order: Sequence[Column | str],
+    amounts: Mapping[str, Column | str],
+    by: Sequence[str],
 ) -> DataFrame:
-    keys = [*by, _RANGE]
-    pieces = ranges.groupBy(*keys).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-    offsets = _offsets(pieces, list(amounts), by)
+    """Sum within each range of ``laid_out``, and add the earlier ranges' sums from the same rows in ``ranges``."""
+    # As one struct, the group matches null to null, and the join can reuse the window's partitioning.
+    group = {"_group": F.struct(*by)} if by else {}
+    keys = [_RANGE, *group]
+    sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
+    offsets = _offsets(ranges.withColumns(group).groupBy(*keys).agg(*sums), list(amounts), list(group))
     inside = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    partial = ranges.withColumns({name: F.sum(amount).over(inside) for name, amount in amounts.items()})
+    partial = {name: F.sum(amount).over(inside) for name, amount in amounts.items()}
     # Without groups there is one offset per range. With groups, the range in the key splits the hot ones.
-    placed = null_safe_join(partial, offsets, keys) if by else partial.join(F.broadcast(offsets), _RANGE)
-    running = {name: F.col(name) + F.col(f"_before_{name}") for name in amounts}
-    return placed.withColumns(running).drop(_RANGE, *[f"_before_{name}" for name in amounts])
+    placed = laid_out.withColumns(group).withColumns(partial).join(offsets.hint("merge" if by else "broadcast"), keys)
+    running = {name: F.col(name) + F.col(f"{name}_before") for name in amounts}
+    return placed.withColumns(running).drop(*keys, *[f"{name}_before" for name in amounts])

@@ -8,12 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions import as_column
+from riskloom.functions import as_column, quoted
 from riskloom.functions.ratios import percent, total
 from riskloom.operators.counting import roll_up, tally
 from riskloom.operators.joins import attach_group_figures
@@ -37,29 +36,27 @@ def summarize(
     Quantiles are exact and interpolate linearly between neighbouring values. ``scale``, a rising function
     such as a logarithm, gives the statistics of the transformed values.
     """
-    measure = scale(F.col(value)) if scale else F.col(value)
-    number = measure.cast("double")
     known = roll_up(counts.dropna(subset=value), *by, value)
-    ranked = running_counts(known, value, {"_rank": "n", "_sum": number * F.col("n")}, by)
-    size = F.col("_rank_total")
-    mean = F.col("_sum_total") / size
-    squares = F.sum(F.pow(number - mean, 2) * F.col("n"))
-
-    def quantile(share: float) -> Column:
-        # In decimal, 0.33 of 100 steps is exactly step 33; in floating point it could fall either side.
-        position = F.lit(Decimal(str(share))) * (size - 1)
-        below = F.min(F.when(F.col("_rank") > F.floor(position), number))
-        above = F.min(F.when(F.col("_rank") > F.ceil(position), number))
-        return below + (above - below) * F.max((position % 1).cast("double"))
-
-    return ranked.groupBy(*by).agg(
-        total("n").alias("n"),
-        F.max(mean).alias("mean"),
-        F.sqrt(F.try_divide(squares, F.sum("n") - 1)).alias("std"),
-        F.min(measure).alias("lowest"),
-        *[quantile(share).alias(name) for name, share in quantiles.items()],
-        F.max(measure).alias("highest"),
-    )
+    measured = known.withColumn("_x", scale(F.col(value)) if scale else F.col(value))
+    ranked = running_counts(measured, value, {"_rank": "n", "_sum": F.expr("double(_x) * n")}, by)
+    figures = {
+        "n": "coalesce(sum(n), 0)",
+        "mean": "max(_sum_total / _rank_total)",
+        "std": "sqrt(try_divide(sum(pow(_x - _sum_total / _rank_total, 2) * n), sum(n) - 1))",
+        "lowest": "min(_x)",
+        **{name: _quantile(share) for name, share in quantiles.items()},
+        "highest": "max(_x)",
+    }
+    return ranked.groupBy(*by).agg(*[F.expr(f"{figure} AS {quoted(name)}") for name, figure in figures.items()])
+
+
+def _quantile(share: float) -> str:
+    """The aggregate that interpolates between the two ranked values on either side of a quantile."""
+    # In decimal, 0.33 of 100 steps is exactly step 33; in floating point it could fall either side.
+    position = f"({share}BD * (_rank_total - 1))"
+    below = f"min(double(_x)) FILTER (WHERE _rank > floor({position}))"
+    above = f"min(double(_x)) FILTER (WHERE _rank > ceil({position}))"
+    return f"{below} + ({above} - {below}) * max(double({position} % 1))"
 
 
 def with_fences(summary: DataFrame, reach: float = FENCE_REACH) -> DataFrame:

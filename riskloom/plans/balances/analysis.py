@@ -23,14 +23,17 @@ _STATUSES = {"defaults": 1, "others": 0}
 
 
 class BalanceAnalysis:
-    """Reports on the contacts that have a balance. All of them together scan the table once."""
+    """Reports on the contacts that have a balance. All of them together scan the table once.
 
-    def __init__(self, contacts: DataFrame):
-        self._contacts = contacts.where(F.col("balance").isNotNull())
+    ``also_by`` adds keys to the tally, for other work that is to share the scan.
+    """
+
+    def __init__(self, contacts: DataFrame, *also_by: Column | str):
+        self._contacts, self._also_by = contacts.where(F.col("balance").isNotNull()), also_by
 
     @computed_once
     def counts(self) -> DataFrame:
-        return tally(self._contacts, "balance", "in_default")
+        return tally(self._contacts, "balance", "in_default", *self._also_by)
 
     @computed_once
     def limits(self) -> tuple[int, int]:
@@ -50,8 +53,7 @@ class BalanceAnalysis:
         return quantiles.outlier_summary(self.counts, "balance", self.spread)
 
     def histogram(self, n_bins: int) -> DataFrame:
-        bins = distributions.histogram_bins(*self.limits, n_bins)
-        return distributions.histogram(self.counts, "balance", bins).select(F.lit(n_bins).alias("n_bins"), "*")
+        return distributions.histogram(self.counts, "balance", n_bins)
 
     def histogram_by_default(self) -> DataFrame:
         spread = self.spread

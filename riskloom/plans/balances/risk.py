@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.functions.binning import lower_cut
 from riskloom.functions.text import normalized
-from riskloom.operators.counting import tally
+from riskloom.operators.counting import as_tally, tally
 from riskloom.operators.quantiles import QUARTILES
 from riskloom.operators.rates import band_rates, group_band_rates
 from riskloom.plans.balances.analysis import BalanceAnalysis
@@ -69,5 +68,5 @@ def approx_band_risk(spark: SparkSession, tables: Tables, rank_error: float = 0.
     contacts = read_table(spark, tables, "contacts")
     cuts = contacts.approxQuantile("balance", list(QUARTILES.values()), rank_error) or [None] * len(QUARTILES)
     cut_from = lower_cut("band_no", cuts).cast("int").alias("cut_from")
-    bands = band_rates(contacts.withColumn("n", F.lit(1)), DEFAULT, "balance", cuts)
+    bands = band_rates(as_tally(contacts), DEFAULT, "balance", cuts)
     return bands.select("band_no", cut_from, "n", "defaults", "default_pct")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.audits import profile_columns
-from riskloom.operators.counting import level_shares
+from riskloom.operators.counting import as_tally, level_shares
 from riskloom.plans.balances.analysis import BalanceAnalysis
 from riskloom.plans.modelling.analysis import BalanceModels
 from riskloom.plans.overview.reports import boxes, describe_by_default
@@ -19,16 +19,17 @@ def band_study(finance: DataFrame, balances: BalanceAnalysis) -> Builders:
     return {
         "balance_band_report": balances.six_against_four_bands,
         "finance_columns": lambda: profile_columns(finance),
-        "finance_statistics": lambda: describe_by_default(finance, ["age", "balance"]),
-        "default_shares": lambda: level_shares(finance, ["in_default"]),
+        "finance_statistics": lambda: describe_by_default(as_tally(finance), ["age", "balance"]),
+        "default_shares": lambda: level_shares(as_tally(finance), ["in_default"]),
         "balance_histogram_by_default": balances.histogram_by_default,
-        "balance_boxes": lambda: boxes(finance, "balance"),
+        "balance_boxes": lambda: boxes(balances.counts, "balance"),
         "balance_outlier_summary": balances.outliers,
     }
 
 
-def odds_study(balances: BalanceAnalysis, models: BalanceModels) -> Builders:
+def odds_study(models: BalanceModels) -> Builders:
     """The results of ``balance_risk_report``."""
+    balances = models.balances
     return {
         "logit_fit": models.logit_summary,
         "logit_score": models.logit_scores,
@@ -58,6 +59,5 @@ def balance_risk_report(spark: SparkSession, tables: Tables, output: str | None
     Also publishes what backs the answer: outliers, the same rates on a log scale and in equal bins, a
     chi-square test, a logistic regression with its held-out scores, and the banded rows as CSV.
     """
-    contacts = read_table(spark, tables, "contacts")
-    study = odds_study(BalanceAnalysis(contacts), BalanceModels(contacts))
+    study = odds_study(BalanceModels(read_table(spark, tables, "contacts")))
     return Outputs(spark, output).publish(study).read("balance_risk_report")

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators.audits import flag_spellings, padded_rows
-from riskloom.operators.duplicates import deduplicate
+from riskloom.operators.audits import flag_spellings, padded_rows, profile_columns
+from riskloom.operators.duplicates import Copies, broken_keys
 from riskloom.operators.encoding import encode_flags
 from riskloom.operators.frames import literal_rows
 from riskloom.operators.imputation import FillPlan
-from riskloom.plans.cleaning.recipes import AUDITS, BACKOFF, BASIC, DEDUP, Recipe
+from riskloom.plans.cleaning.recipes import BACKOFF, BASIC, DEDUP, Recipe
 from riskloom.runtime import computed_once
 from riskloom.schemas import DEMOGRAPHICS, FLAGS
 from riskloom.sources.backups import back_up_once
@@ -24,12 +22,18 @@ class Cleaning:
 
     def __init__(self, raw: DataFrame, recipe: Recipe, outputs: Outputs):
         self._raw, self._recipe, self._outputs = raw, recipe, outputs
+        self._copies = Copies(raw, "id")
 
     def run(self) -> DataFrame:
         """Publish everything, and return the clean table as stored."""
+        audits = {
+            "column_profile": lambda: profile_columns(self._raw),
+            "duplicate_rows": self._copies.surplus,
+            "key_violations": lambda: broken_keys(self._raw, "id"),
+        }
         self._outputs.publish(
             {
-                **{name: partial(AUDITS[name], self._raw) for name in self._recipe.audits},
+                **{name: audits[name] for name in self._recipe.audits},
                 "fill_preview": self._preview,
                 "cleaning_steps": self._steps,
                 "whitespace_rows": lambda: padded_rows(self._filled).select("id", *DEMOGRAPHICS, "padded_columns"),
@@ -42,7 +46,7 @@ class Cleaning:
     def _kept(self) -> DataFrame:
         if not self._recipe.removes_copies:
             return self._raw
-        return self._outputs.stage("distinct_contacts", lambda: deduplicate(self._raw, "id"))
+        return self._outputs.stage("distinct_contacts", self._copies.removed)
 
     @computed_once
     def _plan(self) -> FillPlan:

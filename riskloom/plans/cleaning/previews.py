@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.ratios import total
 from riskloom.operators.counting import count_rows, group_mode, tally
-from riskloom.operators.duplicates import deduplicate
+from riskloom.operators.duplicates import Copies
 from riskloom.operators.imputation import FillPlan
 from riskloom.operators.quantiles import MEDIAN, summarize
 from riskloom.plans.cleaning import recipes
@@ -17,7 +17,7 @@ from riskloom.sources.tables import Tables, read_table
 
 def distinct_contacts(spark: SparkSession, tables: Tables) -> DataFrame:
     """The delivery with each contact once, under its lowest id, and otherwise untouched."""
-    return deduplicate(read_table(spark, tables, "contacts_raw"), "id")
+    return Copies(read_table(spark, tables, "contacts_raw"), "id").removed()
 
 
 def impute_preview(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -2,14 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame
-
-from riskloom.operators.audits import profile_columns
-from riskloom.operators.duplicates import broken_keys, surplus_copies
 from riskloom.operators.imputation import Fill, floored_median, mode, rounded_mean
 
 MARITAL = Fill("marital", mode, ("job",))
@@ -20,16 +14,10 @@ HOUSING = Fill("housing", mode, ("age", "job", "education", "marital"), loose=Tr
 HOUSING_RETRY = Fill("housing", mode, ("age", "job", "marital"), loose=True)
 IN_DEFAULT = Fill("in_default", mode, ("job", "marital", "housing", "loan"), loose=True)
 
-AUDITS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "column_profile": profile_columns,
-    "duplicate_rows": partial(surplus_copies, key="id"),
-    "key_violations": partial(broken_keys, key="id"),
-}
-
 
 @dataclass(frozen=True)
 class Recipe:
-    """Which of ``AUDITS`` look at the untouched delivery, whether copies are removed, and what is filled."""
+    """Which audits look at the untouched delivery, whether copies are removed, and what is filled."""
 
     audits: tuple[str, ...]
     removes_copies: bool

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.binning import label_of
-from riskloom.operators.counting import count_rows
+from riskloom.operators.counting import as_tally, count_rows
 from riskloom.operators.encoding import attach_labels, attach_slots, dummy_slots
 from riskloom.operators.frames import literal_rows
 from riskloom.operators.ordering import number_rows, rank_from_top
@@ -31,7 +31,7 @@ def demographic_study(customers: DataFrame) -> Builders:
         age_groups = literal_rows(customers.sparkSession, listed, "dimension string, level string")
         return rates.join(age_groups, age_groups.columns, "full").fillna({"n": 0})
 
-    return {"demographic_report": take_up, "age_boxes": lambda: boxes(customers, "age")}
+    return {"demographic_report": take_up, "age_boxes": lambda: boxes(as_tally(customers), "age")}
 
 
 def demographic_report(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:

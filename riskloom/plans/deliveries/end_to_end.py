@@ -43,15 +43,15 @@ def full_delivery_run(
     raw = read_table(spark, tables, "contacts_raw", exact=True)
     outputs = Outputs(spark, output, resume=True)
     finance = _publish_clean_table(raw, RECIPES[recipe], outputs).select(*FINANCE_COLUMNS)
-    balances, products, models = BalanceAnalysis(finance), ProductAnalysis(finance), BalanceModels(finance)
+    products, models = ProductAnalysis(finance), BalanceModels(finance)
     return outputs.publish(
-        forest_study(balances, models),
-        threshold_study(finance, balances, models),
+        forest_study(models),
+        threshold_study(models),
         value_study(CustomerValue(finance)),
-        odds_study(balances, models),
-        band_study(finance, balances),
+        odds_study(models),
+        band_study(finance, models.balances),
         segment_study(finance, products),
-        control_study(finance, products, balances),
+        control_study(finance, products),
         demographic_study(finance),
     ).contents()
 

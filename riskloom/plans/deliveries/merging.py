@@ -24,7 +24,7 @@ class MergedContacts:
     """The stored table of each id's newest version, with its log of deliveries and its quarantine."""
 
     def __init__(self, outputs: Outputs):
-        self._table = UpsertTable(outputs.spark, outputs.path("merged_contacts"), _STORED, _newest_versions)
+        self._table = UpsertTable(outputs.spark, outputs.path("contacts"), _STORED, ["id"], _newest_versions)
         self.quarantine = BatchTable(outputs.spark, outputs.path("messages_without_id"), CONTACT_FEED)
 
     def start_from(self, contacts: DataFrame) -> None:
@@ -59,7 +59,7 @@ def merge_deliveries(spark: SparkSession, tables: Tables, output: str | None = N
     """Upsert the weekly deliveries into a copy of the clean table, so that each id shows its newest version.
 
     A late message never overwrites a newer one. Run again on the same ``output``, the job carries on with the
-    first delivery that it hasn't applied.
+    first delivery that it hasn't applied. The copy is published as ``contacts``, so every report can read it.
     """
     contacts, feed = read_table(spark, tables, "contacts"), read_table(spark, tables, "contact_feed")
     merged = MergedContacts(Outputs(spark, output))

@@ -9,45 +9,57 @@ from riskloom.functions.sampling import is_held_out
 from riskloom.models.forest import fit_forest
 from riskloom.models.logit import LogitModel, fit_logit
 from riskloom.models.tree import grow_tree
-from riskloom.operators.counting import tally
 from riskloom.operators.evaluation import classification_scores, gains_by_row, predicted_class
+from riskloom.operators.joins import Lookup
 from riskloom.plans.balances.analysis import BalanceAnalysis
 from riskloom.plans.scores.analysis import ScoreAnalysis
 from riskloom.plans.terms import DEFAULT
-from riskloom.runtime import computed_once, materialize
+from riskloom.runtime import computed_once, materialize, store
 
 
 class BalanceModels:
     """A logistic regression, a tree and a forest. Each is trained when first asked for, and only once.
 
-    With ``trimmed_by``, customers outside that analysis's balance fences are neither learned from nor scored.
+    All three learn from the tally of ``balances``, so they share one scan with its reports.
     """
 
-    def __init__(self, contacts: DataFrame, trimmed_by: BalanceAnalysis | None = None):
-        self._contacts, self._trimmed_by = contacts.select("id", "balance", "in_default"), trimmed_by
+    def __init__(self, contacts: DataFrame):
+        self._contacts = contacts
+        self.balances = BalanceAnalysis(contacts, is_held_out("id").alias("held_out"))
+
+    def without_outliers(self) -> BalanceModels:
+        """The same models, neither trained on nor applied to the customers outside the balance fences."""
+        return _TrimmedModels(self._contacts, self.balances)
 
     def logit_summary(self) -> DataFrame:
+        """The regression's estimates and tests, and whether it converged."""
         return self._logit.summary(self._contacts.sparkSession).withColumnRenamed("n", "n_train")
 
     def logit_scores(self) -> DataFrame:
-        return self._held_out.withColumn("probability", self._logit.probability())
+        """The held-out customers with the regression's ``probability``."""
+        return self._held_out_rows.withColumn("probability", self._logit.probability())
 
     def tree(self, max_depth: int = 3) -> DataFrame:
-        return grow_tree(self._training, DEFAULT, "balance", max_depth)
+        """The nodes of a decision tree, with the balances at which they split."""
+        return grow_tree(self._training_counts, DEFAULT, "balance", max_depth)
 
     @computed_once
     def forest_scores(self) -> DataFrame:
         """The held-out customers with the forest's ``probability``, stored so that all reports share them."""
-        return materialize(fit_forest(self._training, "in_default", ["balance"]).score(self._held_out))
+        return store(self._forest_probabilities.join(self._held_out_rows))
 
     @computed_once
     def forest_analysis(self) -> ScoreAnalysis:
+        """How the forest's probabilities vary with the balance."""
         return ScoreAnalysis(self.forest_scores)
 
     def forest_classification(self) -> DataFrame:
-        return classification_scores(self.forest_scores, "in_default", predicted_class("probability"))
+        """The forest's precision, recall, F1 and accuracy on the held-out customers."""
+        scored = self._forest_probabilities.join(self._held_out_counts)
+        return classification_scores(scored, "in_default", predicted_class("probability"))
 
     def forest_gains(self) -> DataFrame:
+        """The held-out customers by falling probability, with the share of defaults found up to each."""
         return gains_by_row(self.forest_scores, "in_default", "probability", "id").select(
             *self.forest_scores.columns, predicted_class("probability").alias("predicted"), "place", "gain"
         )
@@ -55,28 +67,42 @@ class BalanceModels:
     @computed_once
     def forest_break(self) -> DataFrame:
         """Where the held-out probabilities change most sharply as the balance rises."""
-        return materialize(self.forest_analysis.change_points("probability"))
+        return materialize(self.forest_analysis.change_points())
 
     def forest_scores_around_break(self) -> DataFrame:
+        """The held-out customers by rising balance, marked by their side of ``forest_break``."""
         after = F.col("place") > self.forest_break.select("rows_before").scalar()
         return self.forest_analysis.signal.rows.select(
             "id", "balance", "place", "probability", after.eqNullSafe(True).alias("after_break")
         )
 
+    def _modelled(self, df: DataFrame) -> DataFrame:
+        return df.where(F.col("balance").isNotNull())
+
     @property
-    def _customers(self) -> DataFrame:
-        if self._trimmed_by:
-            return self._contacts.where(self._trimmed_by.spread.within_fences("balance"))
-        return self._contacts.where(F.col("balance").isNotNull())
+    def _held_out_rows(self) -> DataFrame:
+        return self._modelled(self._contacts).where(is_held_out("id")).select("id", "balance", "in_default")
 
     @property
-    def _held_out(self) -> DataFrame:
-        return self._customers.where(is_held_out("id"))
+    def _held_out_counts(self) -> DataFrame:
+        return self._modelled(self.balances.counts).where("held_out")
 
-    @computed_once
-    def _training(self) -> DataFrame:
-        return tally(self._customers.where(~is_held_out("id")), "balance", "in_default")
+    @property
+    def _training_counts(self) -> DataFrame:
+        return self._modelled(self.balances.counts).where("NOT held_out")
 
     @computed_once
     def _logit(self) -> LogitModel:
-        return fit_logit(self._training, "in_default", ["balance"])
+        return fit_logit(self._training_counts, "in_default", ["balance"])
+
+    @computed_once
+    def _forest_probabilities(self) -> Lookup:
+        return fit_forest(self._training_counts, "in_default", ["balance"]).probabilities(self._held_out_counts)
+
+
+class _TrimmedModels(BalanceModels):
+    def __init__(self, contacts: DataFrame, balances: BalanceAnalysis):
+        self._contacts, self.balances = contacts, balances
+
+    def _modelled(self, df: DataFrame) -> DataFrame:
+        return df.where(self.balances.spread.within_fences("balance"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.plans.balances.analysis import BalanceAnalysis
 from riskloom.plans.modelling.analysis import BalanceModels
 from riskloom.plans.overview.reports import describe_by_default
 from riskloom.runtime import concurrently
@@ -13,11 +12,11 @@ from riskloom.sources.outputs import Builders, Outputs
 from riskloom.sources.tables import Tables, read_table
 
 
-def forest_study(balances: BalanceAnalysis, models: BalanceModels) -> Builders:
+def forest_study(models: BalanceModels) -> Builders:
     """The results of ``model_risk_report``."""
     return {
         "model_risk_report": models.forest_gains,
-        "threshold_risk_report": balances.threshold_rates,
+        "threshold_risk_report": models.balances.threshold_rates,
         "forest_classification": models.forest_classification,
         "forest_probability_by_balance": lambda: models.forest_analysis.by_balance(),
         "forest_probability_by_bin": lambda: models.forest_analysis.by_bin(),
@@ -27,14 +26,14 @@ def forest_study(balances: BalanceAnalysis, models: BalanceModels) -> Builders:
     }
 
 
-def threshold_study(contacts: DataFrame, balances: BalanceAnalysis, models: BalanceModels) -> Builders:
+def threshold_study(models: BalanceModels) -> Builders:
     """The results of ``threshold_discovery_report``."""
-    trimmed = BalanceModels(contacts, trimmed_by=balances)
+    balances, trimmed = models.balances, models.without_outliers()
     return {
         "threshold_discovery_report": trimmed.forest_scores_around_break,
         "trimmed_forest_change_point": lambda: trimmed.forest_break,
         "trimmed_forest_classification": trimmed.forest_classification,
-        "balance_statistics": lambda: describe_by_default(contacts, ["balance"]),
+        "balance_statistics": lambda: describe_by_default(balances.counts, ["balance"]),
         "band_summary": balances.band_summary,
         "tree_thresholds": models.tree,
         "threshold_risk_report": balances.threshold_rates,
@@ -47,8 +46,7 @@ def model_risk_report(spark: SparkSession, tables: Tables, output: str | None =
     Also publishes observed rates per bin and, from the same scores, precision and recall, mean probabilities
     per balance and bin, their change point, and rank tests among the bins.
     """
-    contacts = read_table(spark, tables, "contacts")
-    study = forest_study(BalanceAnalysis(contacts), BalanceModels(contacts))
+    study = forest_study(BalanceModels(read_table(spark, tables, "contacts")))
     return Outputs(spark, output).publish(study).read("model_risk_report")
 
 
@@ -58,16 +56,15 @@ def threshold_discovery_report(spark: SparkSession, tables: Tables, output: str
     Also publishes the balance and probability at the break, precision and recall, balance statistics, the six
     bands, rates per bin, and the cut points of a small tree for comparison.
     """
-    contacts = read_table(spark, tables, "contacts")
-    study = threshold_study(contacts, BalanceAnalysis(contacts), BalanceModels(contacts))
+    study = threshold_study(BalanceModels(read_table(spark, tables, "contacts")))
     return Outputs(spark, output).publish(study).read("threshold_discovery_report")
 
 
 def forest_outlier_comparison(spark: SparkSession, tables: Tables) -> DataFrame:
     """Held-out precision, recall and F1 of the forest with balance outliers, and with them removed first."""
-    contacts = read_table(spark, tables, "contacts")
-    variants = [BalanceModels(contacts), BalanceModels(contacts, trimmed_by=BalanceAnalysis(contacts))]
-    whole, trimmed = concurrently(spark, [models.forest_classification for models in variants])
+    models = BalanceModels(read_table(spark, tables, "contacts"))
+    variants = [models, models.without_outliers()]
+    whole, trimmed = concurrently(spark, [variant.forest_classification for variant in variants])
     return whole.select(F.lit("with_outliers").alias("variant"), "*").unionByName(
         trimmed.select(F.lit("without_outliers").alias("variant"), "*")
     )

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.counting import count_rows, level_shares, tally
+from riskloom.operators.counting import as_tally, level_shares, roll_up
 from riskloom.operators.frames import list_all
 from riskloom.operators.quantiles import box_figures, sketch_quartiles, summarize
 from riskloom.runtime import materialize
@@ -20,40 +20,40 @@ POPULATIONS = ("all", "defaulters", "others")
 BOX_SPLITS = {"balance": ("in_default",), "age": PRODUCTS}
 
 
-def describe_by_default(contacts: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Summary statistics of each measure in each of ``POPULATIONS``."""
-    cells = contacts.unpivot("in_default", list(measures), "column_name", "value")
-    own = F.when(F.col("in_default") == 1, "defaulters").otherwise("others")
-    counts = tally(cells, *cells.columns).withColumn("population", F.explode(F.array(F.lit("all"), own)))
+def describe_by_default(counts: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Summary statistics of each measure of a tally in each of ``POPULATIONS``."""
+    cells = counts.unpivot(["in_default", "n"], list(measures), "column_name", "value")
+    per_value = materialize(roll_up(cells, "column_name", "value", "in_default"))
+    populations = F.expr("explode(array('all', if(in_default = 1, 'defaulters', 'others')))")
     levels = {"column_name": measures, "population": POPULATIONS}
-    return list_all(summarize(counts, "value", list(levels)), levels)
+    return list_all(summarize(per_value.withColumn("population", populations), "value", list(levels)), levels)
 
 
-def boxes(contacts: DataFrame, *measures: str) -> DataFrame:
-    """Box figures of the given measures on both sides of each of their ``BOX_SPLITS``."""
+def boxes(counts: DataFrame, *measures: str) -> DataFrame:
+    """Box figures of the given measures of a tally on both sides of each of their ``BOX_SPLITS``."""
 
     def split_counts(measure: str) -> DataFrame:
         flags = list(BOX_SPLITS[measure])
-        counts = count_rows(contacts, F.lit(measure).alias("measure"), F.col(measure).alias("value"), *flags)
-        return counts.unpivot(["measure", "value", "n"], flags, "split_by", "flag")
+        stacked = roll_up(counts, measure, *flags).unpivot([measure, "n"], flags, "split_by", "flag")
+        return stacked.withColumnRenamed(measure, "value").withColumn("measure", F.lit(measure))
 
-    stacked = materialize(reduce(DataFrame.unionByName, map(split_counts, measures)))
-    return box_figures(stacked, "value", ["measure", "split_by", "flag"])
+    per_value = materialize(reduce(DataFrame.unionByName, map(split_counts, measures)))
+    return box_figures(per_value, "value", ["measure", "split_by", "flag"])
 
 
 def describe_numeric(spark: SparkSession, tables: Tables) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of every measure, overall and by default status."""
-    return describe_by_default(read_table(spark, tables, "contacts"))
+    return describe_by_default(as_tally(read_table(spark, tables, "contacts")))
 
 
 def category_shares(spark: SparkSession, tables: Tables) -> DataFrame:
     """How many customers, and what percent of them, are at each level of the flags and demographics."""
-    return level_shares(read_table(spark, tables, "contacts"), [*FLAGS, *DEMOGRAPHICS])
+    return level_shares(as_tally(read_table(spark, tables, "contacts")), [*FLAGS, *DEMOGRAPHICS])
 
 
 def box_statistics(spark: SparkSession, tables: Tables) -> DataFrame:
     """Box plot figures of balance by default status, and of age by whether each product is held."""
-    return boxes(read_table(spark, tables, "contacts"), *BOX_SPLITS)
+    return boxes(as_tally(read_table(spark, tables, "contacts")), *BOX_SPLITS)
 
 
 def approx_group_quartiles(spark: SparkSession, tables: Tables, rank_error: float = 0.002) -> DataFrame:

@@ -25,6 +25,7 @@ class ProductAnalysis:
 
     @computed_once
     def counts(self) -> DataFrame:
+        """The tally behind the reports, with each row's ``segment_no``."""
         counts = tally(self._contacts, "balance", "in_default", "housing", "loan")
         return counts.withColumn("segment_no", segment_number())
 

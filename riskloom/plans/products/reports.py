@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.audits import profile_columns
-from riskloom.operators.counting import level_shares
-from riskloom.plans.balances.analysis import BalanceAnalysis
+from riskloom.operators.counting import as_tally, level_shares
+from riskloom.operators.distributions import histogram
 from riskloom.plans.overview.reports import describe_by_default
 from riskloom.plans.products.analysis import ProductAnalysis
 from riskloom.schemas import FINANCE_COLUMNS
@@ -23,14 +23,14 @@ def segment_study(finance: DataFrame, products: ProductAnalysis) -> Builders:
     }
 
 
-def control_study(finance: DataFrame, products: ProductAnalysis, balances: BalanceAnalysis) -> Builders:
+def control_study(finance: DataFrame, products: ProductAnalysis) -> Builders:
     """The results of ``product_control_report``."""
     return {
         "product_control_report": products.against_control,
         "finance_columns": lambda: profile_columns(finance),
-        "finance_statistics": lambda: describe_by_default(finance, ["age", "balance"]),
-        "credit_shares": lambda: level_shares(finance, ["loan", "housing", "in_default"]),
-        "fine_balance_histogram": lambda: balances.histogram(200),
+        "finance_statistics": lambda: describe_by_default(as_tally(finance), ["age", "balance"]),
+        "credit_shares": lambda: level_shares(products.counts, ["loan", "housing", "in_default"]),
+        "fine_balance_histogram": lambda: histogram(products.counts, "balance", 200),
         "density_by_loan_and_mortgage": lambda: products.densities("loan", "housing"),
     }
 
@@ -51,7 +51,7 @@ def product_control_report(spark: SparkSession, tables: Tables, output: str | No
     Also publishes summary statistics, null counts, product shares, a histogram and balance densities.
     """
     finance = read_table(spark, tables, "contacts").select(*FINANCE_COLUMNS)
-    study = control_study(finance, ProductAnalysis(finance), BalanceAnalysis(finance))
+    study = control_study(finance, ProductAnalysis(finance))
     return Outputs(spark, output).publish(study).read("product_control_report")
 
 

@@ -56,4 +56,4 @@ def duplicate_groups(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def duplicate_rows(spark: SparkSession, tables: Tables) -> DataFrame:
     """The copies that de-duplication would remove, each with the id that stays in its place."""
-    return duplicates.surplus_copies(read_table(spark, tables, "contacts_raw"), "id")
+    return duplicates.Copies(read_table(spark, tables, "contacts_raw"), "id").surplus()

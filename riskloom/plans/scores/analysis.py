@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +21,13 @@ SIGNALS = {"probability": ["probability"], "probability_balance": ["probability"
 
 
 class ScoreAnalysis:
-    """Reports on rows of ``id``, ``balance`` and a valid ``probability``. Rows without a balance are ignored."""
+    """Reports on rows of ``id``, ``balance`` and a valid ``probability``. Rows without a balance are ignored.
+
+    Change points are sought in those of ``SIGNALS`` that are named in ``signals``.
+    """
 
-    def __init__(self, scores: DataFrame):
+    def __init__(self, scores: DataFrame, signals: Sequence[str] = ("probability",)):
+        self._signals = {name: SIGNALS[name] for name in signals}
         self._scores = scores.where(F.col("balance").isNotNull()).select("id", "balance", "probability")
 
     def by_balance(self) -> DataFrame:
@@ -46,8 +52,8 @@ class ScoreAnalysis:
     def differing_bin_pairs(self) -> DataFrame:
         return self.bin_pair_tests().where("significant").drop("significant")
 
-    def change_points(self, *signals: str) -> DataFrame:
-        return self.signal.best_breaks({name: SIGNALS[name] for name in signals})
+    def change_points(self) -> DataFrame:
+        return self.signal.best_breaks(self._signals)
 
     def risk_ranges(self, breaks: int) -> DataFrame:
         limits = [F.min("balance").alias("min_balance"), F.max("balance").alias("max_balance")]
@@ -59,7 +65,8 @@ class ScoreAnalysis:
     @computed_once
     def signal(self) -> Signal:
         """The scores in the order of balance, and of id within a balance."""
-        return Signal(self._scores, ["probability", "balance"], order=["balance", "id"])
+        columns = sorted({column for signal in self._signals.values() for column in signal})
+        return Signal(self._scores, columns, order=["balance", "id"])
 
     @computed_once
     def _bin_ranks(self) -> DataFrame:

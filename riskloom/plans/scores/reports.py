@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import evaluation
+from riskloom.operators.counting import as_tally
+from riskloom.operators.joins import join_by_unique_key
 from riskloom.plans.scores.analysis import SIGNALS, ScoreAnalysis
 from riskloom.sources.tables import Tables, read_table
 
@@ -16,13 +18,13 @@ from riskloom.sources.tables import Tables, read_table
 def attach_outcomes(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every score with the customer's true default status, which is null if the customer is unknown."""
     outcomes = read_table(spark, tables, "contacts").select("id", "in_default")
-    return read_table(spark, tables, "risk_scores").join(outcomes, "id", "left")
+    return join_by_unique_key(read_table(spark, tables, "risk_scores"), outcomes, "id", "left")
 
 
 def classification_report(spark: SparkSession, tables: Tables) -> DataFrame:
     """Precision, recall, F1 and accuracy when a probability above one half is read as a default."""
     predicted = evaluation.predicted_class("probability")
-    return evaluation.classification_scores(_labelled_scores(spark, tables), "in_default", predicted)
+    return evaluation.classification_scores(as_tally(_labelled_scores(spark, tables)), "in_default", predicted)
 
 
 def cumulative_gains(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -72,7 +74,7 @@ def dunn_bin_pairs(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def score_change_point(spark: SparkSession, tables: Tables) -> DataFrame:
     """The balance at which the scores change most sharply, by probability alone and with the balance."""
-    return ScoreAnalysis(_valid_scores(spark, tables)).change_points(*SIGNALS)
+    return ScoreAnalysis(_valid_scores(spark, tables), list(SIGNALS)).change_points()
 
 
 def score_change_segments(spark: SparkSession, tables: Tables, breaks: int = 3) -> DataFrame:
@@ -85,6 +87,6 @@ def _valid_scores(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def _labelled_scores(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The scores of known customers with their outcomes. Both ids are unique, so the join has no hot key."""
+    """The scores of known customers with their outcomes."""
     outcomes = read_table(spark, tables, "contacts").select("id", "in_default")
-    return _valid_scores(spark, tables).select("id", "probability").join(outcomes, "id")
+    return join_by_unique_key(_valid_scores(spark, tables).select("id", "probability"), outcomes, "id")

@@ -13,6 +13,8 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.sources.filesystem import StoragePath
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -66,6 +68,24 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, which suits many rows: it is compact and is read column by column.
+
+    The folder made for it is removed when the application ends.
+    """
+    spark = df.sparkSession
+    folder = scratch_folder(spark, "rows")
+    df.write.parquet(folder)
+    StoragePath(spark, folder).remove_at_exit()
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -1,4 +1,4 @@
 """Reading tables from folders, catalogs and databases, and writing them whole or not at all.
 
-Nothing in this package overwrites or deletes a file.
+No input and no published file is ever overwritten or deleted.
 """

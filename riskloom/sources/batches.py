@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,8 @@ from riskloom.operators.joins import Lookup
 from riskloom.sources.filesystem import StoragePath
 from riskloom.sources.versioned import Version, VersionedTable
 
+Resolve = Callable[[DataFrame], DataFrame]
+
 
 class BatchTable:
     """All rows of all batches. Adding a batch under a name that is already there changes nothing."""
@@ -52,15 +54,13 @@ class BatchTable:
 class UpsertTable:
     """A keyed table held as a snapshot and the batches of changes since, so a change costs only its own size.
 
-    ``resolve`` reduces any mix of snapshot rows and changes to one row per key.
+    ``resolve`` reduces any mix of snapshot rows and changes to one row per ``key``.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, resolve: Callable[[DataFrame], DataFrame]
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], resolve: Resolve):
         self.snapshots = VersionedTable(spark, path, schema)
         self.changes = BatchTable(spark, f"{path}/changes", schema)
-        self._resolve = resolve
+        self._key, self._resolve = key, resolve
 
     def start_from(self, df: DataFrame) -> None:
         """Store the rows that the table begins with, unless it has begun already."""
@@ -85,8 +85,12 @@ class UpsertTable:
 
     def _read(self, snapshot: list[Version], pending: list[Version], keys: Lookup | None = None) -> DataFrame:
         rows = self.snapshots.read_folders([version.folder for version in snapshot])
-        if pending:
-            rows = rows.unionByName(self.changes.log.read_folders([batch.folder for batch in pending]))
+        if not pending:
+            return keys.join(rows, "left_semi") if keys else rows
+        changes = self.changes.log.read_folders([batch.folder for batch in pending])
         if keys:
-            rows = keys.join(rows, "left_semi")
-        return self._resolve(rows) if pending else rows
+            return self._resolve(keys.join(rows.unionByName(changes), "left_semi"))
+        if not snapshot:
+            return self._resolve(changes)
+        changed = Lookup(changes.select(*self._key).distinct(), self._key)
+        return changed.rework(rows, lambda held: self._resolve(held.unionByName(changes)))

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
+from riskloom.functions import quoted
+
 ACCEPTED, HEADER, REJECTED = "accepted", "header", "rejected"
 
 # A field is either wholly quoted, with inner quotes doubled, or free of quotes and commas. The possessive
@@ -32,31 +34,29 @@ def parse_lines(lines: DataFrame, text: str, schema: StructType) -> DataFrame:
     fields = F.when(~line.contains('"'), F.split(line, ",")).when(
         line.rlike(_LINE), F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     )
-    width = F.array_size("_fields")
-    reason = (
-        F.when(line.isNull() | (line == ""), "empty line")
-        .when(width.isNull(), "misplaced or unclosed quote")
-        .when(width != len(schema), F.format_string(f"%d fields instead of {len(schema)}", width))
-    )
-    contents = {f"_text_{name}": _unquoted(F.get("_fields", index)) for index, name in enumerate(schema.names)}
+    width = F.array_size("_contents")
+    faults = [
+        F.when(line.isNull() | (line == ""), "empty line"),
+        F.when(width.isNull(), "misplaced or unclosed quote"),
+        F.when(width != len(schema), F.format_string(f"%d fields instead of {len(schema)}", width)),
+    ]
     values = {}
-    for column in schema:
-        content = F.col(f"_text_{column.name}")
+    for index, column in enumerate(schema):
+        content, declared = f"get(_contents, {index})", column.dataType.simpleString()
         if isinstance(column.dataType, StringType):
-            values[column.name] = content
+            values[column.name] = F.expr(content)
         else:
-            values[column.name] = F.when(content.rlike(_INTEGER), content.try_cast(column.dataType))
-            complaint = f"{column.name} is not a valid {column.dataType.simpleString()}"
-            reason = reason.when((content != "") & F.col(column.name).isNull(), complaint)
+            values[column.name] = F.expr(f"if({content} RLIKE r'{_INTEGER}', try_cast({content} AS {declared}), NULL)")
+            is_invalid = F.expr(f"{quoted(column.name)} IS NULL AND {content} != ''")
+            faults.append(F.when(is_invalid, f"{column.name} is not a valid {declared}"))
 
     is_header = line.eqNullSafe(",".join(schema.names))
-    status = F.when(is_header, HEADER).when(F.col("reason").isNull(), ACCEPTED).otherwise(REJECTED)
-    accepted = [F.when(F.col("status") == ACCEPTED, F.col(name)).alias(name) for name in schema.names]
+    status = F.when(is_header, HEADER).when(F.isnull("reason"), ACCEPTED).otherwise(REJECTED)
+    accepted = [F.expr(f"if(status = '{ACCEPTED}', {name}, NULL) AS {name}") for name in map(quoted, schema.names)]
     return (
-        lines.withColumn("_fields", fields)
-        .withColumns(contents)
+        lines.withColumn("_contents", F.transform(fields, _unquoted))
         .withColumns(values)
-        .withColumn("reason", F.when(~is_header, reason))
+        .withColumn("reason", F.when(~is_header, F.coalesce(*faults)))
         .withColumn("status", status)
         .select(*lines.columns, "status", "reason", *accepted)
     )

@@ -31,3 +31,7 @@ class StoragePath:
     def touch(self) -> None:
         """Create an empty file, and fail if there is one. Having no content, it can't be seen half written."""
         self._store.create(self._path, False).close()
+
+    def remove_at_exit(self) -> None:
+        """Have a scratch folder that this run made removed when the application ends."""
+        self._store.deleteOnExit(self._path)

@@ -12,6 +12,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.functions import quoted
 from riskloom.operators.frames import literal_rows
 from riskloom.runtime import concurrently
 from riskloom.schemas import TABLE_SCHEMAS, conform
@@ -95,11 +96,6 @@ class Catalog:
         return f"{quoted(self.database)}.{quoted(name)}"
 
 
-def quoted(identifier: str, mark: str = "`") -> str:
-    """An SQL identifier in quotes."""
-    return mark + identifier.replace(mark, mark * 2) + mark
-
-
 def reason_for(error: Exception) -> str:
     """What went wrong, without the stack trace or query plan that Spark adds."""
     message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)

@@ -16,7 +16,6 @@ from riskloom.operators.counting import count_rows, tally
 from riskloom.operators.encoding import encode_flags
 from riskloom.operators.imputation import columns_used
 from riskloom.operators.joins import Lookup
-from riskloom.operators.ordering import newest_per_key
 from riskloom.plans.cleaning.recipes import BASIC
 from riskloom.schemas import CONTACT_DETAILS, FINANCE_COLUMNS, FLAGS
 from riskloom.sources.tables import read_table
@@ -61,9 +60,7 @@ def stream_deduplicate(
             F.count("*").alias("n_messages"),
         )
     )
-    # A contact's count rises with every change to it, so it also tells which of its rows is the newest.
-    newest = partial(newest_per_key, key=CONTACT_DETAILS, version=["n_messages"])
-    distinct = job.upsert("distinct_contacts", contacts, newest)
+    distinct = job.upsert("distinct_contacts", contacts, CONTACT_DETAILS, version="n_messages")
     job.run()
     return distinct().drop(*CONTACT_DETAILS)
 

@@ -37,8 +37,8 @@ class SegmentLedger:
     """The customers' newest facts and the report on them. Applying a batch a second time changes neither."""
 
     def __init__(self, outputs: Outputs):
-        spark = outputs.spark
-        self.customers = UpsertTable(spark, outputs.path("customers"), StructType.fromDDL(_CUSTOMER_SCHEMA), _newest)
+        spark, customer_schema = outputs.spark, StructType.fromDDL(_CUSTOMER_SCHEMA)
+        self.customers = UpsertTable(spark, outputs.path("customers"), customer_schema, ["id"], _newest)
         self.report = VersionedTable(spark, outputs.path("product_risk"), StructType.fromDDL(_REPORT_SCHEMA))
 
     def apply(self, messages: DataFrame, batch: str) -> None:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from riskloom.operators.ordering import newest_per_key
 from riskloom.sources.batches import UpsertTable
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.versioned import VersionedTable
@@ -53,9 +55,10 @@ class StreamJob:
         self.for_each_batch(name, report, table.publish, "complete")
         return table.read
 
-    def upsert(self, name: str, groups: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> Reader:
-        """Store only the rows of a large aggregate that each batch changes; see ``UpsertTable``."""
-        table = UpsertTable(self._spark, self.outputs.path(name), groups.schema, resolve)
+    def upsert(self, name: str, groups: DataFrame, key: Sequence[str], version: str) -> Reader:
+        """Store only the rows of a large aggregate that each batch changes. ``version`` rises with each change."""
+        newest = partial(newest_per_key, key=key, version=[version])
+        table = UpsertTable(self._spark, self.outputs.path(name), groups.schema, key, newest)
 
         def write(changed: DataFrame, batch: str) -> None:
             if not table.changes.append(changed, batch):

@@ -30,7 +30,8 @@ _ORDINARY = {
     "previous": 0,
     "poutcome": "unknown",
 }
-_ODD_TEXT = [None, None, "", " ", "NULL", "TÉCNICO", "técnico", "店員", "😀", "～", 'a "b", c', "two\r\nlines\\", "x" * 4000]
+_NOTES = ['a "b", c', "two\r\nlines\\", "x" * 4000]
+_ODD_TEXT = [None, None, "", " ", "NULL", "TÉCNICO", "técnico", "店員", "😀", "～", *_NOTES]
 _ODD_FLAGS = [None, None, None, "", "YES", "No", " yes", "yes ", "y", "1", "yes\t"]
 _ODD_NUMBERS = [None, None, 0, -1, 17, 18, 30, 31, 60, 100, 104]
 _USUAL = {

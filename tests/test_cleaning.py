@@ -86,11 +86,11 @@ def test_a_zero_is_not_missing_and_a_blank_is_not_null(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_copies_keep_their_lowest_id_and_nulls_count_as_equal(spark):
-    rows = table(
-        spark, [(7, 30, None), (3, 30, None), (None, 30, None), (7, 30, None), (9, 31, None)], "id int, age int, job string"
-    )
-    assert rows_of(duplicates.deduplicate(rows, "id")) == [(3, 30, None), (9, 31, None)]
-    assert rows_of(duplicates.surplus_copies(rows, "id")) == [(None, 4, 3), (7, 2, 3), (7, 3, 3)]
+    entries = [(7, 30, None), (3, 30, None), (None, 30, None), (7, 30, None), (9, 31, None)]
+    rows = table(spark, entries, "id int, age int, job string")
+    copies = duplicates.Copies(rows, "id")
+    assert rows_of(copies.removed()) == [(3, 30, None), (9, 31, None)]
+    assert rows_of(copies.surplus()) == [(None, 4, 3), (7, 2, 3), (7, 3, 3)]
     assert rows_of(duplicates.broken_keys(rows, "id")) == [(None, "absent", 1, 1), (7, "repeated", 2, 1)]
 
 

@@ -105,7 +105,8 @@ def test_loading_a_delivery_twice_accounts_for_every_line_once(spark, tables, tm
 
 def test_any_text_survives_an_export(spark, tmp_path):
     texts = [None, "NULL", "x" * 100_000, *words('",\n\r \\\0\ufeff#😀', 3)]
-    rows = table(spark, [(text, key / 3, text) for key, text in enumerate(texts)], "first string, x double, last string")
+    records = [(text, key / 3, text) for key, text in enumerate(texts)]
+    rows = table(spark, records, "first string, x double, last string")
     export_csv(rows, str(tmp_path))
     assert rows_of(read_export(spark, str(tmp_path), rows.schema)) == rows_of(rows)
 

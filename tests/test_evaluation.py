@@ -10,8 +10,8 @@ from tests.support import rows_of, table
 
 
 def test_a_worked_example_of_precision_and_recall(spark):
-    outcomes = [(1, 1)] * 28 + [(1, 0)] * 82 + [(0, 1)] * 10 + [(0, 0)] * 6986
-    report = evaluation.classification_scores(table(spark, outcomes, "truth int, guess int"), "truth", F.col("guess"))
+    counts = table(spark, [(1, 1, 28), (1, 0, 82), (0, 1, 10), (0, 0, 6986)], "truth int, guess int, n bigint")
+    report = evaluation.classification_scores(counts, "truth", F.col("guess"))
     assert rows_of(report) == [
         pytest.approx(("class_0", 0.99, 1.00, 0.99, 6996, 0.99), abs=0.005),
         pytest.approx(("class_1", 0.74, 0.25, 0.38, 110, 0.99), abs=0.005),

@@ -29,17 +29,28 @@ def test_null_is_a_key_like_any_other(spark, limit, strategy):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
-    rows = spark.range(60_000, numPartitions=8).select(
-        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"), F.sha1(F.col("id").cast("string"))
-    )
-    small_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB",
-    }
-    with settings(spark, small_partitions):
-        assert "SortMergeJoin(skew=true)" in final_plan(joins.lookup_join(rows, count_rows(rows, "key"), ["key"]))
+@pytest.mark.parametrize("hot", [0, None])
+def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, hot):
+    key = F.when(F.col("id") % 3 == 0, F.lit(hot)).otherwise(F.col("id"))
+    rows = spark.range(60_000, numPartitions=8).withColumn("key", key)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = joins.lookup_join(rows, count_rows(rows, "key"), ["key"])
+        per_task = count_rows(joined.withColumn("task", F.spark_partition_id()), "task").collect()
+    assert max(row.n for row in per_task) < 60_000 / 5
+    assert rows_of(joined.groupBy("n").count()) == [(1, 40_000), (20_000, 20_000)]
+
+
+@pytest.mark.parametrize("limit", ["1000", "0"])
+def test_reworking_only_the_listed_keys_equals_reworking_all(spark, limit):
+    rows = table(spark, [(1,), (1,), (2,), (None,), (None,)], "key int")
+    with settings(spark, {joins.BROADCAST_LIMIT_SETTING: limit}):
+        repeated = joins.Lookup(table(spark, [(1,), (None,)], "key bigint"), ["key"])
+    assert rows_of(repeated.rework(rows, lambda some: some.distinct())) == [(None,), (1,), (2,)]
+    assert rows_of(repeated.join(rows, "left_anti")) == [(2,)]
+
+
+def test_tables_that_both_grow_are_never_broadcast(spark):
+    assert "Broadcast" not in final_plan(joins.join_by_unique_key(spark.range(9), spark.range(3), "id"))
 
 
 def test_figures_of_a_whole_table_are_null_when_there_are_none(spark):

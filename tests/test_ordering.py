@@ -25,7 +25,7 @@ def skewed(spark):
     """Half of the rows are in one group and half have one value. One group is null."""
     chance = random.Random(3)
     rows = [
-        (key, chance.choice(["hot", "hot", "hot", None, "", f"rare {key}"]), chance.choice([0, chance.randint(-99, 99)]))
+        (key, chance.choice(["hot"] * 3 + [None, "", f"rare {key}"]), chance.choice([0, chance.randint(-99, 99)]))
         for key in chance.sample(range(10_000), 600)
     ]
     return table(spark, rows, "id bigint, team string, value int")
@@ -62,7 +62,8 @@ def test_equal_values_share_a_place(spark):
 
 
 def test_a_null_version_is_the_oldest_and_the_newest_row_is_kept_whole(spark):
-    rows = table(spark, [(1, None, 9, "old"), (1, 5, 1, "tied"), (1, 5, 2, None)], "id int, at int, no int, note string")
+    versions = [(1, None, 9, "old"), (1, 5, 1, "tied"), (1, 5, 2, None)]
+    rows = table(spark, versions, "id int, at int, no int, note string")
     assert rows_of(ordering.newest_per_key(rows, ["id"], ["at", "no"])) == [(1, 5, 2, None)]
 
 

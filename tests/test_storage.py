@@ -100,7 +100,8 @@ def test_a_batch_is_added_once(spark, tmp_path):
 
 def test_compaction_changes_nothing_that_readers_see(spark, tmp_path):
     rows = partial(table, spark, schema="id int, version int")
-    upserts = UpsertTable(spark, str(tmp_path), rows([]).schema, partial(newest_per_key, key=["id"], version=["version"]))
+    newest = partial(newest_per_key, key=["id"], version=["version"])
+    upserts = UpsertTable(spark, str(tmp_path), rows([]).schema, ["id"], newest)
     upserts.start_from(rows([(1, 1), (2, 5)]))
     upserts.changes.append(rows([(1, 2), (2, 4), (3, 1)]), "first")
     upserts.compact(min_batches=2)
@@ -116,5 +117,6 @@ def test_compaction_changes_nothing_that_readers_see(spark, tmp_path):
 def test_a_rerun_publishes_again_unless_it_resumes(spark, tmp_path):
     Outputs(spark, str(tmp_path)).publish({"sizes": lambda: spark.range(1)})
     assert Outputs(spark, str(tmp_path)).stage("sizes", lambda: spark.range(2)).count() == 2
-    resumed = Outputs(spark, str(tmp_path), resume=True).publish({"sizes": pytest.fail, "new.csv": lambda: spark.range(3)})
+    resumed = Outputs(spark, str(tmp_path), resume=True)
+    resumed.publish({"sizes": pytest.fail, "new.csv": lambda: spark.range(3)})
     assert rows_of(resumed.contents()) == [("new.csv", 3, 1), ("sizes", 2, 1)]
