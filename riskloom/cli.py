@@ -16,7 +16,7 @@ from riskloom.runtime import build_session
 from riskloom.schemas import SchemaMismatch
 from riskloom.sources.backups import BackupExists
 from riskloom.sources.database import Database
-from riskloom.sources.outputs import Outputs
+from riskloom.sources.outputs import OutputInUse, Outputs
 from riskloom.sources.tables import LoadFailed
 
 
@@ -54,7 +54,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             result = Outputs(spark, options.output).stage(options.name, lambda: run(spark, tables, **parameters))
         else:
             result = run(spark, tables, **parameters)
-    except (BackupExists, LoadFailed, SchemaMismatch) as error:
+    except (BackupExists, LoadFailed, OutputInUse, SchemaMismatch) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     result.show(options.show)

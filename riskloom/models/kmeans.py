@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from operator import add
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -32,28 +33,22 @@ class Clustering:
     always share a cluster, so clustering the distinct profiles with their weights is exact.
     """
 
-    def __init__(
-        self, counts: DataFrame, numbers: Sequence[str], baselines: Mapping[str, object], seed: int = 0
-    ):
-        self._numbers, self._seed = list(numbers), seed
+    def __init__(self, counts: DataFrame, numbers: Sequence[str], baselines: Mapping[str, object], seed: int = 0):
+        self._seed = seed
         self._levels = F.array_compact(
             F.array(*[_level_name(column, baseline) for column, baseline in baselines.items()])
         )
-        profiles = roll_up(counts, *numbers, *baselines)
-        cells, self.n, number_ss = profiles.agg(
-            F.count("*"), total("n"), reduce(add, map(_sum_of_squares, numbers), F.lit(0.0))
-        ).first()
-
-        levels = profiles.select(F.explode(self._levels).alias("level"), "n")
-        sizes = levels.groupBy("level").agg(F.sum("n").alias("n"))
+        self.n, number_ss = counts.agg(total("n"), reduce(add, map(_sum_of_squares, numbers), F.lit(0.0))).first()
+        sizes = materialize(roll_up(counts.select(F.explode(self._levels).alias("level"), "n"), "level"))
         ones, level_ss = sizes.agg(total("n"), total(F.col("n") * (1 - F.col("n") / self.n))).first()
         frequent = sizes.orderBy(F.desc("n"), "level").limit(MAX_COORDINATES).collect()
         self.total_ss = number_ss + level_ss
-        self._coordinates = [row.level for row in frequent]
         self._rare_ones = ones - sum(row.n for row in frequent)
+        self._encoder = _encoder(numbers, [row.level for row in frequent])
 
-        pieces = split_weights(in_fixed_order(profiles, cells), F.ceil(F.col("n") / (self.n * _ROW_SHARE)))
-        self._points = materialize(self._vectorized(pieces).select("features", "n"))
+        points = materialize(roll_up(self._vectorized(counts), "features"))
+        pieces = F.ceil(F.col("n") / (self.n * _ROW_SHARE))
+        self._points = materialize(split_weights(in_fixed_order(points, points.count()), pieces))
 
     def assign(self, df: DataFrame, k: int, restarts: int = 4) -> DataFrame:
         """Add ``cluster``, from 0, to rows or profiles. The same tally and seed give the same clusters."""
@@ -90,11 +85,15 @@ class Clustering:
         return [min(models[first : first + restarts], key=cost) for first in range(0, len(models), restarts)]
 
     def _vectorized(self, df: DataFrame) -> DataFrame:
-        inputs = self._numbers
-        if self._coordinates:
-            encoder = CountVectorizerModel.from_vocabulary(self._coordinates, "_levels", "_indicators")
-            df, inputs = encoder.transform(df.withColumn("_levels", self._levels)), [*inputs, "_indicators"]
-        return VectorAssembler(inputCols=inputs, outputCol="features").transform(df)
+        return self._encoder.transform(df.withColumn("_levels", self._levels))
+
+
+def _encoder(numbers: Sequence[str], coordinates: list[str]) -> PipelineModel:
+    """The steps that turn the numbers and the array ``_levels`` into ``features``."""
+    if not coordinates:
+        return PipelineModel([VectorAssembler(inputCols=list(numbers), outputCol="features")])
+    indicators = CountVectorizerModel.from_vocabulary(coordinates, "_levels", "_indicators")
+    return PipelineModel([indicators, VectorAssembler(inputCols=[*numbers, "_indicators"], outputCol="features")])
 
 
 def _level_name(column: str, baseline: object) -> Column:

@@ -57,13 +57,16 @@ def estimate_distinct(df: DataFrame) -> DataFrame:
     return list_all(columns, {"column_name": df.columns}, {"n_filled": 0, "n_distinct": 0})
 
 
+def incomplete_rows(df: DataFrame) -> DataFrame:
+    """The rows with a null or empty cell, and in ``missing_columns`` the names of the columns concerned."""
+    names = [F.when(problem.isNotNull(), name) for name, problem in _problems(df).items()]
+    return df.withColumn("missing_columns", F.concat_ws(",", *names)).where("missing_columns != ''")
+
+
 def missing_values(df: DataFrame, key: str) -> DataFrame:
     """One row per null (``absent``) or empty (``blank``) cell, with its row's key and its column."""
-    text = text_columns(df.schema)
-    problems = {name: F.when(F.isnull(name), "absent") for name in df.columns}
-    problems |= {name: problems[name].when(F.col(name) == "", "blank") for name in text}
     return (
-        df.withColumns({"_key": F.col(key), **problems})
+        df.withColumns({"_key": F.col(key), **_problems(df)})
         .dropna(how="all", subset=df.columns)
         .unpivot("_key", df.columns, "column_name", "problem")
         .dropna(subset="problem")
@@ -86,3 +89,9 @@ def flag_spellings(df: DataFrame, flags: Sequence[str]) -> DataFrame:
     """Count each combination of the flags as stored. It is ``regular`` if all are a plain yes or no."""
     irregular = reduce(or_, [~is_yes_or_no(flag) for flag in flags])
     return count_rows(df, *flags).withColumn("regular", ~irregular)
+
+
+def _problems(df: DataFrame) -> dict[str, Column]:
+    """For each column, ``absent`` if it is null, ``blank`` if it is empty text, and otherwise null."""
+    problems = {name: F.when(F.isnull(name), "absent") for name in df.columns}
+    return problems | {name: problems[name].when(F.col(name) == "", "blank") for name in text_columns(df.schema)}

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.binning import EqualBins
@@ -106,3 +108,14 @@ def kernel_density(
         .groupBy(*by, (F.col("_index") + 1).cast("int").alias("point_no"))
         .agg(F.max(x).alias("x"), zero_below(F.sum(height), SMALLEST_DENSITY).alias("density"))
     )
+
+
+def stability_index(baseline: Mapping[str, int]) -> Column:
+    """How far a ``crosstab`` row's mix of levels is from that of the ``baseline`` counts of the same columns.
+
+    This is the population stability index. Half a row is added to every count to keep empty levels finite.
+    """
+    baseline_size = sum(baseline.values()) + len(baseline) / 2
+    size = reduce(add, map(F.col, baseline)) + len(baseline) / 2
+    shares = [((F.col(name) + 0.5) / size, (count + 0.5) / baseline_size) for name, count in baseline.items()]
+    return reduce(add, [(found - usual) * F.log(found / usual) for found, usual in shares])

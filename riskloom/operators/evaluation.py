@@ -16,7 +16,7 @@ from riskloom.runtime import materialize, store
 
 _SCORES = ("precision_score", "recall_score", "f1_score")
 # How many times more rows than wanted are first tried by ``top_known_scores``.
-_SHORTLIST_FACTOR = 20
+_SHORTLIST_FACTOR = 4
 
 
 def predicted_class(probability: str, threshold: float = 0.5) -> Column:
@@ -103,3 +103,41 @@ def top_known_scores(scores: DataFrame, details: DataFrame, key: str, score: str
     if top.count() < count:
         top = join_by_unique_key(details, scores, key).orderBy(*order).limit(count)
     return top.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+
+
+def threshold_sweep(counts: DataFrame, label: str, score: str) -> DataFrame:
+    """Try every distinct score as the ``threshold`` at or above which a row is predicted to be 1.
+
+    Gives the ``n`` rows and the ``ones`` at that score, the rows ``flagged`` and the ones ``found`` from it
+    upwards, and the points of the precision-recall and ROC curves.
+    """
+    ties = counts.groupBy(F.col(score).alias("threshold"))
+    sizes = ties.agg(total("n").alias("n"), total("n", F.col(label) == 1).alias("ones"))
+    return running_totals(sizes, [F.desc("threshold")], {"flagged": "n", "found": "ones"}).selectExpr(
+        *sizes.columns,
+        "flagged",
+        "found",
+        "found / flagged AS precision_score",
+        "try_divide(found, found_total) AS recall_score",
+        "2 * found / (flagged + found_total) AS f1_score",
+        "try_divide(flagged - found, flagged_total - found_total) AS false_alarm_rate",
+    )
+
+
+def discrimination(sweep: DataFrame) -> DataFrame:
+    """One row that sums up a ``threshold_sweep``. Measures that need both classes are null without them.
+
+    ``auc`` is the chance that a one outscores a zero, ties counting half, and ``gini`` is that rescaled to start
+    from 0. ``ks`` is the widest gap between the classes' score distributions. ``best_threshold`` is the highest
+    of those with the best F1.
+    """
+    wins = "sum((n - ones) * (found - ones / 2))"
+    auc = f"try_divide({wins}, double(sum(ones)) * sum(n - ones))"
+    return sweep.selectExpr(
+        "coalesce(sum(n), 0) AS n",
+        f"{auc} AS auc",
+        f"2 * {auc} - 1 AS gini",
+        "max(abs(recall_score - false_alarm_rate)) AS ks",
+        "max(f1_score) AS best_f1",
+        "max(struct(f1_score, threshold)).threshold AS best_threshold",
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegralType, MapType, StringType, StructType
 
 from riskloom.functions import quoted
-from riskloom.runtime import materialize, shuffle_partitions
+from riskloom.runtime import materialize, shuffle_partitions, store
 
 BROADCAST_LIMIT_SETTING = "spark.riskloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 2**20
@@ -71,11 +71,11 @@ class Lookup:
         return _salted_join(rows, self.table, self.on, how)
 
     def join_some(self, rows: DataFrame, can_match: Column) -> DataFrame:
-        """A left join in which only the rows that meet ``can_match`` are looked up or shuffled."""
+        """A left join in which only the rows that meet ``can_match`` are looked up, and shuffled at most once."""
         if self.is_small:
             return null_safe_join(rows, F.broadcast(self.table), self.on, can_match=can_match)
         others = rows.where(~can_match.eqNullSafe(True))
-        return self.join(rows.where(can_match)).unionByName(others, allowMissingColumns=True)
+        return store(self.join(rows.where(can_match))).unionByName(others, allowMissingColumns=True)
 
     def rework(self, rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply a shuffling ``step`` that changes nothing about the rows whose key is not in the lookup.

@@ -16,7 +16,7 @@ from pyspark.sql.types import ByteType, IntegerType, ShortType
 from riskloom.functions import quoted
 from riskloom.operators.counting import count_rows
 from riskloom.operators.joins import lookup_join
-from riskloom.runtime import materialize, shuffle_partitions, store
+from riskloom.runtime import materialize, store
 
 _RANGE = "_range"
 
@@ -44,8 +44,8 @@ def running_totals(
     """
     ranges = store(_spread_over_ranges(df, [*by, *order]).withColumn(_RANGE, F.spark_partition_id()))
     # Hashing so few ranges would give some tasks several and others none.
-    one_per_task = ranges.repartitionById(shuffle_partitions(df.sparkSession), _RANGE)
-    return _accumulate(ranges, one_per_task, order, amounts, by)
+    dealt_out = ranges.repartitionById(max(1, ranges.rdd.getNumPartitions()), _RANGE)
+    return _accumulate(ranges, dealt_out, order, amounts, by)
 
 
 def running_counts(

@@ -33,6 +33,7 @@ class BalanceAnalysis:
 
     @computed_once
     def counts(self) -> DataFrame:
+        """The tally behind the reports."""
         return tally(self._contacts, "balance", "in_default", *self._also_by)
 
     @computed_once
@@ -43,37 +44,46 @@ class BalanceAnalysis:
 
     @computed_once
     def spread(self) -> quantiles.Spread:
+        """The quartiles and fences of the balances."""
         return quantiles.spread_of(self.counts, "balance")
 
     @computed_once
     def log_spread(self) -> quantiles.Spread:
+        """The quartiles and fences of the shifted log balances."""
         return quantiles.spread_of(self.counts, "balance", scale=self._log)
 
     def outliers(self) -> DataFrame:
+        """One row on the balances outside the fences."""
         return quantiles.outlier_summary(self.counts, "balance", self.spread)
 
     def histogram(self, n_bins: int) -> DataFrame:
+        """The customers in each of ``n_bins`` equal bins."""
         return distributions.histogram(self.counts, "balance", n_bins)
 
     def histogram_by_default(self) -> DataFrame:
+        """Defaulters and others in shared bins, whose number follows from the size and spread of the data."""
         spread = self.spread
         bins = distributions.histogram_bins(spread.lowest, spread.highest, distributions.automatic_bin_count(spread))
         table = self._by_status(bins.number("balance"), "bin_no")
         return table.withColumns(bins.edges("bin_no")).select("bin_no", "lo", "hi", *_STATUSES)
 
     def raw_and_log_density(self, tolerance: float) -> DataFrame:
+        """Density curves of the balance and of its shifted log, right to within ``tolerance`` of their peaks."""
         both = self.counts.select("n", F.col("balance").cast("double"), self._log("balance").alias("log"))
         stacked = both.unpivot("n", ["balance", "log"], "measure", "value")
         return distributions.kernel_density(stacked, "value", ["measure"], tolerance=tolerance)
 
     def quartile_bands(self) -> DataFrame:
+        """The size and default rate of the four bands that the quartiles make."""
         bands = rates.band_rates(self.counts, DEFAULT, "balance", self.spread.quartile_cuts)
         return bands.select("band_no", label_of("band_no", FOUR_BANDS).alias("band"), "n", "defaults", "default_pct")
 
     def quartile_odds(self) -> DataFrame:
+        """``quartile_bands`` with the odds of default, and how these change from band to band."""
         return rates.compare_odds(self.quartile_bands(), DEFAULT).drop("odds_ratio_to_previous")
 
     def quartile_independence(self) -> DataFrame:
+        """The cells of quartile band by default status, each with the chi-square test of the whole table."""
         observed = materialize(self._by_status(band_number("balance", self.spread.quartile_cuts), "band_no"))
         table = significance.expected_counts(observed, list(_STATUSES))
         test = significance.chi_square_test(table, list(_STATUSES)).drop("n")
@@ -89,10 +99,12 @@ class BalanceAnalysis:
         return attach_group_figures(listed, test, ())
 
     def band_summary(self) -> DataFrame:
+        """The size, default rate and actual limits of the six bands that the quartiles and fences make."""
         bands = self._six_bands("balance", self.spread)
         return bands.select("band_no", "band", "n", "default_pct", "min_balance", "max_balance")
 
     def six_against_four_bands(self) -> DataFrame:
+        """The six bands' default rates, and what they become when the outer two join their neighbours."""
         merged_band = recode_values("band", {"very_low": "low", "very_high": "high"})
         merged = Window.partitionBy(merged_band)
         rate = F.when(F.col("band") == merged_band, percent(F.sum("defaults").over(merged), F.sum("n").over(merged)))
@@ -103,17 +115,20 @@ class BalanceAnalysis:
         )
 
     def log_bands(self) -> DataFrame:
+        """The default rates of six bands cut on the shifted log balance."""
         log_from = lower_cut("band_no", self.log_spread.fence_cuts).alias("log_from")
         bands = self._six_bands("log", self.log_spread)
         return bands.select("band_no", "band", log_from, "n", "defaults", "default_pct")
 
     def raw_against_log_bands(self) -> DataFrame:
+        """``band_summary`` beside ``log_bands``, with the gap between their rates."""
         shown = ("band_no", "band", "n", "default_pct")
         bandings = {"raw": self.band_summary().select(*shown), "log": self.log_bands().select(*shown)}
         both = merge_summaries(bandings, ["band_no", "band"])
         return both.withColumn("gap", F.col("default_pct_log") - F.col("default_pct_raw"))
 
     def equal_width_rates(self) -> DataFrame:
+        """Default rates in equal bins of the balance and of its log; none unless balances differ."""
         lowest, highest = self.limits
         log_limits = [math.log(limit + abs(lowest) + 1) for limit in self.limits]
         raw = self._equal_bin_rates("balance", EqualBins(lowest, highest, BALANCE_BIN_COUNT, right_closed=True))
@@ -121,12 +136,15 @@ class BalanceAnalysis:
         return raw.unionByName(log).where(F.lit(lowest < highest))
 
     def threshold_rates(self) -> DataFrame:
+        """Default rates per 100 euros on both grids, with the change from each bin to the next lower one."""
         return self._falling_step_rates(RISK_BINS).unionByName(self._falling_step_rates(WIDER_RISK_BINS))
 
     def threshold_z_tests(self) -> DataFrame:
+        """A test of the difference in default rate at each inner edge of ``RISK_BINS``."""
         return significance.neighbour_z_tests(rates.step_rates(self.counts, DEFAULT, "balance", RISK_BINS), DEFAULT)
 
     def cutoff_sweep(self) -> DataFrame:
+        """What flagging all balances up to each distinct one would catch."""
         return rates.cutoff_sweep(self.counts, DEFAULT, "balance")
 
     def enriched_rows(self) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.ratios import total
-from riskloom.operators.counting import count_rows, group_mode, tally
+from riskloom.operators.counting import as_tally, count_rows, group_mode, tally
 from riskloom.operators.duplicates import Copies
-from riskloom.operators.imputation import FillPlan
+from riskloom.operators.imputation import PROPOSED, FillPlan, rounded_mean
+from riskloom.operators.joins import lookup_join
 from riskloom.operators.quantiles import MEDIAN, summarize
 from riskloom.plans.cleaning import recipes
 from riskloom.sources.outputs import Outputs
@@ -27,9 +28,17 @@ def impute_preview(spark: SparkSession, tables: Tables) -> DataFrame:
     return plan.preview().select("id", "job", "marital", "column_name", "proposed")
 
 
+def missing_education_peers(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Each contact without an education, with the mean age in its job and marital status as a hint."""
+    raw, by = read_table(spark, tables, "contacts_raw"), list(recipes.EDUCATION.by)
+    ages = rounded_mean(as_tally(raw.dropna(subset=by)), "age", by)
+    lacking = lookup_join(raw.where(F.isnull("education")), ages, by)
+    return lacking.select("id", *by, F.col(PROPOSED).cast("int").alias("peer_age"))
+
+
 def fill_step_counts(spark: SparkSession, tables: Tables, recipe: str = "backoff") -> DataFrame:
     """How many nulls each step of a cleaning recipe would fill, and how many it would leave."""
-    return FillPlan(read_table(spark, tables, "contacts_raw"), recipes.RECIPES[recipe].fills).summary()
+    return FillPlan(read_table(spark, tables, "contacts_raw"), recipes.recipe_named(recipe).fills).summary()
 
 
 def age_fill_statistics(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -40,3 +40,10 @@ BACKOFF = Recipe(
     fills=(MEAN_AGE, MARITAL, EDUCATION, HOUSING, HOUSING_RETRY, IN_DEFAULT),
 )
 RECIPES = {"basic": BASIC, "dedup": DEDUP, "backoff": BACKOFF}
+
+
+def recipe_named(name: str) -> Recipe:
+    """One of ``RECIPES``."""
+    if name not in RECIPES:
+        raise ValueError(f"There is no cleaning recipe called {name}; choose from {', '.join(RECIPES)}")
+    return RECIPES[name]

@@ -54,12 +54,15 @@ class CustomerValue:
         return members.select("id", "balance", "tier", "total_score", "segment")
 
     def balance_box(self) -> DataFrame:
+        """The box figures of the scored customers' balances."""
         return box_figures(self._ordinary(self._balances), "balance")
 
     def elbow(self) -> DataFrame:
+        """The within-cluster sum of squares for 1 to 10 clusters."""
         return self._clustering.elbow()
 
     def segment_profiles(self) -> DataFrame:
+        """Each segment's size, mean score, balance and most common level of each demographic."""
         profiles = self._segmented_profiles
         sizes = profiles.groupBy("segment").agg(
             F.sum("n").alias("n"),
@@ -71,14 +74,15 @@ class CustomerValue:
         levels = stack_levels(profiles, list(_BASELINES), keep=["segment", "n"])
         modes = group_mode(levels, "level", ["segment", "column_name"])
         top = {name: F.max(F.when(F.col("column_name") == name, F.col("mode"))) for name in _BASELINES}
-        commonest = modes.groupBy("segment").agg(
+        one_row_per_segment = modes.groupBy("segment").agg(
             top["tier"].cast("int").alias("top_tier"),
             label_of(top["age_no"].cast("int"), AGE_GROUPS).alias("top_age_group"),
             *[top[name].alias(f"top_{name}") for name in DEMOGRAPHICS],
         )
-        return sizes.join(F.broadcast(commonest), "segment")
+        return sizes.join(F.broadcast(one_row_per_segment), "segment")
 
     def top_segment_composition(self) -> DataFrame:
+        """The customers at each level of each demographic, in all and in the most valuable segment."""
         profiles = self._segmented_profiles.withColumn("age_group", label_of("age_no", AGE_GROUPS))
         levels = stack_levels(profiles, ["age_group", *DEMOGRAPHICS], ["segment", "n"], "dimension")
         return (
@@ -88,6 +92,7 @@ class CustomerValue:
         )
 
     def segment_scatter(self) -> DataFrame:
+        """The customers per balance, score and segment, in place of a dot for each of them."""
         return count_rows(self.segmented, "balance", "total_score", "segment")
 
     @computed_once

@@ -1,7 +1,7 @@
 """From a raw delivery to finished reports in one restartable command.
 
 Every stage is published whole or not at all. Started again on the same ``output``, a run keeps the finished
-stages and does the rest. It refuses an ``output`` that belongs to a different delivery.
+stages and does the rest. It refuses an ``output`` that belongs to a different delivery or recipe.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.plans.balances.analysis import BalanceAnalysis
 from riskloom.plans.balances.studies import band_study, odds_study
 from riskloom.plans.cleaning.jobs import Cleaning
-from riskloom.plans.cleaning.recipes import DEDUP, RECIPES, Recipe
+from riskloom.plans.cleaning.recipes import recipe_named
 from riskloom.plans.customers.analysis import CustomerValue
 from riskloom.plans.customers.demographics import demographic_study
 from riskloom.plans.customers.value import value_study
@@ -29,7 +29,7 @@ def delivery_to_risk_report(spark: SparkSession, tables: Tables, output: str | N
     """Back up, audit and clean a delivery, then report its default rates and odds by balance quartile."""
     raw = read_table(spark, tables, "contacts_raw", exact=True)
     outputs = Outputs(spark, output, resume=True)
-    balances = BalanceAnalysis(_publish_clean_table(raw, DEDUP, outputs))
+    balances = BalanceAnalysis(_publish_clean_table(raw, "dedup", outputs))
     return outputs.stage("risk_report", lambda: balances.quartile_odds().drop("odds_excess_pct", "odds_step"))
 
 
@@ -42,7 +42,7 @@ def full_delivery_run(
     """
     raw = read_table(spark, tables, "contacts_raw", exact=True)
     outputs = Outputs(spark, output, resume=True)
-    finance = _publish_clean_table(raw, RECIPES[recipe], outputs).select(*FINANCE_COLUMNS)
+    finance = _publish_clean_table(raw, recipe, outputs).select(*FINANCE_COLUMNS)
     products, models = ProductAnalysis(finance), BalanceModels(finance)
     return outputs.publish(
         forest_study(models),
@@ -56,5 +56,7 @@ def full_delivery_run(
     ).contents()
 
 
-def _publish_clean_table(raw: DataFrame, recipe: Recipe, outputs: Outputs) -> DataFrame:
+def _publish_clean_table(raw: DataFrame, recipe_name: str, outputs: Outputs) -> DataFrame:
+    recipe = recipe_named(recipe_name)
+    outputs.reserve_for(f"recipe={recipe_name}")
     return Cleaning(back_up_once(raw, outputs.table("backup")), recipe, outputs).run()

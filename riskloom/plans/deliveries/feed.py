@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.binning import band_number
 from riskloom.functions.ratios import percent_change, total
-from riskloom.operators.counting import tally
+from riskloom.operators.counting import as_tally, crosstab, tally
+from riskloom.operators.distributions import stability_index
 from riskloom.operators.duplicates import match_known
 from riskloom.operators.encoding import encode_flags
 from riskloom.operators.quantiles import QUARTILES, summarize
 from riskloom.operators.rates import outcome_rates
+from riskloom.plans.balances.analysis import BalanceAnalysis
 from riskloom.plans.terms import DEFAULT
 from riskloom.schemas import FLAGS
 from riskloom.sources.tables import Tables, read_table
@@ -40,3 +43,17 @@ def delivery_comparison(spark: SparkSession, tables: Tables) -> DataFrame:
     return sizes.join(quartiles, "delivered_on", "left").select(
         "delivered_on", "n", "n_late", *QUARTILES, "default_pct", change
     )
+
+
+def delivery_stability(spark: SparkSession, tables: Tables) -> DataFrame:
+    """How far each delivery's balances have drifted from the clean table's quartiles.
+
+    By the usual rule, a stability index under 0.1 is no shift and one over 0.25 calls for new bands and models.
+    """
+    balances = BalanceAnalysis(read_table(spark, tables, "contacts"))
+    baseline = {f"n_{band.band}": band.n for band in sorted(balances.quartile_bands().collect())}
+    band = band_number("balance", balances.spread.quartile_cuts).alias("band_no")
+    messages = read_table(spark, tables, "contact_feed").select("message_id", "delivered_on", band)
+    columns = {name: number for number, name in enumerate(baseline, start=1)}
+    mix = crosstab(as_tally(messages.dropna().distinct()), ["delivered_on"], "band_no", columns)
+    return mix.withColumn("stability_index", stability_index(baseline))

@@ -7,21 +7,26 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.counting import count_rows, crosstab
 from riskloom.schemas import CONTACTS_RAW
-from riskloom.sources.csv_lines import ACCEPTED, HEADER, REJECTED, parse_lines
+from riskloom.sources.csv_lines import ACCEPTED, HEADER, REJECTED, parse_lines, read_lines
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.tables import Tables, read_table
 
 
-def load_delivery_files(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+def load_delivery_files(
+    spark: SparkSession, tables: Tables, output: str | None = None, files: str | None = None
+) -> DataFrame:
     """Parse a delivery's CSV lines, and return each with its status and, if it is accepted, its values.
 
     Publishes the accepted lines as ``contacts_raw``, ready for the cleaning jobs; the rejected ones as
     ``quarantine``, with their place, text and reason; and the counts per file. A rerun publishes new versions
     of these tables instead of adding to them.
+
+    The lines come from the ``contact_lines`` table, or from the CSV files in the folder or pattern ``files``.
     """
     outputs = Outputs(spark, output)
     status = F.col("status")
-    parsed = parse_lines(read_table(spark, tables, "contact_lines"), "line_text", CONTACTS_RAW)
+    delivered = read_lines(spark, files) if files else read_table(spark, tables, "contact_lines")
+    parsed = parse_lines(delivered, "line_text", CONTACTS_RAW)
     rejected_text = F.when(status == REJECTED, F.col("line_text"))
     lines = outputs.stage("parsed_lines", lambda: parsed.withColumn("line_text", rejected_text))
     outputs.publish(

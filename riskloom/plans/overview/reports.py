@@ -41,6 +41,11 @@ def boxes(counts: DataFrame, *measures: str) -> DataFrame:
     return box_figures(per_value, "value", ["measure", "split_by", "flag"])
 
 
+def first_contacts(spark: SparkSession, tables: Tables, count: int = 5) -> DataFrame:
+    """The contacts with the lowest ids: a glimpse of the table that is the same on every run."""
+    return read_table(spark, tables, "contacts").orderBy("id").limit(count)
+
+
 def describe_numeric(spark: SparkSession, tables: Tables) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of every measure, overall and by default status."""
     return describe_by_default(as_tally(read_table(spark, tables, "contacts")))

@@ -30,6 +30,7 @@ class ProductAnalysis:
         return counts.withColumn("segment_no", segment_number())
 
     def segment_risk(self) -> DataFrame:
+        """The size, share, balance statistics and default rate of each of the five ``SEGMENTS`` that occurs."""
         balances = summarize(self.counts, "balance", ["segment_no"], MEDIAN).withColumnRenamed("n", "n_balance")
         sizes = outcome_rates(self.counts, DEFAULT, ["segment_no"])
         return sizes.join(F.broadcast(balances), "segment_no", "left").select(
@@ -47,6 +48,7 @@ class ProductAnalysis:
         )
 
     def against_control(self) -> DataFrame:
+        """Each segment's mean balance and default rate, and their percent change from ``CONTROL_SEGMENT``."""
         segments = outcome_rates(self.counts, DEFAULT, ["segment_no"], weighted_mean("balance").alias("mean_balance"))
         return change_from_control(
             segments.select("segment_no", segment_name(), "mean_balance", "default_pct"),
@@ -55,6 +57,7 @@ class ProductAnalysis:
         )
 
     def risk_within_bands(self) -> DataFrame:
+        """The default rate per balance quartile and segment, against the control segment of the same quartile."""
         cuts = spread_of(self.counts, "balance").quartile_cuts
         levels = {"band_no": range(1, len(FOUR_BANDS) + 1), "segment_no": range(1, len(SEGMENTS))}
         cells = rates_at_levels(self.counts.withColumn("band_no", band_number("balance", cuts)), DEFAULT, levels)

@@ -25,6 +25,11 @@ def missing_cells(spark: SparkSession, tables: Tables) -> DataFrame:
     return audits.missing_values(read_table(spark, tables, "contacts_raw"), "id")
 
 
+def incomplete_contacts(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The whole rows that have a null or blank cell, to judge what the rest of each contact says about it."""
+    return audits.incomplete_rows(read_table(spark, tables, "contacts_raw"))
+
+
 def whitespace_rows(spark: SparkSession, tables: Tables) -> DataFrame:
     """The contacts with text that begins or ends with a space, which would split one level into two."""
     padded = audits.padded_rows(read_table(spark, tables, "contacts_raw"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators import significance
@@ -20,6 +20,12 @@ GRID_PROBABILITY_CELLS = 20
 SIGNALS = {"probability": ["probability"], "probability_balance": ["probability", "balance"]}
 
 
+def probability_cell() -> Column:
+    """Which of the equal cells from 0 to 1 a probability is in, counted from 0. The last one includes 1."""
+    cell = F.least(F.floor(F.col("probability") * GRID_PROBABILITY_CELLS), F.lit(GRID_PROBABILITY_CELLS - 1))
+    return cell.cast("int").alias("probability_cell")
+
+
 class ScoreAnalysis:
     """Reports on rows of ``id``, ``balance`` and a valid ``probability``. Rows without a balance are ignored.
 
@@ -31,31 +37,38 @@ class ScoreAnalysis:
         self._scores = scores.where(F.col("balance").isNotNull()).select("id", "balance", "probability")
 
     def by_balance(self) -> DataFrame:
+        """The size and mean probability of each distinct balance."""
         return _mean_probabilities(self._scores, "balance")
 
     def by_bin(self) -> DataFrame:
+        """The size and mean probability of each of ``RISK_BINS``, with 0 for an empty one."""
         means = _mean_probabilities(self._binned(), "hi")
         bins = list_all(means, {"hi": RISK_BINS.upper_edges}, {"mean_probability": 0.0})
         return bins.select((F.col("hi") - RISK_BINS.width).alias("lo"), "*")
 
     def scatter_grid(self) -> DataFrame:
+        """The rows per cell of a grid of balance by probability."""
         balance = F.floor(F.col("balance") / GRID_EUROS) * GRID_EUROS
-        cell = F.least(F.floor(F.col("probability") * GRID_PROBABILITY_CELLS), F.lit(GRID_PROBABILITY_CELLS - 1))
-        return count_rows(self._scores, balance.alias("balance_lo"), cell.cast("int").alias("probability_cell"))
+        return count_rows(self._scores, balance.alias("balance_lo"), probability_cell())
 
     def bin_rank_test(self) -> DataFrame:
+        """The Kruskal-Wallis test of the probabilities among the bins."""
         return significance.kruskal_wallis(self._bin_ranks).withColumnRenamed("n_groups", "n_bins")
 
     def bin_pair_tests(self) -> DataFrame:
+        """Dunn's test for each pair of bins that have rows."""
         return significance.dunn_pairs(self._bin_ranks, "hi")
 
     def differing_bin_pairs(self) -> DataFrame:
+        """The pairs of ``bin_pair_tests`` that differ significantly."""
         return self.bin_pair_tests().where("significant").drop("significant")
 
     def change_points(self) -> DataFrame:
+        """The sharpest break in each signal, with the first row after it."""
         return self.signal.best_breaks(self._signals)
 
     def risk_ranges(self, breaks: int) -> DataFrame:
+        """The size, balance limits and mean probability of the ranges that ``breaks`` breaks leave."""
         limits = [F.min("balance").alias("min_balance"), F.max("balance").alias("max_balance")]
         rows = self.signal.segmented(SIGNALS["probability"], breaks)
         return rows.groupBy("segment_no").agg(

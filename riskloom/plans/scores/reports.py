@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from riskloom.operators import evaluation
 from riskloom.operators.counting import as_tally
 from riskloom.operators.joins import join_by_unique_key
-from riskloom.plans.scores.analysis import SIGNALS, ScoreAnalysis
+from riskloom.operators.rates import outcome_rates
+from riskloom.plans.scores.analysis import SIGNALS, ScoreAnalysis, probability_cell
+from riskloom.plans.terms import DEFAULT
 from riskloom.sources.tables import Tables, read_table
 
 
@@ -27,6 +29,25 @@ def classification_report(spark: SparkSession, tables: Tables) -> DataFrame:
     return evaluation.classification_scores(as_tally(_labelled_scores(spark, tables)), "in_default", predicted)
 
 
+def score_threshold_sweep(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Precision, recall, F1 and false alarms at every threshold, since one half misses most of a rare outcome."""
+    sweep = evaluation.threshold_sweep(as_tally(_labelled_scores(spark, tables)), "in_default", "probability")
+    return sweep.withColumnRenamed("ones", "defaults")
+
+
+def score_discrimination(spark: SparkSession, tables: Tables) -> DataFrame:
+    """How well the scores rank defaulters first: AUC, Gini, Kolmogorov-Smirnov, and the threshold with the best F1."""
+    sweep = evaluation.threshold_sweep(as_tally(_labelled_scores(spark, tables)), "in_default", "probability")
+    return evaluation.discrimination(sweep)
+
+
+def score_calibration(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Per 5 points of probability, the default rate that the scores predict beside the one observed."""
+    predicted = (F.avg("probability") * 100).alias("predicted_pct")
+    cells = outcome_rates(as_tally(_labelled_scores(spark, tables)), DEFAULT, [probability_cell()], predicted)
+    return cells.withColumn("gap", F.col("default_pct") - F.col("predicted_pct"))
+
+
 def cumulative_gains(spark: SparkSession, tables: Tables) -> DataFrame:
     """Row by row from the highest score down: the share of defaults found so far, and the lift."""
     gains = evaluation.gains_by_row(_labelled_scores(spark, tables), "in_default", "probability", "id")
@@ -68,10 +89,15 @@ def kruskal_wallis_bins(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def dunn_bin_pairs(spark: SparkSession, tables: Tables) -> DataFrame:
-    """For each pair of those bins, whether their scores differ, allowing for the number of pairs tested."""
+    """For each pair of 100-euro bins, whether their scores differ, allowing for the number of pairs tested."""
     return ScoreAnalysis(_valid_scores(spark, tables)).bin_pair_tests()
 
 
+def significant_bin_pairs(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Only the pairs of bins whose scores differ at the 5% level, which shows where the risk really changes."""
+    return ScoreAnalysis(_valid_scores(spark, tables)).differing_bin_pairs()
+
+
 def score_change_point(spark: SparkSession, tables: Tables) -> DataFrame:
     """The balance at which the scores change most sharply, by probability alone and with the balance."""
     return ScoreAnalysis(_valid_scores(spark, tables), list(SIGNALS)).change_points()

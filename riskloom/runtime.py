@@ -74,9 +74,8 @@ def store(df: DataFrame) -> DataFrame:
     The folder made for it is removed when the application ends.
     """
     spark = df.sparkSession
-    folder = scratch_folder(spark, "rows")
+    folder = f"{StoragePath(spark, shared_folder(spark)).new_scratch_folder()}/rows"
     df.write.parquet(folder)
-    StoragePath(spark, folder).remove_at_exit()
     return spark.read.schema(df.schema).parquet(folder)
 
 

@@ -1,4 +1,4 @@
-"""Strict parsing of single CSV lines.
+"""Reading CSV files line by line, and parsing each line strictly.
 
 Spark's CSV reader forgives stray quotes and loosely written numbers, and so lets damaged lines through with
 wrong values. Here a line is accepted only if it is exactly what the schema declares.
@@ -6,11 +6,13 @@ wrong values. Here a line is accepted only if it is exactly what the schema decl
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
 from riskloom.functions import quoted
+from riskloom.operators.joins import lookup_join
+from riskloom.runtime import store
 
 ACCEPTED, HEADER, REJECTED = "accepted", "header", "rejected"
 
@@ -21,6 +23,21 @@ _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _INTEGER = r"\A-?[0-9]+\z"
 
 
+def read_lines(spark: SparkSession, files: str) -> DataFrame:
+    """The lines of the text files in a folder or pattern: ``line_id``, ``file_name``, ``line_no``, ``line_text``.
+
+    A large file is read in blocks by many tasks. Its lines are numbered from the blocks' sizes, without a sort.
+    """
+    block = ["file_name", "_block"]
+    origin = ["_metadata.file_path AS file_name", "_metadata.file_block_start AS _block"]
+    lines = store(spark.read.text(files).selectExpr("monotonically_increasing_id() AS line_id", *origin, "value"))
+    blocks = lines.groupBy(*block).agg(F.count("*").alias("n"), F.max("line_id").alias("last_id"))
+    last_no = F.sum("n").over(Window.partitionBy("file_name").orderBy("_block"))
+    shifts = blocks.select(*block, (last_no - F.col("last_id")).alias("_shift"))
+    numbered = lookup_join(lines, shifts, block)
+    return numbered.selectExpr("line_id", "file_name", "line_id + _shift AS line_no", "value AS line_text")
+
+
 def parse_lines(lines: DataFrame, text: str, schema: StructType) -> DataFrame:
     """Add a ``status``, the ``reason`` for a rejection, and the text and integer columns of ``schema``.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +11,8 @@ class StoragePath:
     """A file or folder in a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._new_path(path)
         self._store = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
@@ -32,6 +35,9 @@ class StoragePath:
         """Create an empty file, and fail if there is one. Having no content, it can't be seen half written."""
         self._store.create(self._path, False).close()
 
-    def remove_at_exit(self) -> None:
-        """Have a scratch folder that this run made removed when the application ends."""
-        self._store.deleteOnExit(self._path)
+    def new_scratch_folder(self) -> str:
+        """Make a folder of a new name in this one and return its path. It is removed when the application ends."""
+        folder = self._new_path(self._path, f"scratch-{uuid.uuid4().hex}")
+        self._store.mkdirs(folder)
+        self._store.deleteOnExit(folder)
+        return folder.toString()

@@ -22,6 +22,10 @@ log = logging.getLogger(__name__)
 Builders = Mapping[str, Callable[[], DataFrame]]
 
 
+class OutputInUse(FileExistsError):
+    """An output folder holds the results of a run with other settings."""
+
+
 class Outputs:
     """Named results, each a ``VersionedTable``. A name that ends in ``.csv`` is a CSV export.
 
@@ -34,13 +38,24 @@ class Outputs:
         self.folder = (folder or scratch_folder(spark, "outputs")).rstrip("/")
         self._schemas: dict[str, StructType] = {}
 
+    def reserve_for(self, settings: str) -> None:
+        """Note the settings that the results depend on, and refuse to carry on from a run that had others."""
+        noted = StoragePath(self.spark, self.path("_settings")).names()
+        if not noted:
+            StoragePath(self.spark, self.path(f"_settings/{settings}")).touch()
+        elif noted != [settings]:
+            raise OutputInUse(f"{self.folder} holds a run with {noted[0]}, not {settings}")
+
     def path(self, name: str) -> str:
+        """Where a result is kept."""
         return f"{self.folder}/{name}"
 
     def table(self, name: str) -> VersionedTable:
+        """A result with its history."""
         return VersionedTable(self.spark, self.path(name), self._schemas.get(name))
 
     def read(self, name: str) -> DataFrame:
+        """The latest version of a result."""
         if name.endswith(".csv"):
             return read_export(self.spark, self.path(name), self._schemas.get(name))
         return self.table(name).read()

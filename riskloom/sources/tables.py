@@ -61,7 +61,10 @@ class Folder:
         return table.location(latest.folder) if latest else f"{table.path}.parquet"
 
     def load(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.location(name))
+        location = self.location(name)
+        if not StoragePath(self.spark, location).exists():
+            raise LoadFailed(f"There is no table {name} in {self.path}")
+        return self.spark.read.parquet(location)
 
     def _versioned(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.path.rstrip('/')}/{name}")
@@ -75,8 +78,10 @@ class Catalog:
     database: str
 
     def names(self) -> list[str]:
-        tables = self.spark.catalog.listTables(quoted(self.database))
-        return sorted(table.name for table in tables if table.tableType in ("MANAGED", "EXTERNAL"))
+        listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.database)}").collect()
+        views = self.spark.sql(f"SHOW VIEWS IN {quoted(self.database)}").collect()
+        stored = {row.tableName for row in listed if not row.isTemporary}
+        return sorted(stored - {row.viewName for row in views if not row.isTemporary})
 
     def load(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))

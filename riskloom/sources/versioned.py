@@ -39,6 +39,12 @@ class Audit:
 
     violations: dict[str, int]
 
+    @classmethod
+    def of(cls, df: DataFrame, rules: Mapping[str, Column]) -> Audit:
+        """Check all rules in one scan. A rule that comes out null is broken."""
+        broken = [F.count_if(~rule.eqNullSafe(True)).alias(name) for name, rule in rules.items()]
+        return cls(df.agg(*broken).first().asDict())
+
     @property
     def passed(self) -> bool:
         return not any(self.violations.values())
@@ -103,12 +109,16 @@ class VersionedTable:
         self.commit(self.stage(df), tag)
 
     def publish_if_sound(self, df: DataFrame, rules: Mapping[str, Column]) -> Audit:
-        """Publish ``df`` only if every row meets every rule. The audit reads the very files to be published."""
-        folder = self.stage(df)
-        broken = [F.count_if(~rule.eqNullSafe(True)).alias(name) for name, rule in rules.items()]
-        audit = Audit(self.read_folders([folder]).agg(*broken).first().asDict())
+        """Publish ``df`` only if every row meets every rule.
+
+        A candidate that fails is not even written. One that passes is audited again from the files to be published.
+        """
+        audit = Audit.of(df, rules)
         if audit.passed:
-            self.commit(folder)
+            folder = self.stage(df)
+            audit = Audit.of(self.read_folders([folder]), rules)
+            if audit.passed:
+                self.commit(folder)
         return audit
 
     def roll_back(self, number: int) -> None:

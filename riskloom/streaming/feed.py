@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.schemas import CONTACT_FEED
@@ -26,6 +30,13 @@ def each_message_once(feed: DataFrame) -> DataFrame:
     """Drop the messages that were sent before.
 
     A message can be sent again at any time, so no watermark applies. The state is one number per message,
-    spread over the cluster by that number.
+    spread over the cluster by that number. Spark would send every copy to the task that holds its number, so
+    copies that lie close together are dropped first, and a sender caught in a loop can't swamp that task.
     """
-    return feed.dropDuplicates(["message_id"])
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch["message_id"], return_index=True)
+            yield batch.take(first_rows)
+
+    return feed.mapInArrow(drop_nearby_copies, feed.schema).dropDuplicates(["message_id"])

@@ -16,7 +16,7 @@ from riskloom.sources.csv_export import export_csv, read_export
 from riskloom.sources.csv_lines import parse_lines
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.tables import read_table
-from tests.support import assert_same_rows, load_rows, rows_of, table
+from tests.support import assert_same_rows, load_rows, rows_of, settings, table
 
 
 def split_fields(line: str) -> list[str]:
@@ -103,6 +103,25 @@ def test_loading_a_delivery_twice_accounts_for_every_line_once(spark, tables, tm
     ]
 
 
+def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_path):
+    good = "7,40,admin.,single,primary,no,5,no,no,cellular,5,may,60,1,-1,0,unknown,no"
+    contents = {"a.csv": [",".join(CONTACTS_RAW.names), *[good, good, "cut,short", ""] * 40], "b.csv": ["x"]}
+    for name, lines in contents.items():
+        (tmp_path / name).write_text("".join(f"{line}\r\n" for line in lines), newline="")
+    output = str(tmp_path / "output")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        load_delivery_files(spark, str(tmp_path), output, files=f"{tmp_path}/*.csv")
+
+    quarantine = Outputs(spark, output).read("quarantine").collect()
+    assert sorted((Path(row.file_name).name, row.line_no, row.line_text) for row in quarantine) == [
+        (name, number, line)
+        for name, lines in contents.items()
+        for number, line in enumerate(lines, start=1)
+        if line.count(",") != 17
+    ]
+    assert read_table(spark, output, "contacts_raw").count() == 80
+
+
 def test_any_text_survives_an_export(spark, tmp_path):
     texts = [None, "NULL", "x" * 100_000, *words('",\n\r \\\0\ufeff#😀', 3)]
     records = [(text, key / 3, text) for key, text in enumerate(texts)]

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import evaluation
-from tests.support import rows_of, table
+from riskloom.plans.scores.reports import score_discrimination
+from tests.support import close_to, load_rows, rows_of, table, valid_scores
 
 
 def test_a_worked_example_of_precision_and_recall(spark):
@@ -25,3 +27,20 @@ def test_the_top_scores_are_found_behind_any_number_of_unknown_keys(spark):
     details = table(spark, [(0, "a"), (1, "b"), (2, "c"), (499, "d")], "id bigint, note string")
     top = evaluation.top_known_scores(scores, details, "id", "score", 3)
     assert rows_of(top.select("place", "note")) == [(1, "d"), (2, "c"), (3, "b")]
+
+
+def test_discrimination_agrees_with_comparing_every_defaulter_to_every_other(spark, tables):
+    truth = {row["id"]: row["in_default"] for row in load_rows(tables, "contacts")}
+    scores = [(row["probability"], truth[row["id"]]) for row in valid_scores(tables) if row["id"] in truth]
+    zeros, ones = (np.array([score for score, label in scores if label == wanted]) for wanted in (0, 1))
+    auc = float(np.mean(np.sign(ones[:, None] - zeros) + 1) / 2)
+    thresholds = {score for score, _ in scores}
+    ks = max(abs(np.mean(ones >= at) - np.mean(zeros >= at)) for at in thresholds)
+    flagged = {at: (np.sum(ones >= at), np.sum(zeros >= at)) for at in thresholds}
+    best = max((2 * right / (right + wrong + len(ones)), at) for at, (right, wrong) in flagged.items())
+    assert rows_of(score_discrimination(spark, tables)) == [close_to((len(scores), auc, 2 * auc - 1, ks, *best))]
+
+
+def test_discrimination_needs_both_classes(spark, table_sets):
+    assert rows_of(score_discrimination(spark, table_sets["uniform"])) == [(12, None, None, None, 0.0, 0.1)]
+    assert rows_of(score_discrimination(spark, table_sets["empty"])) == [(0, None, None, None, None, None)]

@@ -12,7 +12,7 @@ from riskloom.plans.deliveries.merging import MergedContacts, merge_deliveries
 from riskloom.plans.publishing.changes import publish_checked
 from riskloom.schemas import SchemaMismatch
 from riskloom.sources.backups import BackupExists
-from riskloom.sources.outputs import Outputs
+from riskloom.sources.outputs import OutputInUse, Outputs
 from riskloom.sources.tables import Folder, read_table
 from tests.samples import contact, message, raw_contact, write_tables
 from tests.support import assert_agrees_with_sql, assert_same_rows, rows_of, stopped_before_publishing
@@ -51,6 +51,8 @@ def test_a_stopped_run_keeps_its_finished_stages_and_ends_with_the_same_report(s
     assert sum(fill.rows_changed for fill in fills) == outputs.read("fill_preview").dropna(subset="proposed").count()
     with pytest.raises(BackupExists, match="different rows"):
         delivery_to_risk_report(spark, table_sets["extreme"], output)
+    with pytest.raises(OutputInUse, match="recipe=dedup, not recipe=basic"):
+        full_delivery_run(spark, tables, output, recipe="basic")
 
 
 def test_the_full_run_publishes_what_the_single_reports_give_and_repeats_nothing(spark, table_sets, tmp_path):
@@ -100,3 +102,4 @@ def test_a_stopped_merge_shows_whole_deliveries_and_resumes_at_the_next(spark, t
         assert_agrees_with_sql(merge_deliveries(spark, tables, output), merge_deliveries, tables)
         assert merged.applied_deliveries() == ["2025-01-13", "2025-01-20", "2025-01-27", "2025-02-03"]
         assert rows_of(merged.quarantine.read().select("message_id")) == [(3,), (7,)]
+    assert_same_rows(read_table(spark, output, "contacts"), merged.read().drop("action", "message_id"))

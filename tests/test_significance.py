@@ -14,7 +14,7 @@ import pytest
 from riskloom.operators import rates, significance
 from riskloom.plans.balances.risk import adjacent_bin_z_test, band_chi_square
 from riskloom.plans.campaigns.reports import attribute_chi_square_screen
-from riskloom.plans.scores.reports import dunn_bin_pairs, kruskal_wallis_bins
+from riskloom.plans.scores.reports import dunn_bin_pairs, kruskal_wallis_bins, significant_bin_pairs
 from riskloom.plans.terms import DEFAULT
 from tests.support import close_to, load_rows, rows_of, table, valid_scores
 
@@ -134,6 +134,7 @@ def test_rank_tests_among_the_balance_bins(spark, tables):
         p = reported(min(1.0, normal_tail(z) * math.comb(len(bins), 2)))
         pairs.append(close_to((a, b, n_a, n_b, z, p, p < 0.05), rel=1e-8))
     assert rows_of(dunn_bin_pairs(spark, tables)) == pairs
+    assert rows_of(significant_bin_pairs(spark, tables)) == [pair[:-1] for pair in pairs if pair[-1]]
 
 
 def test_rank_tests_are_null_when_all_scores_are_equal_or_there_are_none(spark, table_sets):

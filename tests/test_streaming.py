@@ -68,6 +68,11 @@ def test_a_restarted_stream_gives_the_batch_answer(spark, table_sets, arrivals,
         assert rows_of(spark.read.parquet(f"{arrivals.output}/{name}").select("message_id")) == sorted(expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_stream_is_filled_from_lookups_too_large_to_broadcast(spark, table_sets):
+    assert_agrees_with_sql(stream_clean_contacts(spark, table_sets["odd"]), stream_clean_contacts, table_sets["odd"])
+
+
 def test_each_message_is_scored_once_with_the_first_model(spark, arrivals):
     (a, b), _, _ = logistic_fit([row for row in ROWS["contacts"] if row["balance"] is not None], ["balance"])
     messages = sorted({(row["message_id"], row["id"], row["balance"]) for row in ROWS["contact_feed"]})
