@@ -8,16 +8,19 @@ import json
 import logging
 import sys
 from collections.abc import Sequence
+from functools import partial
 from pathlib import Path
 from typing import Any
 
-from riskloom.catalogue import entry_points
+from pyspark.sql import DataFrame, SparkSession
+
+from riskloom.catalogue import EntryPoint, entry_points
 from riskloom.runtime import build_session
 from riskloom.schemas import SchemaMismatch
 from riskloom.sources.backups import BackupExists
 from riskloom.sources.database import Database
 from riskloom.sources.outputs import OutputInUse, Outputs
-from riskloom.sources.tables import LoadFailed
+from riskloom.sources.tables import Catalog, LoadFailed, Tables
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -31,29 +34,21 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     if options.name not in available:
         parser.error(f"there is no report or job called {options.name}; run without arguments for the list")
-    if not (options.tables or options.connection):
-        parser.error("give the input with --tables or --connection")
 
-    run, parameters = available[options.name], dict(options.set)
-    accepted = list(inspect.signature(run).parameters)[2:]
-    if unknown := [name for name in parameters if name not in accepted]:
+    entry_point = available[options.name]
+    if options.describe:
+        defaults = ", ".join(f"{name}={default}" for name, default in _parameters(entry_point).items())
+        print(f"{inspect.getdoc(entry_point)}\n\nParameters: {defaults or 'none'}")
+        return 0
+    if not (options.tables or options.connection or options.database):
+        parser.error("give the input with --tables, --connection or --database")
+    if unknown := [name for name, _ in options.set if name not in _parameters(entry_point)]:
         parser.error(f"{options.name} has no parameter {', '.join(unknown)}")
-    is_job = "output" in accepted
 
-    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
-    spark = build_session(options.master)
-    tables = options.tables
-    if options.connection:
-        settings = json.loads(options.connection.read_text(encoding="utf-8"))
-        tables = Database(spark, settings.pop("url"), settings)
     try:
-        if is_job:
-            result = run(spark, tables, **{"output": options.output, **parameters})
-        elif options.output:
-            result = Outputs(spark, options.output).stage(options.name, lambda: run(spark, tables, **parameters))
-        else:
-            result = run(spark, tables, **parameters)
+        result = _run(build_session(options.master), entry_point, options)
     except (BackupExists, LoadFailed, OutputInUse, SchemaMismatch) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -61,24 +56,49 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _run(spark: SparkSession, entry_point: EntryPoint, options: argparse.Namespace) -> DataFrame:
+    """A job publishes its own results. A report's one result is published for it, if there is an output."""
+    run = partial(entry_point, spark, _source(spark, options), **dict(options.set))
+    if options.output is None:
+        return run()
+    if "output" in _parameters(entry_point):
+        return run(output=options.output)
+    return Outputs(spark, options.output).stage(options.name, run)
+
+
+def _source(spark: SparkSession, options: argparse.Namespace) -> Tables:
+    if options.connection:
+        settings = json.loads(options.connection.read_text(encoding="utf-8"))
+        own = {name: settings.pop(name) for name in ("url", "split_column", "readers") if name in settings}
+        return Database(spark, options=settings, **own)
+    return Catalog(spark, options.database) if options.database else options.tables
+
+
+def _parameters(entry_point: EntryPoint) -> dict[str, Any]:
+    """What can be set besides the session and the tables, with the defaults."""
+    return {found.name: found.default for found in list(inspect.signature(entry_point).parameters.values())[2:]}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskloom", description=__doc__)
     parser.add_argument("name", nargs="?", help="the report or job; leave out to list them all")
+    parser.add_argument("--describe", action="store_true", help="explain the report or job instead of running it")
     source = parser.add_mutually_exclusive_group()
     source.add_argument("--tables", metavar="FOLDER", help="the folder that holds the input tables")
     source.add_argument(
         "--connection", metavar="FILE", type=Path, help="a JSON file with the url and options of a JDBC source"
     )
+    source.add_argument("--database", metavar="NAME", help="a database in Spark's catalog")
     parser.add_argument("--output", metavar="FOLDER", help="where to publish the results")
     parser.add_argument(
-        "--set", metavar="NAME=VALUE", type=_parameter, action="append", default=[], help="a parameter of the job"
+        "--set", metavar="NAME=VALUE", type=_assignment, action="append", default=[], help="a parameter of the job"
     )
     parser.add_argument("--master", help="the Spark master, if spark-submit doesn't name one")
     parser.add_argument("--show", metavar="ROWS", type=int, default=20, help="how many rows to print")
     return parser
 
 
-def _parameter(text: str) -> tuple[str, Any]:
+def _assignment(text: str) -> tuple[str, Any]:
     name, _, value = text.partition("=")
     try:
         return name, json.loads(value)

@@ -8,7 +8,7 @@ from riskloom.plans.balances.analysis import BalanceAnalysis
 from riskloom.runtime import shared_folder
 from riskloom.schemas import CUSTOMER_COLUMNS, FINANCE_COLUMNS
 from riskloom.sources.outputs import Outputs
-from riskloom.sources.tables import Catalog, Folder, Tables, read_table
+from riskloom.sources.tables import Catalog, Tables, read_table, table_location
 
 _WORDED_DEFAULT = "CASE in_default WHEN 1 THEN 'yes' WHEN 0 THEN 'no' END AS credit_default"
 VIEWS = {
@@ -25,7 +25,7 @@ def finance_view(spark: SparkSession, tables: str, database: str = "riskloom") -
     catalog = Catalog(spark, database)
     catalog.create(f"{shared_folder(spark)}/{database}.db")
     for name, columns in VIEWS.items():
-        catalog.store_view(name, Folder(spark, tables).location("contacts"), columns)
+        catalog.store_view(name, table_location(spark, tables, "contacts"), columns)
     return catalog.load("finance")
 
 

@@ -58,13 +58,14 @@ class Folder:
         """Where a table's Parquet files are."""
         table = self._versioned(name)
         latest = table.latest()
-        return table.location(latest.folder) if latest else f"{table.path}.parquet"
+        if latest:
+            return table.location(latest.folder)
+        if not StoragePath(self.spark, f"{table.path}.parquet").exists():
+            raise LoadFailed(f"There is no table {name} in {self.path}")
+        return f"{table.path}.parquet"
 
     def load(self, name: str) -> DataFrame:
-        location = self.location(name)
-        if not StoragePath(self.spark, location).exists():
-            raise LoadFailed(f"There is no table {name} in {self.path}")
-        return self.spark.read.parquet(location)
+        return self.spark.read.parquet(self.location(name))
 
     def _versioned(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.path.rstrip('/')}/{name}")
@@ -113,6 +114,14 @@ def read_table(spark: SparkSession, tables: Tables, name: str, *, exact: bool =
     return conform(source.load(name), TABLE_SCHEMAS[name], exact=exact)
 
 
+def table_location(spark: SparkSession, tables: Tables, name: str) -> str:
+    """Where a table's Parquet files are, for the jobs that need files rather than rows."""
+    source = Folder(spark, tables) if isinstance(tables, str) else tables
+    if not isinstance(source, Folder):
+        raise LoadFailed(f"This job needs {name} as files in a folder")
+    return source.location(name)
+
+
 @dataclass
 class LoadedTables:
     """The ``tables`` that could be loaded, by name, and for the others the reasons of their ``failures``."""

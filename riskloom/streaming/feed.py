@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.schemas import CONTACT_FEED
 from riskloom.sources.filesystem import StoragePath
-from riskloom.sources.tables import Folder
+from riskloom.sources.tables import table_location
 
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The ``contact_feed`` table in a folder of tables, as a stream with its declared schema."""
-    path = Folder(spark, folder).location("contact_feed")
+    path = table_location(spark, folder, "contact_feed")
     if StoragePath(spark, path).is_file():
         # A file stream takes a folder or a pattern, but not a single file.
         parent, _, name = path.rpartition("/")

@@ -30,9 +30,10 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_materialized_table_no_longer_needs_its_source(spark, tmp_path):
+@pytest.mark.parametrize("keep", [runtime.materialize, runtime.store])
+def test_a_kept_table_no_longer_needs_its_source(spark, tmp_path, keep):
     tables = write_tables(tmp_path, contacts=[contact(1)])
-    kept = runtime.materialize(spark.read.parquet(f"{tables}/contacts.parquet").select("id"))
+    kept = keep(spark.read.parquet(f"{tables}/contacts.parquet").select("id"))
     write_tables(tmp_path, contacts=[contact(2)])
     assert rows_of(kept) == [(1,)]
 
@@ -75,3 +76,19 @@ def test_a_source_that_cannot_be_reached_is_reported_in_one_line(tmp_path, capsy
 def test_bad_arguments_are_refused(arguments):
     with pytest.raises(SystemExit, match="2"):
         main(arguments)
+
+
+def test_a_job_is_described_with_its_parameters(capsys):
+    assert main(["full_delivery_run", "--describe"]) == 0
+    assert capsys.readouterr().out.endswith("Parameters: output=None, recipe=dedup\n")
+
+
+def test_reports_run_on_a_catalog_database_but_streams_need_files(spark, table_sets, tmp_path, capsys):
+    catalog = Catalog(spark, "tables_under_test")
+    catalog.create(str(tmp_path))
+    spark.catalog.createTable(catalog.qualified("contacts"), f"{table_sets['uniform']}/contacts.parquet", "parquet")
+    assert catalog.names() == ["contacts"]
+    assert main(["conversion_by_channel", "--database", catalog.database]) == 0
+    assert "telephone" in capsys.readouterr().out
+    assert main(["stream_deduplicate", "--database", catalog.database]) == 1
+    assert "needs contact_feed as files" in capsys.readouterr().err
