@@ -12,6 +12,7 @@ from riskloom import runtime
 from riskloom.catalogue import entry_points
 from riskloom.cli import main
 from riskloom.sources.outputs import Outputs
+from riskloom.sources.tables import Catalog
 from tests.samples import contact, raw_contact, write_tables
 from tests.support import rows_of, settings
 
