@@ -1 +1 @@
-"""Making tables available to others: views, exports and audited changes."""
+"""Making tables available to others: views, exports, snapshots and audited changes."""

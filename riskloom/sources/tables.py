@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import os
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -39,7 +40,7 @@ class Source(Protocol):
 
 
 # Jobs take a source, or the path of a folder of tables.
-Tables = Source | str
+Tables = Source | str | os.PathLike
 
 
 @dataclass(frozen=True)
@@ -108,15 +109,19 @@ def reason_for(error: Exception) -> str:
     return message.strip().partition("\n")[0]
 
 
+def as_source(spark: SparkSession, tables: Tables) -> Source:
+    """Accept a source, or a path for the folder there."""
+    return Folder(spark, os.fspath(tables)) if isinstance(tables, (str, os.PathLike)) else tables
+
+
 def read_table(spark: SparkSession, tables: Tables, name: str, *, exact: bool = False) -> DataFrame:
     """Load one of the bank's tables and hold it to its declared schema; see ``schemas.conform``."""
-    source = Folder(spark, tables) if isinstance(tables, str) else tables
-    return conform(source.load(name), TABLE_SCHEMAS[name], exact=exact)
+    return conform(as_source(spark, tables).load(name), TABLE_SCHEMAS[name], exact=exact)
 
 
 def table_location(spark: SparkSession, tables: Tables, name: str) -> str:
     """Where a table's Parquet files are, for the jobs that need files rather than rows."""
-    source = Folder(spark, tables) if isinstance(tables, str) else tables
+    source = as_source(spark, tables)
     if not isinstance(source, Folder):
         raise LoadFailed(f"This job needs {name} as files in a folder")
     return source.location(name)

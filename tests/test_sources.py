@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.operators.counting import count_rows
 from riskloom.plans.balances.risk import band_summary
+from riskloom.plans.publishing.snapshots import snapshot_table, table_inventory
 from riskloom.plans.publishing.views import finance_view
 from riskloom.schemas import CUSTOMER_COLUMNS, SchemaMismatch, conform
 from riskloom.sources.database import Database
@@ -38,11 +39,13 @@ def test_a_table_is_brought_into_its_declared_order_and_widths(spark):
         conform(table(spark, [("yes",)], "flag string"), declared)
 
 
-def test_every_value_survives_the_database_and_reports_run_on_it(spark, table_sets, database):
+def test_every_value_survives_the_database_and_reports_run_on_it(spark, table_sets, database, tmp_path):
     contacts = read_table(spark, table_sets["odd"], "contacts")
     store(contacts, database, "contacts")
     assert_same_rows(read_table(spark, database, "contacts"), contacts)
     assert_same_rows(band_summary(spark, database), band_summary(spark, table_sets["odd"]))
+    snapshot_table(spark, database, str(tmp_path), "contacts")
+    assert_same_rows(read_table(spark, tmp_path, "contacts"), contacts)
 
 
 def test_readers_share_clumped_keys_evenly(spark, database):
@@ -91,6 +94,9 @@ def test_loading_a_whole_folder_carries_on_past_a_damaged_file(spark, tmp_path):
     (tmp_path / "damaged.parquet").write_text("deliberately not Parquet")
     loaded = load_everything(spark, Folder(spark, str(tmp_path)))
     assert (loaded.sizes, list(loaded.failures)) == ({"contacts": 1, "published": 2}, ["damaged"])
+    inventory = table_inventory(spark, tmp_path, views=["lost"]).select("table_name", "n_rows", F.isnull("failure"))
+    expected = [("contacts", 1, True), ("damaged", None, False), ("lost", None, False), ("published", 2, True)]
+    assert rows_of(inventory) == expected
 
 
 def test_stored_views_follow_the_table_and_serve_other_sessions(spark, tmp_path):
