@@ -15,6 +15,8 @@ from riskloom.operators.counting import roll_up
 from riskloom.operators.joins import Lookup
 from riskloom.runtime import materialize
 
+# Deeper trees give single balances leaves of their own, and then predict held-out rows worse.
+DEFAULT_DEPTH = 6
 # Up to this many equal rows are resampled one by one; larger sets are resampled in this many parts.
 _BOOTSTRAP_PARTS = 8
 _MIN_PARTITIONS = 8
@@ -37,7 +39,7 @@ class Forest:
 
 
 def fit_forest(
-    counts: DataFrame, label: str, features: Sequence[str], trees: int = 100, max_depth: int = 6, seed: int = 42
+    counts: DataFrame, label: str, features: Sequence[str], depth: int = DEFAULT_DEPTH, trees: int = 100, seed: int = 42
 ) -> Forest:
     """Train on a tally of a 0/1 ``label`` and numeric ``features``. The same tally gives the same forest.
 
@@ -54,7 +56,7 @@ def fit_forest(
         weightCol="n",
         predictionCol="probability",
         numTrees=trees,
-        maxDepth=max_depth,
+        maxDepth=depth,
         maxBins=_CANDIDATE_CUTS,
         featureSubsetStrategy="sqrt",
         seed=seed,

@@ -18,9 +18,10 @@ from riskloom.operators.counting import roll_up
 from riskloom.operators.frames import literal_rows
 from riskloom.runtime import concurrently, materialize
 
-# Centres are dense vectors that every task holds, so only this many of the most frequent levels get a
-# coordinate. All centres are 0 at any rarer level, which adds exactly 1 to a row's squared distance.
-MAX_COORDINATES = 4096
+# Centres are dense vectors that every task holds, so a level needs this share of the rows to get a coordinate,
+# which allows 10,000 per column at most. Centres would be all but 0 at a rarer level anyway. They are taken as
+# 0 there, which adds exactly 1 to the row's squared distance from each of them.
+MIN_LEVEL_SHARE = 1e-4
 # MLlib picks its starting centres without regard to weight, so a profile is split into one row per this
 # share of the table.
 _ROW_SHARE = 1e-3
@@ -41,10 +42,10 @@ class Clustering:
         self.n, number_ss = counts.agg(total("n"), reduce(add, map(_sum_of_squares, numbers), F.lit(0.0))).first()
         sizes = materialize(roll_up(counts.select(F.explode(self._levels).alias("level"), "n"), "level"))
         ones, level_ss = sizes.agg(total("n"), total(F.col("n") * (1 - F.col("n") / self.n))).first()
-        frequent = sizes.orderBy(F.desc("n"), "level").limit(MAX_COORDINATES).collect()
+        frequent = sizes.where(F.col("n") >= self.n * MIN_LEVEL_SHARE).collect()
         self.total_ss = number_ss + level_ss
         self._rare_ones = ones - sum(row.n for row in frequent)
-        self._encoder = _encoder(numbers, [row.level for row in frequent])
+        self._encoder = _encoder(numbers, sorted(row.level for row in frequent))
 
         points = materialize(roll_up(self._vectorized(counts), "features"))
         pieces = F.ceil(F.col("n") / (self.n * _ROW_SHARE))

@@ -16,7 +16,7 @@ from pyspark.sql.types import ByteType, IntegerType, ShortType
 from riskloom.functions import quoted
 from riskloom.operators.counting import count_rows
 from riskloom.operators.joins import lookup_join
-from riskloom.runtime import materialize, store
+from riskloom.runtime import materialize, shuffle_partitions, store
 
 _RANGE = "_range"
 
@@ -30,6 +30,7 @@ def number_rows(
     ranges = store(in_order.withColumns({_RANGE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
     pieces = ranges.groupBy(*keys).agg(F.expr("count(*) AS _rows"), F.expr("min(_serial) AS _first"))
     offsets = _offsets(pieces, ["_rows"], by)
+    # Without groups there is one offset per range.
     placed = lookup_join(ranges, offsets, keys) if by else ranges.join(F.broadcast(offsets), _RANGE)
     numbers = {name: F.expr("_rows_before + _serial - _first + 1"), f"{name}_total": F.col("_rows_total")}
     return placed.withColumns(numbers).select(*df.columns, *numbers)
@@ -44,7 +45,7 @@ def running_totals(
     """
     ranges = store(_spread_over_ranges(df, [*by, *order]).withColumn(_RANGE, F.spark_partition_id()))
     # Hashing so few ranges would give some tasks several and others none.
-    dealt_out = ranges.repartitionById(max(1, ranges.rdd.getNumPartitions()), _RANGE)
+    dealt_out = ranges.repartitionById(shuffle_partitions(df.sparkSession), _RANGE)
     return _accumulate(ranges, dealt_out, order, amounts, by)
 
 

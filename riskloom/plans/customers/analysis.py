@@ -119,6 +119,6 @@ class CustomerValue:
     def _segmented_profiles(self) -> DataFrame:
         """The profiles with their segment. Cluster numbers are arbitrary, so segments go by falling value."""
         clustered = materialize(self._clustering.assign(self._profiles, SEGMENT_COUNT))
-        means = clustered.groupBy("cluster").agg(weighted_mean("total_score").alias("mean_score"))
+        one_row_per_cluster = clustered.groupBy("cluster").agg(weighted_mean("total_score").alias("mean_score"))
         segment = F.row_number().over(Window.orderBy(F.desc("mean_score"), "cluster")).alias("segment")
-        return clustered.join(F.broadcast(means.select("cluster", segment)), "cluster")
+        return clustered.join(F.broadcast(one_row_per_cluster.select("cluster", segment)), "cluster")

@@ -6,25 +6,15 @@ WITH messages AS (
         coalesce(lower(deposit) = 'yes', false)::TINYINT AS deposit
     )
     FROM contact_feed
+), arrived AS (
+    SELECT message_id, id, struct_pack(*COLUMNS(* EXCLUDE (message_id, delivered_on, changed_at, id))) AS details
+    FROM messages
+), known AS (
+    SELECT id, struct_pack(*COLUMNS(* EXCLUDE id)) AS details FROM contacts
+), sets AS (
+    SELECT details, count(*) AS n_matches, min(id) AS known_id FROM known GROUP BY details
 )
-SELECT m.message_id, m.id, count(*) AS n_matches, min(c.id) AS known_id, coalesce(bool_or(c.id = m.id), false) AS same_id
-FROM messages m
-JOIN contacts c
-    ON c.age IS NOT DISTINCT FROM m.age
-    AND c.job IS NOT DISTINCT FROM m.job
-    AND c.marital IS NOT DISTINCT FROM m.marital
-    AND c.education IS NOT DISTINCT FROM m.education
-    AND c.in_default IS NOT DISTINCT FROM m.in_default
-    AND c.balance IS NOT DISTINCT FROM m.balance
-    AND c.housing IS NOT DISTINCT FROM m.housing
-    AND c.loan IS NOT DISTINCT FROM m.loan
-    AND c.contact IS NOT DISTINCT FROM m.contact
-    AND c.contact_day IS NOT DISTINCT FROM m.contact_day
-    AND c.contact_month IS NOT DISTINCT FROM m.contact_month
-    AND c.duration IS NOT DISTINCT FROM m.duration
-    AND c.campaign IS NOT DISTINCT FROM m.campaign
-    AND c.pdays IS NOT DISTINCT FROM m.pdays
-    AND c.previous IS NOT DISTINCT FROM m.previous
-    AND c.poutcome IS NOT DISTINCT FROM m.poutcome
-    AND c.deposit IS NOT DISTINCT FROM m.deposit
-GROUP BY m.message_id, m.id
+SELECT a.message_id, a.id, n_matches, known_id, k.id IS NOT NULL AS same_id
+FROM arrived a
+JOIN sets s ON s.details IS NOT DISTINCT FROM a.details
+LEFT JOIN known k ON k.id = a.id AND k.details IS NOT DISTINCT FROM a.details

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sampling import is_held_out
-from riskloom.models.forest import fit_forest
+from riskloom.models.forest import DEFAULT_DEPTH, fit_forest
 from riskloom.models.logit import LogitModel, fit_logit
 from riskloom.models.tree import grow_tree
 from riskloom.operators.evaluation import classification_scores, gains_by_row, predicted_class
@@ -23,13 +23,15 @@ class BalanceModels:
     All three learn from the tally of ``balances``, so they share one scan with its reports.
     """
 
-    def __init__(self, contacts: DataFrame):
-        self._contacts = contacts
-        self.balances = BalanceAnalysis(contacts, is_held_out("id").alias("held_out"))
+    def __init__(
+        self, contacts: DataFrame, forest_depth: int = DEFAULT_DEPTH, trimmed_by: BalanceAnalysis | None = None
+    ):
+        self._contacts, self._forest_depth, self._is_trimmed = contacts, forest_depth, trimmed_by is not None
+        self.balances = trimmed_by or BalanceAnalysis(contacts, is_held_out("id").alias("held_out"))
 
     def without_outliers(self) -> BalanceModels:
         """The same models, neither trained on nor applied to the customers outside the balance fences."""
-        return _TrimmedModels(self._contacts, self.balances)
+        return BalanceModels(self._contacts, self._forest_depth, trimmed_by=self.balances)
 
     def logit_summary(self) -> DataFrame:
         """The regression's estimates and tests, and whether it converged."""
@@ -77,6 +79,8 @@ class BalanceModels:
         )
 
     def _modelled(self, df: DataFrame) -> DataFrame:
+        if self._is_trimmed:
+            return df.where(self.balances.spread.within_fences("balance"))
         return df.where(F.col("balance").isNotNull())
 
     @property
@@ -97,12 +101,5 @@ class BalanceModels:
 
     @computed_once
     def _forest_probabilities(self) -> Lookup:
-        return fit_forest(self._training_counts, "in_default", ["balance"]).probabilities(self._held_out_counts)
-
-
-class _TrimmedModels(BalanceModels):
-    def __init__(self, contacts: DataFrame, balances: BalanceAnalysis):
-        self._contacts, self.balances = contacts, balances
-
-    def _modelled(self, df: DataFrame) -> DataFrame:
-        return df.where(self.balances.spread.within_fences("balance"))
+        forest = fit_forest(self._training_counts, "in_default", ["balance"], self._forest_depth)
+        return forest.probabilities(self._held_out_counts)

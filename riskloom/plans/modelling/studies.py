@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.models.forest import DEFAULT_DEPTH
 from riskloom.plans.modelling.analysis import BalanceModels
 from riskloom.plans.overview.reports import describe_by_default
 from riskloom.runtime import concurrently
@@ -40,29 +41,33 @@ def threshold_study(models: BalanceModels) -> Builders:
     }
 
 
-def model_risk_report(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+def model_risk_report(
+    spark: SparkSession, tables: Tables, output: str | None = None, depth: int = DEFAULT_DEPTH
+) -> DataFrame:
     """Train a random forest on balance and rank the held-out customers by its probability, with the gains.
 
     Also publishes observed rates per bin and, from the same scores, precision and recall, mean probabilities
     per balance and bin, their change point, and rank tests among the bins.
     """
-    study = forest_study(BalanceModels(read_table(spark, tables, "contacts")))
+    study = forest_study(BalanceModels(read_table(spark, tables, "contacts"), depth))
     return Outputs(spark, output).publish(study).read("model_risk_report")
 
 
-def threshold_discovery_report(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+def threshold_discovery_report(
+    spark: SparkSession, tables: Tables, output: str | None = None, depth: int = DEFAULT_DEPTH
+) -> DataFrame:
     """Train a forest without balance outliers and mark the held-out customers beyond its sharpest break.
 
     Also publishes the balance and probability at the break, precision and recall, balance statistics, the six
     bands, rates per bin, and the cut points of a small tree for comparison.
     """
-    study = threshold_study(BalanceModels(read_table(spark, tables, "contacts")))
+    study = threshold_study(BalanceModels(read_table(spark, tables, "contacts"), depth))
     return Outputs(spark, output).publish(study).read("threshold_discovery_report")
 
 
-def forest_outlier_comparison(spark: SparkSession, tables: Tables) -> DataFrame:
+def forest_outlier_comparison(spark: SparkSession, tables: Tables, depth: int = DEFAULT_DEPTH) -> DataFrame:
     """Held-out precision, recall and F1 of the forest with balance outliers, and with them removed first."""
-    models = BalanceModels(read_table(spark, tables, "contacts"))
+    models = BalanceModels(read_table(spark, tables, "contacts"), depth)
     variants = [models, models.without_outliers()]
     whole, trimmed = concurrently(spark, [variant.forest_classification for variant in variants])
     return whole.select(F.lit("with_outliers").alias("variant"), "*").unionByName(

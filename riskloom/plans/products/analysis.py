@@ -33,6 +33,7 @@ class ProductAnalysis:
         """The size, share, balance statistics and default rate of each of the five ``SEGMENTS`` that occurs."""
         balances = summarize(self.counts, "balance", ["segment_no"], MEDIAN).withColumnRenamed("n", "n_balance")
         sizes = outcome_rates(self.counts, DEFAULT, ["segment_no"])
+        # Both sides have one row per segment, which bounds the broadcast and the window.
         return sizes.join(F.broadcast(balances), "segment_no", "left").select(
             "segment_no",
             segment_name(),

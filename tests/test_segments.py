@@ -118,7 +118,7 @@ def test_no_customers_form_no_segment(spark, table_sets):
 
 
 def test_levels_without_a_coordinate_are_still_assigned_and_counted(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "MAX_COORDINATES", 2)
+    monkeypatch.setattr(kmeans, "MIN_LEVEL_SHARE", 0.01)
     rare = [(0, f"note {number}", 1) for number in range(6)]
     counts = table(spark, [(0, "a", 94), (9, "b", 100), *rare], "score int, job string, n bigint")
     clustering = kmeans.Clustering(counts, ["score"], {"job": "baseline"})
