@@ -62,6 +62,7 @@ class StepBins:
         return range(self.start + self.width, self.stop + 1, self.width)
 
     def covers(self, value: Column | str) -> Column:
+        """Whether a value is in any of the bins."""
         value = as_column(value)
         return (value > self.start) & (value <= self.stop)
 

@@ -42,6 +42,7 @@ class MergedContacts:
         self._table.changes.append_each(messages, "delivered_on")
 
     def applied_deliveries(self) -> list[str]:
+        """The dates of the deliveries that have taken effect, in the order in which they did."""
         return self._table.changes.names()
 
     def compact(self) -> None:

@@ -100,6 +100,7 @@ class Catalog:
         )
 
     def qualified(self, name: str) -> str:
+        """The name by which SQL finds one of this database's tables."""
         return f"{quoted(self.database)}.{quoted(name)}"
 
 

@@ -62,6 +62,7 @@ class VersionedTable:
         return [Version(int(number), unquote(tag), unquote(folder)) for number, tag, folder in markers]
 
     def latest(self) -> Version | None:
+        """The version that readers see, if there is one."""
         versions = self.versions()
         return versions[-1] if versions else None
 

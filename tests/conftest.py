@@ -12,9 +12,12 @@ from riskloom.runtime import build_session
 from tests import samples
 from tests.support import settings
 
+JVM_OPTIONS = "-XX:+UseParallelGC -Xms1g -Xmn400m -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A session sized for thousands of tiny jobs."""
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "local[*]",
@@ -23,7 +26,12 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Xmn400m -Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.system.home={folder}",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         },
     )
     session.sparkContext.setLogLevel("OFF")
