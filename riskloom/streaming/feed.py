@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskloom.operators.joins import lookup_join
 from riskloom.schemas import CONTACT_FEED
 from riskloom.sources.filesystem import StoragePath
 from riskloom.sources.tables import table_location
 
+# A message floods a file if this share of the file's rows shows it this often, which takes some 500 copies.
+_FLOOD_SAMPLE, _FLOOD_SIGHTINGS = 0.01, 5
+
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The ``contact_feed`` table in a folder of tables, as a stream with its declared schema."""
+    """The ``contact_feed`` table in a folder of tables, as a stream with its declared schema.
+
+    Every message arrives at least once. See ``each_message_once`` for exactly once.
+    """
     path = table_location(spark, folder, "contact_feed")
+    floods = _floods(spark.read.schema(CONTACT_FEED).parquet(path))
     if StoragePath(spark, path).is_file():
         # A file stream takes a folder or a pattern, but not a single file.
         parent, _, name = path.rpartition("/")
@@ -19,7 +28,11 @@ def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = No
     reader = spark.readStream.schema(CONTACT_FEED)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    feed = reader.parquet(path)
+    if floods.isEmpty():
+        return feed
+    marked = lookup_join(_with_origin(feed), floods, ["_file", "message_id"])
+    return marked.where("_kept_row IS NULL OR _kept_row = _row").select(*feed.columns)
 
 
 def each_message_once(feed: DataFrame) -> DataFrame:
@@ -29,3 +42,19 @@ def each_message_once(feed: DataFrame) -> DataFrame:
     spread over the cluster by that number.
     """
     return feed.dropDuplicates(["message_id"])
+
+
+def _floods(files: DataFrame) -> DataFrame:
+    """The messages that a file repeats very often, each with the row of one copy that can stand for the rest.
+
+    De-duplicating a stream sends every copy of a message to the same task, so a sender caught in a loop would
+    swamp that task. With this table the surplus copies are left out where they are read. A flood that goes
+    unnoticed costs time but changes no result.
+    """
+    sightings = _with_origin(files).sample(_FLOOD_SAMPLE, seed=0).groupBy("_file", "message_id")
+    counted = sightings.agg(F.count("*").alias("n"), F.min("_row").alias("_kept_row"))
+    return counted.where(F.col("n") >= _FLOOD_SIGHTINGS).drop("n")
+
+
+def _with_origin(feed: DataFrame) -> DataFrame:
+    return feed.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")

@@ -11,6 +11,7 @@ import pytest
 from riskloom.sources.outputs import Outputs
 from riskloom.streaming import segments, sinks
 from riskloom.streaming.contacts import stream_clean_contacts, stream_deduplicate, stream_default_scoring
+from riskloom.streaming.feed import read_feed
 from riskloom.streaming.monitors import stream_band_monitor, stream_daily_quality
 from riskloom.streaming.segments import stream_product_risk
 from tests.brute_force import logistic_fit
@@ -73,6 +74,17 @@ def test_a_stream_is_filled_from_lookups_too_large_to_broadcast(spark, table_set
     assert_agrees_with_sql(stream_clean_contacts(spark, table_sets["odd"]), stream_clean_contacts, table_sets["odd"])
 
 
+def test_a_flood_of_one_message_is_thinned_before_the_shuffle_and_loses_nothing(spark, tmp_path):
+    arrivals, looped = Arrivals(tmp_path / "a folder"), [message(9000, 1)] * 3000
+    arrivals.send(arrivals.parts[0] + looped, looped + arrivals.parts[1])
+    job = sinks.StreamJob(spark, None)
+    read = job.append("read", read_feed(spark, arrivals.tables, files_per_batch=1))
+    job.run()
+    sent = [row["message_id"] for row in arrivals.parts[0] + arrivals.parts[1]]
+    assert sorted(row.message_id for row in read().collect()) == [*sorted(sent), 9000, 9000]
+    assert_agrees_with_sql(stream_daily_quality(spark, arrivals.tables), stream_daily_quality, arrivals.tables)
+
+
 def test_each_message_is_scored_once_with_the_first_model(spark, arrivals):
     (a, b), _, _ = logistic_fit([row for row in ROWS["contacts"] if row["balance"] is not None], ["balance"])
     messages = sorted({(row["message_id"], row["id"], row["balance"]) for row in ROWS["contact_feed"]})
