@@ -66,12 +66,11 @@ def group_mode(counts: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 
     Returns ``mode``, the ``votes`` for it, all ``donors`` of the group, and whether the vote was ``tied``.
     """
-    votes = roll_up(counts.dropna(subset=value), *by, value)
-    lowest_winner = F.min(F.struct((-F.col("n")).alias("rarity"), value))[value]
-    highest_winner = F.max(F.struct("n", value))[value]
+    votes = roll_up(counts.dropna(subset=value), *by, value).withColumnRenamed(value, "_value")
+    lowest_winner, highest_winner = "min(struct(-n, _value))._value", "max(struct(n, _value))._value"
     return votes.groupBy(*by).agg(
-        lowest_winner.alias("mode"),
-        F.max("n").alias("votes"),
-        F.sum("n").alias("donors"),
-        (lowest_winner != highest_winner).alias("tied"),
+        F.expr(f"{lowest_winner} AS mode"),
+        F.expr("max(n) AS votes"),
+        F.expr("sum(n) AS donors"),
+        F.expr(f"{lowest_winner} != {highest_winner} AS tied"),
     )

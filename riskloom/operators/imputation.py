@@ -107,6 +107,7 @@ class FillPlan:
             donors = complete.unionByName(gaps.select(*profiles.columns)) if chained else profiles
             # A step's column is null where it has nothing to fill, and otherwise holds its proposal, if any.
             attempt = F.when(F.col(fill.target).isNull(), F.struct(PROPOSED))
+            # Both sides are aggregates, in which a hot group of rows has shrunk to its distinct profiles.
             offered = null_safe_join(fill.keyed(gaps), fill.learn(donors), fill.keys)
             gaps = offered.select(*gaps.columns, attempt.alias(step))
             if chained:

@@ -8,7 +8,7 @@ from riskloom.plans.balances.analysis import BalanceAnalysis
 from riskloom.runtime import shared_folder
 from riskloom.schemas import CUSTOMER_COLUMNS, FINANCE_COLUMNS
 from riskloom.sources.outputs import Outputs
-from riskloom.sources.tables import Catalog, Tables, read_table, table_location
+from riskloom.sources.tables import Catalog, Tables, read_table
 
 _WORDED_DEFAULT = "CASE in_default WHEN 1 THEN 'yes' WHEN 0 THEN 'no' END AS credit_default"
 VIEWS = {
@@ -17,15 +17,16 @@ VIEWS = {
 }
 
 
-def finance_view(spark: SparkSession, tables: str, database: str = "riskloom") -> DataFrame:
+def finance_view(spark: SparkSession, tables: Tables, database: str = "riskloom") -> DataFrame:
     """Store the ``finance`` and ``customers`` views in Spark's catalog, and read the first through its name.
 
-    Other jobs on the same catalog can then query them. They hold no rows, only the contact table's location.
+    Other jobs on the same catalog can then query them. They hold no rows, only the contact table's name or
+    folder. If that is the folder of a published version, store the views again after publishing the next.
     """
     catalog = Catalog(spark, database)
     catalog.create(f"{shared_folder(spark)}/{database}.db")
     for name, columns in VIEWS.items():
-        catalog.store_view(name, table_location(spark, tables, "contacts"), columns)
+        catalog.store_view(name, columns, tables, "contacts")
     return catalog.load("finance")
 
 

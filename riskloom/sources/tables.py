@@ -92,12 +92,13 @@ class Catalog:
         """Create the database unless it exists."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {{path}}", path=location)
 
-    def store_view(self, name: str, location: str, columns: Sequence[str]) -> None:
-        """Store SQL expressions over the Parquet table at ``location`` as a view, which holds no rows itself."""
-        files = quoted(StoragePath(self.spark, location).qualified())
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT {', '.join(columns)} FROM parquet.{files}"
-        )
+    def store_view(self, name: str, columns: Sequence[str], tables: Tables, table: str) -> None:
+        """Store SQL expressions over a table of a catalog or folder as a view, which holds no rows itself."""
+        if isinstance(tables, Catalog):
+            rows = tables.qualified(table)
+        else:
+            rows = f"parquet.{quoted(StoragePath(self.spark, table_location(self.spark, tables, table)).qualified())}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT {', '.join(columns)} FROM {rows}")
 
     def qualified(self, name: str) -> str:
         """The name by which SQL finds one of this database's tables."""

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.functions.ratios import percent, total
 from riskloom.operators.encoding import encode_flags
-from riskloom.operators.joins import Lookup
+from riskloom.operators.joins import Lookup, join_by_unique_key
 from riskloom.operators.ordering import newest_per_key
 from riskloom.plans.terms import MESSAGE_VERSION, segment_name, segment_number
 from riskloom.runtime import materialize
@@ -56,7 +56,7 @@ class SegmentLedger:
         held = self.customers.read(Lookup(arrived.select("id"), ["id"], stored=True))
         held = held.select("id", F.col("version").alias("held_version"), F.col("facts").alias("replaced"))
         is_newer = F.col("held_version").isNull() | (F.col("version") > F.col("held_version"))
-        return arrived.join(held, "id", "left").where(is_newer).drop("held_version")
+        return join_by_unique_key(arrived, held, "id", "left").where(is_newer).drop("held_version")
 
     def _report_after(self, changes: DataFrame) -> DataFrame:
         added = changes.select("facts.*", F.lit(1).alias("n"))
