@@ -40,6 +40,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
@@ -49,7 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _checkpoint_setup:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if folder is None:
-            if context.master != "local" and not context.master.startswith("local["):
+            if not is_local(spark):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="riskloom-")
         if context.getCheckpointDir() is None:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom.operators.ordering import newest_per_key
+from riskloom.runtime import is_local
 from riskloom.sources.batches import UpsertTable
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.versioned import VersionedTable
@@ -92,8 +93,12 @@ class StreamJob:
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the ``STATE_SETTINGS`` that the session leaves open. A stream keeps the settings it starts with."""
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Every shuffle partition opens a store of its own, and Spark's default of 200 overwhelms one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _settings_in_use, ExitStack() as applied:
-        for key, value in STATE_SETTINGS.items():
+        for key, value in settings.items():
             if spark.conf.get(key, None) is None:
                 spark.conf.set(key, value)
                 applied.callback(spark.conf.unset, key)

@@ -16,7 +16,7 @@ from riskloom.streaming.monitors import stream_band_monitor, stream_daily_qualit
 from riskloom.streaming.segments import stream_product_risk
 from tests.brute_force import logistic_fit
 from tests.samples import contact, message, odd_rows, write_table
-from tests.support import assert_agrees_with_sql, close_to, rows_of, stopped_before_publishing
+from tests.support import assert_agrees_with_sql, close_to, rows_of, settings, stopped_before_publishing
 
 ROWS = odd_rows()
 SET_ASIDE = {
@@ -125,3 +125,14 @@ def test_a_feed_without_files_gives_an_empty_table_and_leaves_the_session_as_it_
     Path(arrivals.tables, "contact_feed.parquet").mkdir()
     assert job(spark, arrivals.tables, arrivals.output).isEmpty()
     assert all(spark.conf.get(key, None) is None for key in sinks.STATE_SETTINGS)
+
+
+def test_a_local_session_without_a_partition_setting_keeps_one_store_per_core(spark, arrivals):
+    arrivals.send(arrivals.parts[0])
+    partitions = "spark.sql.shuffle.partitions"
+    with settings(spark, {partitions: "3"}):
+        spark.conf.unset(partitions)
+        stream_deduplicate(spark, arrivals.tables, arrivals.output)
+        assert spark.conf.get(partitions, None) is None
+    stores = Path(arrivals.output).glob("_progress/distinct_contacts/state/0/[0-9]*")
+    assert len(list(stores)) == spark.sparkContext.defaultParallelism
