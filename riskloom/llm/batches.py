@@ -7,7 +7,8 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +22,21 @@ Columns = Sequence[Any]
 SLICE_BYTES = 2**18
 
 
+class _ByValue:
+    """Unpickles as the value itself, with the definitions of this package's classes included."""
+
+    def __init__(self, value: Any):
+        self.pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (self.pickled,)
+
+
+def broadcast(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast a bounded value, also to executors on which this package is not installed."""
+    return spark.sparkContext.broadcast(_ByValue(value))
+
+
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of non-null texts of about ``max_bytes`` together. No text is cut."""
     return portions(pc.binary_length(texts).to_numpy() + 1, max_bytes)

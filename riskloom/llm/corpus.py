@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import lookup_join
-from riskloom.runtime import materialize
 
 ROW_KEY = ("doc_id", "text_hash")
 
@@ -39,6 +38,8 @@ def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def heavy_hitters(counts: DataFrame, limit: int) -> DataFrame:
-    """The rows whose ``n`` is at least one ``limit``-th of the total. There cannot be more than ``limit``."""
-    counts = materialize(counts)
+    """The rows whose ``n`` is at least one ``limit``-th of the total. There cannot be more than ``limit``.
+
+    ``counts`` is read twice.
+    """
     return counts.where(F.col("n") >= counts.select(F.sum("n") / limit).scalar())

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.class_model import fit_class_model, score_texts
+from riskloom.llm.decontamination import find_contamination
+from riskloom.llm.jaccard_join import JaccardJoin
 from riskloom.llm.language_id import fit_dictionaries, identify_languages
+from riskloom.llm.packing import pack_documents
 from riskloom.llm.quality import QualityFilter
 from riskloom.llm.sharding import write_shards
+from riskloom.llm.substring_dedup import remove_repeats
+from riskloom.llm.toxicity import fit_toxicity, score_toxicity
 from riskloom.llm.url_filter import ALLOW, BLOCK, judge_urls
 from riskloom.operators.frames import literal_rows
 from riskloom.runtime import scratch_folder
@@ -21,6 +29,20 @@ URL_RULES = (
     ("org", "/fr/", ALLOW),
 )
 SHARD_COUNT = 64
+TOXIC_FROM = 0.3
+TOKENIZER_FILE = "byte_bpe_50k.json"
+
+
+def benchmark_contamination(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Whether each document holds a benchmark item, as it is or with other numbers, names or units."""
+    return find_contamination(_documents(spark, tables), as_source(spark, tables).load("benchmark"))
+
+
+def repeated_substrings(spark: SparkSession, tables: Tables) -> DataFrame:
+    """How much of each document is covered by 200-byte strings that occur twice, and a digest of the rest."""
+    cleaned = remove_repeats(_documents(spark, tables).select("doc_id", "text"))
+    digests = [F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")]
+    return cleaned.select("doc_id", "n_bytes", "n_removed", *digests)
 
 
 def url_verdicts(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -30,6 +52,32 @@ def url_verdicts(spark: SparkSession, tables: Tables) -> DataFrame:
     return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
 
 
+def packed_pieces(spark: SparkSession, tables: Tables, tokenizer_folder: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1024 tokens, with a checksum of its ids."""
+    pieces = pack_documents(_documents(spark, tables), tokenizer_path(tokenizer_folder))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def class_model_scores(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The log probability of each document under a class bigram model of the nine tenths that are not held out."""
+    docs, held_out = _documents(spark, tables), _held_out(folds=10, fold=0)
+    scores = score_texts(docs, fit_class_model(docs.where(~held_out)))
+    return scores.select("doc_id", held_out, *scores.columns[1:])
+
+
+def toxicity_scores(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The probability that each document is toxic, learned from the labels that are not held out."""
+    docs, held_out = _documents(spark, tables).select("doc_id", "text"), _held_out(folds=4, fold=2)
+    scored = score_toxicity(docs, fit_toxicity(docs, as_source(spark, tables).load("labels").where(~held_out)))
+    return scored.select("doc_id", held_out, "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def near_duplicate_components(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Each document's group of near duplicates, and its number of links at a Jaccard similarity of 0.8."""
+    return JaccardJoin(_documents(spark, tables)).components().drop("text_hash")
+
+
 def document_languages(spark: SparkSession, tables: Tables) -> DataFrame:
     """The language of each document, by dictionaries learned from the three quarters that are not held out."""
     docs = _documents(spark, tables).select("doc_id", "text", "lang", _held_out(folds=4, fold=2))
@@ -50,6 +98,11 @@ def quality_verdicts(spark: SparkSession, tables: Tables) -> DataFrame:
     return verdicts.select("doc_id", *measures, "base_failed", "kept", "quality")
 
 
+def tokenizer_path(folder: str | None = None) -> str:
+    """The production tokenizer in ``folder``, or else in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def _documents(spark: SparkSession, tables: Tables) -> DataFrame:
     return as_source(spark, tables).load("documents")
 
