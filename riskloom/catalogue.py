@@ -28,5 +28,8 @@ def entry_points() -> dict[str, EntryPoint]:
 
 def equivalent_sql(entry_point: EntryPoint) -> str | None:
     """The DuckDB query that gives the same rows as an entry point, if SQL can state them."""
-    file = resources.files(entry_point.__module__.rpartition(".")[0]) / f"{entry_point.__name__}.sql"
+    package = entry_point.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    file = resources.files(package) / f"{entry_point.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
