@@ -1,20 +1,14 @@
 """An exact Jaccard self-join of shingle sets that treats small and large sets differently.
 
-The idea is that of Deng, Tao and Li, "Overlap Set Similarity Joins with Theoretical Guarantees" (SIGMOD 2018). Two
-similar sets must share two shingles of their *prefixes*, their rarest fifth or so. *Light* sets, which are small,
-enumerate all two-element subsets of the prefix and meet only where one of those is equal. *Heavy* sets have too many
-subsets, and meet in the inverted lists of single shingles. The size that divides them is the one of the lowest
-estimated cost.
-
-Every list of a subset or a shingle sends its sets to its lowest one, the *hub*, where ``overlaps`` finds the exact
-links. Equal sets take part once. Only the texts of sets that share a list travel to a hub.
+*Light* sets, which are small, enumerate the two-element subsets of their rarest shingles and meet where one of those
+is equal. *Heavy* sets have too many subsets, and scan the inverted lists of single shingles. The size that divides
+them is the one of the lowest estimated cost. ``candidates`` does all that, ``overlaps`` finds the exact links inside
+the groups that result, and ``components`` follows the links. Equal sets are compared once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import cached_property, partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,40 +19,14 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import as_lists, offsets_of, owners_of, ranges
 from riskloom.llm.batches import Columns, broadcast, text_function
+from riskloom.llm.candidates import MAX_BOUNDARY, SizeClass, candidate_groups, cheapest_boundary, prefix_length
 from riskloom.llm.components import connected_components
 from riskloom.llm.corpus import ROW_KEY, keyed_texts, row_key, with_fields
 from riskloom.llm.overlaps import lay_out_tiles, link_tiles
-from riskloom.llm.shingles import FIRST_FREQUENT, HASH_MASK, estimated_holders, learn_order, shingle_sets
+from riskloom.llm.shingles import estimated_holders, learn_order, shingle_sets
 from riskloom.operators.joins import null_safe_join
 from riskloom.runtime import materialize, store
 
-# From this size on a set has so many subsets that it is always heavy.
-MAX_BOUNDARY = 512
-# What it costs to compare two sets in a tile, where shuffling one entry of a list costs 1.
-_COMPARISON_COST = 0.02
-
-
-class SizeClass(NamedTuple):
-    """The ``sets`` of one ``size``, and how many others they would meet through single shingles and through subsets."""
-
-    size: int
-    sets: int
-    met_by_shingle: float
-    met_by_subset: float
-
-
-def cheapest_boundary(classes: Sequence[SizeClass], threshold_pct: int) -> int:
-    """The size from which sets should be heavy. A light set that could have a heavy partner pays for both ways."""
-    sizes, sets, met_by_shingle, met_by_subset = np.array(classes, float).reshape(-1, 4).T
-    prefix = _prefix_length(sizes, threshold_pct)
-    as_heavy = sets * (prefix - 1) + _COMPARISON_COST * met_by_shingle
-    as_light = sets * prefix * (prefix - 1) / 2 + _COMPARISON_COST * met_by_subset
-
-    def cost(boundary: int) -> float:
-        return as_light[sizes < boundary].sum() + as_heavy[100 * sizes >= threshold_pct * boundary].sum()
-
-    return min(range(1, MAX_BOUNDARY + 1), key=cost)
-
 
 class JaccardJoin:
     """Links the documents whose sets of ``width``-word shingles have a similarity of ``threshold_pct`` or more.
@@ -114,27 +82,6 @@ class JaccardJoin:
         total = sum(row[1] for row in found)
         return [SizeClass(size, sets, met, squared / total) for size, sets, met, squared in sorted(found)]
 
-    def _list_entries(self) -> DataFrame:
-        """Each ``node`` with every ``list`` that it belongs in. A subset's list has the rank of its rarer shingle."""
-        size = F.col("n_shingles")
-        least_overlap = F.ceil(size * self.threshold_pct / 100)
-        shingles = F.slice("prefix", 1, (size - least_overlap + 1).cast("int"))
-        subsets = F.expr(f"""flatten(transform(prefix, (rarer, place) ->
-            transform(slice(prefix, place + 2, size(prefix)), other -> rarer ^ (xxhash64(other) & {HASH_MASK}))))""")
-        heavy = self._rows.where((100 * size >= self.threshold_pct * self.boundary) | (least_overlap < 2))
-        light = self._rows.where(size < self.boundary)
-        return heavy.select("node", F.explode(shingles).alias("list")).union(light.select("node", F.explode(subsets)))
-
-    def _hubs(self) -> DataFrame:
-        """The sorted ``hubs`` of each ``node`` that shares a list. Frequent lists are aggregated instead of gathered."""
-        entries, is_frequent = self._list_entries(), F.col("list") >= FIRST_FREQUENT
-        short, hot = entries.where(~is_frequent), entries.where(is_frequent)
-        same_list = Window.partitionBy("list")
-        of_short = short.withColumns({"hub": F.min("node").over(same_list), "n": F.count("*").over(same_list)})
-        of_hot = hot.join(hot.groupBy("list").agg(F.min("node").alias("hub"), F.count("*").alias("n")).hint("merge"), "list")
-        shared = of_short.unionByName(of_hot).where("n > 1").select("node", "hub").distinct()
-        return shared.groupBy("node").agg(F.sort_array(F.collect_list("hub")).alias("hubs"))
-
     @cached_property
     def _sets(self) -> DataFrame:
         """Each distinct set with the ``node`` and key of its first row, its ``copies``, and its lowest row as ``leader``."""
@@ -144,7 +91,8 @@ class JaccardJoin:
         return store(by_set.agg(F.min("node").alias("node"), *first, F.count("*").alias("copies"), leader))
 
     def _links(self, count_links: bool) -> DataFrame:
-        members = self._sets.drop("digest", "leader").join(self._hubs().hint("merge"), "node")
+        groups = candidate_groups(self._rows, self.boundary, self.threshold_pct)
+        members = self._sets.drop("digest", "leader").join(groups.hint("merge"), "node")
         members = materialize(members).select("*", F.posexplode("hubs").alias("place", "hub"))
         members = members.withColumn("earlier_hubs", F.slice("hubs", 1, "place")).drop("hubs", "place")
 
@@ -173,16 +121,10 @@ class JaccardJoin:
         return self._rows.select(*ROW_KEY, "n_shingles", "digest").join(by_set.hint("merge"), "digest", "left")
 
 
-def _prefix_length(sizes: np.ndarray, threshold_pct: int) -> np.ndarray:
-    """So many of a set's first shingles hold two that it shares with any partner, unless it shares only one."""
-    least_overlap = -(-sizes * threshold_pct // 100)
-    return np.minimum(sizes - least_overlap + 2, sizes)
-
-
 def _profile(texts: pa.Array, order: Broadcast, threshold_pct: int) -> Columns:
     """Each set's digest, size and prefix, and about how many sets the lists of that prefix hold together."""
     shingles, sizes = shingle_sets(texts, order.value)
-    offsets, lengths = offsets_of(sizes), _prefix_length(sizes, threshold_pct)
+    offsets, lengths = offsets_of(sizes), prefix_length(sizes, threshold_pct)
     digests = [xxhash.xxh3_128_digest(part) for part in np.split(shingles, offsets[1:-1])]
     prefixes = shingles[ranges(offsets[:-1], lengths)]
     met = np.bincount(owners_of(lengths), estimated_holders(prefixes), len(sizes))

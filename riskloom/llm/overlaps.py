@@ -27,13 +27,16 @@ def lay_out_tiles(members: DataFrame) -> DataFrame:
     """Give each member of a ``hub``'s group its ``block``, and the number of blocks that it ``meets`` from 0 on.
 
     Members that are ``settled`` need no comparison with each other, and have blocks of their own after the open
-    ones. Groups with nothing to compare are left out.
+    ones. Groups with nothing to compare are left out, such as those whose members all have the same earlier hub.
     """
     load = F.greatest(F.lit(BLOCK_SHINGLES // BLOCK_SETS), F.least("n_shingles", F.lit(BLOCK_SHINGLES)))
     settled = F.col("settled")
     blocks = {"open_blocks": ~settled, "settled_blocks": settled}
     sizes = [F.ceil(F.sum(load * part.cast("int")) / BLOCK_SHINGLES).alias(name) for name, part in blocks.items()]
-    groups = members.groupBy("hub").agg(F.count("*").alias("n"), *sizes).where("n > 1 AND open_blocks > 0")
+    first_hub = F.coalesce(F.get("earlier_hubs", 0), "hub")
+    is_new = (F.min(first_hub) < F.max(first_hub)) | (F.min(first_hub) == F.col("hub"))
+    groups = members.groupBy("hub").agg(F.count("*").alias("n"), is_new.alias("is_new"), *sizes)
+    groups = groups.where("n > 1 AND is_new AND open_blocks > 0")
     draw = F.xxhash64("node")
     block = F.when(settled, F.col("open_blocks") + F.pmod(draw, "settled_blocks")).otherwise(F.pmod(draw, "open_blocks"))
     meets = F.col("open_blocks") + F.when(settled, 0).otherwise(F.col("settled_blocks"))

@@ -8,9 +8,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from riskloom.llm import overlaps
+from riskloom.llm import candidates, overlaps
+from riskloom.llm.candidates import SizeClass, cheapest_boundary
 from riskloom.llm.components import connected_components
-from riskloom.llm.jaccard_join import JaccardJoin, SizeClass, cheapest_boundary
+from riskloom.llm.jaccard_join import JaccardJoin
 from riskloom.llm.overlaps import lay_out_tiles, overlap_counts
 from riskloom.llm.queries import near_duplicate_components
 from tests.llm.corpora import corpus, invented_words, odd_rows, sorted_rows, with_clashing_columns, words_of
@@ -44,8 +45,9 @@ def families(seed: int, lengths: list[int], members: int) -> list[tuple]:
     return list(zip(rng.sample(range(100, 10**6), len(texts)), texts, strict=True))
 
 
-@pytest.mark.parametrize("boundary", [None, 1, 40, 500])
-def test_every_boundary_gives_the_exact_result(spark, boundary):
+@pytest.mark.parametrize(("boundary", "scanned_list"), [(None, 32), (1, 6), (40, 1), (500, 32)])
+def test_every_boundary_and_list_length_gives_the_exact_result(spark, monkeypatch, boundary, scanned_list):
+    monkeypatch.setattr(candidates, "SCANNED_LIST", scanned_list)
     rows = families(0, [1, 4, 5, 6, 9, 14, 25, 38, 44, 50, 90, 300], 12) + odd_rows()
     found = JaccardJoin(with_clashing_columns(corpus(spark, rows)), boundary=boundary).components()
     assert sorted_rows(found.drop("text_hash")) == brute_force(rows)
@@ -69,7 +71,7 @@ def test_large_groups_are_tiled_without_losing_or_doubling_a_link(spark, monkeyp
 
 
 def test_settled_members_meet_only_the_open_ones(spark):
-    members = spark.range(20_000).selectExpr("0L AS hub", "id AS node", "100L AS n_shingles", "id > 3 AS settled")
+    members = spark.range(20_000).selectExpr("0L AS hub", "id AS node", "100L AS n_shingles", "id > 3 AS settled", "array() AS earlier_hubs")
     assert sorted_rows(lay_out_tiles(members).select("settled", "meets").distinct()) == [(False, 21), (True, 1)]
 
 
@@ -95,9 +97,9 @@ def test_an_empty_corpus_gives_no_rows(spark):
 
 def test_the_boundary_rises_when_small_sets_share_frequent_shingles():
     def boundary(met: float) -> int:
-        return cheapest_boundary([SizeClass(10, 1000, met, 0), SizeClass(400, 1000, met, 0)], 80)
+        return cheapest_boundary([SizeClass(30, 1000, met, 0), SizeClass(400, 1000, met, 0)], 80)
 
-    assert boundary(met=0) <= 10 < boundary(met=1e7) <= 400
+    assert boundary(met=0) <= 30 < boundary(met=1e7) <= 400
 
 
 def test_overlaps_are_counted_across_several_matrices(monkeypatch):
