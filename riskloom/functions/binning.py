@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,6 +25,22 @@ def band_number(value: Column | str, cuts: Sequence[Column | float | None], *, r
     return sum((test.cast("int") for test in passed), F.lit(1))
 
 
+def constant_array(values: Sequence[float], data_type: str) -> Column:
+    """An array of numbers that Spark folds into one constant. ``lit`` would make an expression of each element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{data_type}>")
+
+
+def cuts_passed(value: Column | str, cuts: Sequence[float], data_type: str) -> Column:
+    """How many of the rising ``cuts`` are at most the value. It is a binary search, so they can be many."""
+    array = constant_array(cuts, data_type)
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(array, passed + step - 1) <= as_column(value), passed + step).otherwise(passed)
+
+    steps = constant_array([2**bit for bit in reversed(range(len(cuts).bit_length()))], "int")
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def bin_number(value: Column | str, edges: Sequence[float], *, right_closed: bool) -> Column:
     """Like ``band_number``, but the first and last edges are limits beyond which the result is null."""
     number = band_number(value, edges, right_closed=right_closed) - 1

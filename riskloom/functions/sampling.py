@@ -18,6 +18,14 @@ def is_held_out(key: Column | str, share: float = 0.3, seed: int = 42) -> Column
     """
     if not 0 <= share < 1:
         raise ValueError(f"The held-out share must be from 0 up to 1, not {share}")
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), as_column(key).cast("string")))
     # Hex digits sort as text just as they do as numbers, so the first eight need not be parsed.
-    return digest < f"{math.ceil(share * 2**32):08x}"
+    return _digest(key, seed) < f"{math.ceil(share * 2**32):08x}"
+
+
+def fold_number(key: Column | str, folds: int = 5, seed: int = 42) -> Column:
+    """Which of ``folds`` about equal parts of a table a row is in, from 0. Like ``is_held_out``, it is repeatable."""
+    return (F.conv(F.left(_digest(key, seed), F.lit(8)), 16, 10).cast("bigint") % folds).cast("int")
+
+
+def _digest(key: Column | str, seed: int) -> Column:
+    return F.md5(F.concat(F.lit(f"{seed}:"), as_column(key).cast("string")))

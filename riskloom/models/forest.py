@@ -1,68 +1,110 @@
-"""A random forest that estimates the probability of a rare outcome."""
+"""A random forest that estimates the probability of a rare outcome.
+
+Spark cuts each feature at its quantiles and counts all rows on the resulting grid, whose size is fixed. A tree's
+bootstrap sample holds each row a Poisson(1) number of times, and so a Poisson(n) number of a cell's n rows. Drawing
+those counts resamples every row of the table on its own, at a cost that doesn't depend on how many there are.
+MLlib can only resample whole rows of a tally, which makes heavy cells noisy and the probabilities too high.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.models.training import in_fixed_order, split_weights
+from riskloom.functions.binning import constant_array, cuts_passed
 from riskloom.operators.counting import roll_up
 from riskloom.operators.joins import Lookup
-from riskloom.runtime import materialize
+from riskloom.operators.ordering import running_counts
 
 # Deeper trees give single balances leaves of their own, and then predict held-out rows worse.
 DEFAULT_DEPTH = 6
-# Up to this many equal rows are resampled one by one; larger sets are resampled in this many parts.
-_BOOTSTRAP_PARTS = 8
-_MIN_PARTITIONS = 8
-_CANDIDATE_CUTS = 256
+# A feature has this many bins, or fewer if the grid would otherwise have more cells than this.
+_BINS, _GRID_CELLS = 256, 2**16
+
+Box = tuple[slice, ...]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Forest:
-    """A trained forest. Without training rows there is no ``model``, and every probability is 0."""
+    """A trained forest, as the ``cuts`` of each feature and the trees' mean prediction in each cell of that grid."""
+
+    cuts: dict[str, list[float]]
+    grid: np.ndarray
 
-    features: tuple[str, ...]
-    model: RandomForestRegressionModel | None
+    def probability(self) -> Column:
+        """The probability of a row whose features are not null."""
+        return constant_array(self.grid.ravel().tolist(), "double")[_cell(self.cuts)]
 
     def probabilities(self, df: DataFrame) -> Lookup:
-        """The ``probability`` at each distinct input in rows or a tally, so the trees are walked once for each."""
-        inputs = df.select(*self.features).dropna().distinct()
-        if self.model is None:
-            return Lookup(inputs.withColumn("probability", F.lit(0.0)), self.features)
-        return Lookup(self.model.transform(_vectorized(inputs, self.features)).drop("features"), self.features)
+        """The ``probability`` at each distinct input in rows or a tally."""
+        inputs = df.select(*self.cuts).dropna().distinct()
+        return Lookup(inputs.withColumn("probability", self.probability()), list(self.cuts))
 
 
 def fit_forest(
     counts: DataFrame, label: str, features: Sequence[str], depth: int = DEFAULT_DEPTH, trees: int = 100, seed: int = 42
 ) -> Forest:
-    """Train on a tally of a 0/1 ``label`` and numeric ``features``. The same tally gives the same forest.
+    """Train Gini trees on a tally of a 0/1 ``label`` and a few numeric ``features``.
 
-    The trees are regression trees. On a 0/1 label they split just as Gini trees do and predict the share of
-    ones, whereas MLlib's classifier merges all leaves with the same majority and so loses a rare outcome.
+    The same tally gives the same forest. Without training rows, every probability is 0.
     """
-    cells = roll_up(counts, label, *features).dropna()
-    size = cells.count()
-    if size == 0:
-        return Forest(tuple(features), None)
-    pieces = split_weights(in_fixed_order(cells, size, _MIN_PARTITIONS), F.lit(_BOOTSTRAP_PARTS))
-    learner = RandomForestRegressor(
-        labelCol=label,
-        weightCol="n",
-        predictionCol="probability",
-        numTrees=trees,
-        maxDepth=depth,
-        maxBins=_CANDIDATE_CUTS,
-        featureSubsetStrategy="sqrt",
-        seed=seed,
-    )
-    return Forest(tuple(features), learner.fit(_vectorized(materialize(pieces), features)))
-
-
-def _vectorized(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(df)
+    known = counts.dropna(subset=[label, *features])
+    bins = min(_BINS, math.floor(_GRID_CELLS ** (1 / len(features))))
+    cuts = {name: _quantile_cuts(known, name, bins) for name in features}
+    shape = tuple(len(found) + 1 for found in cuts.values())
+    sizes = np.zeros((2, math.prod(shape)))
+    for outcome, cell, n in roll_up(known.withColumn("_cell", _cell(cuts)), label, "_cell").collect():
+        sizes[outcome, cell] = n
+
+    chance, votes = np.random.default_rng(seed), np.zeros(shape)
+    for _ in range(trees):
+        zeros, ones = chance.poisson(sizes).astype(float).reshape(2, *shape)
+        votes += _grow_tree(zeros + ones, ones, depth, chance)
+    return Forest(cuts, votes / trees)
+
+
+def _quantile_cuts(counts: DataFrame, feature: str, bins: int) -> list[float]:
+    """Midpoints between neighbouring values that divide the rows into up to ``bins`` about equal parts."""
+    ranked = running_counts(roll_up(counts, feature), feature, {"_rows": "n"})
+    part = F.floor((F.col("_rows") - F.col("n") / 2) * bins / F.col("_rows_total"))
+    limits = sorted(ranked.groupBy(part).agg(F.min(feature), F.max(feature)).collect())
+    return [(highest + lowest) / 2 for (_, _, highest), (_, lowest, _) in pairwise(limits)]
+
+
+def _cell(cuts: dict[str, list[float]]) -> Column:
+    number = F.lit(0)
+    for feature, rising in cuts.items():
+        number = number * (len(rising) + 1) + cuts_passed(feature, rising, "double")
+    return number
+
+
+def _grow_tree(rows: np.ndarray, ones: np.ndarray, depth: int, chance: np.random.Generator) -> np.ndarray:
+    """The share of ones in the leaf of each cell of the grid."""
+    shares, nodes = np.zeros(rows.shape), [(tuple(slice(0, size) for size in rows.shape), 0)]
+    while nodes:
+        box, level = nodes.pop()
+        halves = _best_split(rows, ones, box, chance) if level < depth else []
+        nodes += [(half, level + 1) for half in halves]
+        if not halves:
+            shares[box] = ones[box].sum() / max(rows[box].sum(), 1)
+    return shares
+
+
+def _best_split(rows: np.ndarray, ones: np.ndarray, box: Box, chance: np.random.Generator) -> list[Box]:
+    """The two halves with the lowest Gini impurity along a random square root of the features, if any split helps."""
+    best_gain, halves = 0.0, []
+    for axis in chance.permutation(rows.ndim)[: math.isqrt(rows.ndim)]:
+        others = tuple(other for other in range(rows.ndim) if other != axis)
+        left, left_ones = (cells[box].sum(axis=others).cumsum() for cells in (rows, ones))
+        gains = (left_ones * left[-1] - left_ones[-1] * left) ** 2 / np.maximum(left * (left[-1] - left), 1)
+        if gains.max() > best_gain:
+            best_gain, middle = gains.max(), box[axis].start + int(gains.argmax()) + 1
+            sides = slice(box[axis].start, middle), slice(middle, box[axis].stop)
+            halves = [(*box[:axis], side, *box[axis + 1 :]) for side in sides]
+    return halves

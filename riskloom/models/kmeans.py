@@ -1,109 +1,161 @@
-"""K-means on unscaled numbers and dummy variables."""
+"""K-means on unscaled numbers and dummy variables, for several numbers of clusters at once.
+
+The centres are a table of ``k``, ``cluster``, ``feature`` and ``mean``, so every level has its coordinate however many
+there are. Each round of Lloyd's algorithm is one lookup and one aggregate for all k together, and the rounds go on
+until no clustering improves. They start from the best of several runs on a bounded sample (see ``kmeans_starts``).
+"""
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
-from operator import add
+from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.ratios import total
-from riskloom.models.training import in_fixed_order, split_weights
-from riskloom.operators.counting import roll_up
+from riskloom.models.indicators import indicator_names, with_parameters
+from riskloom.models.kmeans_starts import Sample
 from riskloom.operators.frames import literal_rows
-from riskloom.runtime import concurrently, materialize
+from riskloom.operators.joins import Lookup
+from riskloom.runtime import materialize
+
+# How many distinct points the starting centres are found on. All points take part in the rounds that follow.
+START_SAMPLE = 10_000
+_SETTLED = 1e-12
+_CENTRES = "array<struct<k: int, cluster: int, norm: double, numbers: array<double>>>"
+
+
+@dataclass(frozen=True)
+class Features:
+    """Non-null ``numbers``, and an indicator for each level of the columns in ``baselines`` except that given there."""
+
+    numbers: Sequence[str]
+    baselines: Mapping[str, object]
+
+    @property
+    def indicators(self) -> list[Column]:
+        return indicator_names(self.baselines)
+
+
+class Centres:
+    """The centres of several clusterings, from a stored ``table`` with each cluster's size ``n`` beside its means."""
+
+    def __init__(self, table: DataFrame, features: Features):
+        self.table, self._features = table, features
+        numbers = F.array(*[total("mean", F.col("feature") == name) for name in features.numbers]).alias("numbers")
+        figures = table.groupBy("k", "cluster", "n").agg(F.sum(F.pow("mean", 2)).alias("norm"), numbers)
+        self._clusters = sorted(figures.collect())
+
+    def explained(self) -> dict[int, float]:
+        """For each k, how much of the rows' summed squared lengths the centres account for."""
+        by_k = groupby(self._clusters, key=lambda row: row.k)
+        return {k: math.fsum(row.n * row.norm for row in rows) for k, rows in by_k}
+
+    def nearest(self, df: DataFrame) -> DataFrame:
+        """Add ``clusters``, a map from each k to the row's nearest cluster. Ties go to the lowest."""
+        if not self._clusters:
+            return df.withColumn("clusters", F.create_map().cast("map<int, int>"))
+        centres = F.from_json(F.lit(json.dumps([row.asDict() for row in self._clusters])), _CENTRES)
+        means = F.map_from_entries(F.collect_list(F.struct(F.struct("k", "cluster"), "mean")))
+        in_order = F.transform(centres, lambda centre: F.zeroifnull(F.col("means")[F.struct(centre.k, centre.cluster)]))
+        table = self.table.groupBy("feature").agg(means.alias("means")).withColumn("means", in_order)
+        rows = with_parameters(df, self._features.indicators, Lookup(table, ["feature"]), "means")
+
+        def distance(centre: Column, place: Column) -> Column:
+            """Squared, less the row's own squared length. Rounding keeps the order of sums from deciding ties."""
+            product = F.aggregate("parameters", F.lit(0.0), lambda so_far, level: so_far + level[place])
+            product += sum(F.col(name) * centre.numbers[at] for at, name in enumerate(self._features.numbers))
+            rounded = F.rint((centre.norm - 2 * product) * 1e10)
+            return F.struct(rounded, centre.cluster).cast("struct<distance: double, cluster: int>")
 
-# Centres are dense vectors that every task holds, so a level needs this share of the rows to get a coordinate,
-# which allows 10,000 per column at most. Centres would be all but 0 at a rarer level anyway. They are taken as
-# 0 there, which adds exactly 1 to the row's squared distance from each of them.
-MIN_LEVEL_SHARE = 1e-4
-# MLlib picks its starting centres without regard to weight, so a profile is split into one row per this
-# share of the table.
-_ROW_SHARE = 1e-3
+        ks = [row.k for row in self._clusters]
+        best = {k: F.array_min(F.slice("_distances", ks.index(k) + 1, ks.count(k))).cluster for k in ks}
+        clusters = F.map_from_arrays(F.lit(list(best)), F.array(*best.values()))
+        measured = rows.withColumn("_distances", F.transform(centres, distance))
+        return measured.select(*df.columns, clusters.alias("clusters"))
 
 
 class Clustering:
-    """Clusters of a tally by its ``numbers`` and by one 0/1 indicator per level of some other columns.
+    """The clusters of a tally for each of ``ks``. The same tally and seed give the same clusters.
 
-    ``baselines`` gives each such column's level that has no indicator; null has none either. Equal rows
-    always share a cluster, so clustering the distinct profiles with their weights is exact.
+    Equal rows always share a cluster, so clustering the distinct profiles with their weights is exact.
     """
 
-    def __init__(self, counts: DataFrame, numbers: Sequence[str], baselines: Mapping[str, object], seed: int = 0):
-        self._seed = seed
-        self._levels = F.array_compact(
-            F.array(*[_level_name(column, baseline) for column, baseline in baselines.items()])
-        )
-        self.n, number_ss = counts.agg(total("n"), reduce(add, map(_sum_of_squares, numbers), F.lit(0.0))).first()
-        sizes = materialize(roll_up(counts.select(F.explode(self._levels).alias("level"), "n"), "level"))
-        ones, level_ss = sizes.agg(total("n"), total(F.col("n") * (1 - F.col("n") / self.n))).first()
-        frequent = sizes.where(F.col("n") >= self.n * MIN_LEVEL_SHARE).collect()
-        self.total_ss = number_ss + level_ss
-        self._rare_ones = ones - sum(row.n for row in frequent)
-        self._encoder = _encoder(numbers, sorted(row.level for row in frequent))
-
-        points = materialize(roll_up(self._vectorized(counts), "features"))
-        pieces = F.ceil(F.col("n") / (self.n * _ROW_SHARE))
-        self._points = materialize(split_weights(in_fixed_order(points, points.count()), pieces))
-
-    def assign(self, df: DataFrame, k: int, restarts: int = 4) -> DataFrame:
-        """Add ``cluster``, from 0, to rows or profiles. The same tally and seed give the same clusters."""
-        if self.n == 0:
-            return df.withColumn("cluster", F.lit(0))
-        [model] = self._best_models([k], restarts, tolerance=1e-6)
-        return model.transform(self._vectorized(df)).select(*df.columns, "cluster")
-
-    def elbow(self, most_clusters: int = 10, restarts: int = 2) -> DataFrame:
-        """The within-cluster sum of squares ``wcss`` for each ``k`` from 1, beside that of a single cluster."""
-        ks = range(2, most_clusters + 1)
-        if self.n == 0:
-            costs = [0.0] * len(ks)
-        else:
-            models = self._best_models(ks, restarts, tolerance=1e-2)
-            costs = [model.summary.trainingCost + self._rare_ones for model in models]
-        rows = [(k, self.n, self.total_ss, cost) for k, cost in enumerate([self.total_ss, *costs], start=1)]
-        return literal_rows(self._points.sparkSession, rows, "k int, n bigint, total_ss double, wcss double")
-
-    def _best_models(self, ks: Sequence[int], restarts: int, tolerance: float) -> list[KMeansModel]:
-        """For each k, the best of several starts, since one start can end in a poor local optimum."""
-
-        def fit(k: int, seed: int) -> KMeansModel:
-            # The row solver, unlike the block solver, copes with fewer distinct points than clusters.
-            learner = KMeans(k=k, seed=seed, solver="row", maxIter=100, tol=tolerance)
-            return learner.setWeightCol("n").setPredictionCol("cluster").fit(self._points)
-
-        def cost(model: KMeansModel) -> float:
-            # The last digits depend on the order in which tasks finish, and must not pick the winner.
-            return float(f"{model.summary.trainingCost:.10g}")
-
-        starts = [partial(fit, k, self._seed + start) for k in ks for start in range(restarts)]
-        models = concurrently(self._points.sparkSession, starts)
-        return [min(models[first : first + restarts], key=cost) for first in range(0, len(models), restarts)]
-
-    def _vectorized(self, df: DataFrame) -> DataFrame:
-        return self._encoder.transform(df.withColumn("_levels", self._levels))
-
-
-def _encoder(numbers: Sequence[str], coordinates: list[str]) -> PipelineModel:
-    """The steps that turn the numbers and the array ``_levels`` into ``features``."""
-    if not coordinates:
-        return PipelineModel([VectorAssembler(inputCols=list(numbers), outputCol="features")])
-    indicators = CountVectorizerModel.from_vocabulary(coordinates, "_levels", "_indicators")
-    return PipelineModel([indicators, VectorAssembler(inputCols=[*numbers, "_indicators"], outputCol="features")])
-
-
-def _level_name(column: str, baseline: object) -> Column:
-    """A name of fixed length for the row's level, however long its text; null for the baseline."""
-    return F.when(F.col(column) != baseline, F.concat(F.lit(column), F.sha2(F.col(column).cast("string"), 256)))
-
-
-def _sum_of_squares(number: str) -> Column:
-    """Aggregate over a tally: the summed squared deviations of a column from its mean."""
-    value = F.col(number).cast("double")
-    squared_sum = F.try_divide(F.pow(F.sum(value * F.col("n")), 2), F.sum("n"))
-    return F.coalesce(F.sum(value * value * F.col("n")) - squared_sum, F.lit(0.0))
+    def __init__(self, counts: DataFrame, features: Features, ks: Sequence[int], starts: int = 5, seed: int = 0):
+        self._features, self.ks = features, sorted({1, *ks})
+        squares = F.aggregate(self._entries(), F.lit(0.0), lambda so_far, entry: so_far + entry.value * entry.value)
+        self.n, self._squares = counts.agg(total("n"), total(F.col("n") * squares)).first()
+
+        self.centres, before = self._centres_of(self._clustered_sample(counts, starts, seed)), {}
+        while not _same_figures(before, self.centres.explained()):
+            before = self.centres.explained()
+            self._assigned = materialize(self.centres.nearest(counts))
+            self.centres = self._centres_of(self._assigned)
+        if not self.n:
+            self._assigned = self.centres.nearest(counts)
+
+    def clustered(self, k: int) -> DataFrame:
+        """The tally with each row's ``cluster``, from 0."""
+        return self._assigned.withColumn("cluster", F.col("clusters")[k]).drop("clusters")
+
+    def costs(self) -> dict[int, float]:
+        """The within-cluster sum of squares for each k."""
+        explained = self.centres.explained()
+        return {k: max(0.0, self._squares - explained.get(k, 0.0)) for k in self.ks}
+
+    def elbow(self) -> DataFrame:
+        """``costs`` as ``wcss``, beside that of a single cluster."""
+        rows = [(k, self.n, self.costs()[1], cost) for k, cost in self.costs().items()]
+        return literal_rows(self._assigned.sparkSession, rows, "k int, n bigint, total_ss double, wcss double")
+
+    def _entries(self) -> Column:
+        """A row's features that are not 0 by definition, each as ``feature`` and ``value``."""
+        pairs = [(F.lit(name), F.col(name)) for name in self._features.numbers]
+        pairs += [(name, F.lit(1)) for name in self._features.indicators]
+        entries = [F.struct(*pair).cast("struct<feature: string, value: double>") for pair in pairs]
+        return F.filter(F.array(*entries), lambda entry: entry.feature.isNotNull())
+
+    def _centres_of(self, assigned: DataFrame) -> Centres:
+        members = assigned.select("n", self._entries().alias("entries"), F.explode("clusters").alias("k", "cluster"))
+        one_row_per_cluster = members.groupBy("k", "cluster").agg(F.sum("n").alias("n"))
+        values = members.select("k", "cluster", "n", F.inline_outer("entries"))
+        sums = values.groupBy("k", "cluster", "feature").agg(total(F.col("n") * F.col("value")).alias("sum"))
+        sized = sums.join(F.broadcast(one_row_per_cluster), ["k", "cluster"])
+        return Centres(materialize(sized.selectExpr("k", "cluster", "n", "feature", "sum / n AS mean")), self._features)
+
+    def _clustered_sample(self, counts: DataFrame, starts: int, seed: int) -> DataFrame:
+        """A priority sample of the tally (Duffield, Lund and Thorup, 2007) with the ``clusters`` found on it alone."""
+        numbers, indicators = self._features.numbers, self._features.indicators
+        keyed = counts.withColumn("_point", F.xxhash64(F.to_json(F.struct(*numbers, *self._features.baselines))))
+        first = [F.first(column).alias(f"_{place}") for place, column in enumerate([*numbers, *indicators])]
+        points = keyed.groupBy("_point").agg(F.sum("n").alias("n"), *first)
+        priority = F.col("n") * 2.0**53 / (1 + F.shiftrightunsigned("_point", 11))
+        drawn = points.withColumn("priority", priority).orderBy(F.desc("priority")).limit(START_SAMPLE + 1).toArrow()
+        least_weight = drawn["priority"][START_SAMPLE].as_py() if drawn.num_rows > START_SAMPLE else 0
+        point, n, *columns, _ = drawn[:START_SAMPLE].columns
+
+        weights = np.maximum(n.to_numpy(), float(least_weight))
+        codes = [pc.dictionary_encode(names.combine_chunks()).indices for names in columns[len(numbers) :]]
+        sample = Sample(columns[: len(numbers)], [column.fill_null(-1) for column in codes], weights)
+        labels = {str(k): sample.best_clusters(k, starts, seed) for k in self.ks}
+        sampled = pa.table({"_point": point, "_scale": weights / n.to_numpy(), **labels})
+        found = counts.sparkSession.createDataFrame(sampled)
+        clusters = F.map_from_arrays(F.lit(self.ks), F.array(*labels).cast("array<int>"))
+        return keyed.join(F.broadcast(found), "_point").withColumns({"n": F.expr("n * _scale"), "clusters": clusters})
+
+
+def elbow_point(costs: Mapping[int, float]) -> int:
+    """The inner k whose cost lies furthest below the straight line from the first to the last; the lowest on a tie."""
+    first, *inner, last = sorted(costs)
+    return max(inner, key=lambda k: ((last - k) * costs[first] + (k - first) * costs[last]) / (last - first) - costs[k])
+
+
+def _same_figures(before: Mapping[int, float], after: Mapping[int, float]) -> bool:
+    return before.keys() == after.keys() and all(math.isclose(before[k], after[k], rel_tol=_SETTLED) for k in after)

@@ -84,6 +84,19 @@ def grow_tree(counts: DataFrame, outcome: Outcome, feature: str, max_depth: int
     )
 
 
+def leaf_share(tree: DataFrame, outcome: Outcome, feature: str) -> Column:
+    """The share of the outcome in the leaf of a ``grow_tree`` result that a row falls in; null for an empty tree."""
+    nodes = {row.node_no: row for row in tree.collect()}
+
+    def below(number: int) -> Column:
+        node = nodes[number]
+        if node.threshold is None:
+            return F.lit(node[outcome.count] / node.n)
+        return F.when(F.col(feature) < node.threshold, below(2 * number)).otherwise(below(2 * number + 1))
+
+    return below(1) if nodes else F.lit(None).cast("double")
+
+
 def _midpoint(feature: str, rows_below: int) -> Column:
     """Aggregate: halfway between the values on either side of a split."""
     value, is_below = F.col(feature).cast("double"), F.col("_rows") <= rows_below

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.ratios import total
+from riskloom.functions.ratios import total, weighted_mean
 from riskloom.operators.frames import list_all
 from riskloom.operators.joins import join_by_unique_key
 from riskloom.operators.ordering import running_totals
+from riskloom.operators.rates import Outcome
 from riskloom.runtime import materialize, store
 
 _SCORES = ("precision_score", "recall_score", "f1_score")
@@ -141,3 +143,22 @@ def discrimination(sweep: DataFrame) -> DataFrame:
         "max(f1_score) AS best_f1",
         "max(struct(f1_score, threshold)).threshold AS best_threshold",
     )
+
+
+def probability_scores(counts: DataFrame, outcome: Outcome, probability: str, by: Sequence[str]) -> DataFrame:
+    """Each group's size, outcomes, ``mean_probability``, ``brier`` score and ``auc``, in which ties count half.
+
+    A group whose probabilities are null has no figures, and one without both classes has no ``auc``.
+    """
+    sizes = [total("n").alias("n"), total("n", F.col(outcome.flag) == 1).alias("ones")]
+    ties = counts.groupBy(*by, probability).agg(*sizes)
+    p, ones, zeros = F.col(probability), F.col("ones"), F.col("n") - F.col("ones")
+    ranked = running_totals(materialize(ties), [F.desc(probability)], {"found": "ones"}, by)
+    wins = F.sum(F.when(p.isNotNull(), zeros * (F.col("found") - ones / 2)))
+    return ranked.groupBy(*by).agg(
+        F.sum("n").alias("n"),
+        F.sum(ones).alias(outcome.count),
+        weighted_mean(p).alias("mean_probability"),
+        (F.sum(ones * F.pow(1 - p, 2) + zeros * F.pow(p, 2)) / F.sum("n")).alias("brier"),
+        F.try_divide(wins, F.sum(ones).cast("double") * F.sum(zeros)).alias("auc"),
+    )

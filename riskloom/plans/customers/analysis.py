@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import asdict, astuple, dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.binning import band_number, label_of
 from riskloom.functions.ratios import total, weighted_mean
-from riskloom.models.kmeans import Clustering
+from riskloom.models.kmeans import Centres, Clustering, Features, elbow_point
 from riskloom.operators.counting import count_rows, group_mode, stack_levels, tally
+from riskloom.operators.frames import literal_rows
 from riskloom.operators.joins import lookup_join
 from riskloom.operators.quantiles import Spread, box_figures, spread_of, summarize
 from riskloom.plans.terms import AGE_GROUPS, BASELINES, age_group_number, products_held
@@ -19,24 +22,30 @@ TIERS = ("low", "medium", "high")
 # The balance quantiles at which the low and the medium tier end.
 TIER_CUTS = {"low": 0.33, "medium": 0.66}
 SEGMENT_COUNT = 4
+ELBOW_RANGE = range(1, 11)
 
 _BASELINES = {"tier": 1, "age_no": 1, **BASELINES}
 _PROFILE = ("total_score", *_BASELINES)
+_FEATURES = Features(["total_score"], _BASELINES)
 
 
-class CustomerValue:
-    """The value of the customers whose balance is neither negative nor, among the rest, an outlier."""
+@dataclass(frozen=True)
+class ValueScale:
+    """The balances that count as ordinary, and those at which the tiers end. All are None without customers."""
 
-    def __init__(self, contacts: DataFrame):
-        self._in_credit = contacts.where(F.col("balance") >= 0)
+    lower_fence: float | None
+    upper_fence: float | None
+    low: float | None
+    medium: float | None
 
-    @computed_once
-    def scored(self) -> DataFrame:
-        """The customers with their balance ``tier``, products held, the sum of the two, and age group."""
-        tier_cuts = summarize(self._ordinary(self._balances), "balance", quantiles=TIER_CUTS)
-        tier = band_number("balance", tier_cuts.select(*TIER_CUTS).first(), right_closed=True)
+    def is_ordinary(self) -> Column:
+        return (F.col("balance") >= 0) & F.col("balance").between(self.lower_fence, self.upper_fence)
+
+    def score(self, contacts: DataFrame) -> DataFrame:
+        """The ordinary contacts with their balance ``tier``, products held, the sum of the two, and age group."""
+        tier = band_number("balance", (self.low, self.medium), right_closed=True)
         age_no = age_group_number(right_closed=False)
-        return self._ordinary(self._in_credit).withColumns(
+        return contacts.where(self.is_ordinary()).withColumns(
             {
                 "product_score": products_held(),
                 "tier": tier,
@@ -47,6 +56,45 @@ class CustomerValue:
             }
         )
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        return literal_rows(spark, [astuple(self)], ", ".join(f"{name} double" for name in asdict(self)))
+
+
+def place_in_segments(contacts: DataFrame, scale: ValueScale, means: DataFrame) -> DataFrame:
+    """The ordinary ones of any contacts, scored, each with the ``segment`` whose ``segment_means`` lie nearest."""
+    scored = scale.score(contacts)
+    centres = Centres(means.withColumnRenamed("segment", "cluster").withColumn("k", F.lit(0)), _FEATURES)
+    profiles = centres.nearest(tally(scored, *_PROFILE)).select(*_PROFILE, F.col("clusters")[0].alias("segment"))
+    return lookup_join(scored, profiles, _PROFILE)
+
+
+class CustomerValue:
+    """The value of the customers whose balance is neither negative nor, among the rest, an outlier.
+
+    They are clustered into ``segments``. If that is None, the elbow of the curve of 1 to 10 clusters decides.
+    """
+
+    def __init__(self, contacts: DataFrame, segments: int | None = SEGMENT_COUNT):
+        if segments is not None and segments < 1:
+            raise ValueError(f"There must be at least one segment, not {segments}")
+        self._in_credit, self._segments = contacts.where(F.col("balance") >= 0), segments
+
+    @computed_once
+    def scale(self) -> ValueScale:
+        """The fences of the balances in credit, and the tier cuts of those between them."""
+        tier_cuts = summarize(self._ordinary(self._balances), "balance", quantiles=TIER_CUTS).select(*TIER_CUTS)
+        return ValueScale(self._spread.lower_fence, self._spread.upper_fence, *tier_cuts.first())
+
+    @computed_once
+    def scored(self) -> DataFrame:
+        """The ordinary customers with their scores."""
+        return self.scale.score(self._in_credit)
+
+    @computed_once
+    def segment_count(self) -> int:
+        """How many segments there are."""
+        return self._segments or elbow_point(self._clustering.costs())
+
     @computed_once
     def segmented(self) -> DataFrame:
         """The scored customers with their ``segment``."""
@@ -59,7 +107,12 @@ class CustomerValue:
 
     def elbow(self) -> DataFrame:
         """The within-cluster sum of squares for 1 to 10 clusters."""
-        return self._clustering.elbow()
+        return self._clustering.elbow().where(F.col("k").isin(*ELBOW_RANGE))
+
+    def segment_means(self) -> DataFrame:
+        """Each segment's size, and its ``mean`` of the score and of every level's indicator that it has."""
+        centres = self._clustering.centres.table.where(F.col("k") == self.segment_count)
+        return centres.join(F.broadcast(self._segment_numbers()), "cluster").select("segment", "n", "feature", "mean")
 
     def segment_profiles(self) -> DataFrame:
         """Each segment's size, mean score, balance and most common level of each demographic."""
@@ -113,12 +166,14 @@ class CustomerValue:
 
     @computed_once
     def _clustering(self) -> Clustering:
-        return Clustering(self._profiles, ["total_score"], _BASELINES)
+        return Clustering(self._profiles, _FEATURES, [*ELBOW_RANGE, self._segments or 1])
+
+    def _segment_numbers(self) -> DataFrame:
+        """One row per cluster. Cluster numbers are arbitrary, so segments go by falling value."""
+        scores = self._clustering.centres.table.where(f"k = {self.segment_count} AND feature = 'total_score'")
+        return scores.select("cluster", F.row_number().over(Window.orderBy(F.desc("mean"), "cluster")).alias("segment"))
 
     @computed_once
     def _segmented_profiles(self) -> DataFrame:
-        """The profiles with their segment. Cluster numbers are arbitrary, so segments go by falling value."""
-        clustered = materialize(self._clustering.assign(self._profiles, SEGMENT_COUNT))
-        one_row_per_cluster = clustered.groupBy("cluster").agg(weighted_mean("total_score").alias("mean_score"))
-        segment = F.row_number().over(Window.orderBy(F.desc("mean_score"), "cluster")).alias("segment")
-        return clustered.join(F.broadcast(one_row_per_cluster.select("cluster", segment)), "cluster")
+        clustered = self._clustering.clustered(self.segment_count)
+        return materialize(clustered.join(F.broadcast(self._segment_numbers()), "cluster"))

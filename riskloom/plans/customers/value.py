@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskloom.operators.encoding import encode_flags
 from riskloom.operators.ordering import top_group_rows
-from riskloom.plans.customers.analysis import CustomerValue
+from riskloom.plans.customers.analysis import SEGMENT_COUNT, CustomerValue, ValueScale, place_in_segments
+from riskloom.runtime import store
+from riskloom.schemas import CUSTOMER_COLUMNS, PRODUCTS
 from riskloom.sources.outputs import Builders, Outputs
 from riskloom.sources.tables import Tables, read_table
 
@@ -22,16 +26,54 @@ def value_study(value: CustomerValue) -> Builders:
     }
 
 
-def value_segmentation(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
-    """Cluster ordinary customers by value score and demographics into four segments, the most valuable first.
+def value_segmentation(
+    spark: SparkSession, tables: Tables, output: str | None = None, k: int = SEGMENT_COUNT
+) -> DataFrame:
+    """Cluster ordinary customers by value score and demographics into ``k`` segments, the most valuable first.
 
     Also publishes the box figures of their balances, the elbow curve, a profile of each segment, the make-up
     of the top one, and the joint counts of balance, score and segment.
     """
-    study = value_study(CustomerValue(read_table(spark, tables, "contacts")))
+    study = value_study(CustomerValue(read_table(spark, tables, "contacts"), k))
     return Outputs(spark, output).publish(study).read("value_segmentation")
 
 
+def elbow_segmentation(
+    spark: SparkSession, tables: Tables, output: str | None = None, k: int | None = None
+) -> DataFrame:
+    """Segment ordinary customers into as many segments as the elbow curve suggests, or into ``k``.
+
+    Also publishes the curve with the chosen number marked, a profile of each segment and the make-up of the top one.
+    """
+    value = CustomerValue(read_table(spark, tables, "contacts"), k)
+    chosen = F.lit(value.segment_count)
+    study = {
+        "elbow_segmentation": lambda: value.segmented.select("id", "total_score", chosen.alias("k"), "segment"),
+        "segment_elbow": lambda: value.elbow().withColumn("chosen", F.col("k") == chosen),
+        "segment_profile": value.segment_profiles,
+        "top_segment_composition": value.top_segment_composition,
+    }
+    return Outputs(spark, output).publish(study).read("elbow_segmentation")
+
+
+def segment_new_contacts(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+    """Place each delivered contact in the nearest segment of ``value_segmentation``, without clustering again.
+
+    The first run saves the fences, tier cuts and segment means in ``output``, and every run assigns with that copy.
+    A contact whose balance is missing, negative or outside the fences gets no tier, score or segment.
+    """
+    value, saved = CustomerValue(read_table(spark, tables, "contacts")), Outputs(spark, output, resume=True)
+    scale = ValueScale(*saved.stage("value_scale", lambda: value.scale.as_table(spark)).first())
+    means = saved.stage("segment_means", value.segment_means)
+
+    feed = read_table(spark, tables, "contact_feed").select("message_id", *CUSTOMER_COLUMNS)
+    messages = store(encode_flags(feed, PRODUCTS).distinct())
+    placed = place_in_segments(messages, scale, means).select("message_id", "id", "tier", "total_score", "segment")
+    others = messages.where(~scale.is_ordinary().eqNullSafe(True)).select("message_id", "id")
+    everyone = placed.unionByName(others, allowMissingColumns=True)
+    return Outputs(spark, saved.folder).stage("segment_new_contacts", lambda: everyone)
+
+
 def customer_value_score(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each ordinary customer's value from 1 to 6: their balance tier plus the products they hold."""
     return CustomerValue(read_table(spark, tables, "contacts")).scored.select(
@@ -51,11 +93,11 @@ def segment_elbow(spark: SparkSession, tables: Tables) -> DataFrame:
     return CustomerValue(read_table(spark, tables, "contacts")).elbow()
 
 
-def segment_profile(spark: SparkSession, tables: Tables) -> DataFrame:
+def segment_profile(spark: SparkSession, tables: Tables, k: int = SEGMENT_COUNT) -> DataFrame:
     """The size, value, balance and most common demographics of each segment of ``value_segmentation``."""
-    return CustomerValue(read_table(spark, tables, "contacts")).segment_profiles()
+    return CustomerValue(read_table(spark, tables, "contacts"), k).segment_profiles()
 
 
-def top_segment_composition(spark: SparkSession, tables: Tables) -> DataFrame:
+def top_segment_composition(spark: SparkSession, tables: Tables, k: int = SEGMENT_COUNT) -> DataFrame:
     """The demographics of the most valuable segment, counted beside those of all ordinary customers."""
-    return CustomerValue(read_table(spark, tables, "contacts")).top_segment_composition()
+    return CustomerValue(read_table(spark, tables, "contacts"), k).top_segment_composition()

@@ -10,10 +10,11 @@ from riskloom.models.forest import DEFAULT_DEPTH, fit_forest
 from riskloom.models.logit import LogitModel, fit_logit
 from riskloom.models.tree import grow_tree
 from riskloom.operators.evaluation import classification_scores, gains_by_row, predicted_class
-from riskloom.operators.joins import Lookup
+from riskloom.operators.joins import Lookup, attach_group_figures
+from riskloom.operators.rates import step_rates
 from riskloom.plans.balances.analysis import BalanceAnalysis
 from riskloom.plans.scores.analysis import ScoreAnalysis
-from riskloom.plans.terms import DEFAULT
+from riskloom.plans.terms import DEFAULT, RISK_BINS
 from riskloom.runtime import computed_once, materialize, store
 
 
@@ -66,6 +67,14 @@ class BalanceModels:
             *self.forest_scores.columns, predicted_class("probability").alias("predicted"), "place", "gain"
         )
 
+    def forest_bins(self) -> DataFrame:
+        """Each of ``RISK_BINS`` with its held-out defaults, mean probability and mean rank, and the rank test."""
+        analysis = self.forest_analysis
+        bins = step_rates(self._held_out_counts, DEFAULT, "balance", RISK_BINS).select("hi", "n", "defaults")
+        for figures in (analysis.by_bin().select("hi", "mean_probability"), analysis.mean_bin_ranks()):
+            bins = bins.join(F.broadcast(figures), "hi", "left")
+        return attach_group_figures(bins, analysis.bin_rank_test().select("h", "p_value"), ())
+
     @computed_once
     def forest_break(self) -> DataFrame:
         """Where the held-out probabilities change most sharply as the balance rises."""

@@ -42,17 +42,42 @@ def threshold_study(models: BalanceModels) -> Builders:
 
 
 def model_risk_report(
-    spark: SparkSession, tables: Tables, output: str | None = None, depth: int = DEFAULT_DEPTH
+    spark: SparkSession,
+    tables: Tables,
+    output: str | None = None,
+    depth: int = DEFAULT_DEPTH,
+    trim_outliers: bool = False,
 ) -> DataFrame:
     """Train a random forest on balance and rank the held-out customers by its probability, with the gains.
 
     Also publishes observed rates per bin and, from the same scores, precision and recall, mean probabilities
-    per balance and bin, their change point, and rank tests among the bins.
+    per balance and bin, their change point, and rank tests among the bins. With ``trim_outliers``, the forest
+    neither learns from nor scores the customers outside the balance fences.
     """
-    study = forest_study(BalanceModels(read_table(spark, tables, "contacts"), depth))
+    models = BalanceModels(read_table(spark, tables, "contacts"), depth)
+    study = forest_study(models.without_outliers() if trim_outliers else models)
     return Outputs(spark, output).publish(study).read("model_risk_report")
 
 
+def trimmed_forest_evaluation(
+    spark: SparkSession, tables: Tables, output: str | None = None, depth: int = DEFAULT_DEPTH
+) -> DataFrame:
+    """Does risk still differ by balance without the outliers? Each 100-euro bin's probability and rank, with the test.
+
+    Also publishes, from the same scores, precision and recall, the gains, the mean probability per balance, and
+    the pairs of bins that differ significantly.
+    """
+    models = BalanceModels(read_table(spark, tables, "contacts"), depth).without_outliers()
+    study = {
+        "trimmed_forest_evaluation": models.forest_bins,
+        "trimmed_forest_classification": models.forest_classification,
+        "trimmed_forest_gains": models.forest_gains,
+        "trimmed_forest_probability_by_balance": lambda: models.forest_analysis.by_balance(),
+        "trimmed_forest_differing_bin_pairs": lambda: models.forest_analysis.differing_bin_pairs(),
+    }
+    return Outputs(spark, output).publish(study).read("trimmed_forest_evaluation")
+
+
 def threshold_discovery_report(
     spark: SparkSession, tables: Tables, output: str | None = None, depth: int = DEFAULT_DEPTH
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators import significance
@@ -12,7 +12,7 @@ from riskloom.operators.change_points import Signal
 from riskloom.operators.counting import count_rows
 from riskloom.operators.frames import list_all
 from riskloom.plans.terms import RISK_BINS
-from riskloom.runtime import computed_once
+from riskloom.runtime import computed_once, materialize
 
 GRID_EUROS = 100
 GRID_PROBABILITY_CELLS = 20
@@ -51,6 +51,11 @@ class ScoreAnalysis:
         balance = F.floor(F.col("balance") / GRID_EUROS) * GRID_EUROS
         return count_rows(self._scores, balance.alias("balance_lo"), probability_cell())
 
+    def mean_bin_ranks(self) -> DataFrame:
+        """The ``mean_rank`` of each bin that has rows, when those of all bins are ranked from 1 by probability."""
+        middle = (F.sum("n").over(Window.partitionBy()) + 1) / 2
+        return self._bin_ranks.select("hi", (middle + F.col("rank_sum") / F.col("n")).alias("mean_rank"))
+
     def bin_rank_test(self) -> DataFrame:
         """The Kruskal-Wallis test of the probabilities among the bins."""
         return significance.kruskal_wallis(self._bin_ranks).withColumnRenamed("n_groups", "n_bins")
@@ -83,7 +88,7 @@ class ScoreAnalysis:
 
     @computed_once
     def _bin_ranks(self) -> DataFrame:
-        return significance.rank_sums(self._binned(), "probability", "hi", RISK_BINS.upper_edges)
+        return materialize(significance.rank_sums(self._binned(), "probability", "hi", RISK_BINS.upper_edges))
 
     def _binned(self) -> DataFrame:
         return self._scores.where(RISK_BINS.covers("balance")).withColumn("hi", RISK_BINS.upper_edge("balance"))

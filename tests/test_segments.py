@@ -9,8 +9,10 @@ import pytest
 from riskloom.models import kmeans
 from riskloom.plans.customers import value
 from riskloom.plans.customers.analysis import CustomerValue
+from riskloom.schemas import FLAGS
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.tables import read_table
+from tests.samples import contact, message, write_tables
 from tests.support import close_to, load_rows, rows_of, table
 
 BASELINES = {"tier": 1, "age_group": "18-30", "job": "admin.", "marital": "divorced", "education": "primary"}
@@ -117,10 +119,61 @@ def test_no_customers_form_no_segment(spark, table_sets):
     assert rows_of(nobody.elbow()) == [(k, 0, 0.0, 0.0) for k in range(1, 11)]
 
 
-def test_levels_without_a_coordinate_are_still_assigned_and_counted(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "MIN_LEVEL_SHARE", 0.01)
-    rare = [(0, f"note {number}", 1) for number in range(6)]
-    counts = table(spark, [(0, "a", 94), (9, "b", 100), *rare], "score int, job string, n bigint")
-    clustering = kmeans.Clustering(counts, ["score"], {"job": "baseline"})
-    assert len({(row.score, row.cluster) for row in clustering.assign(counts, 2).collect()}) == 2
-    assert rows_of(clustering.elbow(2))[1][3] == close_to(94 * 0.06**2 + 6 * (0.94**2 + 1))
+def test_the_elbow_at_four_is_the_cost_of_the_segments(outputs, customers, points):
+    cost = within_sum_of_squares(points, customers["segment"].to_numpy())
+    assert outputs.read("segment_elbow").where("k = 4").first().wcss == close_to(cost)
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_every_rare_level_counts_also_when_the_start_saw_few_points(spark, monkeypatch, request, large):
+    monkeypatch.setattr(kmeans, "START_SAMPLE", 8)
+    if large:
+        request.getfixturevalue("as_if_large")
+    common = [(score, job, 900) for score in range(1, 7) for job in ("a", "baseline", None)]
+    rows = common + [(number % 9, f"note {number // 2} " * 20, 1) for number in range(300)]
+    counts = table(spark, rows, "score int, job string, n bigint")
+    clustering = kmeans.Clustering(counts, kmeans.Features(["score"], {"job": "baseline"}), [3])
+    found = clustering.clustered(3).toPandas()
+    found = found.loc[found.index.repeat(found.n)]
+    matrix = pd.concat([found.score, pd.get_dummies(found.job).drop(columns="baseline")], axis=1).to_numpy(dtype=float)
+    labels = found.cluster.to_numpy()
+    assert matrix.shape == (16_500, 152)
+    costs = {1: within_sum_of_squares(matrix, 0 * labels), 3: within_sum_of_squares(matrix, labels)}
+    assert clustering.costs() == close_to(costs)
+    assert (nearest(matrix, [matrix[labels == label].mean(axis=0) for label in range(3)]) == labels).all()
+
+
+def test_the_elbow_is_the_point_furthest_below_the_chord():
+    assert kmeans.elbow_point({1: 100, 2: 60, 3: 25, 4: 22, 5: 20}) == 3
+    assert kmeans.elbow_point({1: 4, 2: 3, 3: 2, 4: 1}) == 2
+
+
+@pytest.mark.parametrize("k", [None, 12])
+def test_the_number_of_segments_comes_from_the_elbow_or_the_caller(spark, table_sets, tmp_path, k):
+    segmented = value.elbow_segmentation(spark, table_sets["odd"], str(tmp_path), k).toPandas()
+    curve = Outputs(spark, str(tmp_path)).read("segment_elbow").collect()
+    chosen = k or kmeans.elbow_point({row.k: row.wcss for row in curve})
+    assert sorted((row.k, row.chosen) for row in curve) == [(number, number == chosen) for number in range(1, 11)]
+    means = segmented.groupby("segment").total_score.mean()
+    assert set(segmented.k) == {chosen}
+    assert list(means.index) == list(range(1, chosen + 1)) and means.is_monotonic_decreasing
+
+
+def test_new_contacts_are_placed_by_the_saved_segments(spark, tables, customers, tmp_path):
+    known = load_rows(tables, "contacts")
+    worded = [{**row, **{flag: "YES" if row[flag] else " yes" for flag in FLAGS}} for row in known]
+    feed = [message(number, row.pop("id"), **row) for number, row in enumerate(worded)]
+    extra = [message(-1, None, job="never seen"), message(-2, None, job=None)]
+    output = str(tmp_path / "output")
+    assert value.segment_new_contacts(spark, write_tables(tmp_path / "first", contacts=known), output).isEmpty()
+
+    later = write_tables(tmp_path / "later", contacts=[contact(1)], contact_feed=feed + feed[:5] + extra)
+    unset, unseen, *placed = rows_of(value.segment_new_contacts(spark, later, output))
+    expected = {row.id: (row.tier, row.total_score, row.segment) for row in customers.itertuples()}
+    assert placed == [(sent["message_id"], sent["id"], *expected.get(sent["id"], [None] * 3)) for sent in feed]
+    assert unset[2:] == unseen[2:] and None not in unseen[2:]
+
+
+def test_without_customers_no_new_contact_is_placed(spark, tmp_path):
+    placed = value.segment_new_contacts(spark, write_tables(tmp_path, contact_feed=[message(1, 7)]))
+    assert rows_of(placed) == [(1, 7, None, None, None)]

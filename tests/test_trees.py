@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
 from fractions import Fraction
 from itertools import accumulate, pairwise
 from statistics import fmean
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from riskloom.models.training import split_weights
+from riskloom.models.forest import fit_forest
 from riskloom.models.tree import grow_tree
 from riskloom.plans.modelling import studies
 from riskloom.plans.modelling.analysis import BalanceModels
 from riskloom.plans.modelling.reports import tree_thresholds
+from riskloom.plans.modelling.validation import default_model_cross_validation
 from riskloom.plans.terms import DEFAULT
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.tables import read_table
-from tests.brute_force import candidate_gains, split_contacts
-from tests.samples import write_tables
+from tests.brute_force import candidate_gains, logistic_fit, split_contacts
+from tests.samples import contact, write_tables
 from tests.support import close_to, rows_of, table
 
 
@@ -41,6 +45,11 @@ def exhaustive_tree(rows: list[tuple[int, int]], number: int = 1, depth: int = 0
     return nodes
 
 
+def leaf_rate(tree: list[tuple], value: int, number: int = 1) -> float:
+    _, _, n, ones, _, threshold = next(node for node in tree if node[0] == number)
+    return ones / n if threshold is None else leaf_rate(tree, value, 2 * number + (value >= threshold))
+
+
 def within_fences(tables: str) -> tuple[list[dict], list[dict]]:
     sides = split_contacts(tables)
     q1, q3 = np.percentile([row["balance"] for side in sides for row in side], [25, 75])
@@ -73,10 +82,78 @@ def test_the_root_threshold(spark, labelled, threshold):
     assert rows_of(grow_tree(counts, DEFAULT, "balance"))[0][-1] == threshold
 
 
-def test_split_weights_add_up_to_the_original(spark):
-    counts = table(spark, [("a", 10, 4), ("b", 2, 4)], "key string, n bigint, parts int")
-    pieces = split_weights(counts, counts.parts).drop("parts")
-    assert rows_of(pieces) == [("a", 2), ("a", 2), ("a", 3), ("a", 3), ("b", 1), ("b", 1)]
+@pytest.mark.parametrize("rows_per_balance", [10**5, 10**11])
+def test_heavy_cells_with_one_rate_all_score_near_it(spark, rows_per_balance):
+    sizes = {0: rows_per_balance * 98 // 100, 1: rows_per_balance * 2 // 100}
+    cells = [(balance, label, n) for balance in range(41) for label, n in sizes.items()]
+    counts = table(spark, cells, "balance int, in_default int, n bigint")
+    scored = counts.select(fit_forest(counts, "in_default", ["balance"]).probability())
+    assert [row[0] for row in scored.collect()] == pytest.approx([0.02] * 82, rel=0.02)
+
+
+@pytest.mark.parametrize("report", [studies.model_risk_report, studies.threshold_discovery_report])
+def test_a_rare_outcome_on_few_balances_stays_calibrated(spark, tmp_path, report):
+    ordinary = {name: F.lit(value) for name, value in contact(0).items() if name != "id"}
+    planted = {"balance": F.expr("int(id % 41 - 20)"), "in_default": F.expr("int(id div 41 % 1000 = 0)")}
+    spark.range(820_000).withColumns(ordinary | planted).write.parquet(str(tmp_path / "contacts.parquet"))
+    means = report(spark, str(tmp_path)).selectExpr("avg(probability)", "avg(probability) FILTER (WHERE balance < 0)")
+    assert tuple(means.first()) == pytest.approx((0.001, 0.001), rel=0.1)
+
+
+def test_a_forest_learns_from_two_features_together(spark):
+    grid = spark.range(400).selectExpr("id div 20 AS x", "id % 20 / 2 AS y", "100L AS n")
+    counts = grid.withColumn("label", F.expr("int(x >= 12 AND y < 3)"))
+    scored = counts.withColumn("p", fit_forest(counts, "label", ["x", "y"]).probability())
+    assert scored.where("int(p > 0.5) != label").isEmpty()
+
+
+def test_both_forests_find_a_planted_threshold(spark, tmp_path):
+    balances = [*range(-1000, 2000), *range(90_000, 90_050)]
+    contacts = [contact(x, balance=x, in_default=int(x < -700 and x % 10 > 0)) for x in balances]
+    report = studies.forest_outlier_comparison(spark, write_tables(tmp_path, contacts=contacts))
+    defaulters = report.where("entry = 'class_1'").collect()
+    assert len(defaulters) == 2 and all(row.precision_score > 0.8 and row.recall_score > 0.95 for row in defaulters)
+
+
+def test_the_trimmed_bins_describe_the_scores_of_the_threshold_report(spark, table_sets):
+    tables = table_sets["small"]
+    scores = studies.threshold_discovery_report(spark, tables).toPandas()
+    trimmed = studies.model_risk_report(spark, tables, trim_outliers=True).toPandas()
+    assert len(scores) == len(trimmed) == len(scores := scores.merge(trimmed, on=["id", "balance", "probability"]))
+
+    rows = scores[(scores.balance > -1700) & (scores.balance <= 500)]
+    rows = rows.assign(hi=-(-rows.balance // 100) * 100, place=rows.probability.rank())
+    bins = [rows[rows.hi == hi] for hi in range(-1600, 501, 100)]
+    h = sum(len(some) * (some.place.mean() - rows.place.mean()) ** 2 for some in bins if len(some)) / rows.place.var()
+    means = [(some.probability.mean(), some.place.mean()) if len(some) else (0.0, None) for some in bins]
+    expected = [(-1600 + 100 * at, len(some), some.in_default.sum(), *means[at], h) for at, some in enumerate(bins)]
+    assert rows_of(studies.trimmed_forest_evaluation(spark, tables).drop("p_value")) == close_to(expected)
+
+
+def test_cross_validation_against_plain_fits(spark, table_sets, tmp_path):
+    contacts = pd.DataFrame(sum(split_contacts(table_sets["small"]), []))
+    folds = contacts.id.map(lambda key: int(hashlib.md5(f"42:{key}".encode()).hexdigest()[:8], 16) % 5)
+    found = default_model_cross_validation(spark, table_sets["small"], str(tmp_path))
+    report = {row[:2]: row for row in found.collect()}
+    assert len(report) == 15
+    for fold in range(5):
+        training, held_out = contacts[folds != fold], contacts[folds == fold]
+        (a, b), _, _ = logistic_fit(training.to_dict("records"), ["balance"])
+        x, y = held_out.balance.to_numpy(), held_out.in_default.to_numpy()
+        tree = exhaustive_tree(list(zip(training.balance, training.in_default, strict=True)))
+        plain = {"logit": 1 / (1 + np.exp(-a - b * x)), "tree": np.array([leaf_rate(tree, value) for value in x])}
+        for model, p in plain.items():
+            auc = (np.sign(p[y == 1, None] - p[y == 0]).mean() + 1) / 2
+            assert report[model, fold][2:] == close_to((len(y), y.sum(), p.mean(), ((p - y) ** 2).mean(), auc))
+        assert report["forest", fold].mean_probability == pytest.approx(training.in_default.mean(), rel=0.4)
+    summary = {row.model: row for row in Outputs(spark, str(tmp_path)).read("cross_validation_summary").collect()}
+    assert summary["forest"].auc_mean == close_to(fmean(report["forest", fold].auc for fold in range(5)))
+    assert summary["forest"].auc_mean > 0.7
+
+
+def test_cross_validation_without_customers_has_no_figures(spark, table_sets):
+    report = default_model_cross_validation(spark, table_sets["empty"], folds=2)
+    assert [row[2:] for row in rows_of(report)] == [(0, 0, None, None, None)] * 6
 
 
 def test_the_forest_finds_held_out_defaults(spark, table_sets, tmp_path):
