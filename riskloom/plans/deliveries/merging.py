@@ -9,9 +9,8 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from riskloom.operators.encoding import encode_flags
 from riskloom.operators.ordering import newest_per_key
 from riskloom.plans.terms import MESSAGE_VERSION
-from riskloom.runtime import concurrently
 from riskloom.schemas import CONTACT_FEED, CONTACTS, FLAGS
-from riskloom.sources.batches import BatchTable, UpsertTable
+from riskloom.sources.batches import BatchTable, BucketedUpsertTable, daily_batch_names
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.tables import Tables, read_table
 
@@ -24,30 +23,35 @@ class MergedContacts:
     """The stored table of each id's newest version, with its log of deliveries and its quarantine."""
 
     def __init__(self, outputs: Outputs):
-        self._table = UpsertTable(outputs.spark, outputs.path("contacts"), _STORED, ["id"], _newest_versions)
-        self.quarantine = BatchTable(outputs.spark, outputs.path("messages_without_id"), CONTACT_FEED)
+        self._table = BucketedUpsertTable(outputs.spark, outputs.path("contacts"), _STORED, "id", _newest_versions)
+        self._set_aside = BatchTable(outputs.spark, outputs.path("messages_without_id"), CONTACT_FEED)
 
     def start_from(self, contacts: DataFrame) -> None:
         """Store the clean table as the starting point, unless there is one. Any message is newer than its rows."""
         unversioned = {name: F.lit(None).cast(CONTACT_FEED[name].dataType) for name in MESSAGE_VERSION}
         self._table.start_from(contacts.withColumns({**unversioned, "known_at_start": F.lit(True)}))
 
-    def set_aside(self, feed: DataFrame) -> None:
-        """Quarantine the messages that have no id to be merged on."""
-        self.quarantine.append_each(feed.where(F.col("id").isNull()).distinct(), "delivered_on")
-
     def apply(self, feed: DataFrame) -> None:
-        """Apply the deliveries that aren't applied yet, in date order, each whole or not at all."""
+        """Apply the deliveries that are new or have grown, in date order, each whole or not at all.
+
+        Applying a message twice changes nothing. Those that have no id to be merged on are set aside.
+        """
+        names = daily_batch_names(feed, "delivered_on", "message_id")
+        self._set_aside.append_each(feed.where(F.col("id").isNull()).distinct(), "delivered_on", names)
         messages = encode_flags(feed, FLAGS).withColumn("known_at_start", F.lit(False))
-        self._table.changes.append_each(messages, "delivered_on")
+        self._table.changes.append_each(messages, "delivered_on", names)
 
     def applied_deliveries(self) -> list[str]:
-        """The dates of the deliveries that have taken effect, in the order in which they did."""
-        return self._table.changes.names()
+        """The dates of the deliveries that have taken effect, in the order in which they first did."""
+        return list(dict.fromkeys(name.partition("_")[0] for name in self._table.changes.names()))
+
+    def quarantine(self) -> DataFrame:
+        """Each message without an id, once."""
+        return self._set_aside.read().distinct()
 
-    def compact(self) -> None:
+    def compact(self, min_deliveries: int = 1) -> None:
         """Rewrite the table once for all deliveries applied since last time, so that reading it is a plain scan."""
-        self._table.compact()
+        self._table.compact(min_deliveries)
 
     def read(self) -> DataFrame:
         """Each contact, the ``action`` that the feed had on it, and the message that it comes from."""
@@ -56,17 +60,19 @@ class MergedContacts:
         return self._table.read().select(*CONTACTS.names, action, "message_id")
 
 
-def merge_deliveries(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+def merge_deliveries(
+    spark: SparkSession, tables: Tables, output: str | None = None, rewrite_after: int = 1
+) -> DataFrame:
     """Upsert the weekly deliveries into a copy of the clean table, so that each id shows its newest version.
 
     A late message never overwrites a newer one. Run again on the same ``output``, the job carries on with the
-    first delivery that it hasn't applied. The copy is published as ``contacts``, so every report can read it.
+    deliveries that it hasn't applied, or that were still arriving. The copy is published as ``contacts``, so every
+    report can read it. It is rewritten once ``rewrite_after`` deliveries are waiting; the result always has them all.
     """
-    contacts, feed = read_table(spark, tables, "contacts"), read_table(spark, tables, "contact_feed")
     merged = MergedContacts(Outputs(spark, output))
-    concurrently(spark, [lambda: merged.start_from(contacts), lambda: merged.set_aside(feed)])
-    merged.apply(feed)
-    merged.compact()
+    merged.start_from(read_table(spark, tables, "contacts"))
+    merged.apply(read_table(spark, tables, "contact_feed"))
+    merged.compact(rewrite_after)
     return merged.read()
 
 

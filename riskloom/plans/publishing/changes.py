@@ -21,8 +21,9 @@ def publish_checked(spark: SparkSession, tables: Tables, output: str | None = No
 
     The first uses the most frequent status of the customer's job. The second also calls whatever that leaves
     "unknown". Readers see the earlier version until an attempt passes, and it stays available for rollback.
+    The delivery is published as it is only if ``output`` has no version yet, so a rerun never undoes an audited change.
     """
-    outputs = Outputs(spark, output)
+    outputs = Outputs(spark, output, resume=True)
     _, nulls = _size_and_nulls(outputs.stage("contacts_raw", lambda: read_table(spark, tables, "contacts_raw")))
     table = outputs.table("contacts_raw")
     attempts = []

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.plans.balances.analysis import BalanceAnalysis
-from riskloom.runtime import shared_folder
 from riskloom.schemas import CUSTOMER_COLUMNS, FINANCE_COLUMNS
 from riskloom.sources.outputs import Outputs
-from riskloom.sources.tables import Catalog, Tables, read_table
+from riskloom.sources.tables import Folder, Tables, read_table
 
 _WORDED_DEFAULT = "CASE in_default WHEN 1 THEN 'yes' WHEN 0 THEN 'no' END AS credit_default"
 VIEWS = {
@@ -17,17 +16,16 @@ VIEWS = {
 }
 
 
-def finance_view(spark: SparkSession, tables: Tables, database: str = "riskloom") -> DataFrame:
-    """Store the ``finance`` and ``customers`` views in Spark's catalog, and read the first through its name.
+def finance_view(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+    """Store the ``finance`` and ``customers`` views in ``output``, and read the first through its name.
 
-    Other jobs on the same catalog can then query them. They hold no rows, only the contact table's name or
-    folder. If that is the folder of a published version, store the views again after publishing the next.
+    They hold no rows, only where the contact table is. So any later job can load them from that folder like
+    tables, and sees the contacts as they then stand.
     """
-    catalog = Catalog(spark, database)
-    catalog.create(f"{shared_folder(spark)}/{database}.db")
+    views = Folder(spark, Outputs(spark, output).folder)
     for name, columns in VIEWS.items():
-        catalog.store_view(name, columns, tables, "contacts")
-    return catalog.load("finance")
+        views.store_view(name, columns, tables, "contacts")
+    return views.load("finance")
 
 
 def export_enriched_csv(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:

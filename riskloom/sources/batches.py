@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.operators.joins import Lookup
+from riskloom.runtime import store
+from riskloom.sources.buckets import BucketedTable
 from riskloom.sources.filesystem import StoragePath
 from riskloom.sources.versioned import Version, VersionedTable
 
@@ -37,18 +39,27 @@ class BatchTable:
             self.log.publish(df, name)
         return is_new
 
-    def append_each(self, df: DataFrame, day: str) -> None:
-        """Add one batch per value of the date column ``day``, in date order and named after it.
+    def append_each(self, df: DataFrame, day: str, names: Mapping[date, str]) -> None:
+        """Add one batch per value of the date column ``day``, in date order and under its name in ``names``.
 
-        All are written in a single pass over ``df`` and then take effect one by one.
+        Only the days whose name is new are read. All are written in a single pass and then take effect one by one.
         """
-        folder = self.log.new_folder()
-        added = [date.fromisoformat(name) for name in self.names()]
-        new = df.where(~F.col(day).isin(added)).withColumn("batch", F.col(day))
+        added = set(self.names())
+        days = [value for value, name in names.items() if name not in added]
+        if not days:
+            return
+        folder, new = self.log.new_folder(), df.where(F.col(day).isin(days)).withColumn("batch", F.col(day))
         new.select("batch", *self.log.schema.names).write.partitionBy("batch").parquet(self.log.location(folder))
         for entry in StoragePath(self.log.spark, self.log.location(folder)).names():
             if entry.startswith("batch="):
-                self.log.commit(f"{folder}/{entry}", entry.removeprefix("batch="))
+                self.log.commit(f"{folder}/{entry}", names[date.fromisoformat(entry.removeprefix("batch="))])
+
+
+def daily_batch_names(df: DataFrame, day: str, key: str) -> dict[date, str]:
+    """A name for each day's rows that starts with the date, and changes whenever rows are added to that day."""
+    digest = F.sum(F.xxhash64(key).cast("decimal(38,0)"))
+    one_row_per_day = df.groupBy(day).agg(F.count("*"), digest).collect()
+    return {value: f"{value}_{rows}_{int(total) % 2**64:016x}" for value, rows, total in one_row_per_day}
 
 
 class UpsertTable:
@@ -90,7 +101,25 @@ class UpsertTable:
         changes = self.changes.log.read_folders([batch.folder for batch in pending])
         if keys:
             return self._resolve(keys.join(rows.unionByName(changes), "left_semi"))
-        if not snapshot:
-            return self._resolve(changes)
+        return self._merged(rows, changes) if snapshot else self._resolve(changes)
+
+    def _merged(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         changed = Lookup(changes.select(*self._key).distinct(), self._key)
         return changed.rework(rows, lambda held: self._resolve(held.unionByName(changes)))
+
+
+class BucketedUpsertTable(UpsertTable):
+    """An ``UpsertTable`` with one non-null key, whose unchanged rows are never shuffled however many the changes."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, resolve: Resolve):
+        super().__init__(spark, path, schema, [key], resolve)
+        self.snapshots = BucketedTable(spark, path, schema, key)
+
+    def start_from(self, df: DataFrame) -> None:
+        super().start_from(self.snapshots.in_buckets(df))
+
+    def _merged(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        newest = store(self._resolve(changes))
+        changed = newest.select(*self._key).hint("merge")
+        touched = rows.join(changed, self._key, "left_semi").unionByName(newest)
+        return rows.join(changed, self._key, "left_anti").unionByName(self._resolve(self.snapshots.in_buckets(touched)))

@@ -23,6 +23,7 @@ from riskloom.sources.versioned import VersionedTable
 log = logging.getLogger(__name__)
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
+_VIEW_SUFFIX = ".view"
 
 
 class LoadFailed(RuntimeError):
@@ -45,7 +46,7 @@ Tables = Source | str | os.PathLike
 
 @dataclass(frozen=True)
 class Folder:
-    """A folder of ``<name>.parquet`` files or folders, or of tables published by this library's jobs."""
+    """A folder of ``<name>.parquet`` files or folders, or of tables and views published by this library's jobs."""
 
     spark: SparkSession
     path: str
@@ -53,7 +54,7 @@ class Folder:
     def names(self) -> list[str]:
         entries = StoragePath(self.spark, self.path).names()
         tables = [entry for entry in entries if entry.endswith(".parquet") or self._versioned(entry).latest()]
-        return sorted({entry.removesuffix(".parquet") for entry in tables})
+        return sorted({entry.removesuffix(".parquet") for entry in tables if not entry.endswith(_VIEW_SUFFIX)})
 
     def location(self, name: str) -> str:
         """Where a table's Parquet files are."""
@@ -66,7 +67,28 @@ class Folder:
         return f"{table.path}.parquet"
 
     def load(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.location(name))
+        definitions = self._versioned(name + _VIEW_SUFFIX)
+        if not definitions.latest():
+            return self.spark.read.parquet(self.location(name))
+        view = definitions.read().first()
+        source = Catalog(self.spark, view.database) if view.database else Folder(self.spark, view.folder)
+        return source.load(view.table).selectExpr(*view.columns)
+
+    def store_view(self, name: str, columns: Sequence[str], tables: Tables, table: str) -> None:
+        """Store SQL expressions over a table of a catalog or folder as a view, which holds no rows itself.
+
+        Any process can load it from this folder, and gets the version of the table that is the latest by then.
+        """
+        source = as_source(self.spark, tables)
+        if not isinstance(source, (Folder, Catalog)):
+            raise LoadFailed(f"A stored view needs {table} in a folder or a catalog")
+        # Analysing the expressions keeps a view that can't be loaded from replacing one that can.
+        source.load(table).selectExpr(*columns)
+        database = source.database if isinstance(source, Catalog) else None
+        folder = None if database else StoragePath(self.spark, source.path).qualified()
+        schema = "database string, folder string, table string, columns array<string>"
+        definition = literal_rows(self.spark, [(database, folder, table, columns)], schema)
+        self._versioned(name + _VIEW_SUFFIX).publish(definition)
 
     def _versioned(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.path.rstrip('/')}/{name}")
@@ -92,13 +114,10 @@ class Catalog:
         """Create the database unless it exists."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {{path}}", path=location)
 
-    def store_view(self, name: str, columns: Sequence[str], tables: Tables, table: str) -> None:
-        """Store SQL expressions over a table of a catalog or folder as a view, which holds no rows itself."""
-        if isinstance(tables, Catalog):
-            rows = tables.qualified(table)
-        else:
-            rows = f"parquet.{quoted(StoragePath(self.spark, table_location(self.spark, tables, table)).qualified())}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT {', '.join(columns)} FROM {rows}")
+    def store_view(self, name: str, columns: Sequence[str], table: str) -> None:
+        """Store SQL expressions over one of the database's tables as a view."""
+        rows = f"SELECT {', '.join(columns)} FROM {self.qualified(table)}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {rows}")
 
     def qualified(self, name: str) -> str:
         """The name by which SQL finds one of this database's tables."""

@@ -83,6 +83,28 @@ def test_a_change_that_passes_keeps_the_earlier_version_for_rollback(spark, tmp_
     assert_same_rows(published.read(), read_table(spark, str(tmp_path), "contacts_raw"))
 
 
+def test_a_stopped_rerun_leaves_the_audited_version(spark, tmp_path):
+    tables, output = write_tables(tmp_path, contacts_raw=[raw_contact(1, marital=None)]), str(tmp_path / "output")
+    publish_checked(spark, tables, output)
+    for commits_before_the_stop in (0, 1):
+        with stopped_before_publishing("contacts_raw", commits_before_the_stop):
+            publish_checked(spark, tables, output)
+        assert rows_of(read_table(spark, output, "contacts_raw").select("marital")) == [("unknown",)]
+
+
+def test_a_delivery_that_lands_in_two_parts_is_merged_whole(spark, tmp_path):
+    early = [message(1, 1, balance=11), message(2, None), message(3, 5, week=1)]
+    late = [message(4, 6, week=1), message(5, None), message(6, 1, balance=12), message(7, None, week=1), early[1]]
+    output = str(tmp_path / "output")
+    for feed in (early, early + late, early + late):
+        tables = write_tables(tmp_path, contacts=[contact(1), contact(2)], contact_feed=feed)
+        assert_agrees_with_sql(merge_deliveries(spark, tables, output), merge_deliveries, tables)
+    merged = MergedContacts(Outputs(spark, output))
+    assert rows_of(merged.quarantine().select("message_id")) == [(2,), (5,), (7,)]
+    assert merged.applied_deliveries() == ["2025-01-13", "2025-01-20"]
+    assert len(Outputs(spark, output).table("contacts").versions()) == 3
+
+
 def test_a_stopped_merge_shows_whole_deliveries_and_resumes_at_the_next(spark, tmp_path):
     first = [message(1, 1, balance=11), message(2, 5, balance=51), message(3, None)]
     second = [message(4, 1, week=1, balance=12), message(5, 6, week=1, balance=61)]
@@ -101,5 +123,5 @@ def test_a_stopped_merge_shows_whole_deliveries_and_resumes_at_the_next(spark, t
     for _ in range(2):
         assert_agrees_with_sql(merge_deliveries(spark, tables, output), merge_deliveries, tables)
         assert merged.applied_deliveries() == ["2025-01-13", "2025-01-20", "2025-01-27", "2025-02-03"]
-        assert rows_of(merged.quarantine.read().select("message_id")) == [(3,), (7,)]
+        assert rows_of(merged.quarantine().select("message_id")) == [(3,), (7,)]
     assert_same_rows(read_table(spark, output, "contacts"), merged.read().drop("action", "message_id"))

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import os
+import re
+import subprocess
+import sys
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +20,7 @@ from riskloom.plans.publishing.views import finance_view
 from riskloom.schemas import CUSTOMER_COLUMNS, SchemaMismatch, conform
 from riskloom.sources.database import Database
 from riskloom.sources.outputs import Outputs
-from riskloom.sources.tables import Catalog, Folder, LoadFailed, load_everything, read_table
+from riskloom.sources.tables import Folder, LoadFailed, load_everything, read_table
 from tests.samples import contact, write_table
 from tests.support import assert_same_rows, rows_of, table
 
@@ -99,11 +104,36 @@ def test_loading_a_whole_folder_carries_on_past_a_damaged_file(spark, tmp_path):
     assert rows_of(inventory) == expected
 
 
-def test_stored_views_follow_the_table_and_serve_other_sessions(spark, tmp_path):
+def test_stored_views_follow_a_folder_of_files(spark, tmp_path):
     write_table(tmp_path / "contacts.parquet" / "one.parquet", "contacts", [contact(1, in_default=1)])
-    finance_view(spark, str(tmp_path), database="views_under_test")
+    finance_view(spark, str(tmp_path), str(tmp_path / "views"))
     write_table(tmp_path / "contacts.parquet" / "two.parquet", "contacts", [contact(2)])
-    elsewhere = Catalog(spark.newSession(), "views_under_test")
+    elsewhere = Folder(spark.newSession(), str(tmp_path / "views"))
     assert rows_of(elsewhere.load("finance").select("id", "credit_default")) == [(1, "yes"), (2, "no")]
     assert elsewhere.load("customers").columns == list(CUSTOMER_COLUMNS)
     assert elsewhere.names() == []
+
+
+def test_a_view_shows_each_new_version_and_outlives_its_process(spark, table_sets, tmp_path):
+    contacts, clean = read_table(spark, table_sets["odd"], "contacts"), Outputs(spark, str(tmp_path / "clean"))
+    clean.stage("contacts", lambda: contacts.limit(10))
+    assert finance_view(spark, clean.folder, str(tmp_path / "views")).count() == 10
+    clean.stage("contacts", lambda: contacts.limit(123))
+    assert Folder(spark, str(tmp_path / "views")).load("finance").count() == 123
+
+    command = ["table_inventory", "--master", "local[1]", "--tables", "views", "--set", 'views=["finance"]']
+    environment = {**os.environ, "PYTHONPATH": str(Path(__file__).parents[1])}
+    printed = subprocess.check_output([sys.executable, "-m", "riskloom", *command], cwd=tmp_path, env=environment)
+    assert re.search(rb"finance[|] *true[|] *123[|]", printed)
+
+
+def test_a_view_without_an_id_is_shared_out_by_another_integer_column(spark, database, caplog):
+    rows = spark.range(400).selectExpr("string(id) AS job", "int(id % 2) AS loan", "int(id * id) AS balance")
+    store(rows, database, "finance")
+    store(rows.select("job"), database, "jobs")
+    loaded = database.load("finance")
+    assert_same_rows(loaded, rows)
+    readers = count_rows(loaded.select(F.spark_partition_id().alias("reader")), "reader")
+    assert [row.n for row in readers.collect()] == [100] * 4
+    assert not caplog.text
+    assert database.load("jobs").count() == 400 and "one connection" in caplog.text

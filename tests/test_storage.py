@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.joins import Lookup
 from riskloom.operators.ordering import newest_per_key
 from riskloom.sources import backups
-from riskloom.sources.batches import BatchTable, UpsertTable
+from riskloom.sources.batches import BatchTable, UpsertTable, daily_batch_names
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.versioned import NothingPublished, VersionedTable
 from tests.support import rows_of, table
@@ -91,10 +91,10 @@ def test_a_batch_is_added_once(spark, tmp_path):
     days = table(spark, [(date(2025, 2, 3), 1), (date(2025, 1, 6), 2), (date(2025, 2, 3), 3)], "day date, n int")
     batches = BatchTable(spark, str(tmp_path), days.schema)
     assert batches.read().isEmpty()
-    batches.append_each(days.where("n = 2"), "day")
-    batches.append_each(days, "day")
-    assert not batches.append(days, "2025-02-03")
-    assert batches.names() == ["2025-01-06", "2025-02-03"]
+    for arrived in (days.where("n = 2"), days):
+        batches.append_each(arrived, "day", daily_batch_names(arrived, "day", "n"))
+    assert not batches.append(days, batches.names()[1])
+    assert [name[:12] for name in batches.names()] == ["2025-01-06_1", "2025-02-03_2"]
     assert rows_of(batches.read()) == rows_of(days)
 
 
