@@ -34,7 +34,8 @@ def stream_clean_contacts(
     )
     job.outputs.publish({name: partial(fill.learn, donors) for name, fill in fills.items()})
 
-    messages = each_message_once(read_feed(spark, tables, files_per_batch).select("message_id", *FINANCE_COLUMNS))
+    feed = read_feed(job.outputs, tables, files_per_batch)
+    messages = each_message_once(feed.select("message_id", *FINANCE_COLUMNS))
     for name, fill in fills.items():
         messages = fill.apply(messages, Lookup(job.outputs.read(name), fill.keys, stored=True))
     cleaned = job.append("cleaned_messages", encode_flags(messages, FLAGS))
@@ -52,7 +53,7 @@ def stream_deduplicate(
     """
     job = StreamJob(spark, output)
     contacts = (
-        each_message_once(read_feed(spark, tables, files_per_batch))
+        each_message_once(read_feed(job.outputs, tables, files_per_batch))
         .groupBy(*CONTACT_DETAILS)
         .agg(
             F.min("message_id").alias("first_message_id"),
@@ -76,7 +77,7 @@ def stream_default_scoring(
 
     job = StreamJob(spark, output)
     model = LogitModel.from_summary(job.outputs.stage("default_model", fit))
-    messages = each_message_once(read_feed(spark, tables, files_per_batch).select("message_id", "id", "balance"))
+    messages = each_message_once(read_feed(job.outputs, tables, files_per_batch).select("message_id", "id", "balance"))
     scores = job.append("message_scores", messages.withColumn("probability", model.probability()))
     job.run()
     return scores()

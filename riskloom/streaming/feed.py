@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from riskloom.operators.joins import lookup_join
+from riskloom.operators.joins import Lookup
 from riskloom.schemas import CONTACT_FEED
+from riskloom.sources.batches import BatchTable
 from riskloom.sources.filesystem import StoragePath
+from riskloom.sources.outputs import Outputs
 from riskloom.sources.tables import table_location
 
-# A message floods a file if this share of the file's rows shows it this often, which takes some 500 copies.
+# A message is a flood if this share of the new files' rows shows it this often, which takes some 500 copies.
 _FLOOD_SAMPLE, _FLOOD_SIGHTINGS = 0.01, 5
+_FLOODS = "message_id bigint, kept_copy struct<file_path: string, row_index: bigint>"
+_COPY = "struct(_metadata.file_path, _metadata.row_index)"
 
 
-def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The ``contact_feed`` table in a folder of tables, as a stream with its declared schema.
+def read_feed(outputs: Outputs, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The ``contact_feed`` table in a folder of tables, as a stream for the job that writes to ``outputs``.
 
     Every message arrives at least once. See ``each_message_once`` for exactly once.
     """
+    spark = outputs.spark
     path = table_location(spark, folder, "contact_feed")
-    floods = _floods(spark.read.schema(CONTACT_FEED).parquet(path))
+    floods = _floods(BatchTable(spark, outputs.path("_progress/floods"), StructType.fromDDL(_FLOODS)), path)
     if StoragePath(spark, path).is_file():
         # A file stream takes a folder or a pattern, but not a single file.
         parent, _, name = path.rpartition("/")
@@ -31,8 +37,8 @@ def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = No
     feed = reader.parquet(path)
     if floods.isEmpty():
         return feed
-    marked = lookup_join(_with_origin(feed), floods, ["_file", "message_id"])
-    return marked.where("_kept_row IS NULL OR _kept_row = _row").select(*feed.columns)
+    marked = Lookup(floods, ["message_id"], stored=True).join(feed.withColumn("_copy", F.expr(_COPY)))
+    return marked.where("kept_copy IS NULL OR kept_copy = _copy").select(*feed.columns)
 
 
 def each_message_once(feed: DataFrame) -> DataFrame:
@@ -44,17 +50,23 @@ def each_message_once(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["message_id"])
 
 
-def _floods(files: DataFrame) -> DataFrame:
-    """The messages that a file repeats very often, each with the row of one copy that can stand for the rest.
+def _floods(known: BatchTable, path: str) -> DataFrame:
+    """The messages that the feed repeats very often, each with the place of one copy that stands for the rest.
 
     De-duplicating a stream sends every copy of a message to the same task, so a sender caught in a loop would
-    swamp that task. With this table the surplus copies are left out where they are read. A flood that goes
-    unnoticed costs time but changes no result.
+    swamp that task. With this table the surplus copies are left out where they are read. Each run searches only
+    the files that are newer than those searched before, and a copy that was chosen once stays chosen. A flood that
+    goes unnoticed costs time but changes no result.
     """
-    sightings = _with_origin(files).sample(_FLOOD_SAMPLE, seed=0).groupBy("_file", "message_id")
-    counted = sightings.agg(F.count("*").alias("n"), F.min("_row").alias("_kept_row"))
-    return counted.where(F.col("n") >= _FLOOD_SIGHTINGS).drop("n")
-
-
-def _with_origin(feed: DataFrame) -> DataFrame:
-    return feed.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
+    spark, searched = known.log.spark, int(max(known.names(), key=int, default=0))
+    listing = spark.read.format("binaryFile").load(path)
+    newest = listing.select(F.unix_millis(F.max("modificationTime"))).first()[0] or 0
+    if newest > searched:
+        is_new = F.col("_metadata.file_modification_time") > F.timestamp_millis(F.lit(searched))
+        new_rows = spark.read.schema(CONTACT_FEED).parquet(path).where(is_new)
+        copies = new_rows.selectExpr("message_id", f"{_COPY} AS copy")
+        sightings = copies.sample(_FLOOD_SAMPLE, seed=0).groupBy("message_id")
+        counted = sightings.agg(F.count("*").alias("n"), F.min("copy").alias("kept_copy"))
+        found = counted.where(F.col("n") >= _FLOOD_SIGHTINGS).drop("n")
+        known.append(found.join(known.read(), "message_id", "left_anti"), str(newest))
+    return known.read()

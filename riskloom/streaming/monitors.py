@@ -26,7 +26,7 @@ def stream_daily_quality(
     Messages that belong to no day are stored as ``messages_without_time``.
     """
     job = StreamJob(spark, output)
-    feed = read_feed(spark, tables, files_per_batch)
+    feed = read_feed(job.outputs, tables, files_per_batch)
     job.append("messages_without_time", each_message_once(feed.where(F.col("changed_at").isNull())))
 
     faults = {f"null_{name}": F.col(name).isNull() for name in WATCHED_FOR_NULLS} | {"n_padded": has_padding(feed)}
@@ -53,7 +53,7 @@ def stream_band_monitor(
 
     job = StreamJob(spark, output)
     bands = sorted(job.outputs.stage("baseline_bands", establish_bands).collect())
-    banded = read_feed(spark, tables, files_per_batch).select(
+    banded = read_feed(job.outputs, tables, files_per_batch).select(
         "message_id",
         "delivered_on",
         band_number("balance", [band.cut_from for band in bands[1:]]).alias("band_no"),

@@ -88,7 +88,7 @@ def stream_product_risk(
     Messages that belong to no customer are stored as ``messages_without_id``.
     """
     job = StreamJob(spark, output)
-    feed = read_feed(spark, tables, files_per_batch)
+    feed = read_feed(job.outputs, tables, files_per_batch)
     job.append("messages_without_id", each_message_once(feed.where(F.col("id").isNull())))
 
     messages = encode_flags(feed.where(F.col("id").isNotNull()), FLAGS).select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 from pathlib import Path
 
@@ -78,13 +79,30 @@ def test_a_flood_of_one_message_is_thinned_before_the_shuffle_and_loses_nothing(
     arrivals, looped = Arrivals(tmp_path / "a folder"), [message(9000, 1)] * 3000
     arrivals.send(arrivals.parts[0] + looped, looped + arrivals.parts[1])
     job = sinks.StreamJob(spark, None)
-    read = job.append("read", read_feed(spark, arrivals.tables, files_per_batch=1))
+    read = job.append("read", read_feed(job.outputs, arrivals.tables, files_per_batch=1))
     job.run()
     sent = [row["message_id"] for row in arrivals.parts[0] + arrivals.parts[1]]
-    assert sorted(row.message_id for row in read().collect()) == [*sorted(sent), 9000, 9000]
+    assert sorted(row.message_id for row in read().collect()) == [*sorted(sent), 9000]
     assert_agrees_with_sql(stream_daily_quality(spark, arrivals.tables), stream_daily_quality, arrivals.tables)
 
 
+def test_a_flood_spread_thinly_over_many_files_is_thinned_and_old_files_are_not_read_again(spark, arrivals):
+    def read_on() -> list[int]:
+        job = sinks.StreamJob(spark, arrivals.output)
+        read = job.append("read", read_feed(job.outputs, arrivals.tables, files_per_batch=25))
+        job.run()
+        return sorted(row.message_id for row in read().collect())
+
+    arrivals.send(*[[message(number, 1), *[message(9000, 1)] * 60] for number in range(50)])
+    assert read_on() == [*range(50), 9000]
+    for file in Path(arrivals.tables, "contact_feed.parquet").iterdir():
+        written = file.stat().st_mtime_ns
+        file.write_text("deliberately no longer Parquet")
+        os.utime(file, ns=(written, written))
+    arrivals.send([message(50, 1), *[message(9000, 1)] * 3000])
+    assert read_on() == [*range(51), 9000]
+
+
 def test_each_message_is_scored_once_with_the_first_model(spark, arrivals):
     (a, b), _, _ = logistic_fit([row for row in ROWS["contacts"] if row["balance"] is not None], ["balance"])
     messages = sorted({(row["message_id"], row["id"], row["balance"]) for row in ROWS["contact_feed"]})
