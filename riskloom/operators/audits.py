@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import quoted
 from riskloom.functions.text import is_padded, is_yes_or_no
-from riskloom.operators.counting import count_rows
+from riskloom.operators.counting import roll_up
 from riskloom.operators.frames import list_all
 from riskloom.schemas import text_columns
 
@@ -85,10 +85,10 @@ def padded_rows(df: DataFrame) -> DataFrame:
     return df.where(has_padding(df)).withColumn("padded_columns", F.concat_ws(",", *names))
 
 
-def flag_spellings(df: DataFrame, flags: Sequence[str]) -> DataFrame:
-    """Count each combination of the flags as stored. It is ``regular`` if all are a plain yes or no."""
+def flag_spellings(counts: DataFrame, flags: Sequence[str]) -> DataFrame:
+    """Count each combination of the flags in a tally. It is ``regular`` if all are a plain yes or no."""
     irregular = reduce(or_, [~is_yes_or_no(flag) for flag in flags])
-    return count_rows(df, *flags).withColumn("regular", ~irregular)
+    return roll_up(counts, *flags).withColumn("regular", ~irregular)
 
 
 def _problems(df: DataFrame) -> dict[str, Column]:

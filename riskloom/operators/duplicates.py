@@ -12,43 +12,50 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.ratios import total
 from riskloom.operators.counting import count_rows
 from riskloom.operators.joins import Lookup, lookup_join
 from riskloom.operators.ordering import number_rows
-from riskloom.runtime import computed_once, store
+from riskloom.runtime import computed_once, materialize, store
 
 _FINGERPRINT = "_fingerprint"
 
 
 class Copies:
-    """The rows of a table that are equal in everything but ``key``."""
+    """The rows of a table that are equal in everything but ``key``. All results come from the same comparison."""
 
     def __init__(self, df: DataFrame, key: str):
         self._df, self._key = df, key
-        self._compared = _besides(df, key)
-        self._rows = _fingerprinted(df, self._compared)
 
     def removed(self) -> DataFrame:
         """The table with one row per set of copies, which has the lowest key among them."""
-
-        def keep_lowest(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(_FINGERPRINT, *self._compared).agg(F.min(self._key).alias(self._key))
-
-        return self._repeated.rework(self._rows, keep_lowest).select(*self._df.columns)
+        lowest = self._sets.withColumnRenamed(f"kept_{self._key}", self._key)
+        return self._parts[1].unionByName(lowest.select(*self._df.columns))
 
     def surplus(self) -> DataFrame:
         """The rows that ``removed`` lacks: their key, their ``copy_no`` from 2, and the ``kept_<key>``."""
-        key, kept = self._key, f"kept_{self._key}"
-        suspects = store(self._repeated.join(self._rows, "left_semi").drop(_FINGERPRINT))
-        sets = suspects.groupBy(*self._compared).agg(F.min(key).alias(kept))
-        # A number stands for each set, so that only narrow rows are sorted.
-        copies = lookup_join(suspects, sets.withColumn("_set", F.monotonically_increasing_id()), self._compared)
-        numbered = number_rows(copies.select("_set", key, kept), [F.asc_nulls_last(key)], "copy_no", by=["_set"])
-        return numbered.where("copy_no > 1").select(key, "copy_no", kept)
+        return _surplus(self._parts[0], self._sets, self._key)
+
+    def surplus_count(self) -> int:
+        """How many rows ``removed`` lacks."""
+        return self._sets.agg(total(F.col("_copies") - 1)).first()[0]
 
     @computed_once
-    def _repeated(self) -> Lookup:
-        return _repeated_fingerprints(self._rows)
+    def _parts(self) -> list[DataFrame]:
+        """The rows whose fingerprint repeats, and the others."""
+        rows = _fingerprinted(self._df, _besides(self._df, self._key))
+        return [part.drop(_FINGERPRINT) for part in _repeated_fingerprints(rows).split(rows)]
+
+    @computed_once
+    def _sets(self) -> DataFrame:
+        return _equal_sets(self._parts[0], self._key)
+
+
+def surplus_copies(df: DataFrame, key: str) -> DataFrame:
+    """``Copies.surplus`` alone, for which the rows without a copy need not be kept."""
+    rows = _fingerprinted(df, _besides(df, key))
+    suspects = store(_repeated_fingerprints(rows).join(rows, "left_semi").drop(_FINGERPRINT))
+    return _surplus(suspects, _equal_sets(suspects, key), key)
 
 
 def repeated_combinations(df: DataFrame, columns: Sequence[str], varying: str) -> DataFrame:
@@ -89,6 +96,18 @@ def match_known(arrivals: DataFrame, known: DataFrame, key: str) -> DataFrame:
     return lookup_join(matched, members, [key, lowest]).fillna({same: False})
 
 
+def _equal_sets(rows: DataFrame, key: str) -> DataFrame:
+    """Each set of equal rows with its lowest key. A number stands for it, so that only narrow rows are sorted."""
+    sets = rows.groupBy(*_besides(rows, key)).agg(F.min(key).alias(f"kept_{key}"), F.count("*").alias("_copies"))
+    return materialize(sets.withColumn("_set", F.monotonically_increasing_id()))
+
+
+def _surplus(rows: DataFrame, sets: DataFrame, key: str) -> DataFrame:
+    copies = Lookup(sets, _besides(rows, key), stored=True).join(rows).select("_set", key, f"kept_{key}")
+    numbered = number_rows(copies, [F.asc_nulls_last(key)], "copy_no", by=["_set"])
+    return numbered.where("copy_no > 1").select(key, "copy_no", f"kept_{key}")
+
+
 def _besides(df: DataFrame, key: str) -> list[str]:
     return [name for name in df.columns if name != key]
 

@@ -7,6 +7,7 @@ columns, and the table is read twice in all: once for the tally and once to writ
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.ratios import total, weighted_mean
 from riskloom.functions.text import normalized
-from riskloom.operators.counting import group_mode, tally
-from riskloom.operators.joins import Lookup, null_safe_join
+from riskloom.operators.counting import group_mode, roll_up, tally
+from riskloom.operators.joins import Lookup, lookup_join
 from riskloom.operators.quantiles import MEDIAN, summarize
 from riskloom.runtime import materialize
 from riskloom.schemas import text_columns
@@ -86,34 +87,44 @@ def columns_used(fills: Sequence[Fill]) -> list[str]:
     return list(dict.fromkeys(name for fill in fills for name in (fill.target, *fill.by)))
 
 
+def has_gap(fills: Sequence[Fill]) -> Column:
+    """Whether a row lacks a value that one of the fills is for."""
+    return reduce(or_, [F.col(fill.target).isNull() for fill in fills])
+
+
 class FillPlan:
     """What a sequence of fills would do to a table, ready to be previewed, summarised or applied.
 
     When ``chained``, a filled value counts as known in later fills, both as a donor and as a grouping value.
     Repeating a target with fewer ``by`` columns then retries what is left on coarser groups. Otherwise every
-    fill looks at the untouched table.
+    fill looks at the untouched table. A tally of ``df`` with the columns used can be given as ``counts``.
     """
 
-    def __init__(self, df: DataFrame, fills: Sequence[Fill], *, chained: bool = True):
+    def __init__(self, df: DataFrame, fills: Sequence[Fill], *, chained: bool = True, counts: DataFrame | None = None):
         self._df = df
         self._steps = {f"_step_{number}": fill for number, fill in enumerate(fills, start=1)}
-        self._has_gap = reduce(or_, [F.col(fill.target).isNull() for fill in fills])
+        self._has_gap = has_gap(fills)
 
         used = columns_used(fills)
-        profiles = tally(df, *used)
+        profiles = tally(df, *used) if counts is None else materialize(roll_up(counts, *used))
         complete = profiles.where(~self._has_gap)
         gaps = profiles.where(self._has_gap).withColumn("_stored", F.struct(*used))
         for step, fill in self._steps.items():
             donors = complete.unionByName(gaps.select(*profiles.columns)) if chained else profiles
             # A step's column is null where it has nothing to fill, and otherwise holds its proposal, if any.
             attempt = F.when(F.col(fill.target).isNull(), F.struct(PROPOSED))
-            # Both sides are aggregates, in which a hot group of rows has shrunk to its distinct profiles.
-            offered = null_safe_join(fill.keyed(gaps), fill.learn(donors), fill.keys)
+            offered = lookup_join(fill.keyed(gaps), fill.learn(donors), fill.keys)
             gaps = offered.select(*gaps.columns, attempt.alias(step))
             if chained:
                 gaps = materialize(gaps.withColumn(fill.target, F.coalesce(fill.target, _proposal(step))))
         self._answers = Lookup(gaps.select("_stored.*", F.col("n").alias("_rows"), *self._steps), used, stored=chained)
 
+    def on(self, rows: DataFrame) -> FillPlan:
+        """The same answers for some rows of the table, or for a tally of it."""
+        part = copy.copy(self)
+        part._df = rows
+        return part
+
     def preview(self) -> DataFrame:
         """One row per null that a step meets: the row as stored, the step, and what is ``proposed`` as text."""
         attempts = [

@@ -77,6 +77,13 @@ class Lookup:
         others = rows.where(~can_match.eqNullSafe(True))
         return store(self.join(rows.where(can_match))).unionByName(others, allowMissingColumns=True)
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key is in the lookup, stored, and the others. They are shuffled once at most."""
+        if self.is_small:
+            return store(self.join(rows, "left_semi")), self.join(rows, "left_anti")
+        marked = store(_salted_join(rows, self.table.select(*self.on, F.lit(True).alias("_listed")), self.on, "left"))
+        return marked.where("_listed").drop("_listed"), marked.where("_listed IS NULL").drop("_listed")
+
     def rework(self, rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply a shuffling ``step`` that changes nothing about the rows whose key is not in the lookup.
 

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from riskloom.operators.audits import flag_spellings, padded_rows, profile_columns
-from riskloom.operators.duplicates import Copies, broken_keys
+from riskloom.operators.audits import flag_spellings, has_padding, padded_rows, profile_columns
+from riskloom.operators.counting import tally
+from riskloom.operators.duplicates import Copies, broken_keys, surplus_copies
 from riskloom.operators.encoding import encode_flags
 from riskloom.operators.frames import literal_rows
-from riskloom.operators.imputation import FillPlan
+from riskloom.operators.imputation import FillPlan, columns_used, has_gap
 from riskloom.plans.cleaning.recipes import BACKOFF, BASIC, DEDUP, Recipe
-from riskloom.runtime import computed_once
+from riskloom.runtime import computed_once, store
 from riskloom.schemas import DEMOGRAPHICS, FLAGS
 from riskloom.sources.backups import back_up_once
 from riskloom.sources.outputs import Outputs
@@ -18,7 +19,11 @@ from riskloom.sources.tables import Tables, read_table
 
 
 class Cleaning:
-    """One recipe applied to one delivery. Nothing is computed for results that ``outputs`` already holds."""
+    """One recipe applied to one delivery. Nothing is computed for results that ``outputs`` already holds.
+
+    Apart from its audits it reads the delivery three times: for a tally, to set the few incomplete or padded rows
+    apart, and to write the others out. Only the former are filled, once, and the reports read them or the tally.
+    """
 
     def __init__(self, raw: DataFrame, recipe: Recipe, outputs: Outputs):
         self._raw, self._recipe, self._outputs = raw, recipe, outputs
@@ -28,7 +33,7 @@ class Cleaning:
         """Publish everything, and return the clean table as stored."""
         audits = {
             "column_profile": lambda: profile_columns(self._raw),
-            "duplicate_rows": self._copies.surplus,
+            "duplicate_rows": self._surplus,
             "key_violations": lambda: broken_keys(self._raw, "id"),
         }
         self._outputs.publish(
@@ -37,10 +42,10 @@ class Cleaning:
                 "fill_preview": self._preview,
                 "cleaning_steps": self._steps,
                 "whitespace_rows": lambda: padded_rows(self._filled).select("id", *DEMOGRAPHICS, "padded_columns"),
-                "flag_combinations": lambda: flag_spellings(self._filled, FLAGS),
+                "flag_combinations": lambda: flag_spellings(self._plan.on(self._counts).apply(), FLAGS),
             }
         )
-        return self._outputs.stage("contacts", lambda: encode_flags(self._filled, FLAGS))
+        return self._outputs.stage("contacts", self._clean)
 
     @computed_once
     def _kept(self) -> DataFrame:
@@ -48,22 +53,41 @@ class Cleaning:
             return self._raw
         return self._outputs.stage("distinct_contacts", self._copies.removed)
 
+    @computed_once
+    def _counts(self) -> DataFrame:
+        return tally(self._kept, *dict.fromkeys([*columns_used(self._recipe.fills), *FLAGS]))
+
     @computed_once
     def _plan(self) -> FillPlan:
-        return FillPlan(self._kept, self._recipe.fills)
+        return FillPlan(self._kept, self._recipe.fills, counts=self._counts)
+
+    @property
+    def _is_irregular(self) -> Column:
+        return (has_gap(self._recipe.fills) | has_padding(self._raw)).eqNullSafe(True)
+
+    @computed_once
+    def _irregular(self) -> DataFrame:
+        return store(self._kept.where(self._is_irregular))
 
     @computed_once
     def _filled(self) -> DataFrame:
-        return self._plan.apply()
+        return store(self._plan.on(self._irregular).apply())
+
+    def _clean(self) -> DataFrame:
+        return encode_flags(self._kept.where(~self._is_irregular).unionByName(self._filled), FLAGS)
+
+    def _surplus(self) -> DataFrame:
+        return self._copies.surplus() if self._recipe.removes_copies else surplus_copies(self._raw, "id")
 
     def _preview(self) -> DataFrame:
-        return self._plan.preview().select("id", "job", "marital", "step_no", "column_name", "rule", "proposed")
+        proposals = self._plan.on(self._irregular).preview()
+        return proposals.select("id", "job", "marital", "step_no", "column_name", "rule", "proposed")
 
     def _steps(self) -> DataFrame:
         fills = self._plan.summary()
         if not self._recipe.removes_copies:
             return fills
-        removal = (0, None, "remove copies", self._raw.count() - self._kept.count(), None)
+        removal = (0, None, "remove copies", self._copies.surplus_count(), None)
         return literal_rows(fills.sparkSession, [removal], fills.schema).unionByName(fills)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import audits, duplicates
-from riskloom.operators.counting import level_counts
+from riskloom.operators.counting import as_tally, level_counts
 from riskloom.schemas import CONTACT_DETAILS, DEMOGRAPHICS, FLAGS, text_columns
 from riskloom.sources.tables import Tables, read_table
 
@@ -38,7 +38,7 @@ def whitespace_rows(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def flag_combinations(spark: SparkSession, tables: Tables) -> DataFrame:
     """How the four yes/no columns are spelt, since encoding turns every odd spelling into 0."""
-    return audits.flag_spellings(read_table(spark, tables, "contacts_raw"), FLAGS)
+    return audits.flag_spellings(as_tally(read_table(spark, tables, "contacts_raw")), FLAGS)
 
 
 def raw_level_counts(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -61,4 +61,4 @@ def duplicate_groups(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def duplicate_rows(spark: SparkSession, tables: Tables) -> DataFrame:
     """The copies that de-duplication would remove, each with the id that stays in its place."""
-    return duplicates.Copies(read_table(spark, tables, "contacts_raw"), "id").surplus()
+    return duplicates.surplus_copies(read_table(spark, tables, "contacts_raw"), "id")

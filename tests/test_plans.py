@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import patch
 
 import pytest
 
+from riskloom.operators import joins
 from riskloom.operators.duplicates import Copies
 from riskloom.operators.imputation import FillPlan
 from riskloom.plans.balances.distribution import trim_balance_outliers
+from riskloom.plans.cleaning.jobs import clean_dedup
 from riskloom.plans.cleaning.recipes import BACKOFF
 from riskloom.plans.customers.demographics import age_rank_in_group, relabel_levels
+from riskloom.plans.deliveries.merging import merge_deliveries
 from riskloom.plans.quality import reports as quality
 from riskloom.plans.scores.reports import cumulative_gains, probability_by_bin
 from riskloom.sources.tables import read_table
-from tests.support import final_plan, settings
+from tests.support import assert_agrees_with_sql, final_plan, settings
 
 
 @pytest.fixture
@@ -51,7 +55,25 @@ def test_six_fills_are_applied_in_one_scan_without_a_shuffle(spark, tables):
 
 def test_rows_without_a_copy_are_not_shuffled(spark, tables):
     plan = final_plan(Copies(read_table(spark, tables, "contacts_raw"), "id").removed())
-    assert re.findall(r"LeftAnti|LeftSemi|\bExchange", plan) == ["LeftAnti", "Exchange", "LeftSemi"]
+    assert re.findall(r"LeftAnti|LeftSemi|\bExchange", plan) == ["LeftAnti"]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_removing_and_listing_copies_share_one_shuffle_of_the_table(spark, tables):
+    raw = read_table(spark, tables, "contacts_raw")
+    with patch.object(joins, "_salted_join", wraps=joins._salted_join) as shuffled:
+        clean_dedup(spark, tables)
+    sizes = [call.args[0].count() for call in shuffled.call_args_list if "id" in call.args[0].columns]
+    assert [size for size in sizes if size > raw.count() / 2] == [raw.count()]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_merge_shuffles_no_unchanged_row(spark, tables, tmp_path):
+    merged = merge_deliveries(spark, tables, str(tmp_path), rewrite_after=100)
+    plan = final_plan(merged)
+    unchanged = re.search(r"SortMergeJoin .*LeftAnti((?s:.*?))FileScan (.*)", plan)
+    assert "Exchange" not in plan[: unchanged.end(1)] and "Bucketed: true" in unchanged[2]
+    assert_agrees_with_sql(merged, merge_deliveries, tables)
 
 
 @pytest.mark.parametrize("report", [cumulative_gains, relabel_levels, age_rank_in_group])
