@@ -17,7 +17,7 @@ from riskloom.functions.statistics import zero_below
 from riskloom.operators.counting import roll_up
 from riskloom.operators.frames import list_all
 from riskloom.operators.joins import attach_group_figures
-from riskloom.operators.quantiles import Spread, summarize
+from riskloom.operators.quantiles import Spread, moments
 
 SMALLEST_DENSITY = 1e-30
 # Further than this many bandwidths away, a value adds nothing that shows in a density above the smallest.
@@ -45,6 +45,11 @@ def automatic_bin_count(spread: Spread) -> int:
     return max(sturges, nearest if nearest**3 >= cubed else nearest + 1)
 
 
+def automatic_bins(spread: Spread) -> EqualBins:
+    """Histogram bins whose number follows from the size and spread of the data."""
+    return histogram_bins(spread.lowest, spread.highest, automatic_bin_count(spread))
+
+
 def histogram(counts: DataFrame, value: str, n_bins: int) -> DataFrame:
     """The edges and size of ``n_bins`` equal bins, empty ones included. Without any value there are no bins."""
     bins = histogram_bins(*counts.agg(F.min(value), F.max(value)).first(), n_bins)
@@ -79,7 +84,7 @@ def kernel_density(
     # The peak is at least what the lowest value alone gives the first point, ``margin`` bandwidths away.
     reach = F.sqrt(F.log(F.col("n") / tolerance) * 2 + margin**2) if tolerance else F.lit(FULL_REACH)
     grids = (
-        summarize(counts, value, by, quantiles={})
+        moments(counts, value, by)
         .where(F.col("lowest") < F.col("highest"))
         .select(
             *by,

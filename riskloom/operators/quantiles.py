@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import as_column, quoted
-from riskloom.functions.ratios import percent, total
+from riskloom.functions.ratios import percent, total, weighted_mean
 from riskloom.operators.counting import roll_up, tally
 from riskloom.operators.joins import attach_group_figures
 from riskloom.operators.ordering import running_counts
@@ -50,6 +50,20 @@ def summarize(
     return ranked.groupBy(*by).agg(*[F.expr(f"{figure} AS {quoted(name)}") for name, figure in figures.items()])
 
 
+def moments(counts: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """``summarize`` without the quantiles, for which nothing has to be ranked."""
+    known = counts.dropna(subset=value)
+    centred = attach_group_figures(known, known.groupBy(*by).agg(weighted_mean(value).alias("_mean")), by)
+    squares = F.sum(F.pow(F.col(value) - F.col("_mean"), 2) * F.col("n"))
+    return centred.groupBy(*by).agg(
+        total("n").alias("n"),
+        F.max("_mean").alias("mean"),
+        F.sqrt(F.try_divide(squares, F.sum("n") - 1)).alias("std"),
+        F.min(value).alias("lowest"),
+        F.max(value).alias("highest"),
+    )
+
+
 def _quantile(share: float) -> str:
     """The aggregate that interpolates between the two ranked values on either side of a quantile."""
     # In decimal, 0.33 of 100 steps is exactly step 33; in floating point it could fall either side.

@@ -62,8 +62,7 @@ class BalanceAnalysis:
 
     def histogram_by_default(self) -> DataFrame:
         """Defaulters and others in shared bins, whose number follows from the size and spread of the data."""
-        spread = self.spread
-        bins = distributions.histogram_bins(spread.lowest, spread.highest, distributions.automatic_bin_count(spread))
+        bins = distributions.automatic_bins(self.spread)
         table = self._by_status(bins.number("balance"), "bin_no")
         return table.withColumns(bins.edges("bin_no")).select("bin_no", "lo", "hi", *_STATUSES)
 

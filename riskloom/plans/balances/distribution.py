@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.counting import count_rows
+from riskloom.operators.audits import profile_columns
+from riskloom.operators.counting import count_rows, roll_up, tally
+from riskloom.operators.distributions import automatic_bins
+from riskloom.operators.joins import attach_group_figures
 from riskloom.operators.ordering import number_rows
-from riskloom.operators.quantiles import flag_outliers, remove_outliers
+from riskloom.operators.quantiles import flag_outliers, remove_outliers, spread_of, summarize
 from riskloom.plans.balances.analysis import BalanceAnalysis
-from riskloom.schemas import FINANCE_COLUMNS
+from riskloom.schemas import DEMOGRAPHICS, FINANCE_COLUMNS
+from riskloom.sources.outputs import Outputs
 from riskloom.sources.tables import Tables, read_table
 
 
@@ -40,6 +44,37 @@ def balance_outlier_summary(spark: SparkSession, tables: Tables) -> DataFrame:
     return BalanceAnalysis(read_table(spark, tables, "contacts")).outliers()
 
 
+def outlier_composition_report(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+    """The histogram of the balances outside the quartile fences, each bin with the summary statistics of them all.
+
+    Empty bins are left out. Also publishes the outliers' share of all balances, the same summary of each of their
+    numeric finance columns, and the type and filled count of every one of those columns.
+    """
+    contacts = read_table(spark, tables, "contacts").select(*FINANCE_COLUMNS)
+    balances = BalanceAnalysis(contacts)
+    is_outlier = ~balances.spread.within_fences("balance")
+
+    def histogram() -> DataFrame:
+        counts = balances.counts.where(is_outlier)
+        bins = automatic_bins(spread_of(counts, "balance"))
+        sizes = roll_up(counts.withColumn("bin_no", bins.number("balance")), "bin_no").withColumns(bins.edges("bin_no"))
+        summary = summarize(counts, "balance").withColumnRenamed("n", "n_outliers")
+        return attach_group_figures(sizes.select("bin_no", "lo", "hi", "n"), summary, ())
+
+    def statistics() -> DataFrame:
+        numeric = [name for name in FINANCE_COLUMNS if name not in DEMOGRAPHICS]
+        cells = contacts.where(is_outlier).unpivot([], numeric, "column_name", "value")
+        return summarize(tally(cells, "column_name", "value"), "value", ["column_name"])
+
+    results = {
+        "outlier_composition_report": histogram,
+        "balance_outlier_summary": balances.outliers,
+        "outlier_statistics": statistics,
+        "outlier_column_profile": lambda: profile_columns(contacts.where(is_outlier)),
+    }
+    return Outputs(spark, output).publish(results).read("outlier_composition_report")
+
+
 def balance_outlier_flags(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every customer's balance, marked by whether it lies outside the quartile fences."""
     return flag_outliers(read_table(spark, tables, "contacts").select("id", "balance"), "balance")

@@ -10,7 +10,7 @@ from riskloom.operators.counting import as_tally, tally
 from riskloom.operators.quantiles import QUARTILES
 from riskloom.operators.rates import band_rates, group_band_rates
 from riskloom.plans.balances.analysis import BalanceAnalysis
-from riskloom.plans.terms import DEFAULT
+from riskloom.plans.terms import DEFAULT, RISK_BINS, WIDER_RISK_BINS
 from riskloom.sources.tables import Tables, read_table
 
 
@@ -36,12 +36,13 @@ def equal_width_bin_risk(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def threshold_risk_report(spark: SparkSession, tables: Tables) -> DataFrame:
     """The default rate per 100 euros around zero, and its percent change as the balance falls."""
-    return BalanceAnalysis(read_table(spark, tables, "contacts")).threshold_rates()
+    in_a_bin = RISK_BINS.covers("balance") | WIDER_RISK_BINS.covers("balance")
+    return BalanceAnalysis(read_table(spark, tables, "contacts").where(in_a_bin)).threshold_rates()
 
 
 def adjacent_bin_z_test(spark: SparkSession, tables: Tables) -> DataFrame:
     """At each 100-euro edge, whether the default rates on its two sides differ by more than chance."""
-    return BalanceAnalysis(read_table(spark, tables, "contacts")).threshold_z_tests()
+    return BalanceAnalysis(read_table(spark, tables, "contacts").where(RISK_BINS.covers("balance"))).threshold_z_tests()
 
 
 def band_chi_square(spark: SparkSession, tables: Tables) -> DataFrame:
