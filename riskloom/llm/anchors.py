@@ -35,7 +35,7 @@ class Runs(NamedTuple):
 def bucketed_runs(
     data: np.ndarray, starts: np.ndarray, counts: np.ndarray, length: int, crowded: np.ndarray
 ) -> Iterator[Runs]:
-    """Cut stretches of ``counts`` windows from ``starts`` into bounded batches of runs. ``crowded`` holds sorted keys."""
+    """Cut stretches of ``counts`` windows from ``starts`` into bounded batches of runs. ``crowded`` is sorted."""
     found, size = [], 0
     for block in _blocks(data, starts, counts, length):
         for runs in block.uncrowded_runs(crowded):
@@ -65,7 +65,8 @@ class _Block:
         stops = starts + counts + length - 1
         self.origins, self.counts, self.length = starts, counts, length
         self.offsets = offsets_of(stops - starts)[:-1]
-        self.hashes = PrefixHashes(np.concatenate([data[start:stop] for start, stop in zip(starts, stops, strict=True)]))
+        stretches = [data[start:stop] for start, stop in zip(starts, stops, strict=True)]
+        self.hashes = PrefixHashes(np.concatenate(stretches))
 
     def anchored_runs(self) -> Runs:
         anchor_length = max(1, self.length // 4)

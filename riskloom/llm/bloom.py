@@ -15,6 +15,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.binning import constant_array
 from riskloom.runtime import materialize
 
 MAX_FILTER_BITS = 2**28
@@ -47,8 +48,7 @@ class BloomFilter:
         return cls(set_bits(keys, _positions(F.col("key"), size, probes, seed), size), probes, seed)
 
     def may_contain(self, key: Column) -> Column:
-        # Spark folds this into one constant array, which is much faster than passing it word by word.
-        words = F.split(F.lit(",".join(map(str, self.words))), ",").cast("array<bigint>")
+        words = constant_array(self.words, "bigint")
         positions = _positions(key, len(self.words), self.probes, self.seed)
         return reduce(and_, [F.getbit(words[F.shiftright(bit, 6)], bit % 64) == 1 for bit in positions])
 

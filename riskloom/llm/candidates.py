@@ -84,7 +84,8 @@ def _skipped(size: Column, threshold_pct: int) -> Column:
 def _subsets(light: DataFrame, threshold_pct: int) -> DataFrame:
     """One ``list`` for every two shingles among the first of each set. It keeps the rank of the rarer one."""
     size = F.col("n_shingles")
-    paired = light.withColumn("prefix", F.slice("prefix", 1, (size - _least_overlap(size, threshold_pct) + 2).cast("int")))
+    length = (size - _least_overlap(size, threshold_pct) + 2).cast("int")
+    paired = light.withColumn("prefix", F.slice("prefix", 1, length))
     subsets = f"""flatten(transform(prefix, (rarer, place) ->
         transform(slice(prefix, place + 2, size(prefix)), other -> rarer ^ (xxhash64(other) & {HASH_MASK}))))"""
     return paired.select("node", F.explode(F.expr(subsets)).alias("list"))
@@ -121,4 +122,5 @@ def _scan_lists(entries: DataFrame, threshold_pct: int) -> DataFrame:
 def _without_longest(entries: DataFrame, threshold_pct: int) -> DataFrame:
     """Two sets that share more of these lists than either skips both keep the shortest of those."""
     from_longest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("length"), "list"))
-    return entries.withColumn("place", from_longest).where(F.col("place") > _skipped(F.col("n_shingles"), threshold_pct))
+    placed = entries.withColumn("place", from_longest)
+    return placed.where(F.col("place") > _skipped(F.col("n_shingles"), threshold_pct))

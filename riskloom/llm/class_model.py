@@ -33,6 +33,9 @@ from riskloom.runtime import store
 END = ""
 _ENDING_CHARS, _HEAD_WORDS = 3, 2**18
 _COUNTING_BYTES, _SCORING_BYTES = 2**23, 2**22
+_PARTIAL_SCORES = (
+    "n_tokens bigint, class_part double, head_part double, n_tail bigint, tail array<struct<word: string, times: int>>"
+)
 
 
 @dataclass(frozen=True, eq=False)
@@ -99,15 +102,14 @@ def score_texts(docs: DataFrame, model: ClassModel, smoothing: float = 0.1) -> D
     transitions = (model.bigrams + smoothing) / (class_tokens + smoothing * len(class_tokens))[:, None]
     steps = np.log10(transitions / (class_tokens + smoothing * (model.class_words + 1)))
     shared = docs.sparkSession.sparkContext.broadcast((model.head, model.classes, steps))
-    sums = text_function(
-        partial(_partial_scores, shared=shared, ending_groups=model.ending_groups, smoothing=smoothing),
-        "n_tokens bigint, class_part double, head_part double, n_tail bigint, tail array<struct<word: string, times: int>>",
-        _SCORING_BYTES,
-    )
-    parts = store(with_fields(docs.select("doc_id", "text"), sums).drop("text").withColumn("row", F.monotonically_increasing_id()))
-
-    # The head has every word that is common in training, and a text lists a word once, so no key here is very hot.
-    known = parts.select("row", F.inline("tail")).join(model.vocabulary.select("word", "n").hint("shuffle_hash"), "word")
+    add_up = partial(_partial_scores, shared=shared, ending_groups=model.ending_groups, smoothing=smoothing)
+    parts = with_fields(docs.select("doc_id", "text"), text_function(add_up, _PARTIAL_SCORES, _SCORING_BYTES))
+    parts = store(parts.drop("text").withColumn("row", F.monotonically_increasing_id()))
+
+    # The head has every word that is common in training, and a text lists a word once. Should an unseen word be
+    # common in the scored texts, adaptive execution splits its partition.
+    counts = model.vocabulary.select("word", "n").hint("shuffle_hash")
+    known = parts.select("row", F.inline("tail")).join(counts, "word")
     lift = F.sum(F.col("times") * F.log10(1 + F.col("n") / smoothing))
     tails = known.groupBy("row").agg(F.sum("times").alias("known"), lift.alias("lift"))
     word_part = F.col("head_part") + F.col("n_tail") * math.log10(smoothing) + F.zeroifnull("lift")

@@ -45,7 +45,8 @@ def fit_dictionaries(labelled: DataFrame, excerpts: int = 256) -> dict[str, byte
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     drawn = usable.select("lang", draw.alias("draw"), F.substring("text", start, _EXCERPT_CHARS).alias("excerpt"))
 
-    cutoffs = materialize(drawn.groupBy("lang").agg(F.expr(f"greatest(2 * {excerpts} / count(*), min(draw)) AS cutoff")))
+    cutoff = F.greatest(2 * excerpts / F.count("*"), F.min("draw"))
+    cutoffs = materialize(drawn.groupBy("lang").agg(cutoff.alias("cutoff")))
     if cutoffs.count() > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
     shortlist = drawn.join(F.broadcast(cutoffs), "lang").where("draw <= cutoff")
@@ -73,7 +74,8 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
     - Input columns named like the four results are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dict(sorted(dictionaries.items())))
-    return with_fields(docs, text_function(lambda texts: _identify(texts, shared.value, min_margin), _RESULT, _SLICE_BYTES))
+    result = text_function(lambda texts: _identify(texts, shared.value, min_margin), _RESULT, _SLICE_BYTES)
+    return with_fields(docs, result)
 
 
 def _identify(texts: pa.Array, dictionaries: dict[str, bytes], min_margin: float) -> Columns:

@@ -7,7 +7,6 @@ a long sentence costs more. The stream is divided into ranges of ids that are pa
 
 from __future__ import annotations
 
-import math
 import re
 from collections import deque
 from collections.abc import Iterator, Sequence
@@ -21,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.binning import cuts_passed
 from riskloom.llm.arrays import ranges
 from riskloom.llm.batches import Columns, map_batches, sliced
 from riskloom.llm.tokenizer import BytePairEncoder
@@ -111,14 +111,7 @@ def _range_number(texts: DataFrame, count: int) -> Column:
     """Which of ``count`` ranges of about equally many ids a row is in. The sample is by hash, so that reruns agree."""
     drawn = texts.select("doc_id").dropna().withColumn("draw", F.xxhash64("doc_id"))
     sample = np.sort(drawn.orderBy("draw").limit(_SAMPLE_PER_RANGE * count).toArrow()["doc_id"].to_numpy())
-    number = F.lit(0)
-    if len(limits := sample[_SAMPLE_PER_RANGE::_SAMPLE_PER_RANGE]):
-        limit_array = F.split(F.lit(",".join(map(str, limits))), ",").cast("array<bigint>")
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(limit_array, passed + step - 1) <= F.col("doc_id"), passed + step).otherwise(passed)
-
-        number = F.aggregate(F.lit([2**bit for bit in range(int(math.log2(len(limits))), -1, -1)]), number, advance)
+    number = cuts_passed("doc_id", sample[_SAMPLE_PER_RANGE::_SAMPLE_PER_RANGE].tolist(), "bigint")
     return F.when(F.col("doc_id").isNotNull(), number).otherwise(F.pmod(F.hash("text"), F.lit(count)))
 
 

@@ -91,10 +91,12 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         }
     )
     window_count = F.greatest(F.size("words") - 2, F.lit(0))
-    shifted = [F.slice("words", 1 + by, window_count).alias(name) for by, name in enumerate(["first", "second", "third"])]
+    starts = {"first": 1, "second": 2, "third": 3}
+    shifted = [F.slice("words", start, window_count).alias(name) for name, start in starts.items()]
     places = F.slice(F.sequence(F.lit(0), window_count), 1, window_count).alias("place")
     parts = (
-        split.withColumns({"joined": F.array_join("words", ""), "windows": F.sort_array(F.arrays_zip(*shifted, places))})
+        split.withColumn("windows", F.sort_array(F.arrays_zip(*shifted, places)))
+        .withColumn("joined", F.array_join("words", ""))
         .withColumn("marks_and_capitals", F.regexp_replace("joined", r"[\p{Ll}\p{Lo}\p{M}]+", ""))
         .withColumn("marks", F.regexp_replace("marks_and_capitals", r"\p{L}+", ""))
     )

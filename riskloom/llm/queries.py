@@ -88,7 +88,8 @@ def document_languages(spark: SparkSession, tables: Tables) -> DataFrame:
 def document_shards(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Write the documents in 64 shards under ``output`` or the shared folder, and list where each one lies."""
     written = write_shards(_documents(spark, tables), output or scratch_folder(spark, "shards"), range(SHARD_COUNT))
-    return written.select("doc_id", "shard", "slot", F.zeroifnull(F.octet_length("text")).cast("bigint").alias("n_bytes"))
+    size = F.zeroifnull(F.octet_length("text")).cast("bigint")
+    return written.select("doc_id", "shard", "slot", size.alias("n_bytes"))
 
 
 def quality_verdicts(spark: SparkSession, tables: Tables) -> DataFrame:

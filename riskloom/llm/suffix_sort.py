@@ -61,7 +61,7 @@ class SuffixOrder:
 
 
 def _mergesort(starts: np.ndarray, bucket_sizes: np.ndarray, order: SuffixOrder) -> np.ndarray:
-    """Each pass merges neighbouring runs in all buckets, by finding each suffix of a right run its place in the left."""
+    """Each pass merges neighbouring runs in all buckets, by searching the left run for each suffix of the right."""
     suffixes = starts.copy()
     in_bucket = ranges(np.zeros_like(bucket_sizes), bucket_sizes)
     width = 1

@@ -14,7 +14,8 @@ LITERAL, NUMBER, NAME, UNIT = range(4)
 
 # English numbers that are usually spelled out.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
-    seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion"""
+    seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million
+    billion"""
 # Units of length, mass, volume, time, money and a few other things. They are units only after a number.
 UNIT_WORDS = """mm cm m km ft mi inch inches foot feet yard yards mile miles meter meters metre metres centimeters
     centimetres kilometer kilometers kilometre kilometres mg g kg lb lbs oz gram grams kilogram kilograms ounce ounces

@@ -39,7 +39,7 @@ class BytePairEncoder:
             raise ValueError("Only byte-level BPE tokenizers with the standard split and no normaliser are supported")
         special = {token["content"]: token["id"] for token in settings["added_tokens"]}
         alphabet, vocabulary = _byte_alphabet(), settings["model"]["vocab"].items()
-        ranks = {token.translate(alphabet).encode("latin-1"): rank for token, rank in vocabulary if token not in special}
+        ranks = {text.translate(alphabet).encode("latin-1"): rank for text, rank in vocabulary if text not in special}
         self.size = 1 + max(*ranks.values(), *special.values())
         self.token_bytes = {rank: content for content, rank in ranks.items()}
         self._fast = tiktoken.Encoding(
@@ -57,7 +57,8 @@ class BytePairEncoder:
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         coded = pc.dictionary_encode(pieces)
         ids = self._encode_pieces(coded.dictionary).take(coded.indices)
-        return ids.flatten().to_numpy(), offsets_of(pc.list_value_length(ids).to_numpy())[np.searchsorted(cuts, offsets)]
+        ids_before = offsets_of(pc.list_value_length(ids).to_numpy())
+        return ids.flatten().to_numpy(), ids_before[np.searchsorted(cuts, offsets)]
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         if pc.binary_length(pieces).to_numpy().max(initial=0) > _LONGEST_FAST_PIECE:

@@ -31,6 +31,7 @@ _SAMPLE_TASKS = 8
 # An n-gram's share of toxic texts is judged as if it had also been seen in this many average ones.
 _DOUBT = 20
 _STEP, _VECTOR_STEP, _DECAY = 0.3, 3.0, 1e-3
+_BAG = "size bigint, slots array<int>, counts array<int>"
 
 
 @dataclass(frozen=True, eq=False)
@@ -59,17 +60,14 @@ def fit_toxicity(
     Labels other than 0 and 1, and labels without a document or an id, are ignored. An id with both labels is toxic,
     and one with several texts is represented by the first in sort order. Without any labels, every text scores 0.
     """
-    known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.expr("int(max(toxic)) AS toxic"))
-    known = materialize(known)
+    usable = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
+    known = materialize(usable.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
     totals = dict(known.groupBy("toxic").count().collect())
-    clean, toxic = (known.where(known.toxic == label).orderBy(F.xxhash64("doc_id")).limit(rows_per_label) for label in (0, 1))
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    sample = texts.join(F.broadcast(clean.union(toxic)), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-    sample = materialize(sample.coalesce(_SAMPLE_TASKS))
+    sample = _sample(docs, known, rows_per_label)
     tables = docs.sparkSession.sparkContext.broadcast(character_tables())
 
     grams, leanings = _telling_grams(sample, tables, vocabulary)
-    bag = text_function(lambda part: _bags(part, tables.value, grams), "size bigint, slots array<int>, counts array<int>")
+    bag = text_function(lambda part: _bags(part, tables.value, grams), _BAG)
     bags = with_fields(sample, bag).drop("text").toArrow().sort_by("doc_id")
     if not bags.num_rows:
         return SubwordModel(grams, np.zeros((0, dimensions)), np.zeros((dimensions, 2)), np.array([0, -np.inf]))
@@ -101,6 +99,14 @@ def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
     return with_fields(docs, text_function(score, "score double"))
 
 
+def _sample(docs: DataFrame, labels: DataFrame, rows_per_label: int) -> DataFrame:
+    by_label = [labels.where(F.col("toxic") == label) for label in (0, 1)]
+    clean, toxic = (rows.orderBy(F.xxhash64("doc_id")).limit(rows_per_label) for rows in by_label)
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    labelled = texts.join(F.broadcast(clean.union(toxic)), "doc_id")
+    return materialize(labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).coalesce(_SAMPLE_TASKS))
+
+
 def _subwords(texts: pa.Array, tables: CharacterTables) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length from 3 to 6, the hashed n-grams of all lower-cased words and how many each text has.
 
@@ -154,7 +160,8 @@ def _bags(texts: pa.Array, tables: CharacterTables, vocabulary: np.ndarray) -> C
     slots[vocabulary] = np.arange(len(vocabulary))
     known = slots[grams] >= 0
     lengths = np.bincount(rows[known], minlength=len(texts))
-    return np.bincount(rows, counts, len(texts)), as_lists(slots[grams[known]], lengths), as_lists(counts[known], lengths)
+    sizes = np.bincount(rows, counts, len(texts))
+    return sizes, as_lists(slots[grams[known]], lengths), as_lists(counts[known], lengths)
 
 
 def _train(bags: pa.Table, importance: np.ndarray, leanings: np.ndarray, dimensions: int, epochs: int) -> list:

@@ -47,7 +47,8 @@ def class_of(model) -> dict[str, int]:
 
 
 def test_exchange_finds_the_planted_classes(class_of):
-    assert sorted(sorted({class_of[word] for word in part}) for part in [[""], *PARTS_OF_SPEECH]) == [[0], [1], [2], [3]]
+    found = [sorted({class_of[word] for word in part}) for part in [[""], *PARTS_OF_SPEECH]]
+    assert sorted(found) == [[0], [1], [2], [3]]
 
 
 def test_each_move_is_the_one_that_raises_the_likelihood_most():
@@ -92,7 +93,8 @@ def test_odd_rows_with_most_words_outside_the_broadcast_head(spark, monkeypatch)
 
 def test_nothing_to_learn_from_and_nothing_to_score(spark, model):
     untrained = fit_class_model(corpus(spark, []), class_count=10, sweeps=1)
-    assert sorted_rows(score_texts(corpus(spark, [(1, "two words")]), untrained)) == close_to([(1, 3, 0, 0, 0.0, -3.0, 10.0)])
+    scores = score_texts(corpus(spark, [(1, "two words")]), untrained)
+    assert sorted_rows(scores) == close_to([(1, 3, 0, 0, 0.0, -3.0, 10.0)])
     assert score_texts(corpus(spark, []), model).count() == 0
 
 

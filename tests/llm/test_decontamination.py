@@ -17,8 +17,8 @@ from tests.support import load_rows, table
 ITEMS = "item_id bigint, text string"
 TEMPLATE = "{} walks {} to meet {} and pays {} for lunch. Then {} walks {} with {}. How far does {} walk?"
 QUESTION = TEMPLATE.format("Alice", "3 km", "Bob", "$12.50", "Alice", "two km", "Bob", "Alice")
-FACT = "The longest river of the northern province rises in the hills and flows slowly past seven old mills into the sea"
-BENCHMARK = [(1, QUESTION), (2, FACT), (3, "Name the capital of the moon"), (4, "17 + 25 - 3 * 8 / 2 = 30"), (5, "Yes or no")]
+FACT = "The longest river of the northern land rises in the hills and flows slowly past seven old mills into the sea"
+BENCHMARK = [*enumerate([QUESTION, FACT, "Name the capital of the moon", "17 + 25 - 3 * 8 / 2 = 30", "Yes or no"], 1)]
 
 # Each case has a passage, and the item that it should be found to hold with whether that was reparameterised.
 CASES = {
@@ -64,8 +64,10 @@ def test_odd_rows_and_odd_items(spark):
     words = FACT.split()
     clean = [*odd_rows(), (30, " ".join(words[:10])), (31, " ".join(words[10:]))]
     leaked = [(7, FACT), (7, FACT), (None, FACT), (40, f"{prose(random.Random(1), 80_000)} {QUESTION} {FACT}")]
-    docs = with_clashing_columns(table(spark, clean + leaked, "doc_id bigint, text string").coalesce(1), "item_id", "window")
-    benchmark = with_clashing_columns(table(spark, [*BENCHMARK, *BENCHMARK, (9, FACT), (10, None), (11, "")], ITEMS), "doc_id")
+    in_order = table(spark, clean + leaked, "doc_id bigint, text string").coalesce(1)
+    docs = with_clashing_columns(in_order, "item_id", "window")
+    items = [*BENCHMARK, *BENCHMARK, (9, FACT), (10, None), (11, "")]
+    benchmark = with_clashing_columns(table(spark, items, ITEMS), "doc_id")
     found = find_contamination(docs, benchmark).collect()
     assert len(found) == len(clean + leaked)
     flagged = sorted_rows((row.doc_id, row.n_items, row.item_id, row.coverage) for row in found if row.contaminated)
@@ -83,5 +85,5 @@ def test_the_query_flags_just_the_documents_that_hold_an_item(spark, table_sets)
     items = [row["text"].lower() for row in load_rows(table_sets["medium"], "benchmark")]
     docs = load_rows(table_sets["medium"], "documents")
     expected = {row["doc_id"]: any(item in row["text"].lower() for item in items) for row in docs}
-    assert {row.doc_id: row.contaminated for row in benchmark_contamination(spark, table_sets["medium"]).collect()} == expected
+    assert dict(benchmark_contamination(spark, table_sets["medium"])["doc_id", "contaminated"].collect()) == expected
     assert any(expected.values())

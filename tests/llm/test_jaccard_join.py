@@ -18,9 +18,13 @@ from tests.llm.corpora import corpus, invented_words, odd_rows, sorted_rows, wit
 from tests.support import load_rows, table
 
 
+def shingles(text: str | None, width: int) -> set[tuple]:
+    words = words_of(text)
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+
+
 def brute_force(rows: list[tuple], width: int = 5, threshold_pct: int = 80) -> list[tuple]:
-    texts = [words_of(text) for _, text in rows]
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))} for words in texts]
+    sets = [shingles(text, width) for _, text in rows]
     groups, links = [{index} for index in range(len(rows))], [0] * len(rows)
     for a, b in combinations(range(len(rows)), 2):
         common = len(sets[a] & sets[b])
@@ -71,19 +75,20 @@ def test_large_groups_are_tiled_without_losing_or_doubling_a_link(spark, monkeyp
 
 
 def test_settled_members_meet_only_the_open_ones(spark):
-    members = spark.range(20_000).selectExpr("0L AS hub", "id AS node", "100L AS n_shingles", "id > 3 AS settled", "array() AS earlier_hubs")
+    columns = ["0L AS hub", "id AS node", "100L AS n_shingles", "id > 3 AS settled", "array() AS earlier_hubs"]
+    members = spark.range(20_000).selectExpr(*columns)
     assert sorted_rows(lay_out_tiles(members).select("settled", "meets").distinct()) == [(False, 21), (True, 1)]
 
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     words = invented_words(random.Random(3), 200)
-    rows = [(1, " ".join(words[:14])), (2, " ".join(words[:12])), (3, " ".join(words[50:154])), (4, " ".join(words[50:133]))]
+    rows = list(enumerate(map(" ".join, [words[:14], words[:12], words[50:154], words[50:133]]), start=1))
     found = JaccardJoin(corpus(spark, rows)).components().select("doc_id", "n_shingles", "component_id")
     assert sorted_rows(found) == [(1, 10, 1), (2, 8, 1), (3, 100, 3), (4, 79, 4)]
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(3, "a b"), (3, "a b"), (3, "A b"), (4, "a  b"), (None, "a b"), (None, "c"), (None, "c"), (5, ""), (5, ""), (6, None)]
+    rows = [(3, "a b"), (None, "c"), (5, "")] * 2 + [(3, "A b"), (4, "a  b"), (None, "a b"), (6, None)]
     docs = with_clashing_columns(corpus(spark, rows), "leads", "turn")
     kept = JaccardJoin(docs).representatives()
     assert kept.dtypes == docs.dtypes
@@ -106,7 +111,8 @@ def test_overlaps_are_counted_across_several_matrices(monkeypatch):
     monkeypatch.setattr(overlaps, "_MATRIX_CELLS", 20)
     rng = random.Random(4)
     sets = [set(rng.sample(range(60), size)) for size in (0, 5, 30, 40, 17)]
-    found = overlap_counts(np.array([item for some in sets for item in some]), np.array([0, 5, 30, 40, 17]), slice(3), slice(3, None))
+    items, sizes = np.array([item for some in sets for item in some]), np.array(list(map(len, sets)))
+    found = overlap_counts(items, sizes, slice(3), slice(3, None))
     assert found.tolist() == [[len(a & b) for b in sets[3:]] for a in sets[:3]]
 
 

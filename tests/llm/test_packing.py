@@ -45,7 +45,8 @@ def unpacked(pieces, capacity: int) -> list[tuple]:
             if piece.start == 0:
                 documents.append((piece.doc_id, piece.doc_tokens, []))
             doc_id, _, ids = documents[-1]
-            assert (piece.doc_id, piece.start, piece.offset, 4 * piece.length) == (doc_id, len(ids), filled, len(piece.ids))
+            assert (piece.doc_id, piece.start, piece.offset) == (doc_id, len(ids), filled)
+            assert 4 * piece.length == len(piece.ids)
             ids += np.frombuffer(piece.ids, "<u4").tolist()
             filled += piece.length
         assert filled <= capacity
@@ -57,7 +58,8 @@ def unpacked(pieces, capacity: int) -> list[tuple]:
 @given(st.lists(st.lists(st.sampled_from(TRICKY_PARTS) | st.text(max_size=4), max_size=12).map("".join), min_size=1))
 def test_the_fast_encoder_gives_the_tokenizers_ids(tokenizer, encoder, texts):
     ids, offsets = encoder.encode(pa.array(texts))
-    assert [ids[start:stop].tolist() for start, stop in pairwise(offsets)] == [ids_of(tokenizer, text) for text in texts]
+    found = [ids[start:stop].tolist() for start, stop in pairwise(offsets)]
+    assert found == [ids_of(tokenizer, text) for text in texts]
 
 
 def test_enormous_words_and_runs_of_space(tokenizer, encoder):
@@ -78,7 +80,8 @@ def test_no_other_cuts_are_cheaper(steps):
     def cost(cuts) -> float:
         return sum(10 - (b - a) + penalty[b] if b - a <= 10 else float("inf") for a, b in pairwise(cuts))
 
-    choices = [[0, *inner, positions[-1]] for size in range(len(steps)) for inner in combinations(positions[1:-1], size)]
+    inner = [some for size in range(len(steps)) for some in combinations(positions[1:-1], size)]
+    choices = [[0, *some, positions[-1]] for some in inner]
     chosen = cheapest_cuts(positions, list(penalty.values()), 10)
     assert chosen in choices and cost(chosen) == min(map(cost, choices))
 
@@ -95,11 +98,13 @@ def test_documents_keep_their_order_across_ranges_and_reruns_agree(spark, tokeni
 def test_odd_rows_round_trip(spark, tokenizer):
     rows = [*odd_rows(), (20, "no full stop " * 2000)]
     pieces = pack_documents(with_clashing_columns(corpus(spark, rows)), tokenizer_path(), docs_per_range=4)
-    assert sorted_rows(unpacked(pieces, 1024)) == sorted_rows((key, [*ids_of(tokenizer, text), 0]) for key, text in rows)
+    expected = [(doc_id, [*ids_of(tokenizer, text), 0]) for doc_id, text in rows]
+    assert sorted_rows(unpacked(pieces, 1024)) == sorted_rows(expected)
 
 
 def test_cuts_prefer_documents_then_sentences(spark, tokenizer):
-    rows = [(1, "One two three. Four five six."), (2, "Red green. Blue pink. Black white."), (3, "A b c d e. F g h i j. K l.")]
+    texts = ["One two three. Four five six.", "Red green. Blue pink. Black white.", "A b c d e. F g h i j. K l."]
+    rows = list(enumerate(texts))
     pieces = pack_documents(corpus(spark, rows), tokenizer_path(), PackingRules(capacity=12, end_id=50256))
     sequences = assemble_sequences(pieces, 12, pad_id=62).orderBy("sequence_id").collect()
     assert [tokenizer.decode(np.frombuffer(row.ids, "<u4")) for row in sequences] == [

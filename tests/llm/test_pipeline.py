@@ -50,7 +50,7 @@ def test_the_packed_tokens_spell_what_every_stage_kept(spark, folder):
 
 @pytest.mark.parametrize(("stage", "kept"), list(zip([stage for _, stage in STAGES], [9, 13, 13, 16], strict=False)))
 def test_a_filtering_stage_keeps_the_columns_of_odd_and_empty_input(spark, folder, stage, kept):
-    docs = with_clashing_columns(corpus(spark, odd_rows()), "kept", "n_removed", "spans", "contaminated", "component_id")
+    docs = with_clashing_columns(corpus(spark, odd_rows()), "kept", "n_removed", "spans", "contaminated", "leader")
     for given, expected in ((docs, kept), (docs.limit(0), 0)):
         result = stage(spark, given, folder)
         assert result.dtypes == docs.dtypes and len(result.collect()) == expected

@@ -70,13 +70,15 @@ def test_an_empty_or_wholly_good_corpus_loses_nothing(spark, size):
 
 
 def test_measuring_needs_no_python_and_no_shuffle(spark):
-    assert not re.search("Exchange|Python|Arrow", final_plan(measure_texts(spark.range(3).selectExpr("id doc_id", "string(id) text"))))
+    measures = measure_texts(spark.range(3).selectExpr("id AS doc_id", "string(id) AS text"))
+    assert not re.search("Exchange|Python|Arrow", final_plan(measures))
 
 
 def test_the_query_agrees_with_labels_that_it_never_saw(spark, table_sets):
     verdicts = quality_verdicts(spark, table_sets["medium"]).collect()
     docs = load_rows(table_sets["medium"], "documents")
-    assert sorted_rows(row[:7] for row in verdicts) == sorted_rows(brute_force(row["doc_id"], row["text"]) for row in docs)
+    expected = [brute_force(row["doc_id"], row["text"]) for row in docs]
+    assert sorted_rows(row[:7] for row in verdicts) == sorted_rows(expected)
     labels = {row["doc_id"]: row["quality"] for row in load_rows(table_sets["medium"], "labels")}
-    outcomes = Counter((labels[row.doc_id], row.kept) for row in verdicts if row.doc_id in labels and not row.base_failed)
+    outcomes = Counter((labels.get(row.doc_id), row.kept) for row in verdicts if not row.base_failed)
     assert outcomes[1, False] <= 0.01 * outcomes[1, True] and outcomes[0, True] < 0.1 * outcomes[0, False]

@@ -37,14 +37,14 @@ def brute_force(rows: list[tuple], length: int) -> list[tuple]:
 
 def found(spark, rows: list[tuple], length: int) -> list[tuple]:
     cleaned = remove_repeats(corpus(spark, rows), length).collect()
-    return sorted_rows((row.doc_id, row.n_bytes, row.n_removed, list(map(tuple, row.spans)), row.kept) for row in cleaned)
+    return sorted_rows((*row[:3], list(map(tuple, row.spans)), row.kept) for row in cleaned)
 
 
 def shared_passages(seed: int, count: int) -> list[tuple]:
     rng = random.Random(seed)
     passage = prose(rng, 120)
     cuts = [sorted(rng.sample(range(len(passage)), 2)) for _ in range(count)]
-    return [(doc_id, prose(rng, 40) + passage[start:stop] + prose(rng, 40)) for doc_id, (start, stop) in enumerate(cuts)]
+    return list(enumerate(prose(rng, 40) + passage[start:stop] + prose(rng, 40) for start, stop in cuts))
 
 
 @pytest.mark.parametrize("depth", [1, 2, 7, 32, 200])

@@ -35,7 +35,8 @@ def model(spark):
 
 
 def scores(spark, texts: list, model) -> list[float]:
-    return [row.score for row in score_toxicity(corpus(spark, list(enumerate(texts))), model).orderBy("doc_id").collect()]
+    scored = score_toxicity(corpus(spark, list(enumerate(texts))), model)
+    return [row.score for row in scored.orderBy("doc_id").collect()]
 
 
 def test_unseen_misspellings_are_toxic_and_clean_texts_are_not(spark, model):

@@ -89,7 +89,8 @@ def test_no_pages_or_no_rules(spark):
 def test_other_columns_are_carried_and_namesakes_replaced(spark):
     pages = with_clashing_columns(table(spark, [(None, "http://a.net/")], "page_id bigint, url string"), "host", "rule")
     found = judge_urls(pages, table(spark, list(URL_RULES), RULE_SCHEMA))
-    assert sorted_rows(found) == [(None, "http://a.net/", *[f"my {name}" for name in CLASHING_NAMES], "a.net", "net/", "/", "block")]
+    carried = [f"my {name}" for name in CLASHING_NAMES]
+    assert sorted_rows(found) == [(None, "http://a.net/", *carried, "a.net", "net/", "/", "block")]
 
 
 def test_the_query_agrees_with_its_sql_without_a_join_shuffle_or_python(spark, table_sets):
