@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written as Parquet to the shared folder and reread."""
+    """Apply the stages to the table ``documents``. Each result is stored as Parquet in the shared folder."""
     docs = as_source(spark, sf_dir).load("documents")
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
