@@ -24,7 +24,7 @@ from riskloom.models.indicators import indicator_names, with_parameters
 from riskloom.models.kmeans_starts import Sample
 from riskloom.operators.frames import literal_rows
 from riskloom.operators.joins import Lookup
-from riskloom.runtime import materialize
+from riskloom.runtime import materialize, store
 
 # How many distinct points the starting centres are found on. All points take part in the rounds that follow.
 START_SAMPLE = 10_000
@@ -128,7 +128,7 @@ class Clustering:
         values = members.select("k", "cluster", "n", F.inline_outer("entries"))
         sums = values.groupBy("k", "cluster", "feature").agg(total(F.col("n") * F.col("value")).alias("sum"))
         sized = sums.join(F.broadcast(one_row_per_cluster), ["k", "cluster"])
-        return Centres(materialize(sized.selectExpr("k", "cluster", "n", "feature", "sum / n AS mean")), self._features)
+        return Centres(store(sized.selectExpr("k", "cluster", "n", "feature", "sum / n AS mean")), self._features)
 
     def _clustered_sample(self, counts: DataFrame, starts: int, seed: int) -> DataFrame:
         """A priority sample of the tally (Duffield, Lund and Thorup, 2007) with the ``clusters`` found on it alone."""

@@ -23,7 +23,7 @@ from riskloom.models.logit import INTERCEPT
 from riskloom.operators.counting import roll_up
 from riskloom.operators.frames import literal_rows
 from riskloom.operators.joins import Lookup, join_by_unique_key
-from riskloom.runtime import materialize
+from riskloom.runtime import materialize, store
 
 log = logging.getLogger(__name__)
 
@@ -85,7 +85,7 @@ class _Search:
 
     def advance(self) -> float:
         """Take one step, and return how far it moved any row's log odds."""
-        sloped = materialize(self._with_gradient())
+        sloped = store(self._with_gradient())
         scaled = sloped.withColumn("scaled", self._preconditioned(sloped))
         descent, overlap = scaled.selectExpr("sum(gradient * scaled)", "sum(last_gradient * scaled)").first()
         carried = max(0.0, (descent - overlap) / self._last_descent) if self._last_descent else 0.0
@@ -93,7 +93,7 @@ class _Search:
 
         directions = Lookup(aimed.select("feature", "direction"), ["feature"], stored=True)
         rows = with_parameters(self.rows, self._names, directions, "direction")
-        rows = materialize(rows.withColumn("move", _sum_of_parameters()).drop("parameters"))
+        rows = store(rows.withColumn("move", _sum_of_parameters()).drop("parameters"))
         curvature, longest = rows.agg(F.sum(_curvature() * F.pow("move", 2)), F.max(F.abs("move"))).first()
         squares = F.sum(_penalty() * F.pow("direction", 2))
         slope, penalty = aimed.agg(F.expr("sum(gradient * direction)"), squares).first()

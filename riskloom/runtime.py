@@ -68,7 +68,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives the loss of any executor."""
+    """Compute ``df`` once into the shared folder, where it outlives the loss of any executor.
+
+    The result keeps the size that Spark estimated for ``df``. Estimates multiply at every join, until planning takes
+    longer than the work, so a loop that joins its own results must use ``store``.
+    """
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
