@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.shingles import FIRST_FREQUENT, HASH_MASK
+from riskloom.operators.joins import lookup_join
 from riskloom.runtime import store
 
 # From this size on a set has so many subsets that it is always heavy.
@@ -94,13 +95,13 @@ def _subsets(light: DataFrame, threshold_pct: int) -> DataFrame:
 def _shared_lists(entries: DataFrame) -> DataFrame:
     """The entries of lists of two sets or more, with the list's ``length`` and its lowest node as ``hub``.
 
-    Only the lists of frequent shingles can be hot. Those are aggregated and joined instead of gathered in a task.
+    Only the lists of frequent shingles can be hot. Those are aggregated and looked up instead of gathered in a task.
     """
     figures = {"hub": F.min("node"), "length": F.count("*")}
     rare, frequent = entries.where(F.col("list") < FIRST_FREQUENT), entries.where(F.col("list") >= FIRST_FREQUENT)
     rare = rare.withColumns({name: figure.over(Window.partitionBy("list")) for name, figure in figures.items()})
     totals = frequent.groupBy("list").agg(*[figure.alias(name) for name, figure in figures.items()])
-    return rare.unionByName(frequent.join(totals.hint("merge"), "list")).where("length > 1")
+    return rare.unionByName(lookup_join(frequent, totals, ["list"], "inner")).where("length > 1")
 
 
 def _scan_lists(entries: DataFrame, threshold_pct: int) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.runtime import materialize
+from riskloom.operators.joins import Lookup
+from riskloom.runtime import store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -13,18 +14,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes that are their own root are left out. In each round every node takes its lowest neighbour as its parent,
     and both ends of every edge move to their parents, which halves long chains. It ends when each node has a single
-    edge, to its root. Parents come from an aggregate and are joined one to one, so no task gathers a component.
+    edge, to its root. Parents come from an aggregate and are looked up with hot keys split, so no task gathers a
+    component.
     """
-    ends = edges.toDF("a", "b").where("a != b")
-    edges = materialize(ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct())
+    pairs, moved = edges.toDF("a", "b").withColumn("moved", F.lit(True)), F.max("moved").alias("moved")
     while True:
-        parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
-        joined = edges.join(parents, "node").join(parents.toDF("root", "above"), "root", "left")
-        near = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
-        far = F.coalesce("above", "root")
-        is_moved = (F.col("root") != F.col("parent")) | F.col("above").isNotNull()
-        moved = joined.select(F.greatest(near, far).alias("node"), F.least(near, far).alias("root"), is_moved.alias("moved"))
-        edges = materialize(moved.where("node != root").groupBy("node", "root").agg(F.max("moved").alias("moved")))
+        ordered = pairs.where("a != b").groupBy(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+        edges = store(ordered.agg(moved))
         if not edges.where("moved").count():
             return edges.drop("moved")
-        edges = edges.drop("moved")
+        pairs = _move_to_parents(edges.drop("moved"))
+
+
+def _move_to_parents(edges: DataFrame) -> DataFrame:
+    """The edge from a node to its parent goes on to the grandparent. Any other edge joins the two parents."""
+    parents = Lookup(edges.groupBy(F.col("node").alias("end")).agg(F.min("root").alias("parent")), ["end"])
+    for end in ("node", "root"):
+        found = parents.join(edges.withColumn("end", F.col(end)))
+        edges = found.select(*edges.columns, F.coalesce("parent", end).alias(f"{end}_parent"))
+    return edges.selectExpr(
+        "if(root = node_parent, node, node_parent) AS a",
+        "root_parent AS b",
+        "root != node_parent OR root != root_parent AS moved",
+    )

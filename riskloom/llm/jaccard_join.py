@@ -22,9 +22,9 @@ from riskloom.llm.batches import Columns, broadcast, text_function
 from riskloom.llm.candidates import MAX_BOUNDARY, SizeClass, candidate_groups, cheapest_boundary, prefix_length
 from riskloom.llm.components import connected_components
 from riskloom.llm.corpus import ROW_KEY, keyed_texts, row_key, with_fields
-from riskloom.llm.overlaps import lay_out_tiles, link_tiles
+from riskloom.llm.overlaps import find_links
 from riskloom.llm.shingles import estimated_holders, learn_order, shingle_sets
-from riskloom.operators.joins import null_safe_join
+from riskloom.operators.joins import join_by_unique_key, lookup_join, null_safe_join
 from riskloom.runtime import materialize, store
 
 
@@ -51,14 +51,15 @@ class JaccardJoin:
             "digest binary, n_shingles bigint, prefix array<bigint>, met double",
         )
         # Once stored, the numbers of the rows no longer depend on how a task is run.
-        self._rows = store(with_fields(self._texts, profile).drop("text").withColumn("node", F.monotonically_increasing_id()))
+        numbered = with_fields(self._texts, profile).withColumn("node", F.monotonically_increasing_id())
+        self._rows = store(numbered.drop("text"))
         self.boundary = boundary or cheapest_boundary(self._size_classes(), threshold_pct)
 
     def components(self, count_links: bool = True) -> DataFrame:
         """For each row its key, ``n_shingles``, ``n_links``, and ``component_id``, the lowest id that links lead to.
 
-        Counting links compares all different sets of a group of near copies with each other, spread over tiles.
-        Without ``count_links`` there is no ``n_links``, and the sets that link with their hub are spared that.
+        In a crowd of near copies, the sets that are close to a typical one are not compared with each other. Without
+        ``count_links`` there is no ``n_links``, and they may then be twice as far from it.
         """
         found = self._classified(count_links)
         links = [F.zeroifnull("n_links").alias("n_links")] if count_links else []
@@ -84,41 +85,31 @@ class JaccardJoin:
 
     @cached_property
     def _sets(self) -> DataFrame:
-        """Each distinct set with the ``node`` and key of its first row, its ``copies``, and its lowest row as ``leader``."""
-        first = [F.min_by(name, "node").alias(name) for name in (*ROW_KEY, "n_shingles")]
-        leader = F.min(F.struct(F.col("doc_id").isNull(), *ROW_KEY)).alias("leader")
+        """Each distinct set with the ``node`` and key of its first row, its ``copies``, and its ``leader``."""
+        first = [F.min_by(name, "node").alias(name) for name in (*ROW_KEY, "n_shingles", "met")]
+        leader = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), *ROW_KEY)).alias("leader")
         by_set = self._rows.where("n_shingles > 0").groupBy("digest")
         return store(by_set.agg(F.min("node").alias("node"), *first, F.count("*").alias("copies"), leader))
 
     def _links(self, count_links: bool) -> DataFrame:
         groups = candidate_groups(self._rows, self.boundary, self.threshold_pct)
-        members = self._sets.drop("digest", "leader").join(groups.hint("merge"), "node")
-        members = materialize(members).select("*", F.posexplode("hubs").alias("place", "hub"))
-        members = members.withColumn("earlier_hubs", F.slice("hubs", 1, "place")).drop("hubs", "place")
-
-        def compare(chosen: DataFrame) -> DataFrame:
-            return materialize(link_tiles(lay_out_tiles(chosen).join(texts.hint("merge"), "node"), self._order, self.threshold_pct))
-
-        wanted = members.select("node", *ROW_KEY).distinct()
-        texts = null_safe_join(self._texts, wanted.hint("merge"), ROW_KEY, "inner").select("node", "text")
-        texts = store(texts.dropDuplicates(["node"]))
-        if count_links:
-            return compare(members.withColumn("settled", F.lit(False)))
-        around_hub = {"settled": F.col("node") != F.col("hub"), "earlier_hubs": F.slice("earlier_hubs", 1, 0)}
-        with_hub = compare(members.withColumns(around_hub))
-        marked = members.join(with_hub.select("hub", "node", F.lit(True).alias("settled")).distinct(), ["hub", "node"], "left")
-        return with_hub.union(compare(marked.fillna({"settled": False})))
+        grouped = materialize(join_by_unique_key(self._sets.drop("digest", "leader"), groups, "node"))
+        texts = null_safe_join(self._texts, grouped.select("node", *ROW_KEY).hint("merge"), ROW_KEY, "inner")
+        texts = store(texts.select("node", "text").dropDuplicates(["node"]))
+        members = grouped.select("node", "n_shingles", "met", "copies", "hubs", F.posexplode("hubs").alias("at", "hub"))
+        members = members.withColumn("earlier_hubs", F.slice("hubs", 1, "at")).drop("hubs", "at")
+        return find_links(members, texts, self._order, self.threshold_pct, count_links)
 
     def _classified(self, count_links: bool) -> DataFrame:
         """All rows. Those with a link or a copy have their component's ``leader`` and their ``n_links``."""
         links = self._links(count_links)
-        roots = connected_components(links.select("node", "root"))
-        sets = self._sets.join(links.groupBy("node").agg(F.sum("links").alias("links")).hint("merge"), "node", "left")
+        sets = join_by_unique_key(self._sets, links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         sets = sets.withColumn("n_links", F.zeroifnull("links") + F.col("copies") - 1).where("n_links > 0")
-        sets = sets.join(roots.hint("merge"), "node", "left").withColumn("root", F.coalesce("root", "node"))
+        sets = join_by_unique_key(sets, connected_components(links.select("node", "root")), "node", "left")
+        sets = materialize(sets.select("digest", "leader", "n_links", F.coalesce("root", "node").alias("root")))
         leaders = sets.groupBy("root").agg(F.min("leader").alias("leader"))
-        by_set = sets.drop("leader").join(leaders.hint("merge"), "root").select("digest", "leader", "n_links")
-        return self._rows.select(*ROW_KEY, "n_shingles", "digest").join(by_set.hint("merge"), "digest", "left")
+        by_set = lookup_join(sets.drop("leader"), leaders, ["root"]).drop("root")
+        return lookup_join(self._rows.select(*ROW_KEY, "n_shingles", "digest"), by_set, ["digest"])
 
 
 def _profile(texts: pa.Array, order: Broadcast, threshold_pct: int) -> Columns:

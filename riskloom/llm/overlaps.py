@@ -1,8 +1,13 @@
-"""Exact Jaccard links inside groups of candidate sets, with large groups cut into tiles of bounded size."""
+"""Exact Jaccard links inside groups of candidate sets. Links are counted and followed, but never listed as pairs.
+
+A group is cut into blocks of bounded size, and each *tile* of two blocks is compared in a task. In a crowded group
+most members are *settled* first, which means that they need no comparison with each other.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -10,12 +15,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import offsets_of, owners_of, run_offsets
 from riskloom.llm.batches import Columns, map_batches, sliced, whole_groups
 from riskloom.llm.shingles import shingle_sets
+from riskloom.operators.joins import lookup_join
+from riskloom.runtime import materialize
 
 # A block of a group holds about this many sets, or fewer if they have this many shingles together.
 BLOCK_SETS, BLOCK_SHINGLES = 1024, 2**19
@@ -23,33 +30,74 @@ _TILE = ("hub", "left_block", "right_block")
 _MATRIX_CELLS, _BATCH_BYTES = 2**22, 2**20
 
 
+def find_links(
+    members: DataFrame, texts: DataFrame, order: Broadcast, threshold_pct: int, count_links: bool
+) -> DataFrame:
+    """Rows that connect each linked ``node`` to a ``root``, and whose ``links`` add up to its partners' ``copies``.
+
+    ``members`` has a row per ``hub`` and ``node``. A pair that shares one of its ``earlier_hubs`` is left to that
+    hub's group, so every link is counted once. Without ``count_links`` only the connections are right.
+    """
+
+    def compare(some: DataFrame, threshold: int) -> DataFrame:
+        return materialize(_link_tiles(lay_out_tiles(some).join(texts.hint("merge"), "node"), order, threshold))
+
+    # Jaccard distance is a metric, so sets within half the allowed distance of one set are all linked with each other.
+    radius = math.ceil((100 + threshold_pct) / 2) if count_links else threshold_pct
+    settled = _settle(members, partial(compare, threshold=radius))
+    marked = lookup_join(members, settled.select("hub", "node", F.lit(True).alias("settled")), ["hub", "node"])
+    return compare(marked.fillna({"settled": False}), threshold_pct).unionByName(settled.where("links > 0")).drop("hub")
+
+
 def lay_out_tiles(members: DataFrame) -> DataFrame:
     """Give each member of a ``hub``'s group its ``block``, and the number of blocks that it ``meets`` from 0 on.
 
-    Members that are ``settled`` need no comparison with each other, and have blocks of their own after the open
-    ones. Groups with nothing to compare are left out, such as those whose members all have the same earlier hub.
+    The ``settled`` members have blocks of their own after the open ones. Groups with nothing to compare are left out.
     """
-    load = F.greatest(F.lit(BLOCK_SHINGLES // BLOCK_SETS), F.least("n_shingles", F.lit(BLOCK_SHINGLES)))
-    settled = F.col("settled")
-    blocks = {"open_blocks": ~settled, "settled_blocks": settled}
-    sizes = [F.ceil(F.sum(load * part.cast("int")) / BLOCK_SHINGLES).alias(name) for name, part in blocks.items()]
-    first_hub = F.coalesce(F.get("earlier_hubs", 0), "hub")
-    is_new = (F.min(first_hub) < F.max(first_hub)) | (F.min(first_hub) == F.col("hub"))
-    groups = members.groupBy("hub").agg(F.count("*").alias("n"), is_new.alias("is_new"), *sizes)
-    groups = groups.where("n > 1 AND is_new AND open_blocks > 0")
+    settled, open_blocks, settled_blocks = F.col("settled"), F.col("open_blocks"), F.col("settled_blocks")
+    groups = members.groupBy("hub").agg(
+        F.count("*").alias("n"),
+        F.ceil(F.sum(_load() * (~settled).cast("int"))).alias("open_blocks"),
+        F.ceil(F.sum(_load() * settled.cast("int"))).alias("settled_blocks"),
+    )
     draw = F.xxhash64("node")
-    block = F.when(settled, F.col("open_blocks") + F.pmod(draw, "settled_blocks")).otherwise(F.pmod(draw, "open_blocks"))
-    meets = F.col("open_blocks") + F.when(settled, 0).otherwise(F.col("settled_blocks"))
-    return members.join(groups.hint("merge"), "hub").select(*members.columns, block.alias("block"), meets.alias("meets"))
+    block = F.when(settled, open_blocks + F.pmod(draw, settled_blocks)).otherwise(F.pmod(draw, open_blocks))
+    meets = open_blocks + F.when(settled, 0).otherwise(settled_blocks)
+    sized = lookup_join(members, groups.where("n > 1 AND open_blocks > 0").drop("n"), ["hub"], "inner")
+    return sized.select(*members.columns, block.alias("block"), meets.alias("meets"))
+
+
+def _load() -> Column:
+    """The share of a block that a member takes up."""
+    return F.greatest(F.lit(1 / BLOCK_SETS), F.least(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1.0)))
 
 
-def link_tiles(members: DataFrame, order: Broadcast, threshold_pct: int) -> DataFrame:
-    """Compare the laid-out members, which have their ``text``, tile by tile. No pairs are emitted.
+def _settle(members: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The settled members of each group, with the ``root`` and ``links`` that they have among themselves.
 
-    For each tile in which a ``node`` has links, the result has the lowest node that it is connected to there as
-    ``root``, and the ``copies`` of its partners as ``links``. A pair that shares one of its ``earlier_hubs`` is left
-    to that hub's group, so every link is counted exactly once.
+    They come from the group's largest part that has the same first hub. If that is an earlier hub, the whole part
+    is left to it. Otherwise, if the part is crowded, those members are settled that are near its most typical one.
     """
+    members = members.withColumn("first_hub", F.coalesce(F.get("earlier_hubs", 0), "hub"))
+    typical = F.max_by("node", F.struct("met", "node")).alias("pivot")
+    parts = members.groupBy("hub", "first_hub").agg(F.sum(_load()).alias("load"), typical)
+    largest = parts.groupBy("hub").agg(F.max(F.struct("load", "first_hub", "pivot")).alias("part"))
+    chosen = largest.select("hub", "part.*").where("first_hub < hub OR load > 1")
+    part = materialize(lookup_join(members, chosen, ["hub", "first_hub"], "inner"))
+
+    settled = part.where("first_hub < hub").selectExpr("hub", "node", "node AS root", "0L AS links")
+    crowded = part.where("first_hub = hub")
+    if crowded.count():
+        near = compare(crowded.withColumn("settled", F.col("node") != F.col("pivot")))
+        core = crowded.join(near.hint("merge"), ["hub", "node"], "left_semi")
+        totals = core.groupBy("hub").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
+        linked = lookup_join(core, totals, ["hub"]).selectExpr("hub", "node", "root", "size - copies AS links")
+        settled = settled.union(materialize(linked))
+    return settled
+
+
+def _link_tiles(members: DataFrame, order: Broadcast, threshold_pct: int) -> DataFrame:
+    """For each tile in which a node has links: their number, and the lowest node that they lead to there."""
     met = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
     sides = [F.least("block", "other").alias("left_block"), F.greatest("block", "other").alias("right_block")]
     tiles = met.select("hub", *sides, "block", "node", "copies", "earlier_hubs", "text")
@@ -83,7 +131,8 @@ def overlap_counts(items: np.ndarray, sizes: np.ndarray, left: slice, right: sli
 def _compare_tiles(batches: Iterator[pa.RecordBatch], order: Broadcast, threshold_pct: int) -> Iterator[Columns]:
     for batch in whole_groups(sliced(batches, _BATCH_BYTES), _TILE):
         shingles, sizes = shingle_sets(batch["text"], order.value)
-        hubs, hub_counts = batch["earlier_hubs"].flatten().to_numpy(), pc.list_value_length(batch["earlier_hubs"]).to_numpy()
+        hubs = batch["earlier_hubs"].flatten().to_numpy()
+        hub_counts = pc.list_value_length(batch["earlier_hubs"]).to_numpy()
         shingle_at, hub_at = offsets_of(sizes), offsets_of(hub_counts)
         hub, left_block, right_block, block, nodes, copies = (column.to_numpy() for column in batch.columns[:6])
         roots, links = nodes.copy(), np.zeros(len(nodes), np.int64)

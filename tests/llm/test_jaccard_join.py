@@ -74,9 +74,22 @@ def test_large_groups_are_tiled_without_losing_or_doubling_a_link(spark, monkeyp
     assert sorted_rows(join.components(count_links=False).drop("text_hash")) == sorted_rows(row[:3] for row in expected)
 
 
+def test_a_crowd_of_close_copies_is_counted_without_comparing_them_all(spark, monkeypatch):
+    words, open_counts = invented_words(random.Random(6), 150), []
+
+    def counting(members):
+        open_counts.append(members.where("NOT settled").count())
+        return lay_out_tiles(members)
+
+    monkeypatch.setattr(overlaps, "lay_out_tiles", counting)
+    rows = [(doc_id, " ".join([*words, f"visitor{doc_id}"])) for doc_id in range(5000)]
+    found = JaccardJoin(corpus(spark, rows)).components()
+    assert sorted_rows(found.groupBy("component_id", "n_links").count()) == [(0, 4999, 5000)]
+    assert open_counts == [1, 0]
+
+
 def test_settled_members_meet_only_the_open_ones(spark):
-    columns = ["0L AS hub", "id AS node", "100L AS n_shingles", "id > 3 AS settled", "array() AS earlier_hubs"]
-    members = spark.range(20_000).selectExpr(*columns)
+    members = spark.range(20_000).selectExpr("0L AS hub", "id AS node", "100L AS n_shingles", "id > 3 AS settled")
     assert sorted_rows(lay_out_tiles(members).select("settled", "meets").distinct()) == [(False, 21), (True, 1)]
 
 
