@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import Columns, text_function
@@ -24,32 +24,31 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
 _LETTER = r"\p{L}"
-_EXCERPT_CHARS = 512
+_SNIPPETS, _SNIPPET_CHARS = 16, 32
 # Far into a long text the compressor would copy from the text itself, so each block starts from the dictionary again.
 _BLOCK_BYTES = 4096
-_LEVEL = 3
+# Lower levels overlook too many of the matches in a dictionary.
+_LEVEL = 6
 # Compressors are set up anew for each slice of texts, which is cheap beside compressing this much.
 _SLICE_BYTES = 2**24
 _RESULT = "lang_pred string, score double, margin double, accepted boolean"
 
 
-def fit_dictionaries(labelled: DataFrame, excerpts: int = 256) -> dict[str, bytes]:
-    """The dictionary of each ``lang``, made of up to ``excerpts`` passages of 512 characters from its documents.
+def fit_dictionaries(labelled: DataFrame, excerpts: int = 128) -> dict[str, bytes]:
+    """The dictionary of each ``lang``, made of an excerpt of about 512 characters from up to ``excerpts`` documents.
 
-    Documents and passages are picked by hash, so the result does not depend on partitioning. ``excerpts`` and
-    ``MAX_LANGUAGES`` bound what is collected and broadcast. Rows without a language or a letter teach nothing, and
-    a repeated passage is taken once.
+    Documents are picked by hash, so the result does not depend on partitioning. ``excerpts`` and ``MAX_LANGUAGES``
+    bound what is collected and broadcast. Rows without a language or a letter teach nothing, and copies count once.
     """
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**53)) / 2**53
-    start = 1 + F.pmod(F.hash("text"), F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1)))
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    drawn = usable.select("lang", draw.alias("draw"), F.substring("text", start, _EXCERPT_CHARS).alias("excerpt"))
+    drawn = usable.select("lang", "text", draw.alias("draw"))
 
     cutoff = F.greatest(2 * excerpts / F.count("*"), F.min("draw"))
     cutoffs = materialize(drawn.groupBy("lang").agg(cutoff.alias("cutoff")))
     if cutoffs.count() > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
-    shortlist = drawn.join(F.broadcast(cutoffs), "lang").where("draw <= cutoff")
+    shortlist = drawn.join(F.broadcast(cutoffs), "lang").where("draw <= cutoff").withColumn("excerpt", _excerpt())
     distinct = shortlist.groupBy("lang", "excerpt").agg(F.min("draw").alias("draw"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
     chosen = distinct.select("lang", place.alias("place"), "excerpt").where(F.col("place") <= excerpts)
@@ -78,6 +77,13 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
     return with_fields(docs, result)
 
 
+def _excerpt() -> Column:
+    """Short snippets from all over a text. One long passage would win every text that quotes it for this language."""
+    stride = F.greatest(F.ceil(F.length("text") / _SNIPPETS), F.lit(_SNIPPET_CHARS)).cast("int")
+    starts = F.sequence(F.lit(1), F.length("text"), stride)
+    return F.array_join(F.transform(starts, lambda start: F.substring("text", start, _SNIPPET_CHARS)), "")
+
+
 def _identify(texts: pa.Array, dictionaries: dict[str, bytes], min_margin: float) -> Columns:
     languages = np.full(len(texts), UNDETERMINED, object)
     scores, margins = np.zeros(len(texts)), np.zeros(len(texts))
