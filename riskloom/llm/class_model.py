@@ -27,7 +27,7 @@ from riskloom.llm.batches import Columns, map_batches, sliced, text_function
 from riskloom.llm.corpus import heavy_hitters, with_fields
 from riskloom.llm.exchange import CONTEXTS, count_contexts, exchange, merge_contexts
 from riskloom.llm.words import hash_words, split_words
-from riskloom.runtime import store
+from riskloom.runtime import shuffle_partitions, store
 
 # The token that ends each text, and stands before the next. No word is empty. It is unit 0, alone in class 0.
 END = ""
@@ -74,16 +74,14 @@ def fit_class_model(
     units = head["ending"].to_numpy().copy()
     units[solo] = 1 + ending_groups + np.arange(len(solo))
     head, unit_count = head.append_column("unit", pa.array(units)), 1 + ending_groups + len(solo)
+    unit_words, unit_tokens = _unit_sizes(vocabulary, head.take(solo), unit_count)
 
-    shared = docs.sparkSession.sparkContext.broadcast(head.take(solo))
-    partial_counts = map_batches(texts, partial(_contexts, solo=shared, ending_groups=ending_groups), CONTEXTS)
-    contexts = merge_contexts(partial_counts, unit_count, texts.rdd.getNumPartitions())
+    per_task = max(unit_tokens.sum(), 1) / shuffle_partitions(docs.sparkSession)
+    parts = np.ceil(unit_tokens / per_task).astype(np.int32)
+    shared = docs.sparkSession.sparkContext.broadcast((head.take(solo), parts))
+    partial_counts = map_batches(texts, partial(_contexts, shared=shared, ending_groups=ending_groups), CONTEXTS)
     dealt = np.concatenate([[0], 1 + np.arange(unit_count - 1) % (class_count - 1)])
-    classes, bigrams = exchange(contexts, dealt, class_count, sweeps)
-
-    endings, sizes = (column.to_numpy() for column in vocabulary.groupBy("ending").count().toArrow().columns)
-    unit_words = np.bincount(endings, sizes, unit_count) + np.bincount(units, minlength=unit_count)
-    unit_words -= np.bincount(head["ending"].to_numpy(), minlength=unit_count)
+    classes, bigrams = exchange(merge_contexts(partial_counts, unit_count), dealt, class_count, sweeps)
     return ClassModel(vocabulary, head, ending_groups, classes, bigrams, np.bincount(classes, unit_words, class_count))
 
 
@@ -131,6 +129,17 @@ def _head(vocabulary: DataFrame) -> pa.Table:
     return heavy_hitters(vocabulary, 64 * _HEAD_WORDS).orderBy(F.desc("n"), "word").limit(_HEAD_WORDS).toArrow()
 
 
+def _unit_sizes(vocabulary: DataFrame, solo: pa.Table, unit_count: int) -> np.ndarray:
+    """How many distinct tokens each unit has, and how many in all."""
+    sizes = np.zeros((unit_count, 2))
+    for ending, words, tokens in vocabulary.groupBy("ending").agg(F.count("*"), F.sum("n")).collect():
+        sizes[ending] = words, tokens
+    own = np.column_stack([np.ones(solo.num_rows), solo["n"].to_numpy()])
+    np.subtract.at(sizes, solo["ending"].to_numpy(), own)
+    sizes[solo["unit"].to_numpy()] = own
+    return sizes.T
+
+
 def _coded_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct tokens with ``END`` last, every token as an index into them, and the number of tokens per text."""
     words, lengths = split_words(texts)
@@ -157,11 +166,12 @@ def _word_counts(batches: Iterator[pa.RecordBatch], ending_groups: int) -> Itera
         yield distinct, _endings(distinct, ending_groups), np.bincount(codes)
 
 
-def _contexts(batches: Iterator[pa.RecordBatch], solo: Broadcast, ending_groups: int) -> Iterator[Columns]:
+def _contexts(batches: Iterator[pa.RecordBatch], shared: Broadcast, ending_groups: int) -> Iterator[Columns]:
+    solo, parts = shared.value
     for batch in sliced(batches, _COUNTING_BYTES):
         distinct, codes, _ = _coded_tokens(batch["text"])
-        units = _looked_up(distinct, solo.value, ending_groups)[0][codes]
-        yield count_contexts(np.roll(units, 1), units)
+        units = _looked_up(distinct, solo, ending_groups)[0][codes]
+        yield count_contexts(np.roll(units, 1), units, parts)
 
 
 def _partial_scores(texts: pa.Array, shared: Broadcast, ending_groups: int, smoothing: float) -> Columns:

@@ -25,29 +25,36 @@ from riskloom.runtime import store
 # A neighbour is twice its unit if it follows, and one more if it precedes.
 CONTEXTS = "unit int, neighbours array<int>, counts array<bigint>"
 _TURNS = 3
-# Partial counts are merged in a tree, so that a common unit's task never reads more than this many tasks' rows.
-_MERGE_FAN_IN = 1024
 _UNITS_PER_BATCH = 256
 
 
-def count_contexts(first: np.ndarray, second: np.ndarray) -> Columns:
-    """The ``CONTEXTS`` rows for the bigrams of units at the same places of two arrays."""
+def count_contexts(first: np.ndarray, second: np.ndarray, parts: np.ndarray) -> Columns:
+    """The ``CONTEXTS`` rows for the bigrams of units at the same places of two arrays.
+
+    A common unit's neighbours are dealt into its number of ``parts``, so that no task has to add them all up. Those
+    parts go by the unit plus multiples of the number of units.
+    """
     bigrams, counts = np.unique(first.astype(np.int64) << 32 | second, return_counts=True)
-    first, second = bigrams >> 32, bigrams & (2**32 - 1)
-    units = np.concatenate([first, second])
-    by_unit = np.argsort(units.astype(np.min_scalar_type(units.max())), kind="stable")
+    first, second = (bigrams >> 32).astype(np.int32), bigrams.astype(np.int32)
+    units, neighbours = np.concatenate([first, second]), np.concatenate([2 * second, 2 * first + 1])
+    split = np.flatnonzero((parts > 1)[units])
+    units[split] += len(parts) * (1 + neighbours[split] % parts[units[split]])
+    by_unit = np.argsort(units, kind="stable")
     edges = run_offsets(units[by_unit])
-    neighbours, counts = np.concatenate([2 * second, 2 * first + 1])[by_unit], np.tile(counts, 2)[by_unit]
-    return units[by_unit[edges[:-1]]], as_lists(neighbours, np.diff(edges)), as_lists(counts, np.diff(edges))
+    lists = [as_lists(values[by_unit], np.diff(edges)) for values in (neighbours, np.tile(counts, 2))]
+    return units[by_unit[edges[:-1]]], *lists
+
+
+def merge_contexts(partial_counts: DataFrame, unit_count: int) -> DataFrame:
+    """Add up the rows of ``count_contexts``, and store one row per unit."""
 
+    def merged(rows: DataFrame) -> DataFrame:
+        in_order = rows.repartition("unit").sortWithinPartitions("unit")
+        return store(map_batches(in_order, partial(_merge, unit_count=unit_count), CONTEXTS))
 
-def merge_contexts(partial_counts: DataFrame, unit_count: int, source_tasks: int) -> DataFrame:
-    """Add up the ``CONTEXTS`` rows that ``source_tasks`` tasks give, and store one row per unit."""
-    merge = partial(_merge, unit_count=unit_count)
-    if source_tasks > _MERGE_FAN_IN:
-        branches = partial_counts.withColumn("branch", F.floor(F.spark_partition_id() / _MERGE_FAN_IN))
-        partial_counts = map_batches(branches.repartition("unit", "branch").sortWithinPartitions("unit"), merge, CONTEXTS)
-    return store(map_batches(partial_counts.repartition("unit").sortWithinPartitions("unit"), merge, CONTEXTS))
+    totals, unit = merged(partial_counts), F.col("unit")
+    reunited = merged(totals.where(unit >= unit_count).withColumn("unit", unit % unit_count))
+    return totals.where(unit < unit_count).union(reunited)
 
 
 def class_bigrams(contexts: DataFrame, classes: np.ndarray, class_count: int) -> np.ndarray:

@@ -11,7 +11,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from riskloom.llm import class_model, exchange
+from riskloom.llm import class_model
 from riskloom.llm.class_model import fit_class_model, score_texts
 from riskloom.llm.exchange import best_class, log_likelihood
 from riskloom.llm.queries import class_model_scores
@@ -83,7 +83,6 @@ def test_the_score_is_transitions_times_emissions(spark, model, class_of):
 @pytest.mark.usefixtures("as_if_large")
 def test_odd_rows_with_most_words_outside_the_broadcast_head(spark, monkeypatch):
     monkeypatch.setattr(class_model, "_HEAD_WORDS", 6)
-    monkeypatch.setattr(exchange, "_MERGE_FAN_IN", 2)
     rows = odd_rows() + [(100 + n, text) for n, text in grammatical(2, 50)]
     docs, training = (with_clashing_columns(corpus(spark, some), "score", "tail") for some in (rows, rows[::2]))
     scores = score_texts(docs, fit_class_model(training, class_count=5, sweeps=1)).collect()
