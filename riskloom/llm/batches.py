@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.llm.arrays import portions, run_offsets
+from riskloom.llm.corpus import readable_text
 
 # Arrays in the order of a schema's fields.
 Columns = Sequence[Any]
@@ -76,12 +77,17 @@ def map_batches(
     return df.mapInArrow(run, schema)
 
 
+def arrow_function(function: Callable[..., pa.Array], schema: str) -> Callable[..., Column]:
+    """An Arrow UDF that runs once. Unless marked as nondeterministic, it would run again for a filter on its result."""
+    return F.arrow_udf(function, schema).asNondeterministic()
+
+
 def text_function(compute: Callable[[pa.Array], Columns], schema: str, max_bytes: int = SLICE_BYTES) -> Column:
-    """A struct that ``compute`` derives from slices of the column ``text``, in which null counts as empty."""
+    """A struct that ``compute`` derives from slices of the readable texts of a corpus."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(texts: pa.Array) -> pa.Array:
         parts = [pa.record_batch(list(compute(texts[rows])), schema=fields) for rows in text_slices(texts, max_bytes)]
         return pa.concat_batches(parts).to_struct_array()
 
-    return F.arrow_udf(run, schema)(F.coalesce("text", F.lit("")))
+    return arrow_function(run, schema)(readable_text())

@@ -33,7 +33,7 @@ def decode(texts: pa.Array, tables: CharacterTables) -> tuple[np.ndarray, np.nda
 
     Third comes the position of each of those spaces.
     """
-    strings = [content.decode(errors="replace") for content in texts.cast(pa.large_binary()).to_pylist()]
+    strings = texts.to_pylist()
     points = np.frombuffer(" ".join(["", *strings, ""]).encode("utf-32-le"), "<u4").astype(np.intp)
     return tables[0][points], tables[1][points], offsets_of([len(string) + 1 for string in strings])
 

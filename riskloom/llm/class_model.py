@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import as_lists, offsets_of, owners_of
 from riskloom.llm.batches import Columns, map_batches, sliced, text_function
-from riskloom.llm.corpus import heavy_hitters, with_fields
+from riskloom.llm.corpus import heavy_hitters, readable_text, with_fields
 from riskloom.llm.exchange import CONTEXTS, count_contexts, exchange, merge_contexts
 from riskloom.llm.words import hash_words, split_words
 from riskloom.runtime import shuffle_partitions, store
@@ -65,7 +65,7 @@ def fit_class_model(
     """
     if class_count < 2:
         raise ValueError("There must be a class for the end of a text and at least one for words")
-    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select(readable_text())
     counts = map_batches(texts, partial(_word_counts, ending_groups=ending_groups), "word string, ending int, n bigint")
     vocabulary = store(counts.groupBy("word", "ending").agg(F.sum("n").alias("n")))
 

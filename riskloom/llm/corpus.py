@@ -19,9 +19,14 @@ def row_key() -> list[Column]:
     return [F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
+def readable_text() -> Column:
+    """The ``text`` of a corpus, empty where it is null, and with U+FFFD for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """The key and the text of each row, with an empty text for a null one."""
-    return docs.select(*row_key(), F.coalesce("text", F.lit("")).alias("text"))
+    """The key and the readable text of each row."""
+    return docs.select(*row_key(), readable_text())
 
 
 def with_fields(df: DataFrame, fields: Column) -> DataFrame:

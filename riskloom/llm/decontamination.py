@@ -25,10 +25,10 @@ from riskloom.llm.arrays import as_lists, ranges
 from riskloom.llm.batches import Columns, broadcast, map_batches, sliced
 from riskloom.llm.bloom import MAX_FILTER_BITS, set_bits
 from riskloom.llm.characters import SMALL, character_tables
-from riskloom.llm.corpus import ROW_KEY, keyed_texts, row_key, without_rows
+from riskloom.llm.corpus import ROW_KEY, keyed_texts, readable_text, row_key, without_rows
 from riskloom.llm.templates import Lexicon, WindowHasher, may_contain, slot_types, token_values, tokenize
 from riskloom.operators.frames import literal_rows
-from riskloom.operators.joins import null_safe_join
+from riskloom.operators.joins import fits_broadcast, null_safe_join
 from riskloom.runtime import materialize
 
 _FILTER_BITS_PER_KEY = 256
@@ -61,7 +61,7 @@ def match_items(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = Match
     It has the item's ``matched_tokens``, their share as ``coverage``, whether a slot was ``reparameterised``, and
     whether that is enough to call the document ``contaminated``. Case, punctuation and spacing don't matter.
     """
-    items = benchmark.where(F.col("text").isNotNull()).select("item_id", "text")
+    items = benchmark.select("item_id", readable_text())
     lexicon = broadcast(docs.sparkSession, _lexicon(items))
     # A copy in one case throughout shows no names, so each item is also indexed in lower case.
     forms = items.withColumn("text", F.explode(F.array("text", F.lower("text")))).distinct()
@@ -77,7 +77,9 @@ def match_items(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = Match
     sought = broadcast(docs.sparkSession, _key_filter(item_windows.select(F.col("window").alias("key"))))
     find = partial(_document_windows, lexicon=lexicon, sought=sought, widths=widths)
     doc_windows = map_batches(keyed_texts(docs), find, f"{_WINDOW}, doc_id bigint, text_hash bigint")
-    return _judged(doc_windows.join(item_windows.hint("shuffle_hash"), "window"), rules)
+    # Beyond the broadcast limit, adaptive execution splits the partition of a window that many documents have.
+    strategy = "broadcast" if fits_broadcast(item_windows) else "merge"
+    return _judged(doc_windows.join(item_windows.hint(strategy), "window"), rules)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:

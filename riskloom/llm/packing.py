@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.binning import cuts_passed
 from riskloom.llm.arrays import ranges
 from riskloom.llm.batches import Columns, map_batches, sliced
+from riskloom.llm.corpus import readable_text
 from riskloom.llm.tokenizer import BytePairEncoder
 
 # The limits of the ranges are quantiles of a sample of ids, which these two bound.
@@ -66,7 +67,7 @@ def pack_documents(
     """
     if min(rules.capacity, rules.long_sentence, docs_per_range) < 1:
         raise ValueError("capacity, long_sentence and docs_per_range must be positive")
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), readable_text())
     count = min(max(1, round(texts.count() / docs_per_range)), _MAX_RANGES)
     placed = texts.withColumn("range", _range_number(texts, count))
     in_order = placed.repartitionById(count, "range").sortWithinPartitions("doc_id", "text")

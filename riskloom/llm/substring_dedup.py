@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from riskloom.functions import quoted
 from riskloom.llm.anchors import bucketed_runs, splittable_runs
 from riskloom.llm.arrays import bytes_and_offsets, merge_intervals, owners_of, portions, ranges, run_offsets, scramble
-from riskloom.llm.batches import Columns, map_batches
-from riskloom.llm.corpus import ROW_KEY, heavy_hitters, keyed_texts, row_key
+from riskloom.llm.batches import Columns, arrow_function, map_batches
+from riskloom.llm.corpus import ROW_KEY, heavy_hitters, row_key
 from riskloom.llm.suffix_sort import sort_suffixes
 from riskloom.operators.joins import null_safe_join
 from riskloom.runtime import materialize
@@ -55,7 +55,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     if not 1 <= length <= 2**16:
         raise ValueError("length must be from 1 to 65536")
     # In a fixed order, a task that is run again forms the same batches and so picks the same runs to pass on.
-    texts = keyed_texts(docs).sortWithinPartitions(*ROW_KEY)
+    texts = docs.select(*row_key(), F.coalesce("text", F.lit("")).alias("text")).sortWithinPartitions(*ROW_KEY)
     settings = {"length": length, "crowded": docs.sparkSession.sparkContext.broadcast(crowded_buckets(texts, length))}
 
     keys = map_batches(texts, partial(_bucket_keys, **settings), f"{_WINDOWS}, key bigint, has_company boolean")
@@ -72,9 +72,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     def cut(texts: pa.Array, windows: pa.Array) -> pa.Array:
         return _cut(texts, windows, length)
 
-    # Unless it is marked as nondeterministic, Spark runs the function a second time for any filter on its results.
-    once = F.arrow_udf(cut, _RESULT).asNondeterministic()
-    done = _beside_texts(rows, repeats).withColumn("cut", once("text", "windows"))
+    done = _beside_texts(rows, repeats).withColumn("cut", arrow_function(cut, _RESULT)("text", "windows"))
     doc_id = F.col("doc_id").cast(docs.schema["doc_id"].dataType)
     return done.select(doc_id, "cut.*", *[F.col(alias).alias(name) for name, alias in carried.items()])
 

@@ -63,13 +63,13 @@ class BytePairEncoder:
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         if pc.binary_length(pieces).to_numpy().max(initial=0) > _LONGEST_FAST_PIECE:
             return pa.array(map(self._encode_piece, pieces.to_pylist()), pa.list_(pa.uint32()))
-        joined = _SEPARATOR.encode().join([*pieces.to_pylist(), b""]).decode(errors="replace")
+        joined = _SEPARATOR.encode().join([*pieces.to_pylist(), b""]).decode()
         ids = self._fast.encode_to_numpy(joined, allowed_special="all")
         is_separator = ids == self.size
         return as_lists(ids[~is_separator], np.diff(np.flatnonzero(is_separator), prepend=-1) - 1)
 
     def _encode_piece(self, piece: bytes) -> list[int]:
-        text = piece.decode(errors="replace")
+        text = piece.decode()
         if len(piece) > _LONGEST_FAST_PIECE:
             return self._general.encode(text, add_special_tokens=False).ids
         return self._fast.encode(text, allowed_special="all")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.arrays import as_lists, owners_of
 from riskloom.llm.batches import Columns, map_batches, sliced, text_function
 from riskloom.llm.characters import BREAK, CharacterTables, character_tables, decode
-from riskloom.llm.corpus import with_fields
+from riskloom.llm.corpus import readable_text, with_fields
 from riskloom.runtime import materialize
 
 _LONGEST_GRAM, _BUCKET_BITS = 6, 20
@@ -102,7 +102,7 @@ def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
 def _sample(docs: DataFrame, labels: DataFrame, rows_per_label: int) -> DataFrame:
     by_label = [labels.where(F.col("toxic") == label) for label in (0, 1)]
     clean, toxic = (rows.orderBy(F.xxhash64("doc_id")).limit(rows_per_label) for rows in by_label)
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select("doc_id", readable_text())
     labelled = texts.join(F.broadcast(clean.union(toxic)), "doc_id")
     return materialize(labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).coalesce(_SAMPLE_TASKS))
 
