@@ -88,7 +88,7 @@ class Clustering:
     Equal rows always share a cluster, so clustering the distinct profiles with their weights is exact.
     """
 
-    def __init__(self, counts: DataFrame, features: Features, ks: Sequence[int], starts: int = 5, seed: int = 0):
+    def __init__(self, counts: DataFrame, features: Features, ks: Sequence[int], starts: int = 10, seed: int = 0):
         self._features, self.ks = features, sorted({1, *ks})
         squares = F.aggregate(self._entries(), F.lit(0.0), lambda so_far, entry: so_far + entry.value * entry.value)
         self.n, self._squares = counts.agg(total("n"), total(F.col("n") * squares)).first()
