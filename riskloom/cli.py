@@ -30,7 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_args(arguments)
     if options.name is None:
         for name, function in sorted(available.items()):
-            print(f"{name:30}{inspect.getdoc(function).splitlines()[0]}")
+            print(f"{name:30} {inspect.getdoc(function).splitlines()[0]}")
         return 0
     if options.name not in available:
         parser.error(f"there is no report or job called {options.name}; run without arguments for the list")
