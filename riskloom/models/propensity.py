@@ -48,7 +48,7 @@ class PropensityModel:
         """Add the propensity of each row under ``name``. A level that training never saw has no effect."""
         if self.constant is not None:
             return df.withColumn(name, F.lit(self.constant))
-        rows = with_parameters(df, _features(self.columns), Lookup(self.weights, ["feature"], stored=True), "weight")
+        rows = _with_terms(df, _features(self.columns), self.weights, "weight")
         return rows.withColumn(name, logistic(_sum_of_parameters())).drop("parameters")
 
 
@@ -76,7 +76,7 @@ class _Search:
         commonest = sizes.orderBy(F.desc("n"), "feature").limit(DENSE_FEATURES).collect()
         slots = literal_rows(rows.sparkSession, enumerate(row.feature for row in commonest), "slot int, feature string")
         self._dense = len(commonest)
-        slotted = with_parameters(rows, names, Lookup(slots, ["feature"], stored=True), "slot")
+        slotted = _with_terms(rows, names, slots, "slot")
         log_odds = F.lit(intercept).alias("log_odds")
         self.rows = materialize(slotted.select(*rows.columns, F.col("parameters").alias("slots"), log_odds))
         weight = F.when(F.col("feature") == INTERCEPT, intercept).otherwise(0.0)
@@ -91,8 +91,7 @@ class _Search:
         carried = max(0.0, (descent - overlap) / self._last_descent) if self._last_descent else 0.0
         aimed = scaled.withColumn("direction", carried * F.col("direction") - F.col("scaled"))
 
-        directions = Lookup(aimed.select("feature", "direction"), ["feature"], stored=True)
-        rows = with_parameters(self.rows, self._names, directions, "direction")
+        rows = _with_terms(self.rows, self._names, aimed, "direction")
         rows = store(rows.withColumn("move", _sum_of_parameters()).drop("parameters"))
         curvature, longest = rows.agg(F.sum(_curvature() * F.pow("move", 2)), F.max(F.abs("move"))).first()
         squares = F.sum(_penalty() * F.pow("direction", 2))
@@ -129,6 +128,13 @@ def _features(columns: Sequence[str]) -> list[Column]:
     return [F.lit(INTERCEPT), *indicator_names(dict.fromkeys(columns))]
 
 
+def _with_terms(df: DataFrame, names: list[Column], table: DataFrame, value: str) -> DataFrame:
+    """``with_parameters`` for ``_features``. The first is the same in all rows, so it needs no join."""
+    intercept = table.where(F.col("feature") == INTERCEPT).first()[value]
+    rows = with_parameters(df, names[1:], Lookup(table.select("feature", value), ["feature"], stored=True), value)
+    return rows.withColumn("parameters", F.array_prepend("parameters", intercept))
+
+
 def _sum_of_parameters() -> Column:
     return F.aggregate("parameters", F.lit(0.0), lambda so_far, value: so_far + value)
 
