@@ -73,6 +73,8 @@ def map_batches(
         for columns in generate(batch for batch in batches if batch.num_rows):
             if len(columns[0]):
                 yield pa.record_batch(list(columns), schema=fields)
+        # The worker is reused, and NumPy in its next task could not use what Arrow's allocator holds on to.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

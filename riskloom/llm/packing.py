@@ -28,8 +28,8 @@ from riskloom.llm.tokenizer import BytePairEncoder
 
 # The limits of the ranges are quantiles of a sample of ids, which these two bound.
 _MAX_RANGES, _SAMPLE_PER_RANGE = 2**16, 32
-# So much text is packed at once. Only its last sequence, one of thousands, may be left mostly empty.
-_STRETCH_BYTES = 2**23
+# So much text is packed at once. Only its last sequence, one of over a thousand, may be left mostly empty.
+_STRETCH_BYTES = 2**22
 _ENDS_SENTENCE = re.compile(r"""[.!?]["')\]]*\Z""".encode())
 _ENDS_SENTENCE_UNSPACED = re.compile("(\n|。|！|？)\\Z".encode())
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
