@@ -26,13 +26,15 @@ from riskloom.llm.batches import Columns, broadcast, map_batches, sliced
 from riskloom.llm.bloom import MAX_FILTER_BITS, set_bits
 from riskloom.llm.characters import SMALL, character_tables
 from riskloom.llm.corpus import ROW_KEY, keyed_texts, readable_text, row_key, without_rows
-from riskloom.llm.templates import Lexicon, WindowHasher, may_contain, slot_types, token_values, tokenize
+from riskloom.llm.templates import Lexicon, WindowHasher, may_contain, readings, token_values, tokenize
 from riskloom.operators.frames import literal_rows
 from riskloom.operators.joins import fits_broadcast, null_safe_join
 from riskloom.runtime import materialize
 
 _FILTER_BITS_PER_KEY = 256
 _WINDOW = "window bigint, place int, values array<bigint>"
+# The ``span`` of an item's window is the half-open range of the item's tokens that it covers.
+_ITEM_WINDOW = f"{_WINDOW}, types array<tinyint>, span struct<start: bigint, stop: bigint>, item_tokens int"
 
 _SLOTS = f"filter(arrays_zip(types, item_values, values), slot -> slot.types != {templates.LITERAL})"
 _NAMES = f"filter(slots, slot -> slot.types = {templates.NAME})"
@@ -59,7 +61,8 @@ def match_items(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = Match
     """One row per document key and ``item_id`` that share a window.
 
     It has the item's ``matched_tokens``, their share as ``coverage``, whether a slot was ``reparameterised``, and
-    whether that is enough to call the document ``contaminated``. Case, punctuation and spacing don't matter.
+    whether that is enough to call the document ``contaminated``. Case, punctuation and spacing don't matter, and
+    a name or number may be replaced by one of more or fewer words.
     """
     items = benchmark.select("item_id", readable_text())
     lexicon = broadcast(docs.sparkSession, _lexicon(items))
@@ -69,7 +72,7 @@ def match_items(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = Match
     item_windows = map_batches(
         forms.withColumn("form", F.xxhash64("text")),
         partial(_item_windows, lexicon=lexicon, rules=rules),
-        f"{_WINDOW}, types array<tinyint>, item_tokens int, {item_id}, form bigint",
+        f"{_ITEM_WINDOW}, {item_id}, form bigint",
     )
     item_windows = materialize(item_windows).withColumnsRenamed({"place": "item_place", "values": "item_values"})
 
@@ -112,29 +115,31 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = Mat
 def _judged(hits: DataFrame, rules: MatchRules) -> DataFrame:
     """Check the slots of each occurrence, and add up the tokens of an item that its occurrences cover."""
     match = [*ROW_KEY, "item_id", "item_tokens"]
-    verbatim = F.when(F.col("values") == F.col("item_values"), F.col("item_place"))
+    verbatim = F.when(F.col("values") == F.col("item_values"), F.col("span"))
     occurrences = hits.groupBy(*match, "form", F.col("place") - F.col("item_place")).agg(
-        F.collect_set("item_place").alias("places"),
+        F.collect_set("span").alias("spans"),
         F.collect_set(verbatim).alias("verbatim"),
         F.expr(f"array_distinct(flatten(collect_set({_SLOTS}))) AS slots"),
     )
-    counted = F.when(F.expr(_CONFLICTS) <= rules.max_conflicts, F.col("places")).otherwise(F.col("verbatim"))
-    united = occurrences.withColumn("places", counted).groupBy(*match).agg(
-        *[F.array_distinct(F.flatten(F.collect_set(name))).alias(name) for name in ("places", "verbatim")]
+    counted = F.when(F.expr(_CONFLICTS) <= rules.max_conflicts, F.col("spans")).otherwise(F.col("verbatim"))
+    united = occurrences.withColumn("spans", counted).groupBy(*match).agg(
+        *[F.array_distinct(F.flatten(F.collect_set(name))).alias(name) for name in ("spans", "verbatim")]
     )
-    last = F.least("item_tokens", F.lit(rules.window)) - 1
-    matched = F.size(F.array_distinct(F.flatten(F.transform("places", lambda place: F.sequence(place, place + last)))))
     coverage = F.col("matched_tokens") / F.col("item_tokens")
-    return united.where(F.size("places") > 0).withColumn("matched_tokens", matched).select(
+    return united.where(F.size("spans") > 0).withColumn("matched_tokens", _tokens_in("spans")).select(
         *ROW_KEY,
         "item_id",
         "matched_tokens",
         coverage.alias("coverage"),
-        (F.size("places") > F.size("verbatim")).alias("reparameterised"),
+        (F.col("matched_tokens") > _tokens_in("verbatim")).alias("reparameterised"),
         ((F.col("matched_tokens") >= rules.enough_tokens) | (coverage >= rules.enough_share)).alias("contaminated"),
     )
 
 
+def _tokens_in(spans: str) -> Column:
+    return F.size(F.array_distinct(F.flatten(F.transform(spans, lambda span: F.sequence(span.start, span.stop - 1)))))
+
+
 def _lexicon(items: DataFrame) -> Lexicon:
     """A capitalised word is a name unless it is a usual opening word or the benchmark also has it in lower case."""
     tables = character_tables()
@@ -163,29 +168,31 @@ def _listed(values: np.ndarray, starts: np.ndarray, width: int) -> pa.Array:
 
 def _item_windows(batches: Iterator[pa.RecordBatch], lexicon: Broadcast, rules: MatchRules) -> Iterator[Columns]:
     for batch in sliced(batches):
-        tokens = tokenize(batch["text"], lexicon.value.tables)
-        types, sizes = slot_types(tokens, lexicon.value), np.diff(tokens.offsets)
-        hasher = WindowHasher(tokens.values, types)
-        for width in range(min(rules.shortest_item, rules.window), rules.window + 1):
-            chosen = np.flatnonzero(np.minimum(sizes, rules.window) == width)
-            counts = sizes[chosen] - width + 1
-            starts, rows = ranges(tokens.offsets[chosen], counts), np.repeat(chosen, counts)
-            contents = [_listed(column, starts, width) for column in (tokens.values.view(np.int64), types)]
-            item = [sizes[rows], batch["item_id"].take(rows), batch["form"].take(rows)]
-            yield hasher.sliding(width)[starts].view(np.int64), starts - tokens.offsets[rows], *contents, *item
+        for number, (values, types, token_bounds, offsets) in enumerate(readings(batch["text"], lexicon.value)):
+            hasher, sizes, token_offsets = WindowHasher(values, types), np.diff(offsets), token_bounds[offsets]
+            forms = batch["form"].to_numpy() ^ number
+            for width in range(min(rules.shortest_item, rules.window), rules.window + 1):
+                chosen = np.flatnonzero(np.minimum(sizes, rules.window) == width)
+                counts = sizes[chosen] - width + 1
+                starts, rows = ranges(offsets[chosen], counts), np.repeat(chosen, counts)
+                contents = [_listed(column, starts, width) for column in (values.view(np.int64), types)]
+                ends = [token_bounds[places] - token_offsets[rows] for places in (starts, starts + width)]
+                span = pa.StructArray.from_arrays(ends, ["start", "stop"])
+                item = [np.diff(token_offsets)[rows], batch["item_id"].take(rows), forms[rows]]
+                yield hasher.sliding(width)[starts].view(np.int64), starts - offsets[rows], *contents, span, *item
 
 
 def _document_windows(
     batches: Iterator[pa.RecordBatch], lexicon: Broadcast, sought: Broadcast, widths: list[int]
 ) -> Iterator[Columns]:
     for batch in sliced(batches):
-        tokens = tokenize(batch["text"], lexicon.value.tables)
-        hasher = WindowHasher(tokens.values, slot_types(tokens, lexicon.value))
-        for width in widths:
-            hashes = hasher.sliding(width)
-            starts = np.flatnonzero(may_contain(sought.value, hashes))
-            rows = np.searchsorted(tokens.offsets, starts, side="right") - 1
-            inside = starts + width <= tokens.offsets[rows + 1]
-            starts, rows = starts[inside], rows[inside]
-            values, key = _listed(tokens.values.view(np.int64), starts, width), batch.select(ROW_KEY).take(rows).columns
-            yield hashes[starts].view(np.int64), starts - tokens.offsets[rows], values, *key
+        for values, types, _, offsets in readings(batch["text"], lexicon.value):
+            hasher = WindowHasher(values, types)
+            for width in widths:
+                hashes = hasher.sliding(width)
+                starts = np.flatnonzero(may_contain(sought.value, hashes))
+                rows = np.searchsorted(offsets, starts, side="right") - 1
+                inside = starts + width <= offsets[rows + 1]
+                starts, rows = starts[inside], rows[inside]
+                contents, key = _listed(values.view(np.int64), starts, width), batch.select(ROW_KEY).take(rows).columns
+                yield hashes[starts].view(np.int64), starts - offsets[rows], contents, *key

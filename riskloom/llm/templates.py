@@ -41,11 +41,24 @@ class Lexicon(NamedTuple):
 
 
 class Tokens(NamedTuple):
-    """The tokens of some texts end to end: a hash of each in lower case, and the kinds of its first two characters."""
+    """The tokens of some texts end to end: a hash of each in lower case, and the kinds of its first two characters.
+
+    A token ``adjoins`` the one before it in its text if just one character, such as a space or hyphen, parts them.
+    """
 
     values: np.ndarray
     first: np.ndarray
     second: np.ndarray
+    adjoins: np.ndarray
+    offsets: np.ndarray
+
+
+class Reading(NamedTuple):
+    """The slots and literal words of some texts end to end. Each holds the tokens between two ``token_bounds``."""
+
+    values: np.ndarray
+    types: np.ndarray
+    token_bounds: np.ndarray
     offsets: np.ndarray
 
 
@@ -59,7 +72,10 @@ def tokenize(texts: pa.Array, tables: CharacterTables) -> Tokens:
     is_token = groups[edges[:-1]] != BREAK
     starts, stops = edges[:-1][is_token], edges[1:][is_token]
     values = scramble(PrefixHashes(points).between(starts, stops))
-    return Tokens(values, kinds[starts], kinds[starts + 1], np.searchsorted(starts, spaces))
+    offsets, adjoins = np.searchsorted(starts, spaces), np.zeros(len(starts) + 1, bool)
+    adjoins[1:-1] = starts[1:] - stops[:-1] == 1
+    adjoins[offsets] = False
+    return Tokens(values, kinds[starts], kinds[starts + 1], adjoins[:-1], offsets)
 
 
 def token_values(words: str, tables: CharacterTables) -> np.ndarray:
@@ -80,6 +96,24 @@ def slot_types(tokens: Tokens, lexicon: Lexicon) -> np.ndarray:
     return types
 
 
+def readings(texts: pa.Array, lexicon: Lexicon) -> tuple[Reading, Reading]:
+    """The texts token by token, and with each phrase like "Mary Ann" or "twenty-five" as a single slot.
+
+    The second reading lets a value be replaced by one of another length. The first is still needed, since a
+    capitalised word next to a name may be no part of it. Their values are hashed apart, so they never match each other.
+    """
+    tokens = tokenize(texts, lexicon.tables)
+    types = slot_types(tokens, lexicon)
+    is_spelled = (types == NAME) | ((types == NUMBER) & (tokens.first != DIGIT))
+    continues = tokens.adjoins & is_spelled & (types == np.roll(types, 1))
+    bounds = np.flatnonzero(np.append(~continues, True))
+    phrases = PrefixHashes(tokens.values).between(bounds[:-1], bounds[1:])
+    return (
+        Reading(tokens.values, types, np.arange(len(types) + 1), tokens.offsets),
+        Reading(phrases, types[bounds[:-1]], bounds, np.searchsorted(bounds, tokens.offsets)),
+    )
+
+
 class WindowHasher:
     """Hashes windows of tokens by their template."""
 

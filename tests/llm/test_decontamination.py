@@ -19,6 +19,9 @@ TEMPLATE = "{} walks {} to meet {} and pays {} for lunch. Then {} walks {} with
 QUESTION = TEMPLATE.format("Alice", "3 km", "Bob", "$12.50", "Alice", "two km", "Bob", "Alice")
 FACT = "The longest river of the northern land rises in the hills and flows slowly past seven old mills into the sea"
 BENCHMARK = [*enumerate([QUESTION, FACT, "Name the capital of the moon", "17 + 25 - 3 * 8 / 2 = 30", "Yes or no"], 1)]
+ORCHARD = "{} picks {} apples and gives {} of them to {}. How many apples has {} left?"
+BENCHMARK.append((6, ORCHARD.format("Anna Maria Rossi", "two hundred", "forty-two", "Jean-Luc", "Anna Maria Rossi")))
+LONGER = ["Mary Ann", "twenty-five miles", "Ravi Shah", "€3 million", "Mary Ann", "sixty-one miles", "Ravi Shah"]
 
 # Each case has a passage, and the item that it should be found to hold with whether that was reparameterised.
 CASES = {
@@ -29,6 +32,13 @@ CASES = {
     "one name becomes several": (TEMPLATE.format("Zoë", "7 m", "Ravi", "$8", "Ines", "4 m", "Omar", "Li"), None, False),
     "two names become one": (TEMPLATE.format("Zoë", "7 m", "Zoë", "$8", "Zoë", "4 m", "Zoë", "Zoë"), None, False),
     "units disagree": (TEMPLATE.format("Zoë", "7 kg", "Ravi", "$8", "Zoë", "4 days", "Ravi", "Zoë"), None, False),
+    "longer values": (TEMPLATE.format(*LONGER, "Mary Ann"), 1, True),
+    "shorter values": (ORCHARD.format("Tom", "90", "7", "Uma", "Tom"), 6, True),
+    "long values unchanged": (BENCHMARK[5][1], 6, False),
+    "long values in lower case": (BENCHMARK[5][1].lower(), 6, False),
+    "long names that differ in a word": (TEMPLATE.format(*LONGER, "Mary Jane"), None, False),
+    "names that share a word": (ORCHARD.format("Tom Lee", "90", "7", "Uma Lee", "Tom Lee"), 6, True),
+    "after a heading": (ORCHARD.format("Exercise Li Na Wu", "one hundred", "sixty-one", "Bo Yi", "Li Na Wu"), 6, True),
     "most of an item": (" ".join(FACT.split()[3:18]), 2, False),
     "an inserted word": (FACT.replace("and flows", "and then flows"), 2, False),
     "a common phrase": (" ".join(FACT.split()[:9]), None, False),
@@ -52,6 +62,12 @@ def test_planted_passage(findings, case):
     found, (_, item_id, reparameterised) = findings[case], CASES[case]
     assert found.contaminated == (item_id is not None)
     assert not found.contaminated or (found.item_id, found.reparameterised) == (item_id, reparameterised)
+    assert found.n_items == found.contaminated and found.coverage <= 1
+
+
+def test_coverage_counts_the_tokens_of_the_item_whatever_replaces_them(findings):
+    assert {findings[case].coverage for case in ("longer values", "shorter values", "long values unchanged")} == {1}
+    assert findings["shorter values"].matched_tokens == findings["long values unchanged"].matched_tokens == 24
 
 
 def test_tokens_are_words_numbers_signs_and_ideographs():
