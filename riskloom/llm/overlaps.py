@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +22,16 @@ from riskloom.llm.arrays import offsets_of, owners_of, run_offsets
 from riskloom.llm.batches import Columns, map_batches, sliced, whole_groups
 from riskloom.llm.shingles import shingle_sets
 from riskloom.operators.joins import lookup_join
-from riskloom.runtime import materialize
+from riskloom.runtime import materialize, store
 
 # A block of a group holds about this many sets, or fewer if they have this many shingles together.
 BLOCK_SETS, BLOCK_SHINGLES = 1024, 2**19
 _TILE = ("hub", "left_block", "right_block")
 _MATRIX_CELLS, _BATCH_BYTES = 2**22, 2**20
+# Cores are widened until a turn leaves more than this share of the other members outside.
+_STALLED_SHARE = 0.9
+
+Compare = Callable[[DataFrame], DataFrame]
 
 
 def find_links(
@@ -44,7 +48,7 @@ def find_links(
 
     # Jaccard distance is a metric, so sets within half the allowed distance of one set are all linked with each other.
     radius = math.ceil((100 + threshold_pct) / 2) if count_links else threshold_pct
-    settled = _settle(members, partial(compare, threshold=radius))
+    settled = _settle(members, partial(compare, threshold=radius), widen=not count_links)
     marked = lookup_join(members, settled.select("hub", "node", F.lit(True).alias("settled")), ["hub", "node"])
     return compare(marked.fillna({"settled": False}), threshold_pct).unionByName(settled.where("links > 0")).drop("hub")
 
@@ -57,8 +61,8 @@ def lay_out_tiles(members: DataFrame) -> DataFrame:
     settled, open_blocks, settled_blocks = F.col("settled"), F.col("open_blocks"), F.col("settled_blocks")
     groups = members.groupBy("hub").agg(
         F.count("*").alias("n"),
-        F.ceil(F.sum(_load() * (~settled).cast("int"))).alias("open_blocks"),
-        F.ceil(F.sum(_load() * settled.cast("int"))).alias("settled_blocks"),
+        _blocks(~settled).alias("open_blocks"),
+        _blocks(settled).alias("settled_blocks"),
     )
     draw = F.xxhash64("node")
     block = F.when(settled, open_blocks + F.pmod(draw, settled_blocks)).otherwise(F.pmod(draw, open_blocks))
@@ -72,11 +76,17 @@ def _load() -> Column:
     return F.greatest(F.lit(1 / BLOCK_SETS), F.least(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1.0)))
 
 
-def _settle(members: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _blocks(chosen: Column) -> Column:
+    """How many blocks the chosen members of a group fill."""
+    return F.ceil(F.sum(_load() * chosen.cast("int")))
+
+
+def _settle(members: DataFrame, compare: Compare, widen: bool) -> DataFrame:
     """The settled members of each group, with the ``root`` and ``links`` that they have among themselves.
 
     They come from the group's largest part that has the same first hub. If that is an earlier hub, the whole part
-    is left to it. Otherwise, if the part is crowded, those members are settled that are near its most typical one.
+    is left to it. Otherwise, if the part is crowded, its *core* is settled: the members that are near its most
+    typical one, and with ``widen`` also those that are found to be connected to it through others.
     """
     members = members.withColumn("first_hub", F.coalesce(F.get("earlier_hubs", 0), "hub"))
     typical = F.max_by("node", F.struct("met", "node")).alias("pivot")
@@ -89,13 +99,39 @@ def _settle(members: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> Da
     crowded = part.where("first_hub = hub")
     if crowded.count():
         near = compare(crowded.withColumn("settled", F.col("node") != F.col("pivot")))
-        core = crowded.join(near.hint("merge"), ["hub", "node"], "left_semi")
+        crowds = _admit(crowded.withColumn("in_core", F.lit(False)), near)
+        core = (_widen_cores(crowds, compare) if widen else crowds).where("in_core")
         totals = core.groupBy("hub").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
         linked = lookup_join(core, totals, ["hub"]).selectExpr("hub", "node", "root", "size - copies AS links")
         settled = settled.union(materialize(linked))
     return settled
 
 
+def _admit(crowds: DataFrame, linked: DataFrame) -> DataFrame:
+    """Mark the ``linked`` members as ``in_core`` too."""
+    admitted = linked.select("hub", "node", F.lit(True).alias("admitted")).distinct()
+    marked = crowds.join(admitted.hint("merge"), ["hub", "node"], "left")
+    return store(marked.withColumn("in_core", F.coalesce("admitted", "in_core")).drop("admitted"))
+
+
+def _widen_cores(crowds: DataFrame, compare: Compare) -> DataFrame:
+    """In turns, draw one block from each core, and admit the other members that are linked with any set in it.
+
+    Those others shrink geometrically or the turns end, so all turns together are linear work. Whoever stays outside
+    is later compared with the whole group, which is also linear once they fit in one block.
+    """
+    in_core, outside_before = F.col("in_core"), math.inf
+    for turn in count():
+        sizes = crowds.groupBy("hub").agg(_blocks(in_core).alias("inside"), _blocks(~in_core).alias("outside"))
+        unfinished = lookup_join(crowds, sizes.where("inside > 0 AND outside > 1"), ["hub"], "inner")
+        outside = unfinished.where(~in_core).count()
+        if not 0 < outside <= _STALLED_SHARE * outside_before:
+            return crowds
+        drawn = F.pmod(F.xxhash64(F.lit(turn), "node"), F.col("inside")) == 0
+        linked = compare(unfinished.where(drawn | ~in_core).withColumn("settled", ~in_core))
+        crowds, outside_before = _admit(crowds, linked), outside
+
+
 def _link_tiles(members: DataFrame, order: Broadcast, threshold_pct: int) -> DataFrame:
     """For each tile in which a node has links: their number, and the lowest node that they lead to there."""
     met = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))

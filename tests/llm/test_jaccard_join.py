@@ -9,11 +9,13 @@ import numpy as np
 import pytest
 
 from riskloom.llm import candidates, overlaps
+from riskloom.llm.batches import broadcast
 from riskloom.llm.candidates import SizeClass, cheapest_boundary
 from riskloom.llm.components import connected_components
 from riskloom.llm.jaccard_join import JaccardJoin
-from riskloom.llm.overlaps import lay_out_tiles, overlap_counts
+from riskloom.llm.overlaps import find_links, lay_out_tiles, overlap_counts
 from riskloom.llm.queries import near_duplicate_components
+from riskloom.llm.shingles import learn_order
 from tests.llm.corpora import corpus, invented_words, odd_rows, sorted_rows, with_clashing_columns, words_of
 from tests.support import load_rows, table
 
@@ -74,20 +76,41 @@ def test_large_groups_are_tiled_without_losing_or_doubling_a_link(spark, monkeyp
     assert sorted_rows(join.components(count_links=False).drop("text_hash")) == sorted_rows(row[:3] for row in expected)
 
 
-def test_a_crowd_of_close_copies_is_counted_without_comparing_them_all(spark, monkeypatch):
-    words, open_counts = invented_words(random.Random(6), 150), []
+@pytest.fixture
+def open_counts(monkeypatch) -> list[int]:
+    """For each comparison so far, how many members had to meet their whole group."""
+    counts = []
 
     def counting(members):
-        open_counts.append(members.where("NOT settled").count())
+        counts.append(members.where("NOT settled").count())
         return lay_out_tiles(members)
 
     monkeypatch.setattr(overlaps, "lay_out_tiles", counting)
+    return counts
+
+
+def test_a_crowd_of_close_copies_is_counted_without_comparing_them_all(spark, open_counts):
+    words = invented_words(random.Random(6), 150)
     rows = [(doc_id, " ".join([*words, f"visitor{doc_id}"])) for doc_id in range(5000)]
     found = JaccardJoin(corpus(spark, rows)).components()
     assert sorted_rows(found.groupBy("component_id", "n_links").count()) == [(0, 4999, 5000)]
     assert open_counts == [1, 0]
 
 
+def test_a_drifting_crowd_is_connected_without_comparing_them_all(spark, monkeypatch, open_counts):
+    """Excerpts are linked if they start within ten words of each other, so the first is near just a third of them."""
+    monkeypatch.setattr(overlaps, "BLOCK_SETS", 64)
+    words = invented_words(random.Random(7), 300)
+    starts = [node % 30 for node in range(900)] + [60, 61, 150]
+    rows = [(node, " ".join([*words[start : start + 104], f"visitor{node}"])) for node, start in enumerate(starts)]
+    texts = table(spark, rows, "node bigint, text string")
+    figures = ["101L AS n_shingles", "double(-node) AS met", "1L AS copies"]
+    members = texts.selectExpr("0L AS hub", "node", *figures, "CAST(array() AS array<bigint>) AS earlier_hubs")
+    links = find_links(members, texts, broadcast(spark, learn_order(texts, 5)), 80, count_links=False)
+    assert dict(connected_components(links["node", "root"]).collect()) == dict.fromkeys(range(1, 900), 0) | {901: 900}
+    assert max(open_counts) < 2 * 64 and open_counts[-1] == 3
+
+
 def test_settled_members_meet_only_the_open_ones(spark):
     members = spark.range(20_000).selectExpr("0L AS hub", "id AS node", "100L AS n_shingles", "id > 3 AS settled")
     assert sorted_rows(lay_out_tiles(members).select("settled", "meets").distinct()) == [(False, 21), (True, 1)]
