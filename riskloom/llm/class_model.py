@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.arrays import as_lists, offsets_of, owners_of
 from riskloom.llm.batches import Columns, map_batches, sliced, text_function
 from riskloom.llm.corpus import heavy_hitters, readable_text, with_fields
-from riskloom.llm.exchange import CONTEXTS, count_contexts, exchange, merge_contexts
+from riskloom.llm.exchange import CONTEXTS, count_followers, exchange, merge_contexts
 from riskloom.llm.words import hash_words, split_words
 from riskloom.runtime import shuffle_partitions, store
 
@@ -79,9 +79,9 @@ def fit_class_model(
     per_task = max(unit_tokens.sum(), 1) / shuffle_partitions(docs.sparkSession)
     parts = np.ceil(unit_tokens / per_task).astype(np.int32)
     shared = docs.sparkSession.sparkContext.broadcast((head.take(solo), parts))
-    partial_counts = map_batches(texts, partial(_contexts, shared=shared, ending_groups=ending_groups), CONTEXTS)
+    followers = map_batches(texts, partial(_followers, shared=shared, ending_groups=ending_groups), CONTEXTS)
     dealt = np.concatenate([[0], 1 + np.arange(unit_count - 1) % (class_count - 1)])
-    classes, bigrams = exchange(merge_contexts(partial_counts, unit_count), dealt, class_count, sweeps)
+    classes, bigrams = exchange(merge_contexts(followers, unit_count), dealt, class_count, sweeps)
     return ClassModel(vocabulary, head, ending_groups, classes, bigrams, np.bincount(classes, unit_words, class_count))
 
 
@@ -166,12 +166,12 @@ def _word_counts(batches: Iterator[pa.RecordBatch], ending_groups: int) -> Itera
         yield distinct, _endings(distinct, ending_groups), np.bincount(codes)
 
 
-def _contexts(batches: Iterator[pa.RecordBatch], shared: Broadcast, ending_groups: int) -> Iterator[Columns]:
+def _followers(batches: Iterator[pa.RecordBatch], shared: Broadcast, ending_groups: int) -> Iterator[Columns]:
     solo, parts = shared.value
     for batch in sliced(batches, _COUNTING_BYTES):
         distinct, codes, _ = _coded_tokens(batch["text"])
         units = _looked_up(distinct, solo, ending_groups)[0][codes]
-        yield count_contexts(np.roll(units, 1), units, parts)
+        yield count_followers(np.roll(units, 1), units, parts)
 
 
 def _partial_scores(texts: pa.Array, shared: Broadcast, ending_groups: int, smoothing: float) -> Columns:

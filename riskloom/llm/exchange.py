@@ -28,33 +28,28 @@ _TURNS = 3
 _UNITS_PER_BATCH = 256
 
 
-def count_contexts(first: np.ndarray, second: np.ndarray, parts: np.ndarray) -> Columns:
-    """The ``CONTEXTS`` rows for the bigrams of units at the same places of two arrays.
+def count_followers(first: np.ndarray, second: np.ndarray, parts: np.ndarray) -> Columns:
+    """``CONTEXTS`` rows of what follows each unit, for the bigrams at the same places of two arrays.
 
-    A common unit's neighbours are dealt into its number of ``parts``, so that no task has to add them all up. Those
+    A common unit's followers are dealt into its number of ``parts``, so that no task has to add them all up. Those
     parts go by the unit plus multiples of the number of units.
     """
     bigrams, counts = np.unique(first.astype(np.int64) << 32 | second, return_counts=True)
     first, second = (bigrams >> 32).astype(np.int32), bigrams.astype(np.int32)
-    units, neighbours = np.concatenate([first, second]), np.concatenate([2 * second, 2 * first + 1])
-    split = np.flatnonzero((parts > 1)[units])
-    units[split] += len(parts) * (1 + neighbours[split] % parts[units[split]])
-    by_unit = np.argsort(units, kind="stable")
-    edges = run_offsets(units[by_unit])
-    lists = [as_lists(values[by_unit], np.diff(edges)) for values in (neighbours, np.tile(counts, 2))]
-    return units[by_unit[edges[:-1]]], *lists
+    return _by_unit(first + len(parts) * (second % parts[first]), 2 * second, counts)
 
 
-def merge_contexts(partial_counts: DataFrame, unit_count: int) -> DataFrame:
-    """Add up the rows of ``count_contexts``, and store one row per unit."""
+def merge_contexts(followers: DataFrame, unit_count: int) -> DataFrame:
+    """Add up the rows of ``count_followers``, and store one row per unit with its neighbours on both sides.
 
-    def merged(rows: DataFrame) -> DataFrame:
-        in_order = rows.repartition("unit").sortWithinPartitions("unit")
-        return store(map_batches(in_order, partial(_merge, unit_count=unit_count), CONTEXTS))
-
-    totals, unit = merged(partial_counts), F.col("unit")
-    reunited = merged(totals.where(unit >= unit_count).withColumn("unit", unit % unit_count))
-    return totals.where(unit < unit_count).union(reunited)
+    Only the totals are turned round to give what precedes each unit. So the first shuffle carries each bigram of a
+    batch once, and the second is bounded by the number of units, however large the corpus.
+    """
+    contexts = followers
+    for step in (_merge_and_mirror, _merge):
+        in_order = contexts.repartition("unit").sortWithinPartitions("unit")
+        contexts = map_batches(in_order, partial(step, unit_count=unit_count), CONTEXTS)
+    return store(contexts)
 
 
 def class_bigrams(contexts: DataFrame, classes: np.ndarray, class_count: int) -> np.ndarray:
@@ -115,6 +110,12 @@ def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
+def _by_unit(units: np.ndarray, neighbours: np.ndarray, counts: np.ndarray) -> Columns:
+    order = np.argsort(units, kind="stable")
+    edges = run_offsets(units[order])
+    return units[order[edges[:-1]]], *[as_lists(values[order], np.diff(edges)) for values in (neighbours, counts)]
+
+
 def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     lengths = pc.list_value_length(batch["counts"]).to_numpy()
     return batch["neighbours"].flatten().to_numpy(), batch["counts"].flatten().to_numpy(), lengths
@@ -141,6 +142,15 @@ def _merge(batches: Iterator[pa.RecordBatch], unit_count: int) -> Iterator[Colum
         yield np.array(units), as_lists(np.concatenate(neighbours), lengths), as_lists(np.concatenate(counts), lengths)
 
 
+def _merge_and_mirror(batches: Iterator[pa.RecordBatch], unit_count: int) -> Iterator[Columns]:
+    """The total of each bigram under its first unit, and again under its second."""
+    for parts, followers, counts in _merge(batches, unit_count):
+        units = parts % unit_count
+        yield units, followers, counts
+        preceding = np.repeat(2 * units + 1, pc.list_value_length(counts).to_numpy())
+        yield _by_unit(followers.flatten().to_numpy() >> 1, preceding, counts.flatten().to_numpy())
+
+
 def _profiles(batch: pa.RecordBatch, classes: np.ndarray, class_count: int) -> tuple[np.ndarray, ...]:
     """For each unit, the counts of the classes after it and before it, and how often it follows itself."""
     neighbours, counts, lengths = _flat(batch)

@@ -9,11 +9,12 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskloom.llm import class_model
 from riskloom.llm.class_model import fit_class_model, score_texts
-from riskloom.llm.exchange import best_class, log_likelihood
+from riskloom.llm.exchange import CONTEXTS, best_class, count_followers, log_likelihood, merge_contexts
 from riskloom.llm.queries import class_model_scores
 from tests.llm.corpora import corpus, odd_rows, sorted_rows, with_clashing_columns, words_of
 from tests.support import close_to, load_rows
@@ -51,6 +52,20 @@ def test_exchange_finds_the_planted_classes(class_of):
     assert sorted(found) == [[0], [1], [2], [3]]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_bigrams_that_are_sent_once_are_counted_on_both_sides(spark):
+    streams = np.random.default_rng(2).zipf(1.5, (3, 2000)) % 20
+    parts, expected, sent = np.array([1, 5, 2, *[1] * 17]), Counter(), []
+    for stream in streams:
+        bigrams = list(pairwise(stream.tolist()))
+        expected.update(entry for a, b in bigrams for entry in [(a, 2 * b), (b, 2 * a + 1)])
+        sent.append(pa.table(list(count_followers(stream[:-1], stream[1:], parts)), ["unit", "neighbours", "counts"]))
+        assert sum(map(len, sent[-1]["counts"])) == len(set(bigrams)) and sent[-1].num_rows == parts.sum()
+    contexts = merge_contexts(spark.createDataFrame(pa.concat_tables(sent), CONTEXTS), len(parts)).collect()
+    assert sorted(row.unit for row in contexts) == list(range(20))
+    assert {(unit, other): n for unit, *lists in contexts for other, n in zip(*lists, strict=True)} == expected
+
+
 def test_each_move_is_the_one_that_raises_the_likelihood_most():
     rng = np.random.default_rng(1)
     stream = rng.zipf(1.5, 3000) % 20
