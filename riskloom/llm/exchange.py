@@ -18,14 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import as_lists, offsets_of, owners_of, run_offsets
+from riskloom.llm.arrays import as_lists, offsets_of, owners_of, portions, run_offsets
 from riskloom.llm.batches import Columns, map_batches
 from riskloom.runtime import store
 
 # A neighbour is twice its unit if it follows, and one more if it precedes.
 CONTEXTS = "unit int, neighbours array<int>, counts array<bigint>"
 _TURNS = 3
-_UNITS_PER_BATCH = 256
+_UNITS_PER_BATCH, _NEIGHBOURS_PER_SLICE = 128, 2**16
 
 
 def count_followers(first: np.ndarray, second: np.ndarray, parts: np.ndarray) -> Columns:
@@ -57,7 +57,7 @@ def class_bigrams(contexts: DataFrame, classes: np.ndarray, class_count: int) ->
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         total = np.zeros((class_count, class_count))
-        for batch in batches:
+        for batch in _sliced(batches):
             np.add.at(total, classes[batch["unit"].to_numpy()], _profiles(batch, classes, class_count)[0])
         yield np.flatnonzero(total), total[total > 0]
 
@@ -116,6 +116,13 @@ def _by_unit(units: np.ndarray, neighbours: np.ndarray, counts: np.ndarray) -> C
     return units[order[edges[:-1]]], *[as_lists(values[order], np.diff(edges)) for values in (neighbours, counts)]
 
 
+def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same contexts in small batches, since the arrays derived from a batch are several times its size."""
+    for batch in batches:
+        for rows in portions(pc.list_value_length(batch["counts"]).to_numpy(), _NEIGHBOURS_PER_SLICE):
+            yield batch[rows]
+
+
 def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     lengths = pc.list_value_length(batch["counts"]).to_numpy()
     return batch["neighbours"].flatten().to_numpy(), batch["counts"].flatten().to_numpy(), lengths
@@ -162,7 +169,7 @@ def _profiles(batch: pa.RecordBatch, classes: np.ndarray, class_count: int) -> t
 
 
 def _moves(batches: Iterator[pa.RecordBatch], classes: np.ndarray, bigrams: np.ndarray) -> Iterator[Columns]:
-    for batch in batches:
+    for batch in _sliced(batches):
         units = batch["unit"].to_numpy()
         facts = zip(classes[units], *_profiles(batch, classes, len(bigrams)), strict=True)
         chosen = np.array([best_class(bigrams, own, *profile) if own else 0 for own, *profile in facts])
