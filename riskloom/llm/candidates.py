@@ -109,9 +109,11 @@ def _scan_lists(entries: DataFrame, threshold_pct: int) -> DataFrame:
 
     Two sets share what was counted, and at most the skipped lists and the part of the larger one beyond its prefix.
     """
-    lower = entries.select("list", F.col("node").alias("lower"), F.col("n_shingles").alias("lower_size"))
+    holders = F.collect_list(F.struct(F.col("node").alias("lower"), F.col("n_shingles").alias("lower_size")))
+    listed = entries.withColumn("holders", holders.over(Window.partitionBy("list")))
     small, large = F.least("n_shingles", "lower_size"), F.greatest("n_shingles", "lower_size")
-    met = entries.join(lower.hint("merge"), "list").where("lower < node").where(100 * small >= threshold_pct * large)
+    met = listed.select("node", "n_shingles", F.inline("holders"))
+    met = met.where("lower < node").where(100 * small >= threshold_pct * large)
     unseen = F.greatest(_least_overlap(large, threshold_pct) - _SHARED_IN_PREFIX, F.lit(0))
     most = F.col("count") + _skipped(large, threshold_pct) + unseen
     counted = met.groupBy("node", "n_shingles", "lower", "lower_size").count()

@@ -24,7 +24,8 @@ from riskloom.llm.components import connected_components
 from riskloom.llm.corpus import ROW_KEY, keyed_texts, row_key, with_fields
 from riskloom.llm.overlaps import find_links
 from riskloom.llm.shingles import estimated_holders, learn_order, shingle_sets
-from riskloom.operators.joins import join_by_unique_key, lookup_join, null_safe_join
+from riskloom.llm.sketches import sketch_sets
+from riskloom.operators.joins import Sieve, join_by_unique_key, lookup_join
 from riskloom.runtime import materialize, store
 
 
@@ -48,7 +49,7 @@ class JaccardJoin:
         self._order = broadcast(docs.sparkSession, learn_order(self._texts, width))
         profile = text_function(
             partial(_profile, order=self._order, threshold_pct=threshold_pct),
-            "digest binary, n_shingles bigint, prefix array<bigint>, met double",
+            "digest binary, n_shingles bigint, prefix array<bigint>, met double, sketch array<bigint>",
         )
         # Once stored, the numbers of the rows no longer depend on how a task is run.
         numbered = with_fields(self._texts, profile).withColumn("node", F.monotonically_increasing_id())
@@ -94,11 +95,10 @@ class JaccardJoin:
     def _links(self, count_links: bool) -> DataFrame:
         groups = candidate_groups(self._rows, self.boundary, self.threshold_pct)
         grouped = materialize(join_by_unique_key(self._sets.drop("digest", "leader"), groups, "node"))
-        texts = null_safe_join(self._texts, grouped.select("node", *ROW_KEY).hint("merge"), ROW_KEY, "inner")
-        texts = store(texts.select("node", "text").dropDuplicates(["node"]))
-        members = grouped.select("node", "n_shingles", "met", "copies", "hubs", F.posexplode("hubs").alias("at", "hub"))
+        members = grouped.select("*", F.posexplode("hubs").alias("at", "hub"))
         members = members.withColumn("earlier_hubs", F.slice("hubs", 1, "at")).drop("hubs", "at")
-        return find_links(members, texts, self._order, self.threshold_pct, count_links)
+        sketches = Sieve(grouped, ["node"]).likely(self._rows.select("node", "sketch"))
+        return find_links(members, self._texts, self._order, self.threshold_pct, count_links, sketches)
 
     def _classified(self, count_links: bool) -> DataFrame:
         """All rows. Those with a link or a copy have their component's ``leader`` and their ``n_links``."""
@@ -113,10 +113,10 @@ class JaccardJoin:
 
 
 def _profile(texts: pa.Array, order: Broadcast, threshold_pct: int) -> Columns:
-    """Each set's digest, size and prefix, and about how many sets the lists of that prefix hold together."""
+    """Each set's digest, size and prefix, about how many sets that prefix's lists hold together, and its sketch."""
     shingles, sizes = shingle_sets(texts, order.value)
     offsets, lengths = offsets_of(sizes), prefix_length(sizes, threshold_pct)
     digests = [xxhash.xxh3_128_digest(part) for part in np.split(shingles, offsets[1:-1])]
     prefixes = shingles[ranges(offsets[:-1], lengths)]
     met = np.bincount(owners_of(lengths), estimated_holders(prefixes), len(sizes))
-    return digests, sizes, as_lists(prefixes, lengths), met
+    return digests, sizes, as_lists(prefixes, lengths), met, sketch_sets(shingles, sizes, threshold_pct)

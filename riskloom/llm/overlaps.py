@@ -1,13 +1,14 @@
 """Exact Jaccard links inside groups of candidate sets. Links are counted and followed, but never listed as pairs.
 
 A group is cut into blocks of bounded size, and each *tile* of two blocks is compared in a task. In a crowded group
-most members are *settled* first, which means that they need no comparison with each other.
+most members are *settled* first, which means that they need no comparison with each other. A set can be in many
+groups and tiles, so the tiles are first screened by ``sketches``, and a text goes only to those where it may link.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import count, pairwise
 
@@ -21,12 +22,14 @@ from pyspark.sql import functions as F
 from riskloom.llm.arrays import offsets_of, owners_of, run_offsets
 from riskloom.llm.batches import Columns, map_batches, sliced, whole_groups
 from riskloom.llm.shingles import shingle_sets
-from riskloom.operators.joins import lookup_join
+from riskloom.llm.sketches import allowed_difference, least_differences
+from riskloom.operators.joins import Sieve, lookup_join
 from riskloom.runtime import materialize, store
 
 # A block of a group holds about this many sets, or fewer if they have this many shingles together.
 BLOCK_SETS, BLOCK_SHINGLES = 1024, 2**19
 _TILE = ("hub", "left_block", "right_block")
+_MEMBER = ("block", "node", "copies", "earlier_hubs")
 _MATRIX_CELLS, _BATCH_BYTES = 2**22, 2**20
 # Cores are widened until a turn leaves more than this share of the other members outside.
 _STALLED_SHARE = 0.9
@@ -35,16 +38,27 @@ Compare = Callable[[DataFrame], DataFrame]
 
 
 def find_links(
-    members: DataFrame, texts: DataFrame, order: Broadcast, threshold_pct: int, count_links: bool
+    members: DataFrame,
+    texts: DataFrame,
+    order: Broadcast,
+    threshold_pct: int,
+    count_links: bool,
+    sketches: DataFrame | None = None,
 ) -> DataFrame:
     """Rows that connect each linked ``node`` to a ``root``, and whose ``links`` add up to its partners' ``copies``.
 
     ``members`` has a row per ``hub`` and ``node``. A pair that shares one of its ``earlier_hubs`` is left to that
     hub's group, so every link is counted once. Without ``count_links`` only the connections are right.
+
+    A member finds its ``text`` in ``texts`` by all other columns of that table. ``sketches`` has the ``sketch`` of
+    each ``node``; it saves shuffling texts and never changes the result.
     """
+    key = [name for name in texts.columns if name != "text"]
 
     def compare(some: DataFrame, threshold: int) -> DataFrame:
-        return materialize(_link_tiles(lay_out_tiles(some).join(texts.hint("merge"), "node"), order, threshold))
+        placed = lay_out_tiles(some)
+        tiles = _tiles(placed, key) if sketches is None else _screened_tiles(placed, key, sketches, threshold)
+        return materialize(_link_tiles(_with_texts(store(tiles), texts, key), order, threshold))
 
     # Jaccard distance is a metric, so sets within half the allowed distance of one set are all linked with each other.
     radius = math.ceil((100 + threshold_pct) / 2) if count_links else threshold_pct
@@ -132,14 +146,35 @@ def _widen_cores(crowds: DataFrame, compare: Compare) -> DataFrame:
         crowds, outside_before = _admit(crowds, linked), outside
 
 
-def _link_tiles(members: DataFrame, order: Broadcast, threshold_pct: int) -> DataFrame:
-    """For each tile in which a node has links: their number, and the lowest node that they lead to there."""
+def _tiles(members: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """A row for each tile that a member is in."""
     met = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
     sides = [F.least("block", "other").alias("left_block"), F.greatest("block", "other").alias("right_block")]
-    tiles = met.select("hub", *sides, "block", "node", "copies", "earlier_hubs", "text")
-    in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "block", "node")
+    return met.select("hub", *sides, *dict.fromkeys([*_MEMBER, *carried]))
+
+
+def _by_tile(tiles: DataFrame) -> DataFrame:
+    return tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "block", "node")
+
+
+def _screened_tiles(members: DataFrame, key: Sequence[str], sketches: DataFrame, threshold_pct: int) -> DataFrame:
+    """A row for each tile in which the sketches leave a member a possible partner."""
+    tiles = _tiles(members.join(sketches.hint("merge"), "node"), [*key, "n_shingles", "sketch"])
+    screen = partial(_screen_tiles, threshold_pct=threshold_pct)
+    return map_batches(_by_tile(tiles), screen, tiles.drop("n_shingles", "sketch").schema.toDDL())
+
+
+def _with_texts(tiles: DataFrame, texts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give each row its ``text``. Texts that no tile needs stay out of the shuffle."""
+    packed = F.struct(*key).alias("key")
+    needed = Sieve(tiles, key).likely(texts).select(packed, "text").dropDuplicates(["key"])
+    return tiles.select(packed, *_TILE, *_MEMBER).join(needed.hint("merge"), "key").drop("key")
+
+
+def _link_tiles(tiles: DataFrame, order: Broadcast, threshold_pct: int) -> DataFrame:
+    """For each tile in which a node has links: their number, and the lowest node that they lead to there."""
     compare = partial(_compare_tiles, order=order, threshold_pct=threshold_pct)
-    return map_batches(in_order, compare, "hub bigint, node bigint, root bigint, links bigint")
+    return map_batches(_by_tile(tiles), compare, "hub bigint, node bigint, root bigint, links bigint")
 
 
 def overlap_counts(items: np.ndarray, sizes: np.ndarray, left: slice, right: slice) -> np.ndarray:
@@ -164,28 +199,52 @@ def overlap_counts(items: np.ndarray, sizes: np.ndarray, left: slice, right: sli
     return counts
 
 
+def _owned_pairs(batch: pa.RecordBatch) -> Iterator[tuple[slice, slice, slice, np.ndarray]]:
+    """For each tile that has pairs without an earlier hub in common: its rows, its two sides, and those pairs."""
+    hubs = batch["earlier_hubs"].flatten().to_numpy()
+    hub_counts = pc.list_value_length(batch["earlier_hubs"]).to_numpy()
+    hub_at = offsets_of(hub_counts)
+    hub, left_block, right_block, block = (batch[name].to_numpy() for name in (*_TILE, "block"))
+    for start, stop in pairwise(run_offsets(hub, left_block, right_block)):
+        tile = slice(start, stop)
+        left = slice(np.searchsorted(block[tile], left_block[start], side="right"))
+        right = slice(np.searchsorted(block[tile], right_block[start]), None)
+        owned = overlap_counts(hubs[hub_at[start] : hub_at[stop]], hub_counts[tile], left, right) == 0
+        if left_block[start] == right_block[start]:
+            owned = np.triu(owned, 1)
+        if owned.any():
+            yield tile, left, right, owned
+
+
+def _screen_tiles(batches: Iterator[pa.RecordBatch], threshold_pct: int) -> Iterator[Columns]:
+    for batch in whole_groups(batches, _TILE):
+        words, widths = batch["sketch"].flatten().to_numpy(), pc.list_value_length(batch["sketch"]).to_numpy()
+        sizes, word_at = batch["n_shingles"].to_numpy(), offsets_of(widths)
+        needed = np.zeros(len(sizes), bool)
+        for tile, left, right, owned in _owned_pairs(batch):
+            left_sizes, right_sizes = sizes[tile][left, None], sizes[tile][right]
+            allowed = allowed_difference(left_sizes + right_sizes, threshold_pct)
+            first, second = pairs = np.nonzero(owned & (abs(left_sizes - right_sizes) <= allowed))
+            second = second + right.start
+            apart = least_differences(words[word_at[tile.start] : word_at[tile.stop]], widths[tile], first, second)
+            close = apart <= allowed[pairs]
+            needed[tile][first[close]] = needed[tile][second[close]] = True
+        yield batch.drop_columns(["n_shingles", "sketch"]).filter(needed).columns
+
+
 def _compare_tiles(batches: Iterator[pa.RecordBatch], order: Broadcast, threshold_pct: int) -> Iterator[Columns]:
     for batch in whole_groups(sliced(batches, _BATCH_BYTES), _TILE):
         shingles, sizes = shingle_sets(batch["text"], order.value)
-        hubs = batch["earlier_hubs"].flatten().to_numpy()
-        hub_counts = pc.list_value_length(batch["earlier_hubs"]).to_numpy()
-        shingle_at, hub_at = offsets_of(sizes), offsets_of(hub_counts)
-        hub, left_block, right_block, block, nodes, copies = (column.to_numpy() for column in batch.columns[:6])
+        shingle_at = offsets_of(sizes)
+        hub, nodes, copies = (batch[name].to_numpy() for name in ("hub", "node", "copies"))
         roots, links = nodes.copy(), np.zeros(len(nodes), np.int64)
-        for start, stop in pairwise(run_offsets(hub, left_block, right_block)):
-            tile = slice(start, stop)
-            left = slice(np.searchsorted(block[tile], left_block[start], side="right"))
-            right = slice(np.searchsorted(block[tile], right_block[start]), None)
-            owned = overlap_counts(hubs[hub_at[start] : hub_at[stop]], hub_counts[tile], left, right) == 0
-            if left_block[start] == right_block[start]:
-                owned = np.triu(owned, 1)
-            if owned.any():
-                common = overlap_counts(shingles[shingle_at[start] : shingle_at[stop]], sizes[tile], left, right)
-                union = sizes[tile][left, None] + sizes[tile][right] - common
-                linked = owned & (100 * common >= threshold_pct * union)
-                links[tile][left] += linked @ copies[tile][right]
-                links[tile][right] += copies[tile][left] @ linked
-                _spread_lowest(roots[tile], linked, left, right)
+        for tile, left, right, owned in _owned_pairs(batch):
+            common = overlap_counts(shingles[shingle_at[tile.start] : shingle_at[tile.stop]], sizes[tile], left, right)
+            union = sizes[tile][left, None] + sizes[tile][right] - common
+            linked = owned & (100 * common >= threshold_pct * union)
+            links[tile][left] += linked @ copies[tile][right]
+            links[tile][right] += copies[tile][left] @ linked
+            _spread_lowest(roots[tile], linked, left, right)
         yield [column[links > 0] for column in (hub, nodes, roots, links)]
 
 

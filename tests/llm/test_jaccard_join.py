@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from riskloom.llm.jaccard_join import JaccardJoin
 from riskloom.llm.overlaps import find_links, lay_out_tiles, overlap_counts
 from riskloom.llm.queries import near_duplicate_components
 from riskloom.llm.shingles import learn_order
+from riskloom.llm.sketches import least_differences, sketch_sets
 from tests.llm.corpora import corpus, invented_words, odd_rows, sorted_rows, with_clashing_columns, words_of
 from tests.support import load_rows, table
 
@@ -111,6 +113,28 @@ def test_a_drifting_crowd_is_connected_without_comparing_them_all(spark, monkeyp
     assert max(open_counts) < 2 * 64 and open_counts[-1] == 3
 
 
+def test_texts_that_only_share_a_passage_are_not_sent_to_tiles(spark, monkeypatch):
+    monkeypatch.setattr(overlaps, "BLOCK_SETS", 16)
+    rng = random.Random(8)
+    passage = invented_words(rng, 200)
+    texts = [passage + invented_words(rng, 45) for _ in range(100)]
+    rows = list(enumerate(map(" ".join, [*texts, [*texts[0], "more"]])))
+    with patch.object(overlaps, "_link_tiles", wraps=overlaps._link_tiles) as compared:
+        assert sorted_rows(JaccardJoin(corpus(spark, rows)).components().drop("text_hash")) == brute_force(rows)
+    assert 2 <= sum(call.args[0].count() for call in compared.call_args_list) <= 10
+
+
+def test_sketches_of_any_widths_never_overstate_a_difference():
+    rng = random.Random(9)
+    pool = [rng.getrandbits(63) for _ in range(700)]
+    sets = [set(pool[start : start + size]) for size in (0, 1, 70, 76, 140, 150, 600) for start in (0, 1, 9)]
+    items, sizes = np.array([item for some in sets for item in some]), np.array(list(map(len, sets)))
+    sketches, pairs = sketch_sets(items, sizes, 80), np.triu_indices(len(sets))
+    found = least_differences(sketches.flatten().to_numpy(), sketches.value_lengths().to_numpy(), *pairs)
+    exact = np.array([len(sets[a] ^ sets[b]) for a, b in zip(*pairs, strict=True)])
+    assert (found <= exact).all() and (found % 2 == exact % 2).all() and (found[exact > 100] > 16).all()
+
+
 def test_settled_members_meet_only_the_open_ones(spark):
     members = spark.range(20_000).selectExpr("0L AS hub", "id AS node", "100L AS n_shingles", "id > 3 AS settled")
     assert sorted_rows(lay_out_tiles(members).select("settled", "meets").distinct()) == [(False, 21), (True, 1)]

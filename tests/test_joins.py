@@ -68,3 +68,13 @@ def test_merged_summaries_suffix_only_the_columns_that_clash(spark):
         ["band"],
     )
     assert [row.asDict() for row in merged.collect()] == [dict(band=1, n_old=10, n_new=11, rate=0.5, n_goal=12)]
+
+
+@pytest.mark.parametrize(("words", "most_passed"), [(2**20, 600), (2, 10_001)])
+def test_a_sieve_passes_every_listed_key_however_full_it_is(spark, monkeypatch, words, most_passed):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", words)
+    keys = [(None,), *[(key,) for key in range(-5000, 5000)]]
+    sieve, rows = joins.Sieve(table(spark, keys[::20], "key int"), ["key"]), table(spark, keys, "key bigint")
+    passed = rows_of(sieve.likely(rows))
+    assert set(keys[::20]) <= set(passed) and len(passed) <= most_passed
+    assert rows_of(sieve.likely(rows).union(sieve.unlisted(rows))) == keys
