@@ -70,12 +70,16 @@ class JaccardJoin:
         """One unchanged row of each component: that with the lowest id, and one without an id only if all lack it."""
         grouped = self._classified(count_links=False).where(F.col("leader").isNotNull())
         leads = F.col("doc_id").eqNullSafe(F.col("leader.doc_id")) & (F.col("text_hash") == F.col("leader.text_hash"))
-        roles = grouped.select(*ROW_KEY, leads.alias("leads")).distinct()
-        rows = self.docs.select(F.struct(*row_key()).alias("key"), F.struct("*").alias("row"))
-        judged = rows.join(roles.select(F.struct(*ROW_KEY).alias("key"), "leads").hint("merge"), "key", "left")
+        roles = grouped.groupBy(*ROW_KEY, leads.alias("leads")).count()
+        # Only the rows that go, or that are repetitions of a leader, need to be shuffled.
+        roles = store(roles.where("NOT leads OR count > 1"))
+        rows, sieve = self.docs.select(*row_key(), F.struct("*").alias("row")), Sieve(roles, ROW_KEY)
+        key = F.struct(*ROW_KEY).alias("key")
+        judged = sieve.likely(rows).select(key, "row").join(roles.select(key, "leads").hint("merge"), "key", "left")
         # The join has already sorted by the key, so telling a leader from its own repetitions costs no shuffle.
         turn = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-        return judged.withColumn("turn", turn).where("leads IS NULL OR (leads AND turn = 1)").select("row.*")
+        kept = judged.withColumn("turn", turn).where("leads IS NULL OR (leads AND turn = 1)")
+        return sieve.unlisted(rows).select("row.*").union(kept.select("row.*"))
 
     def _size_classes(self) -> list[SizeClass]:
         """Subsets are estimated as if a set's frequent shingles occurred independently of each other."""

@@ -19,7 +19,7 @@ from riskloom.llm.queries import near_duplicate_components
 from riskloom.llm.shingles import learn_order
 from riskloom.llm.sketches import least_differences, sketch_sets
 from tests.llm.corpora import corpus, invented_words, odd_rows, sorted_rows, with_clashing_columns, words_of
-from tests.support import load_rows, table
+from tests.support import largest_exchange, load_rows, table
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -156,6 +156,15 @@ def test_one_row_of_each_group_stays(spark):
     assert found == [(3, "a b"), (5, ""), (5, ""), (6, None), (None, "c")]
 
 
+def test_documents_without_a_copy_stay_without_being_shuffled(spark):
+    rng = random.Random(10)
+    rows = [(doc_id, " ".join(invented_words(rng, 20))) for doc_id in range(500)]
+    docs = table(spark, [*rows, rows[0], (500, rows[1][1])], "doc_id bigint, text string")
+    kept = JaccardJoin(docs).representatives()
+    assert sorted_rows(kept) == sorted_rows(rows)
+    assert largest_exchange(kept) < 20
+
+
 def test_an_empty_corpus_gives_no_rows(spark):
     assert JaccardJoin(corpus(spark, [])).components().count() == 0
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import io
 import math
+import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -110,6 +112,14 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def largest_exchange(df: DataFrame) -> float:
+    """Run ``df`` and return how many rows the largest shuffle or broadcast of its plan had, to three digits."""
+    df.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        df.explain("formatted")
+    return max(map(float, re.findall(r"QueryStage .*rowCount=([\d.E+]+)", plan.getvalue())))
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows, sorted by their exact values first so that floating-point noise can't reorder them."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
