@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.ratios import total
 from riskloom.operators.counting import count_rows
-from riskloom.operators.joins import Lookup, lookup_join
+from riskloom.operators.joins import Lookup, Sieve, join_by_unique_key, lookup_join, null_safe_join
 from riskloom.operators.ordering import number_rows
 from riskloom.runtime import computed_once, materialize, store
 
@@ -84,16 +84,15 @@ def match_known(arrivals: DataFrame, known: DataFrame, key: str) -> DataFrame:
     ``same_<key>``: whether one of the matches has the arrival's own key.
     """
     columns, lowest, same = _besides(known, key), f"known_{key}", f"same_{key}"
-    arrived = _fingerprinted(arrivals, columns).select(_FINGERPRINT).distinct()
-    likely = lookup_join(_fingerprinted(known, columns), arrived, [_FINGERPRINT], "left_semi")
-    candidates = store(likely.drop(_FINGERPRINT))
-    sets = Lookup(candidates.groupBy(*columns).agg(F.count("*").alias("n_matches"), F.min(key).alias(lowest)), columns)
-    matched = store(sets.join(arrivals, "inner").drop(*columns))
+    sides = [_fingerprinted(side, columns) for side in (arrivals, known)]
+    shared = Sieve(store(_shared_fingerprints(*sides)), [_FINGERPRINT])
+    suspects, candidates = (store(shared.likely(side).drop(_FINGERPRINT)) for side in sides)
 
-    # A set's lowest key also names it, so two columns tell whether a known row is in an arrival's set.
-    namesakes = lookup_join(candidates, matched.select(key).distinct(), [key], "left_semi")
-    members = sets.join(namesakes).select(key, lowest, F.lit(True).alias(same))
-    return lookup_join(matched, members, [key, lowest]).fillna({same: False})
+    # Both sides of each join are shuffled for it alone, which lets Spark split a partition that a hot row fills.
+    sets = store(candidates.groupBy(*columns).agg(F.count("*").alias("n_matches"), F.min(key).alias(lowest)))
+    matched = null_safe_join(suspects, sets.hint("merge"), columns, "inner")
+    members = candidates.withColumn(same, F.lit(True))
+    return null_safe_join(matched, members.hint("merge"), [key, *columns]).drop(*columns).fillna({same: False})
 
 
 def _equal_sets(rows: DataFrame, key: str) -> DataFrame:
@@ -116,5 +115,9 @@ def _fingerprinted(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.withColumn(_FINGERPRINT, F.xxhash64(*columns))
 
 
+def _shared_fingerprints(left: DataFrame, right: DataFrame) -> DataFrame:
+    return join_by_unique_key(*[side.select(_FINGERPRINT).distinct() for side in (left, right)], _FINGERPRINT)
+
+
 def _repeated_fingerprints(rows: DataFrame) -> Lookup:
     return Lookup(count_rows(rows, _FINGERPRINT).where("n > 1").select(_FINGERPRINT), [_FINGERPRINT])

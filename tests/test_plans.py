@@ -8,7 +8,7 @@ from unittest.mock import patch
 import pytest
 
 from riskloom.operators import joins
-from riskloom.operators.duplicates import Copies
+from riskloom.operators.duplicates import Copies, match_known
 from riskloom.operators.imputation import FillPlan
 from riskloom.plans.balances.distribution import trim_balance_outliers
 from riskloom.plans.cleaning.jobs import clean_dedup
@@ -18,7 +18,7 @@ from riskloom.plans.deliveries.merging import merge_deliveries
 from riskloom.plans.quality import reports as quality
 from riskloom.plans.scores.reports import cumulative_gains, probability_by_bin
 from riskloom.sources.tables import read_table
-from tests.support import assert_agrees_with_sql, final_plan, settings
+from tests.support import assert_agrees_with_sql, final_plan, largest_exchange, rows_of, settings
 
 
 @pytest.fixture
@@ -67,6 +67,17 @@ def test_removing_and_listing_copies_share_one_shuffle_of_the_table(spark, table
     assert [size for size in sizes if size > raw.count() / 2] == [raw.count()]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_rows_without_a_match_are_not_shuffled_whole(spark):
+    known = spark.range(2000).selectExpr("id", "string(id) AS note")
+    arrivals = spark.range(1998, 4000).selectExpr("id + id % 2 AS id", "string(id) AS note")
+    with patch.object(joins, "_salted_join", wraps=joins._salted_join) as shuffled:
+        matched = match_known(arrivals, known, "id")
+    assert rows_of(matched) == [(1998, 1, 1998, True), (2000, 1, 1999, False)]
+    assert all(call.args[0].count() < 50 for call in shuffled.call_args_list)
+    assert largest_exchange(matched) < 50
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_merge_shuffles_no_unchanged_row(spark, tables, tmp_path):
     merged = merge_deliveries(spark, tables, str(tmp_path), rewrite_after=100)
