@@ -139,6 +139,6 @@ def test_fill_rule_backtest(report):
         ("age_median", 2, 1, 1, 0),
         ("education_mode", 1, 0, 0, None),
         ("housing_mode", 2, 1, 0, None),
-        ("in_default_mode", 2, 2, 2, None),
+        ("in_default_mode", 2, 1, 1, None),
         ("marital_mode", 2, 1, 1, None),
     ]
