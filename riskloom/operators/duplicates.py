@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.ratios import total
@@ -22,15 +22,21 @@ _FINGERPRINT = "_fingerprint"
 
 
 class Copies:
-    """The rows of a table that are equal in everything but ``key``. All results come from the same comparison."""
+    """The rows of a table that are equal in everything but ``key``. All results come from the same comparison.
 
-    def __init__(self, df: DataFrame, key: str):
-        self._df, self._key = df, key
+    The scan that picks out the copies also stores the rows that meet ``set_apart``, for work on just those.
+    """
+
+    def __init__(self, df: DataFrame, key: str, set_apart: Column | None = None):
+        self._df, self._key, self._set_apart = df, key, set_apart
 
     def removed(self) -> DataFrame:
         """The table with one row per set of copies, which has the lowest key among them."""
-        lowest = self._sets.withColumnRenamed(f"kept_{self._key}", self._key)
-        return self._parts[1].unionByName(lowest.select(*self._df.columns))
+        return self._parts[1].unionByName(self._lowest)
+
+    def rows_set_apart(self) -> DataFrame:
+        """The rows of ``removed`` that meet ``set_apart``, without another scan of the table."""
+        return self._parts[2].unionByName(self._lowest.where(self._set_apart))
 
     def surplus(self) -> DataFrame:
         """The rows that ``removed`` lacks: their key, their ``copy_no`` from 2, and the ``kept_<key>``."""
@@ -42,14 +48,19 @@ class Copies:
 
     @computed_once
     def _parts(self) -> list[DataFrame]:
-        """The rows whose fingerprint repeats, and the others."""
+        """The rows whose fingerprint repeats, the others, and those of the others that are set apart."""
         rows = _fingerprinted(self._df, _besides(self._df, self._key))
-        return [part.drop(_FINGERPRINT) for part in _repeated_fingerprints(rows).split(rows)]
+        wanted = [] if self._set_apart is None else [self._set_apart]
+        return [part.drop(_FINGERPRINT) for part in _repeated_fingerprints(rows).split(rows, *wanted)]
 
     @computed_once
     def _sets(self) -> DataFrame:
         return _equal_sets(self._parts[0], self._key)
 
+    @property
+    def _lowest(self) -> DataFrame:
+        return self._sets.withColumnRenamed(f"kept_{self._key}", self._key).select(*self._df.columns)
+
 
 def surplus_copies(df: DataFrame, key: str) -> DataFrame:
     """``Copies.surplus`` alone, for which the rows without a copy need not be kept."""

@@ -23,11 +23,14 @@ class Cleaning:
 
     Apart from its audits it reads the delivery three times: for a tally, to set the few incomplete or padded rows
     apart, and to write the others out. Only the former are filled, once, and the reports read them or the tally.
+    Where copies are removed, the search for them sets those rows apart on its way, which saves that scan.
     """
 
     def __init__(self, raw: DataFrame, recipe: Recipe, outputs: Outputs):
         self._raw, self._recipe, self._outputs = raw, recipe, outputs
-        self._copies = Copies(raw, "id")
+        self._copies = Copies(raw, "id", set_apart=self._is_irregular)
+        already_removed = outputs.resume and outputs.table("distinct_contacts").latest() is not None
+        self._searches_copies = recipe.removes_copies and not already_removed
 
     def run(self) -> DataFrame:
         """Publish everything, and return the clean table as stored."""
@@ -67,6 +70,8 @@ class Cleaning:
 
     @computed_once
     def _irregular(self) -> DataFrame:
+        if self._searches_copies:
+            return self._copies.rows_set_apart()
         return store(self._kept.where(self._is_irregular))
 
     @computed_once

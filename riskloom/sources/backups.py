@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from riskloom.runtime import concurrently
 from riskloom.sources.versioned import VersionedTable
 
 
@@ -21,17 +21,19 @@ class BackupDiffers(RuntimeError):
 
 def checksum(df: DataFrame) -> str:
     """A digest of a table's columns and rows that ignores row order but not how often a row occurs."""
-    # The hash skips nulls, so without these marks a value could move into a null neighbour unseen.
-    row_hash = F.xxhash64(*df.columns, *[F.isnull(name) for name in df.columns])
-    rows = df.agg(F.count("*"), F.sum(row_hash.cast("decimal(20,0)"))).first()
-    return hashlib.sha256(repr([*df.dtypes, *rows]).encode()).hexdigest()
+    return _digest(df, df.agg(*_totals(df)).first())
 
 
 def back_up(df: DataFrame, backup: VersionedTable) -> None:
-    """Copy ``df`` to an unused table. The copy counts as a backup only after it has been read and verified."""
+    """Copy ``df`` to an unused table. The copy counts as a backup only after it has been read and verified.
+
+    The source is read once: its checksum is taken by the tasks that write the copy.
+    """
     if backup.latest() is not None:
         raise BackupExists(f"{backup.path} already holds a backup")
-    expected, folder = concurrently(df.sparkSession, [lambda: checksum(df), lambda: backup.stage(df)])
+    source = Observation()
+    folder = backup.stage(df.observe(source, *_totals(df)))
+    expected = _digest(df, source.get.values())
     if checksum(backup.read_folders([folder])) != expected:
         raise BackupDiffers(f"The copy in {backup.location(folder)} differs from its source")
     backup.commit(folder, tag=expected)
@@ -50,3 +52,13 @@ def back_up_once(df: DataFrame, backup: VersionedTable) -> DataFrame:
 def restore(table: VersionedTable, backup: VersionedTable) -> None:
     """Publish the backup's rows as the table's next version. The backup stays as it is."""
     table.publish(backup.read(), tag="restored")
+
+
+def _totals(df: DataFrame) -> list[Column]:
+    # The hash skips nulls, so without these marks a value could move into a null neighbour unseen.
+    row_hash = F.xxhash64(*df.columns, *[F.isnull(name) for name in df.columns])
+    return [F.count("*").alias("n_rows"), F.sum(row_hash.cast("decimal(20,0)")).alias("hash_sum")]
+
+
+def _digest(df: DataFrame, totals: Iterable) -> str:
+    return hashlib.sha256(repr([*df.dtypes, *totals]).encode()).hexdigest()

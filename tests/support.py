@@ -6,7 +6,8 @@ import hashlib
 import io
 import math
 import re
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from itertools import count
 from pathlib import Path
@@ -120,6 +121,20 @@ def largest_exchange(df: DataFrame) -> float:
     return max(map(float, re.findall(r"QueryStage .*rowCount=([\d.E+]+)", plan.getvalue())))
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the Spark jobs that ``work`` starts read from files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(statuses.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows, sorted by their exact values first so that floating-point noise can't reorder them."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

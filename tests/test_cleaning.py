@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.operators import audits, duplicates
 from riskloom.operators.imputation import Fill, FillPlan, floored_median, mode, rounded_mean
+from riskloom.operators.joins import BROADCAST_LIMIT_SETTING
 from riskloom.plans.cleaning import previews, recipes
 from riskloom.sources.tables import read_table
 from tests.samples import raw_contact, write_tables
-from tests.support import assert_same_rows, rows_of, table
+from tests.support import assert_same_rows, rows_of, settings, table
 
 
 def filled(spark, statistic, rows, data_type, **options):
@@ -94,6 +96,19 @@ def test_copies_keep_their_lowest_id_and_nulls_count_as_equal(spark):
     assert rows_of(duplicates.broken_keys(rows, "id")) == [(None, "absent", 1, 1), (7, "repeated", 2, 1)]
 
 
+@pytest.mark.parametrize("limit", ["1000", "0"])
+def test_rows_set_apart_are_kept_rows_with_or_without_a_copy(spark, limit):
+    copied = [(7, 30, "a"), (3, 30, "a"), (None, 30, "a"), (7, 30, "a"), (4, 50, None), (4, 50, None)]
+    single = [(None, 31, None), (7, 32, ""), (8, None, "a"), (9, 51, "a")]
+    rows = table(spark, copied + single, "id int, age int, job string")
+    with settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
+        copies = duplicates.Copies(rows, "id", set_apart=F.col("age") < 40)
+        assert rows_of(copies.rows_set_apart()) == [(None, 31, None), (3, 30, "a"), (7, 32, "")]
+        assert set(rows_of(copies.removed())) == {(3, 30, "a"), (4, 50, None), *single}
+        assert copies.surplus_count() == 4
+        assert duplicates.Copies(rows.limit(0), "id", set_apart=F.col("age") < 40).rows_set_apart().isEmpty()
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_rows_that_only_hash_alike_are_no_match(spark):
     known = table(spark, [(1, "a", None), (2, "a", None)], "id int, job string, note string")

@@ -15,7 +15,7 @@ from riskloom.sources.backups import BackupExists
 from riskloom.sources.outputs import OutputInUse, Outputs
 from riskloom.sources.tables import Folder, read_table
 from tests.samples import contact, message, raw_contact, write_tables
-from tests.support import assert_agrees_with_sql, assert_same_rows, rows_of, stopped_before_publishing
+from tests.support import assert_agrees_with_sql, assert_same_rows, rows_of, rows_read, stopped_before_publishing
 
 CLEANING_REPORTS = {"fill_preview", "cleaning_steps", "whitespace_rows", "flag_combinations"}
 
@@ -55,6 +55,24 @@ def test_a_stopped_run_keeps_its_finished_stages_and_ends_with_the_same_report(s
         full_delivery_run(spark, tables, output, recipe="basic")
 
 
+def test_a_delivery_is_read_nine_times_and_a_restart_does_not_search_for_copies_again(spark, tmp_path):
+    odd = [raw_contact(None, age=None), raw_contact(1, age=None), raw_contact(1, job=" retired")]
+    delivery = [raw_contact(key, balance=key) for key in range(1000)] + odd
+    tables, output = write_tables(tmp_path, contacts_raw=delivery), str(tmp_path / "output")
+
+    def run_until_the_clean_table() -> None:
+        with stopped_before_publishing("contacts"):
+            delivery_to_risk_report(spark, tables, output)
+
+    def finish() -> None:
+        delivery_to_risk_report(spark, tables, output)
+
+    # The ninth scan is the report's. A restart checks the backup, fills the gaps, writes the table and reports.
+    assert rows_read(spark, run_until_the_clean_table) // len(delivery) == 8
+    assert round(rows_read(spark, finish) / len(delivery)) == 5
+    assert_agrees_with_sql(Outputs(spark, output).read("contacts"), entry_points()["clean_dedup"], tables)
+
+
 def test_the_full_run_publishes_what_the_single_reports_give_and_repeats_nothing(spark, table_sets, tmp_path):
     output = tmp_path / "output"
     contents = rows_of(full_delivery_run(spark, table_sets["odd"], str(output)))

@@ -15,7 +15,7 @@ from riskloom.sources import backups
 from riskloom.sources.batches import BatchTable, UpsertTable, daily_batch_names
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.versioned import NothingPublished, VersionedTable
-from tests.support import rows_of, table
+from tests.support import rows_of, rows_read, table
 
 
 @pytest.fixture
@@ -79,6 +79,14 @@ def test_a_backup_is_written_once_and_restores_every_row(spark, stored, tmp_path
     assert len(backup.versions()) == 1
 
 
+@pytest.mark.parametrize("rows", [[], [(None, None)], [(None, ""), (1, None), (1, None), (2, " É ")]])
+def test_a_backup_reads_its_source_once_and_is_tagged_with_its_checksum(spark, stored, tmp_path, rows):
+    stored.publish(table(spark, rows, "id bigint, job string"))
+    backup = VersionedTable(spark, str(tmp_path / "backup"))
+    assert rows_read(spark, lambda: backups.back_up(stored.read(), backup)) == 2 * len(rows)
+    assert backup.latest().tag == backups.checksum(stored.read())
+
+
 def test_a_copy_that_differs_from_its_source_is_no_backup(spark, stored, monkeypatch):
     write = stored.stage
     monkeypatch.setattr(stored, "stage", lambda df: write(df.limit(2)))
