stream_deduplicate: stop regrouping contacts that have no copy

Symptom: The job shuffled over ten times as many bytes as its feed holds.
Evidence: On 900,000 messages (22.1 MB) it wrote and read 233.0 MB of shuffle: 86 by message, 84 by contact, and 63 to regroup the whole stored table on reading it, although only a contact counted more than once can be stored twice.
Fix: Read a single batch as it is stored. With more batches, and when compacting, regroup only the rows that pass a Bloom filter of the recounted contacts; its size is bounded. The stream's state and the stored files keep their format.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 932 -> 726 s, shuffle 2.42 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.28 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 252 -> 103 MB; at 6 GB of input CPU 3532 -> 2567 s, shuffle 14.50 -> 10.43 GB, spill 2.33 -> 0.00 GB, read 2.33 -> 1.74 GB, longest task 49 -> 13 s, peak JVM execution memory of a task 1040 -> 260 MB; with hot keys, at 1 GB of input CPU 910 -> 727 s, shuffle 2.41 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.28 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 252 -> 103 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.operators.joins import Lookup
+from riskloom.operators.joins import Lookup, Sieve
 from riskloom.runtime import store
 from riskloom.sources.buckets import BucketedTable
 from riskloom.sources.filesystem import StoragePath
@@ -108,6 +108,29 @@ class UpsertTable:
         return changed.rework(rows, lambda held: self._resolve(held.unionByName(changes)))
 
 
+class CountedUpsertTable(UpsertTable):
+    """An ``UpsertTable`` of running totals. A batch holds a key once at most, with a higher ``count`` than before.
+
+    Only a change whose count is over 1 can replace a row, so the rows of other keys are read without a shuffle.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], resolve: Resolve, count: str
+    ):
+        super().__init__(spark, path, schema, key, resolve)
+        self._count = count
+
+    def _read(self, snapshot: list[Version], pending: list[Version], keys: Lookup | None = None) -> DataFrame:
+        if keys or not pending:
+            return super()._read(snapshot, pending, keys)
+        changes = self.changes.log.read_folders([batch.folder for batch in pending])
+        if not snapshot and len(pending) == 1:
+            return changes
+        rows = self.snapshots.read_folders([version.folder for version in snapshot]).unionByName(changes)
+        recounted = Sieve(changes.where(F.col(self._count) > 1), self._key)
+        return recounted.unlisted(rows).unionByName(self._resolve(recounted.likely(rows)))
+
+
 class BucketedUpsertTable(UpsertTable):
     """An ``UpsertTable`` with one non-null key, whose unchanged rows are never shuffled however many the changes."""
 

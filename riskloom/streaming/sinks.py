@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom.operators.ordering import newest_per_key
 from riskloom.runtime import is_local
-from riskloom.sources.batches import UpsertTable
+from riskloom.sources.batches import CountedUpsertTable
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.versioned import VersionedTable
 
@@ -57,9 +57,9 @@ class StreamJob:
         return table.read
 
     def upsert(self, name: str, groups: DataFrame, key: Sequence[str], version: str) -> Reader:
-        """Store only the rows of a large aggregate that each batch changes. ``version`` rises with each change."""
+        """Store only the rows of a large aggregate that each batch changes. ``version`` is a group's row count."""
         newest = partial(newest_per_key, key=key, version=[version])
-        table = UpsertTable(self._spark, self.outputs.path(name), groups.schema, key, newest)
+        table = CountedUpsertTable(self._spark, self.outputs.path(name), groups.schema, key, newest, count=version)
 
         def write(changed: DataFrame, batch: str) -> None:
             if not table.changes.append(changed, batch):

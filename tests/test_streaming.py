@@ -17,7 +17,15 @@ from riskloom.streaming.monitors import stream_band_monitor, stream_daily_qualit
 from riskloom.streaming.segments import stream_product_risk
 from tests.brute_force import logistic_fit
 from tests.samples import contact, message, odd_rows, write_table
-from tests.support import assert_agrees_with_sql, close_to, rows_of, settings, stopped_before_publishing
+from tests.support import (
+    assert_agrees_with_sql,
+    close_to,
+    final_plan,
+    largest_exchange,
+    rows_of,
+    settings,
+    stopped_before_publishing,
+)
 
 ROWS = odd_rows()
 SET_ASIDE = {
@@ -131,6 +139,24 @@ def test_a_batch_that_crashes_halfway_takes_effect_once(spark, table_sets, arriv
     assert_agrees_with_sql(job(spark, arrivals.tables, arrivals.output, files_per_batch=1), job, table_sets["odd"])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_contacts_without_a_copy_are_read_back_without_a_shuffle(spark, arrivals, monkeypatch):
+    def distinct_after(*messages: dict):
+        arrivals.send(list(messages))
+        distinct = stream_deduplicate(spark, arrivals.tables, arrivals.output)
+        assert_agrees_with_sql(distinct, stream_deduplicate, arrivals.tables)
+        return distinct
+
+    monkeypatch.setattr(sinks, "BATCHES_PER_COMPACTION", 3)
+    singles = [message(number, number % 7, balance=1000 + number) for number in range(100, 1000)]
+    no_job, blank_job = message(10, None, job=None), message(11, 5, job="")
+    first = distinct_after(*singles[:600], no_job, no_job, blank_job, message(12, 9), message(13, 9))
+    assert "Exchange" not in final_plan(first)
+    assert largest_exchange(distinct_after(*singles[600:], no_job, message(1, 8, job=None))) < 50
+    distinct_after(message(2, None, job=""))
+    assert largest_exchange(distinct_after(singles[0], message(3, 4, job=None), message(14, 1, age=None))) < 50
+
+
 def test_a_correction_empties_the_segment_that_the_customer_leaves(spark, arrivals):
     arrivals.send([message(1, 7, loan="yes")], [message(3, 7, week=2, balance=None)], [message(2, 7, week=1)])
     report = stream_product_risk(spark, arrivals.tables, arrivals.output, files_per_batch=1)
